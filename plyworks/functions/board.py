@@ -7,7 +7,9 @@ to h1, each 0 or the bit of its piece, so "which pieces reach this square" is on
 
 import re
 import sys
+from collections.abc import Callable
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType
+
+from plyworks.schemas import INT, STRING, schema
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -157,7 +161,20 @@ def _placements(boards: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(boards), pa.py_buffer(offsets), pa.py_buffer(text[text != 0]))
 
 
-def _replay(lines: pa.Array) -> pa.Array:
+class _Plies(NamedTuple):
+    """The moves of several games, end to end, each with the state it was played from."""
+
+    offsets: np.ndarray
+    ply: np.ndarray
+    moves: np.ndarray
+    origins: np.ndarray
+    boards: np.ndarray
+    rights: np.ndarray
+    passant: np.ndarray
+
+
+def _play(lines: pa.Array) -> _Plies:
+    """Play every line as far as it is legal. A move that wasn't played keeps ``_NO_SQUARE`` as its origin."""
     lengths = pc.list_value_length(lines).fill_null(0).to_numpy().astype(np.int64)
     starts, total = lengths.cumsum() - lengths, lengths.sum()
     ply = np.arange(total) - np.repeat(starts, lengths)
@@ -165,39 +182,52 @@ def _replay(lines: pa.Array) -> pa.Array:
     readings = [_read_san(*pair) for pair in product(spelled.dictionary.to_pylist(), (0, _BLACK))]
     moves = np.array(readings, np.int32).reshape(-1, 6)[spelled.indices.to_numpy() * 2 + ply % 2]
 
-    boards_before = np.zeros((total, 64), np.uint16)
-    origins, rights_before, passant_before = np.full(total, _NO_SQUARE), *np.zeros((2, total), int)
+    boards, origins = np.zeros((total, 64), np.uint16), np.full(total, _NO_SQUARE)
+    rights, passant = np.zeros((2, total), int)
     live, step = np.flatnonzero(lengths), 0
     state = np.tile(_START, (len(live), 1)), np.full(len(live), 0b1111), np.full(len(live), _NO_SQUARE)
     while live.size:
         rows = starts[live] + step
-        boards_before[rows], rights_before[rows], passant_before[rows] = state
+        boards[rows], rights[rows], passant[rows] = state
         moved, origin, *state = _advance(*state, moves[rows], step % 2 * _BLACK)
         origins[rows[moved]] = origin
         step += 1
         goes_on = lengths[live[moved]] > step
         live, state = live[moved][goes_on], [part[goes_on] for part in state]
+    return _Plies(np.append(starts, total), ply, moves, origins, boards, rights, passant)
+
 
-    kind, piece, arrives, target = moves.T[:4]
-    row, played = np.arange(total), origins != _NO_SQUARE
+def _steps(plies: _Plies) -> pa.Array:
+    """Each game's list of ``(uci, fen_before)``."""
+    kind, piece, arrives, target = plies.moves.T[:4]
+    ply, row, played = plies.ply, np.arange(len(plies.ply)), plies.origins != _NO_SQUARE
     resets_clock = (kind == _CAPTURE) | ((piece & (_BIT["P"] | _BIT["p"])) != 0)
     quiet_plies = row - np.maximum.accumulate(np.where((ply == 0) | np.roll(resets_clock, 1), row, 0))
     squares = pa.array([*_SQUARES, "-"])
     rights = ["".join(r for i, r in enumerate(_RIGHTS) if held >> i & 1) or "-" for held in range(16)]
     counters = (pa.array(counter).cast(pa.string()) for counter in (quiet_plies, ply // 2 + 1))
-    turn, castling = pc.take(["w", "b"], ply % 2), pc.take(rights, rights_before)
-    fen = [_placements(boards_before), turn, castling, squares.take(passant_before), *counters, " "]
+    turn, castling = pc.take(["w", "b"], ply % 2), pc.take(rights, plies.rights)
+    fen = [_placements(plies.boards), turn, castling, squares.take(plies.passant), *counters, " "]
     promoted = pc.index_in(arrives * (arrives != piece), pa.array(_BIT.values(), pa.int32()))
     promotion = pc.take([letter.lower().strip(".") for letter in _BIT], promoted)
-    uci = pc.binary_join_element_wise(squares.take(origins), squares.take(target), promotion, "")
+    uci = pc.binary_join_element_wise(squares.take(plies.origins), squares.take(target), promotion, "")
     fields = pc.if_else(played, uci, ""), pc.if_else(played, pc.binary_join_element_wise(*fen), None)
-    offsets = pa.array(np.append(starts, total), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["uci", "fen_before"]))
+    steps = pa.StructArray.from_arrays(fields, ["uci", "fen_before"])
+    return pa.ListArray.from_arrays(pa.array(plies.offsets, pa.int32()), steps)
 
 
-def _replay_batch(lines: pa.Array) -> pa.Array:
-    passes = range(0, max(len(lines), 1), _GAMES_PER_PASS)
-    return pa.concat_arrays([_replay(lines.slice(first, _GAMES_PER_PASS)) for first in passes])
+def _played(plies: _Plies) -> pa.Array:
+    """Each game's number of played moves."""
+    so_far = np.append(0, (plies.origins != _NO_SQUARE).cumsum())
+    return pa.array(np.diff(so_far[plies.offsets]), pa.int32())
+
+
+def _column(sans: Column | str, report: Callable[[_Plies], pa.Array], kind: DataType) -> Column:
+    def replay(lines: pa.Array) -> pa.Array:
+        passes = range(0, max(len(lines), 1), _GAMES_PER_PASS)
+        return pa.concat_arrays([report(_play(lines.slice(first, _GAMES_PER_PASS))) for first in passes])
+
+    return F.arrow_udf(replay, kind)(sans)
 
 
 def replayed(sans: Column | str) -> Column:
@@ -206,5 +236,9 @@ def replayed(sans: Column | str) -> Column:
     From the first move that doesn't name exactly one legal move, ``uci`` is ``''`` and ``fen_before`` null.
     A position shows an en-passant square only if that capture is legal; castling is the king's move.
     """
-    step = StructType().add("uci", StringType()).add("fen_before", StringType())
-    return F.arrow_udf(_replay_batch, ArrayType(step))(sans)
+    return _column(sans, _steps, ArrayType(schema(uci=STRING, fen_before=STRING)))
+
+
+def playable_plies(sans: Column | str) -> Column:
+    """How many moves of an array can be played from the standard start before one cannot."""
+    return _column(sans, _played, INT)

@@ -7,7 +7,8 @@ text of any length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyworks.functions.text import let, trimmed, with_line_ends
+from plyworks.functions.arrays import let
+from plyworks.functions.text import trimmed, with_line_ends
 
 _HEADER_LINES = r"\A(?:\[[^\r\n]*+|[\x00-\x09\x0B\x0C\x0E-\x20]*+(?:[\r\n]|\z))*+"
 

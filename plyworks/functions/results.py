@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The results of a finished game as PGN writes them. Anything else, such as "*", is unfinished.
+# The results as PGN writes them. Any other spelling is treated like an unfinished game.
 WHITE_WIN = "1-0"
 BLACK_WIN = "0-1"
 DRAW = "1/2-1/2"
 FINISHED = [WHITE_WIN, BLACK_WIN, DRAW]
+UNFINISHED = "*"
 
-_TALLIES = {"white_wins": WHITE_WIN, "black_wins": BLACK_WIN, "draws": DRAW}
+TALLIES = {"white_wins": WHITE_WIN, "black_wins": BLACK_WIN, "draws": DRAW}
 _RATES = {"white_wins": "white_win_rate", "black_wins": "black_win_rate", "draws": "draw_rate"}
 
 
@@ -32,28 +33,28 @@ def expected_score(rating_gap: Column) -> Column:
     return 1 / (1 + F.pow(10.0, -rating_gap / 400))
 
 
-def termination_kind(termination: Column, last_san: Column) -> Column:
-    """``mate``, ``timeout``, ``resign`` or ``other``, from the last move and the termination tag."""
+def stated_ending(termination: Column) -> Column:
+    """``timeout``, ``resign`` or ``other``: how a game ended, going by its termination tag alone."""
     reason = F.lower(termination)
-    return (
-        F.when(last_san.endswith("#"), "mate")
-        .when(reason.contains("time"), "timeout")
-        .when(reason == "normal", "resign")
-        .otherwise("other")
-    )
+    return F.when(reason.contains("time"), "timeout").when(reason == "normal", "resign").otherwise("other")
+
+
+def termination_kind(stated: Column, last_san: Column) -> Column:
+    """``mate`` if the last move mates, whatever the tag says; else the stated ending."""
+    return F.when(last_san.endswith("#"), "mate").otherwise(stated)
 
 
 def count_results(total: str) -> list[Column]:
     """Aggregates over ``result``: the row count under the given name, and a tally of each finished result."""
-    tallies = [F.count_if(F.col("result") == result).alias(name) for name, result in _TALLIES.items()]
-    return [F.count("*").alias(total), *tallies]
+    tallies = [F.expr(f"count_if(result = '{result}') AS {name}") for name, result in TALLIES.items()]
+    return [F.expr(f"count(*) AS {total}"), *tallies]
 
 
 def sum_results(total: str) -> list[Column]:
     """Aggregates that add up rows of ``count_results``."""
-    return [F.sum(name).alias(name) for name in (total, *_TALLIES)]
+    return [F.expr(f"sum({name}) AS {name}") for name in (total, *TALLIES)]
 
 
 def result_rates(total: str) -> list[Column]:
     """The tallies as shares of the total. Unfinished games count in the total only."""
-    return [(F.col(tally) / F.col(total)).alias(rate) for tally, rate in _RATES.items()]
+    return [F.expr(f"{tally} / {total} AS {rate}") for tally, rate in _RATES.items()]

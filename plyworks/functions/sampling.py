@@ -16,8 +16,3 @@ def id_bucket(game_id: Column) -> Column:
     )
     signed = (unsigned + 2**31) % 2**32 - 2**31
     return F.pmod(signed, BUCKETS) / BUCKETS
-
-
-def in_sample(game_id: Column, rate: Column) -> Column:
-    """Whether a game is in the sample. A rate that is null or not strictly between 0 and 1 keeps all."""
-    return F.when((rate > 0) & (rate < 1), id_bucket(game_id) < rate).otherwise(True)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyworks.functions.text import let, strict_int, trimmed
+from plyworks.functions.arrays import first_of_each, let
+from plyworks.functions.text import strict_int, trimmed
 
 # A whole line of the form [Key "value"]. The bracket leads the pattern so that the scan skips ahead to it.
 _TAG_LINE = r'\[(?=\w)(?<![^\r\n]\[)\w++[ \t\x0B\f]++"[^\r\n]*"\](?=[ \t\x0B\f]*+(?![^\r\n]))'
@@ -16,6 +17,11 @@ UNKNOWN = "unknown"
 PLACEHOLDERS = ["", "?"]
 
 
+def has_tags(pgn: Column | str) -> Column:
+    """Whether a text has a tag line, which is what makes it a game."""
+    return F.regexp_like(pgn, F.lit(_TAG_LINE))
+
+
 def tag_map(pgn: Column | str) -> Column:
     """The tag lines found anywhere in a text, as a map. Values stay verbatim; a repeated key's last wins."""
 
@@ -25,14 +31,8 @@ def tag_map(pgn: Column | str) -> Column:
         value = F.substring(line, quote + 1, F.length(line) - quote - 2)
         return F.struct(F.btrim(head, F.lit(_KEY_PADDING)).alias("key"), value.alias("value"))
 
-    def first_of_each_key(entries: Column) -> Column:
-        return let(
-            entries["key"],
-            lambda keys: F.filter(entries, lambda tag, index: F.array_position(keys, tag["key"]) == index + 1),
-        )
-
     last_to_first = F.transform(F.reverse(F.regexp_extract_all(pgn, F.lit(_TAG_LINE), 0)), entry)
-    return F.map_from_entries(let(last_to_first, first_of_each_key))
+    return F.map_from_entries(let(last_to_first, lambda entries: first_of_each(entries, entries["key"])))
 
 
 def declared_game_id(tags: Column) -> Column:

@@ -1,7 +1,5 @@
 """Text and number primitives shared by the PGN expressions. Malformed input gives null, never an error."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def with_line_ends(text: Column | str, replacement: str) -> Column:
 def decoded(payload: Column) -> Column:
     """UTF-8 bytes as text with LF line ends, U+FFFD for invalid sequences and no byte-order mark."""
     text = F.make_valid_utf8(payload.cast("string"))
-    return with_line_ends(F.regexp_replace(text, r"\A﻿", ""), "\n")
+    return with_line_ends(F.regexp_replace(text, r"\A\uFEFF", ""), "\n")
 
 
 def strict_int(text: Column) -> Column:
@@ -35,11 +33,3 @@ def strict_int(text: Column) -> Column:
 def nearest_int(value: Column) -> Column:
     """The nearest 32-bit integer, halves going up (-12.5 gives -12); null when out of range."""
     return F.floor(value + 0.5).try_cast("int")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body mentions it.
-
-    Spark shares no subexpressions across CASE branches or lambdas, which would repeat a costly regex.
-    """
-    return F.transform(F.array(value), body)[0]

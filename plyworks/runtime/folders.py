@@ -1,4 +1,4 @@
-"""Folder listings through the session's Hadoop file systems, so that any store Spark reads will work."""
+"""File-system access through the session's Hadoop settings, so that any store Spark reads will work."""
 
 import re
 
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``(FileSystem, Path)`` pair behind a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -24,8 +24,18 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The locations below a folder that match a glob pattern; none if the folder is missing."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """One location below a folder that matches a glob pattern, if there is any."""
+    found = _glob(spark, folder, pattern)
+    return found[0].getPath().toString() if found else None
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, path = hadoop_path(spark, f"{literal(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return file_system.globStatus(path) or []
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -33,6 +43,11 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
 def literal(location: str) -> str:
     """A location escaped so that Spark's readers don't take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

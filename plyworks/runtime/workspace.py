@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from plyworks.runtime.folders import hadoop_path, qualified
+from plyworks.runtime.folders import hadoop_path, literal, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,14 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = _process_folder().name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _process_folder().name
 
 
 @cache
@@ -53,21 +50,29 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write the rows as a table in the shared folder and read them from there.
+
+    That cuts their lineage, keeps them safe from the loss of executors and tells the optimizer their true
+    size. The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize the rows and evaluate one aggregate over them in the same pass, for convergence tests."""
+def materialize_and_count(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """Materialize the rows and, in the same pass, count those that meet a condition. Loops end on it."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure")
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
+    return stored, observation.get.get("rows", 0)
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several writes inside the block; Spark recomputes what a lost executor held."""
+    """Keep rows for the several actions inside the block; Spark recomputes what a lost executor held."""
     rows.persist()
     try:
         yield rows

@@ -1,6 +1,7 @@
 """Declared schemas of the tables that the jobs read and write. Nothing is inferred from data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -99,3 +100,43 @@ JOB_RUNS = schema(
     finished_at_ms=LONG,
     error_text=STRING,
 )
+
+RESULT_TALLIES = schema(white_wins=LONG, black_wins=LONG, draws=LONG)
+
+RESULT_RATES = schema(white_win_rate=DOUBLE, black_win_rate=DOUBLE, draw_rate=DOUBLE)
+
+OPENINGS = schema(schema(corpus_id=STRING, eco=STRING, opening_name=STRING, game_count=LONG), RESULT_RATES)
+
+ENDGAMES = schema(
+    corpus_id=STRING,
+    material_signature=STRING,
+    frequency=LONG,
+    stronger_side_win_rate=DOUBLE,
+    draw_rate=DOUBLE,
+    stronger_side_loss_rate=DOUBLE,
+)
+
+POSITIONS = schema(schema(corpus_id=STRING, normalized_fen=STRING, reach_count=LONG), RESULT_RATES)
+
+TRICKY = schema(
+    corpus_id=STRING,
+    normalized_fen=STRING,
+    support=LONG,
+    avg_centipawn_loss=DOUBLE,
+    blunder_probability=DOUBLE,
+    avg_think_time_ms=DOUBLE,
+)
+
+MIX = ArrayType(schema(key=STRING, game_count=LONG))
+
+SUMMARY = schema(
+    corpus_id=STRING,
+    total_games=LONG,
+    date_from=STRING,
+    date_to=STRING,
+    draw_rate=DOUBLE,
+    avg_ply_count=DOUBLE,
+    rating_distribution=MIX,
+    termination_mix=MIX,
+    first_moves=MIX,
+)
