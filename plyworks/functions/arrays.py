@@ -23,7 +23,12 @@ def first_of_each(items: Column, keys: Column) -> Column:
     """The items whose key, at the same index of ``keys``, has not occurred before. Keys must not be null."""
 
     def keep_first(known: Column) -> Column:
-        firsts = F.filter(items, lambda _, index: F.array_position(known, known[index]) == index + 1)
+        firsts = F.filter(items, lambda _, index: F.array_position(known, known[index]) > index)
         return F.when(F.size(F.array_distinct(known)) < F.size(known), firsts).otherwise(items)
 
     return let(keys, keep_first)
+
+
+def later_of_each(items: Column, keys: Column) -> Column:
+    """The distinct items that ``first_of_each`` leaves out."""
+    return F.array_except(items, first_of_each(items, keys))

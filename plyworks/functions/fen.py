@@ -15,8 +15,8 @@ ENDGAME_PIECES = 7
 # Conventional piece values in pawns, in the order in which signatures list the pieces.
 PIECE_VALUES = {"Q": 9, "R": 5, "B": 3, "N": 3, "P": 1}
 
-_PIECE = "[KQRBNPkqrbnp]"
-_GAP = r"[^\sKQRBNPkqrbnp]*+"
+_LETTERS = "KQRBNPkqrbnp"
+_GAP = rf"[^\s{_LETTERS}]*+"
 
 
 def normalized_fen(fen: Column) -> Column:
@@ -41,12 +41,12 @@ def _count(board: Column, letter: str) -> Column:
 
 def piece_count(board: Column) -> Column:
     """The pieces in a placement, kings included."""
-    return F.regexp_count(board, F.lit(_PIECE))
+    return F.length(board) - F.length(F.translate(board, _LETTERS, ""))
 
 
 def is_endgame(fen: Column) -> Column:
     """Whether one to seven pieces are left. The scan gives up at the eighth, so most rows cost little."""
-    return fen.rlike(rf"\A\s*+(?:{_GAP}{_PIECE}){{1,{ENDGAME_PIECES}}}+{_GAP}(?!\S)")
+    return fen.rlike(rf"\A\s*+(?:{_GAP}[{_LETTERS}]){{1,{ENDGAME_PIECES}}}+{_GAP}(?!\S)")
 
 
 def side_pieces(board: Column, white: bool) -> Column:

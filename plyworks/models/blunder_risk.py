@@ -1,13 +1,12 @@
 """How likely the next move is to be a blunder, from what is known before it is played: a logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import piece_count, placement
 from plyworks.functions.quality import is_blunder, view_of
-from plyworks.models.training import SPEED_FLAGS, feature_vector, with_prior, with_split
+from plyworks.models.training import SPEED_FLAGS, feature_vector, linear_score, with_prior, with_split
 from plyworks.operators.accuracy import judged_moves
 from plyworks.operators.games import CLOCK_BEFORE, move_lists
 from plyworks.runtime.workspace import materialize
@@ -54,8 +53,7 @@ def fit(situations: DataFrame) -> LogisticRegressionModel:
 
 def predict(model: LogisticRegressionModel, situations: DataFrame) -> DataFrame:
     """The situations with their ``risk``."""
-    scored = model.transform(situations.select("*", feature_vector(_TERMS)))
-    return scored.select(*situations.columns, vector_to_array("probability")[1].alias("risk"))
+    return situations.withColumn("risk", 1 / (1 + F.exp(-linear_score(_TERMS, model.coefficients, model.intercept))))
 
 
 def held_out_predictions(games: DataFrame, plies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.quality import BLUNDER_CP, EVAL_LIMIT_CP
 from plyworks.functions.results import DRAW, stated_ending
-from plyworks.models.training import SPEED_FLAGS, feature_vector, with_split
+from plyworks.models.training import SPEED_FLAGS, feature_vector, linear_score, with_split
 from plyworks.operators.games import EVAL_BEFORE, each_move, move_lists, move_loss
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
@@ -64,8 +64,7 @@ def fit(profiles: DataFrame) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel, profiles: DataFrame) -> DataFrame:
     """The profiles with their ``estimated_elo``."""
-    scored = model.transform(profiles.select("*", feature_vector(_TERMS)))
-    return scored.selectExpr(*profiles.columns, "prediction AS estimated_elo")
+    return profiles.withColumn("estimated_elo", linear_score(_TERMS, model.coefficients, model.intercept))
 
 
 def held_out_predictions(games: DataFrame, plies: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Openings that a player has not tried but that do well for players with a similar repertoire.
 
-The model is a linear item-to-item recommender with a closed-form fit (Steck, WWW 2019). There are only 500
-opening codes, so the players are reduced to one 500 by 500 matrix, however many of them there are.
+This is item-based collaborative filtering (Sarwar et al., WWW 2001). There are only 500 opening codes, so the
+players are reduced to one 500 by 500 matrix, however many of them there are.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ CODES = [f"{volume}{number:02}" for volume in "ABCDE" for number in range(100)]
 
 _CODE_INDEX = "(ascii(eco) - ascii('A')) * 100 + try_cast(right(eco, 2) AS int)"
 
+_Matrices = Iterator[tuple[pa.Array, np.ndarray]]
+
 
 def repertoires(texts: DataFrame) -> DataFrame:
     """Each player's ``codes``, as indexes into ``CODES``, and their ``affinities`` for them.
@@ -36,11 +38,11 @@ def repertoires(texts: DataFrame) -> DataFrame:
     return lists.selectExpr("player", "entries.code AS codes", "entries.affinity AS affinities")
 
 
-def _over_matrices(players: DataFrame, work, schema: str) -> DataFrame:
+def _over_matrices(players: DataFrame, work: Callable[[_Matrices], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``work`` to each task's stream of ``(players, their rows of the affinity matrix)``."""
     width = len(CODES)
 
-    def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    def matrices(batches: Iterable[pa.RecordBatch]) -> _Matrices:
         for batch in batches:
             codes, matrix = batch["codes"], np.zeros((len(batch), width))
             matrix[codes.value_parent_indices().to_numpy(), codes.flatten().to_numpy()] = batch["affinities"].flatten()
@@ -49,26 +51,26 @@ def _over_matrices(players: DataFrame, work, schema: str) -> DataFrame:
     return players.mapInArrow(lambda batches: work(matrices(batches)), schema)
 
 
-def fit(players: DataFrame, shrinkage: float = 20.0) -> np.ndarray:
-    """The weights by which affinity for one code predicts affinity for another. No code may predict itself."""
+def fit(players: DataFrame, shrinkage: float = 5.0) -> np.ndarray:
+    """How alike every two codes are: the cosine of their players' affinities, shrunk where those are few."""
     width = len(CODES)
 
-    def products(matrices: Iterable[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def products(matrices: _Matrices) -> Iterator[pa.RecordBatch]:
         gram = sum((matrix.T @ matrix for _, matrix in matrices), np.zeros((width, width))).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(gram), "product": gram[gram != 0]})
 
     cells, sums = _over_matrices(players, products, "cell long, product double").groupBy("cell").sum("product").toArrow()
-    gram = shrinkage * np.eye(width)
-    gram.flat[cells.to_numpy()] += sums.to_numpy()
-    precision = np.linalg.inv(gram)
-    return np.eye(width) - precision / precision.diagonal()
+    gram = np.zeros((width, width))
+    gram.flat[cells.to_numpy()] = sums.to_numpy()
+    lengths = np.sqrt(gram.diagonal())
+    return gram / (np.outer(lengths, lengths) + shrinkage)
 
 
 def recommend(weights: np.ndarray, players: DataFrame, top: int = 5) -> DataFrame:
     """Each player's best untried openings by ``place``, each with the opening of theirs that speaks most for it."""
     shared, names = players.sparkSession.sparkContext.broadcast(weights), pa.array(CODES)
 
-    def best(matrices: Iterable[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def best(matrices: _Matrices) -> Iterator[pa.RecordBatch]:
         for who, matrix in matrices:
             scores = np.where(matrix > 0, 0, matrix @ shared.value).round(12)
             ranked = np.argsort(-scores, kind="stable")[:, :top]

@@ -24,10 +24,20 @@ def with_split(lists: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
     return lists.join(sound_games(games, *columns).withColumn("training", game_bucket() < TRAINING_SHARE), GAME_KEY)
 
 
+def _value(term: str) -> str:
+    """A term that is null counts as 0, so missing inputs drop no row."""
+    return f"nvl(double({term}), 0D)"
+
+
 def feature_vector(terms: Iterable[str]) -> Column:
-    """SQL terms as a ``features`` vector. A term that is null counts as 0, so missing inputs drop no row."""
-    values = ", ".join(f"nvl(double({term}), 0D)" for term in terms)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+    """SQL terms as a ``features`` vector."""
+    return array_to_vector(F.expr(f"array({', '.join(map(_value, terms))})")).alias("features")
+
+
+def linear_score(terms: Iterable[str], weights: Iterable[float], intercept: float) -> Column:
+    """A fitted linear model as a plain expression, so that scoring stays in generated code and builds no vectors."""
+    products = (f"{float(weight)!r}D * {_value(term)}" for term, weight in zip(terms, weights, strict=True))
+    return F.expr(" + ".join([f"{float(intercept)!r}D", *products]))
 
 
 def with_prior(examples: DataFrame, classes: int, features: int) -> DataFrame:

@@ -1,12 +1,11 @@
 """The chances of each result, given the state of a game in progress: a multinomial logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.results import BLACK_WIN, DRAW, WHITE_WIN
-from plyworks.models.training import feature_vector, with_prior, with_split
+from plyworks.models.training import feature_vector, linear_score, with_prior, with_split
 from plyworks.operators.games import each_move, move_lists
 from plyworks.runtime.workspace import materialize
 
@@ -50,9 +49,10 @@ def fit(states: DataFrame) -> LogisticRegressionModel:
 
 def predict(model: LogisticRegressionModel, states: DataFrame) -> DataFrame:
     """The states with ``p_white``, ``p_draw`` and ``p_black``."""
-    scored = model.transform(states.select("*", feature_vector(_TERMS))).withColumn("p", vector_to_array("probability"))
-    chances = (f"(p[{i}] + {_FLOOR}D) / {1 + len(_CLASSES) * _FLOOR}D AS {name}" for i, name in enumerate(_CLASSES))
-    return scored.selectExpr(*states.columns, *chances)
+    rows = zip(_CLASSES, model.coefficientMatrix.toArray(), model.interceptVector)
+    odds = states.withColumns({name: F.exp(linear_score(_TERMS, weights, intercept)) for name, weights, intercept in rows})
+    scale = f"{1 - len(_CLASSES) * _FLOOR}D / ({' + '.join(_CLASSES)})"
+    return odds.withColumns({name: F.expr(f"{_FLOOR}D + {name} * {scale}") for name in _CLASSES})
 
 
 def held_out_predictions(games: DataFrame, plies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyworks.functions.results import BLACK_WIN, DRAW, FINISHED, WHITE_WIN, score
 from plyworks.operators.games import each_move, keep_moves, move_lists, with_game
 from plyworks.operators.material import endgame_board, with_material
-from plyworks.runtime.workspace import materialize_and_count
+from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
 # A chain counts as finished once no state keeps more than this probability away from the results.
@@ -65,9 +65,9 @@ def endgame_outcome_chain(games: DataFrame, plies: DataFrame) -> DataFrame:
         "state", "stays", "target", "count / stays AS chance"
     )
     unsettled = ~F.col("target").isin(FINISHED) & (F.col("chance") > _UNSETTLED)
-    matrix, remaining = materialize_and_count(matrix, unsettled)
-    while remaining:
-        matrix, remaining = materialize_and_count(_squared(_squared(matrix)), unsettled)
+    matrix = materialize(matrix)
+    while not matrix.where(unsettled).isEmpty():
+        matrix = materialize(_squared(_squared(matrix)))
     chances = {"p_white": WHITE_WIN, "p_draw": DRAW, "p_black": BLACK_WIN}
     return matrix.groupBy(
         F.expr("split_part(state, ' ', 1) AS white_pieces"), F.expr("split_part(state, ' ', 2) AS black_pieces"), "stays"

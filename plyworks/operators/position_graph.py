@@ -8,7 +8,7 @@ from plyworks.operators.games import each_move, keep_moves, move_lists, position
 from plyworks.operators.positions import played_moves
 from plyworks.operators.skew import lookup
 from plyworks.runtime.session import local_frame
-from plyworks.runtime.workspace import materialize, materialize_and_count, persisted
+from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DOUBLE, STRING, schema
 
 _IS_START = f"normalized_fen = '{START_POSITION}'"
@@ -63,7 +63,8 @@ def _junction_depths(stops: DataFrame) -> DataFrame:
         best = offers.where("offered IS NOT NULL").groupBy("normalized_fen").agg(
             F.expr("min(offered) AS depth"), F.expr("min(offered) IS DISTINCT FROM min(depth) AS improved")
         )
-        depths, improved = materialize_and_count(best, F.col("improved"))
+        depths = materialize(best)
+        improved = not depths.where("improved").isEmpty()
     return depths.drop("improved")
 
 
@@ -107,8 +108,8 @@ def _follow(steps: DataFrame) -> DataFrame:
             .groupBy(*node)
             .agg(F.expr("min(step) AS step"), F.expr("max(ahead) AS ahead"))
         )
-        stride *= 2
-        state, open_lines = materialize_and_count(merged, F.expr(f"step = {stride}"))
+        state, stride = materialize(merged), 2 * stride
+        open_lines = not state.where(f"step = {stride}").isEmpty()
     return state.where("step IS NOT NULL").drop("ahead")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import later_of_each
 from plyworks.functions.classes import is_calendar_month, month_number
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.results import count_results, result_rates, sum_results
@@ -37,14 +38,10 @@ def played_moves(lists: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
     ``first_visit`` marks the row at which a game first has the position and ``first_play`` the one at which
     it first plays that move there. Counting the marks counts games without a distinct aggregation.
     """
-    placed = keep_moves(lists, "move.normalized_fen IS NOT NULL")
-    repeats = "size(array_distinct(moves.normalized_fen)) < size(moves)"
-    same_position = "earlier.normalized_fen = later.normalized_fen AND earlier.ply < later.ply"
-    again = f"if({repeats}, filter(moves, later -> exists(moves, earlier -> {{}})).ply, array())"
-    marked = placed.selectExpr(
-        "*",
-        f"{again.format(same_position)} AS revisits",
-        f"{again.format(same_position + ' AND earlier.san = later.san')} AS replays",
+    plies, positions = F.col("moves.ply"), F.col("moves.normalized_fen")
+    plays = F.expr(r"transform(moves, move -> move.normalized_fen || '\n' || move.san)")
+    marked = keep_moves(lists, "move.normalized_fen IS NOT NULL").withColumns(
+        {"revisits": later_of_each(plies, positions), "replays": later_of_each(plies, plays)}
     )
     return each_move(marked, **neighbours).selectExpr(
         "* EXCEPT (revisits, replays)",

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyworks.runtime.session import shuffle_partitions
+from plyworks.runtime.session import shuffle_partitions, spread
 from plyworks.runtime.workspace import materialize
 
 # A group with more rows than this session setting is never gathered in one task.
@@ -21,6 +21,8 @@ MAX_BROADCAST_KEYS = 100_000
 
 TILE_MEMBERS = 256
 
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
 
 def by_group_size(
     keys: Sequence[str],
@@ -34,11 +36,15 @@ def by_group_size(
     a single shuffle. ``crowded`` gets the rest and must not. Counting reads the key columns only, and
     happens right away, so that data without crowded keys gets the plain plan.
     """
+
+    def gathered(rows: DataFrame, *others: DataFrame) -> DataFrame:
+        return ordinary(spread(rows, keys, _SMALL_BYTES_PER_CORE), *others)
+
     marks = _crowded_marks(tables[0], keys)
     if marks is None:
-        return ordinary(*tables)
+        return gathered(*tables)
     marked = F.xxhash64(*keys) == F.col("crowded_mark")
-    small = ordinary(*(table.join(marks, marked, "left_anti") for table in tables))
+    small = gathered(*(table.join(marks, marked, "left_anti") for table in tables))
     large = crowded(*(table.join(marks, marked, "left_semi") for table in tables))
     return small.unionByName(large)
 

@@ -144,8 +144,9 @@ class AnalysisJob:
 
     def _attempt_wave(self, requests: Sequence[AnalysisRequest]) -> list[Attempt]:
         started, runnable, attempts = _now_ms(), [], []
+        stored = self.corpora.with_games([request.corpus_id for request in requests])
         for request in requests:
-            if self.corpora.has_games(request.corpus_id):
+            if request.corpus_id in stored:
                 runnable.append(request)
             else:
                 missing = UnknownCorpusError(f"no games of corpus {request.corpus_id!r}")

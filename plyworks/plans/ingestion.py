@@ -19,6 +19,7 @@ from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BOOLEAN, DATED_GAMES, DOUBLE, STRING, schema
 from plyworks.sinks.corpus_store import CorpusStore
+from plyworks.sinks.corpus_table import corpus_ids_in
 from plyworks.sources import pgn_files
 from plyworks.sources.raw_folder import SOURCE_TYPES, Source, corpus_key
 
@@ -69,8 +70,7 @@ def ingest(requests: Sequence[IngestRequest], raw_folder: str, store: CorpusStor
 
 def ingest_texts(texts: DataFrame, store: CorpusStore, keep: CorpusFilter = CorpusFilter(), replay: bool = False) -> None:
     """Ingest a table of ``corpus_id`` and ``pgn``, overwriting every corpus that occurs in it."""
-    corpus_ids = [row.corpus_id for row in texts.select("corpus_id").distinct().collect()]
-    _store_parsed(parse_games(texts).where(keep.condition()), replay, store, corpus_ids)
+    _store_parsed(parse_games(texts).where(keep.condition()), replay, store, corpus_ids_in(texts))
 
 
 def landed_requests(corpora: DataFrame, raw_folder: str, use_dates: bool = True) -> list[IngestRequest]:

@@ -14,7 +14,7 @@ from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DATED_GAMES, GAME_KEY, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
-from plyworks.sinks.corpus_table import CorpusTable, gather_by_folder
+from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
 
 
 def upsert_games(texts: DataFrame, store: CorpusStore) -> None:
@@ -36,7 +36,7 @@ def upsert_games(texts: DataFrame, store: CorpusStore) -> None:
 def _merge(table: CorpusTable, new_rows: DataFrame, keys: DataFrame, gather: bool) -> None:
     """Replace all rows of the games in ``keys`` by ``new_rows``."""
     columns = table.partition_columns
-    stored = table.read(row.corpus_id for row in keys.select("corpus_id").distinct().collect())
+    stored = table.read(corpus_ids_in(keys))
     changing = stored.join(keys, GAME_KEY, "left_semi").select(columns).union(new_rows.select(columns)).distinct()
     partitions = changing.collect()
     touched = local_frame(table.spark, (row.asDict() for row in partitions), changing.schema)

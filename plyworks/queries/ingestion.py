@@ -60,7 +60,7 @@ def dump_to_metrics(spark: SparkSession, folder: str, output: str | None = None)
     output = output or new_folder(spark, "dump-to-metrics")
     store, corpus_ids = _ingest_corpora(Tables(spark, folder), output, _comes_from(MONTHLY) & F.col("replay"), replay=True)
     job = AnalysisJob(store, MetricStore(spark, f"{output}/metrics"), RunLog(spark, f"{output}/runs"))
-    for attempt in job.run_all([AnalysisRequest(name) for name in corpus_ids if store.has_games(name)]):
+    for attempt in job.run_all([AnalysisRequest(name) for name in sorted(store.with_games(corpus_ids))]):
         if attempt.error:
             raise attempt.error
     return job.outputs.overview()

@@ -38,11 +38,6 @@ def _glob(spark: SparkSession, folder: str, pattern: str):
     return file_system.globStatus(path) or []
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    file_system, path = hadoop_path(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)

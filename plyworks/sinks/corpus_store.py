@@ -6,37 +6,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.runtime.folders import first_match
 from plyworks.runtime.session import run_together
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, PLIES
-from plyworks.sinks.corpus_table import CorpusTable, gather_by_folder
+from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
 
-GAME_FOLDERS = ["year_month", "rating_band"]
+# How the games table can be partitioned. Month and band folders let a slice be read without the rest; plain
+# corpus folders suit a store that is analysed whole or often corrected.
+BY_SLICE = ("year_month", "rating_band")
+BY_CORPUS = ("corpus_id",)
+BY_CORPUS_AND_SLICE = BY_CORPUS + BY_SLICE
 
 
 class CorpusStore:
-    """Three tables in one folder::
+    """Three tables in one folder. With the default layout they are::
 
     games/corpus_id=.../year_month=.../rating_band=.../
     plies/corpus_id=.../
     broken_files/corpus_id=.../
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: Sequence[str] = BY_CORPUS_AND_SLICE) -> None:
         self.spark = spark
-        self.games = CorpusTable(spark, f"{folder}/games", DATED_GAMES, GAME_FOLDERS)
+        self.games = CorpusTable(spark, f"{folder}/games", DATED_GAMES, layout)
         self.plies = CorpusTable(spark, f"{folder}/plies", PLIES)
         self.broken_files = CorpusTable(spark, f"{folder}/broken_files", BROKEN_FILES)
 
-    def has_games(self, corpus_id: str) -> bool:
-        """Whether a corpus has any game. A listing is enough, since only rows make month folders."""
-        return first_match(self.spark, self.games.partition_folder(corpus_id), f"{GAME_FOLDERS[0]}=*") is not None
+    def with_games(self, corpus_ids: Sequence[str]) -> set[str]:
+        """Those of the given corpora that have any game."""
+        return set(corpus_ids_in(self.games.read(corpus_ids)))
 
     def inventory(self) -> DataFrame:
         """What each corpus holds. If ``ply_rows`` differs from ``declared_plies``, its ingestion didn't finish."""
         games = self.games.read().groupBy("corpus_id").agg(
             F.expr("count(*) AS game_rows"),
-            F.count_distinct(*GAME_FOLDERS).alias("slices"),
+            F.count_distinct(*BY_SLICE).alias("slices"),
             F.expr("sum(ply_count) AS declared_plies"),
         )
         plies = self.plies.read().groupBy("corpus_id").agg(F.expr("count(*) AS ply_rows"))

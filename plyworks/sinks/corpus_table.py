@@ -18,6 +18,11 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _TASKS_PER_WRITER = 16
 
 
+def corpus_ids_in(rows: DataFrame) -> list[str]:
+    """The corpora that occur in the rows. They name folders, so there are no more than a listing would hold."""
+    return sorted(row.corpus_id for row in rows.select("corpus_id").distinct().collect())
+
+
 def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that it gets a few large files instead of one from every task.
 
@@ -29,22 +34,29 @@ def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class CorpusTable:
-    """A table partitioned by ``corpus_id`` and, below that, by any further columns."""
+    """A partitioned table. Corpora can be read and overwritten singly if ``corpus_id`` is its first level."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, subfolders: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, partition_columns: Sequence[str] = ("corpus_id",)
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.partition_columns = ["corpus_id", *subfolders]
+        self.partition_columns = list(partition_columns)
+
+    def corpus_folder(self, corpus_id: str) -> str:
+        if self.partition_columns[0] != "corpus_id":
+            raise ValueError(f"{self.folder} pools its corpora, so it can only be used whole")
+        return self.partition_folder(corpus_id)
 
     def partition_folder(self, *values: str) -> str:
-        """The folder of a corpus, or of a partition below it."""
+        """The folder with the given values of the leading partition columns."""
         escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) or _NO_VALUE for value in values)
         return "/".join([self.folder, *(f"{name}={value}" for name, value in zip(self.partition_columns, escaped))])
 
     def read(self, corpus_ids: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given corpora without listing the others. What was never written is empty."""
-        wanted = [self.folder] if corpus_ids is None else sorted({self.partition_folder(name) for name in corpus_ids})
+        wanted = [self.folder] if corpus_ids is None else sorted({self.corpus_folder(name) for name in corpus_ids})
         folders = [literal(folder) for folder in wanted if exists(self.spark, folder)]
         if not folders:
             return local_frame(self.spark, [], self.schema)
@@ -57,10 +69,10 @@ class CorpusTable:
         if corpus_ids is None:
             self._write(rows, self.folder, self.partition_columns, "static")
             return
-        corpora = [(corpus_id,) for corpus_id in corpus_ids]
+        earlier = [(corpus_id,) for corpus_id in corpus_ids if exists(self.spark, self.corpus_folder(corpus_id))]
         if len(self.partition_columns) > 1:
-            self._write_no_rows([corpus for corpus in corpora if exists(self.spark, self.partition_folder(*corpus))])
-        self.replace(rows, corpora)
+            self._write_no_rows(earlier)
+        self.replace(rows, earlier)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence[str]]) -> None:
         """Swap the rows in for the given partitions. The old files stay readable until the new ones are complete.

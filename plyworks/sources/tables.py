@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
-from plyworks.runtime.folders import literal, size_in_bytes
+from plyworks.runtime.folders import literal
+from plyworks.runtime.session import spread
 
 # A text table with less than this per core may have too few row groups to keep every core parsing.
-SMALL_BYTES_PER_CORE = 16 * 2**20
+_SMALL_BYTES_PER_CORE = 16 * 2**20
 
 
 class Tables:
@@ -19,17 +20,12 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def size_in_bytes(self, name: str) -> int:
-        return size_in_bytes(self.spark, f"{self.folder}/{name}.parquet")
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{name}.parquet"))
 
     def _read_texts(self, name: str, schema: StructType) -> DataFrame:
         """Parsing costs far more than reading, so a small table is first dealt out by its unique id."""
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        small = self.size_in_bytes(name) < cores * SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, schema.names[0]) if small else rows
+        return spread(self._read(name, schema), schema.names[:1], _SMALL_BYTES_PER_CORE)
 
     @cached_property
     def pgn_files(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks.runtime.folders import literal, make_folder
-from plyworks.runtime.session import run_together, shuffle_partitions
+from plyworks.runtime.session import estimated_bytes, run_together, shuffle_partitions
 from plyworks.sources.pgn_files import watch_files
 from plyworks.sources.raw_folder import land_files
 from plyworks.sources.tables import Tables
@@ -33,7 +33,7 @@ def watch_table(spark: SparkSession, folder: str, columns: StructType, **options
 def backfill(job: StreamingJob, tables: Tables, names: Sequence[str], deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the named tables, whole, through a new job and return its result."""
     spark, history = job.spark, {f"{job.folder}/inbox/{name}": getattr(tables, name) for name in names}
-    needed = math.ceil(sum(map(tables.size_in_bytes, names)) / _BYTES_PER_STATE_PARTITION)
+    needed = math.ceil(sum(map(estimated_bytes, history.values())) / _BYTES_PER_STATE_PARTITION)
     for delivery in range(deliveries):
         run_together(spark, [partial(_deliver, rows, inbox, delivery, deliveries) for inbox, rows in history.items()])
         feeds = [watch_table(spark, inbox, rows.schema) for inbox, rows in history.items()]

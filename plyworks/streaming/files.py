@@ -12,7 +12,7 @@ from plyworks.runtime.folders import literal, matching
 from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, LONG, PLIES, schema
-from plyworks.sinks.corpus_store import GAME_FOLDERS
+from plyworks.sinks.corpus_store import BY_SLICE
 from plyworks.sinks.corpus_table import gather_by_folder
 from plyworks.sources import pgn_files
 from plyworks.sources.raw_folder import landed_file_ids
@@ -42,7 +42,7 @@ class FileIngestion(StreamingJob):
             with persisted(parsed):
                 write = partial(partial, self._write, batch_id)
                 writes = [
-                    write("games", parsed, GAME_FOLDERS),
+                    write("games", parsed, BY_SLICE),
                     write("plies", explode_plies(parsed)),
                     write("broken_files", pgn_files.broken_files(blocks)),
                 ]

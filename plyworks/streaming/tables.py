@@ -1,8 +1,8 @@
 """Keyed Parquet tables that a stream updates at a cost that follows the batch, not the table.
 
 Each micro-batch overwrites a folder of its own with its changes, so a batch that Spark runs again after a
-stop leaves the same table. Reading folds the changes together. Every so often a batch writes the folded
-table instead, and readers start from there; folders older than that snapshot are no longer read.
+stop leaves the same table. Reading folds the changes together. Every so often the folded table is written
+too, and readers start from there; folders older than that snapshot are no longer read.
 """
 
 import re
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plyworks.runtime.folders import literal, matching
+from plyworks.runtime.folders import exists, literal, matching
 from plyworks.runtime.session import local_frame
 from plyworks.schemas import LONG, schema
 
@@ -42,12 +42,11 @@ class BatchTable(ABC):
     def _fold(self, changes: DataFrame) -> DataFrame:
         """One row per key from changes that each carry their ``batch_id``."""
 
-    def write(self, changes: DataFrame, batch_id: int) -> None:
-        rows, kind = changes.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id"), "changes"
-        if batch_id and batch_id % self.batches_per_snapshot == 0:
-            folded = self._fold(self._changes(before=batch_id).union(rows))
-            rows, kind = folded.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id"), "snapshot"
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{batch_id:010}-{kind}")
+    def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changes, and return them as read from the table."""
+        if batch_id and batch_id % self.batches_per_snapshot == 0 and not self._has_snapshot(batch_id - 1):
+            self._write(self.read(before=batch_id), batch_id - 1, "snapshot")
+        return self._write(changes, batch_id, "changes")
 
     def read(self, before: int | None = None, having: DataFrame | None = None) -> DataFrame:
         """The table, or what it was before a batch. ``having`` picks rows by key columns before they are folded."""
@@ -56,6 +55,17 @@ class BatchTable(ABC):
             changes = changes.join(having, having.columns, "left_semi")
         return self._fold(changes).select(self.columns.names)
 
+    def _part(self, batch_id: int, kind: str) -> str:
+        return f"{self.folder}/{batch_id:010}-{kind}"
+
+    def _has_snapshot(self, batch_id: int) -> bool:
+        return exists(self.spark, f"{self._part(batch_id, 'snapshot')}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
+        folder = self._part(batch_id, kind)
+        rows.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id").write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(self.columns).parquet(literal(folder))
+
     def _changes(self, before: int | None) -> DataFrame:
         folders = []
         for marker in sorted(matching(self.spark, self.folder, "[0-9]*/_SUCCESS")):

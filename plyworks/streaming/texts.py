@@ -55,12 +55,11 @@ class OpeningStats(StreamingJob):
 
     def apply_batch(self, games: DataFrame, batch_id: int) -> None:
         tallies = [F.expr(f"sum(if(result = '{result}', sign, 0)) AS {name}") for name, result in TALLIES.items()]
-        with persisted(games):
-            replaced = self.counted.read(before=batch_id, having=games.select(*GAME_KEY))
-            signed = replaced.selectExpr("*", "-1 AS sign").union(games.selectExpr("*", "1 AS sign"))
-            changes = signed.where("eco != ''").groupBy(*OPENING_KEY).agg(F.expr("sum(sign) AS game_count"), *tallies)
-            self.counted.write(games, batch_id)
-            self.openings.write(changes, batch_id)
+        current = self.counted.write(games, batch_id)
+        replaced = self.counted.read(before=batch_id, having=current.select(*GAME_KEY))
+        signed = replaced.selectExpr("*", "-1 AS sign").union(current.selectExpr("*", "1 AS sign"))
+        changes = signed.where("eco != ''").groupBy(*OPENING_KEY).agg(F.expr("sum(sign) AS game_count"), *tallies)
+        self.openings.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         return opening_rates(self.openings.read())

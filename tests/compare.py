@@ -43,6 +43,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql)
+    assert expected.num_rows, "these tables give the query nothing to find"
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type}, expected {wanted.type}"

@@ -1,0 +1,19 @@
+"""Every query that SQL can state returns what its statement returns in DuckDB."""
+
+import pytest
+
+from plyworks.queries.catalog import QUERIES
+from plyworks.queries.statements import is_stated, statement
+from tests.compare import assert_matches_sql
+
+STATED = [name for name in QUERIES if is_stated(name)]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows(spark, odd, few_rows_crowd, name):
+    assert_matches_sql(QUERIES[name](spark, odd), odd, statement(name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_rows(spark, sample, name):
+    assert_matches_sql(QUERIES[name](spark, sample), sample, statement(name))
