@@ -4,6 +4,8 @@ Every repetition in these patterns is possessive, so a match takes linear time a
 text of any length.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,12 @@ _PLY = (
     rf"(?:{_FILLER})*+(?:(\{{[^}}]*+)\}}?+)?"
 )
 
-_PARENTHESIS_OR_STRETCH = rf"[()]|(?:[^(){{]++|{_COMMENT})++"
+_NO_PARENTHESIS = rf"[^(){{]++|{_COMMENT}"
+_PARENTHESIS_OR_STRETCH = rf"[()]|(?:{_NO_PARENTHESIS})++"
+
+# A closed variation with at most this many levels; a pattern cannot count any further than it is spelled out.
+_SPELLED_OUT_LEVELS = 6
+_VARIATION = reduce(lambda inner, _: rf"\((?:{_NO_PARENTHESIS}|{inner})*+\)", range(_SPELLED_OUT_LEVELS), "(?!)")
 
 # Tag lines and blank lines, then the lines up to the next tag line.
 _GAME_IN_BLOB = r"(?:\[[^\n]*+|[\x00-\x09\x0B-\x20]*+\n)*+(?:(?!\[)[^\n]*+\n?+)*+"
@@ -37,7 +44,11 @@ def movetext(pgn: Column | str) -> Column:
 
 
 def main_line(text: Column) -> Column:
-    """Move text without its variations, however deeply nested. Parentheses inside comments are prose."""
+    """Move text without its variations, however deeply nested. Parentheses inside comments are prose.
+
+    One replacement removes the ordinary variations. A slower fold that tracks the depth then deals with what
+    is left: deeper nesting, unclosed variations and stray closing parentheses.
+    """
 
     def keep_top_level(state: Column, piece: Column) -> Column:
         depth, line = state["depth"], state["line"]
@@ -46,7 +57,8 @@ def main_line(text: Column) -> Column:
         return F.struct(deeper.otherwise(depth).alias("depth"), longer.otherwise(line).alias("line"))
 
     def strip_variations(whole: Column) -> Column:
-        pieces = F.regexp_extract_all(whole, F.lit(_PARENTHESIS_OR_STRETCH), 0)
+        rest = F.regexp_replace(whole, f"({_COMMENT})|{_VARIATION}", "$1 ")
+        pieces = F.regexp_extract_all(rest, F.lit(_PARENTHESIS_OR_STRETCH), 0)
         outside = F.struct(F.lit(0).alias("depth"), F.lit("").alias("line"))
         stripped = F.aggregate(pieces, outside, keep_top_level)["line"]
         return F.when(whole.contains("(") | whole.contains(")"), stripped).otherwise(whole)

@@ -57,9 +57,10 @@ def approx_top_positions(plies: DataFrame, min_share: float = 0.001) -> DataFram
     parts = _positions(plies).groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}")).agg(
         F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(normalized_fen, {tracked}) AS sketch")
     )
-    merged = parts.agg(
+    # Grouped by a constant, because a global aggregate would try to merge nothing where there are no rows.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.expr("sum(rows) AS total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    ).where("total_rows > 0")
+    )
     return (
         merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(f"count >= {0.75 * min_share}D * total_rows")

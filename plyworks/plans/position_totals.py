@@ -60,7 +60,10 @@ class PositionTotals:
         change = self._contributions.read(corpus_ids).selectExpr(key, *(f"{sign} * {name}" for name in counts))
         merged = self._totals(version).union(change).groupBy(key).agg(*(F.sum(name).alias(name) for name in counts))
         merged.where("corpus_count > 0").write.mode("overwrite").parquet(self._totals_folder(version + 1))
-        entries = [{"version": version + 1, "corpus_id": corpus_id, "sign": sign} for corpus_id in corpus_ids]
+        self._commit(version + 1, corpus_ids, sign)
+
+    def _commit(self, version: int, corpus_ids: list[str], sign: int) -> None:
+        entries = [{"version": version, "corpus_id": corpus_id, "sign": sign} for corpus_id in corpus_ids]
         local_frame(self.spark, entries, _CHANGES).coalesce(1).write.mode("append").parquet(f"{self.folder}/changes")
 
     def _state(self) -> tuple[int, set[str]]:

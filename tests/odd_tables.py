@@ -81,7 +81,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
 def _stored_games(chance: random.Random) -> tuple[list[dict], list[dict]]:
     games, plies, lines = [], [], []
     for number in range(170):
-        game_id = chance.choice(["?", "", "g1", "\U0001f600", "\uffff", " g1"]) if number % 7 == 0 else f"g{number}"
+        game_id = chance.choice(["?", "", "g1", "\U0001f600", "\uffff", " g1"]) if number % 7 == 0 else f"{number} game"
         key = {"corpus_id": chance.choice(CORPUS_IDS), "game_id": game_id}
         line = chance.choice(lines)[: chance.choice([99, 99, 48, 40])] if lines and number % 3 == 0 else _odd_line(chance)
         lines.append(line)

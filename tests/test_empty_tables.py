@@ -1,0 +1,15 @@
+"""No query needs any rows to be there."""
+
+import pytest
+
+from plyworks.functions.fen import START_POSITION
+from plyworks.queries.catalog import QUERIES
+
+
+def test_a_walk_without_moves_stays_at_the_start(spark, empty):
+    assert QUERIES["position_importance"](spark, empty).collect() == [(START_POSITION, 1.0)]
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "position_importance"])
+def test_empty_tables_give_an_empty_result(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []
