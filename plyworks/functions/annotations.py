@@ -8,9 +8,9 @@ from plyworks.functions.text import nearest_int
 # Mate in N moves is stored as MATE_SCORE - N centipawns, negative when Black mates.
 MATE_SCORE = 100_000
 
-_MATE_CLAUSE = r"\[%eval\s++#(-?\d++)\]"
-_PAWNS_CLAUSE = r"\[%eval\s++(-?\d++(?:\.\d++)?)\]"
-_CLOCK_CLAUSE = r"\[%clk\s++([0-9:.]++)\]"
+_MATE_CLAUSE = r"\[%eval\s+#(-?\d+)\]"
+_PAWNS_CLAUSE = r"\[%eval\s+(-?\d+(?:\.\d+)?)\]"
+_CLOCK_CLAUSE = r"\[%clk\s+([0-9:.]+)\]"
 
 
 def _argument(comment: Column, clause: str) -> Column:

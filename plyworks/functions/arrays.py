@@ -19,16 +19,26 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def first_of_each(items: Column, keys: Column) -> Column:
-    """The items whose key, at the same index of ``keys``, has not occurred before. Keys must not be null."""
+def first_occurrences(keys: Column) -> Column:
+    """For each of an array's keys, whether no earlier one equals it. Keys must not be null.
+
+    Sorting puts equal keys side by side, which keeps the cost near linear for an array of any length.
+    """
 
-    def keep_first(known: Column) -> Column:
-        firsts = F.filter(items, lambda _, index: F.array_position(known, known[index]) > index)
-        return F.when(F.size(F.array_distinct(known)) < F.size(known), firsts).otherwise(items)
+    def in_original_order(ranked: Column) -> Column:
+        def flag(entry: Column, rank: Column) -> Column:
+            return F.struct(entry["index"], (~entry["key"].eqNullSafe(F.get(ranked, rank - 1)["key"])).alias("first"))
 
-    return let(keys, keep_first)
+        return F.sort_array(F.transform(ranked, flag))["first"]
 
+    def flags(known: Column) -> Column:
+        ranked = F.sort_array(F.transform(known, lambda key, index: F.struct(key.alias("key"), index.alias("index"))))
+        all_distinct = F.size(F.array_distinct(known)) == F.size(known)
+        return F.when(all_distinct, F.array_repeat(F.lit(True), F.size(known))).otherwise(let(ranked, in_original_order))
 
-def later_of_each(items: Column, keys: Column) -> Column:
-    """The distinct items that ``first_of_each`` leaves out."""
-    return F.array_except(items, first_of_each(items, keys))
+    return let(keys, flags)
+
+
+def first_of_each(items: Column, keys: Column) -> Column:
+    """The items whose key, at the same index of ``keys``, has not occurred before."""
+    return let(first_occurrences(keys), lambda is_first: F.filter(items, lambda _, index: is_first[index]))

@@ -16,13 +16,13 @@ ENDGAME_PIECES = 7
 PIECE_VALUES = {"Q": 9, "R": 5, "B": 3, "N": 3, "P": 1}
 
 _LETTERS = "KQRBNPkqrbnp"
-_GAP = rf"[^\s{_LETTERS}]*+"
+_GAP = rf"[^\s{_LETTERS}]*"
 
 
 def normalized_fen(fen: Column) -> Column:
     """A position without its move counters: the first four fields, joined by single spaces."""
-    tidy = fen.rlike(r"\A\S++ \S++ \S++ \S++(?![^ ])")
-    fields = F.regexp_extract_all(fen, F.lit(r"\S++"), 0)
+    tidy = fen.rlike(r"\A[!-~]+ [!-~]+ [!-~]+ [!-~]+(?![^ ])")
+    fields = F.regexp_extract_all(fen, F.lit(r"\S+"), 0)
     return F.when(tidy, F.substring_index(fen, " ", 4)).otherwise(F.array_join(F.slice(fields, 1, 4), " "))
 
 
@@ -32,7 +32,7 @@ def in_book(ply: Column, book_plies: int = BOOK_PLIES) -> Column:
 
 def placement(fen: Column) -> Column:
     """The first field, which says where the pieces stand."""
-    return F.regexp_extract(fen, r"\S++", 0)
+    return F.regexp_extract(fen, r"\S+", 0)
 
 
 def _count(board: Column, letter: str) -> Column:

@@ -1,6 +1,6 @@
 """PGN move text: the main line, its moves and their comments.
 
-Every repetition in these patterns is possessive, so a match takes linear time and constant stack on a
+Every repeated group in these patterns is possessive, so a match takes linear time and constant stack on a
 text of any length.
 """
 
@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from plyworks.functions.arrays import let
 from plyworks.functions.text import trimmed, with_line_ends
 
-_HEADER_LINES = r"\A(?:\[[^\r\n]*+|[\x00-\x09\x0B\x0C\x0E-\x20]*+(?:[\r\n]|\z))*+"
+_HEADER_LINES = r"\A(?:\[[^\r\n]*|[\x00-\x09\x0B\x0C\x0E-\x20]*(?:[\r\n]|\z))*+"
 
-_COMMENT = r"\{[^}]*+\}?+"
-_MOVE_NUMBER = r"[0-9.]*+"
+_COMMENT = r"\{[^}]*\}?"
+_MOVE_NUMBER = r"[0-9.]*"
 _MOVE_START = r"[a-hKQRBNO]"
-_FILLER = rf"\s++|(?!{_MOVE_NUMBER}{_MOVE_START})[^\s{{]++"
+_FILLER = rf"\s+|(?!{_MOVE_NUMBER}{_MOVE_START})[^\s{{]+"
 
 # One move with everything skipped before it. Group 1 is the move; group 2 is its first comment, if any,
 # with the opening brace.
 _PLY = (
     rf"\G(?:{_FILLER}|{_COMMENT})*+"
-    rf"{_MOVE_NUMBER}({_MOVE_START}[^\s{{!?]*+)[^\s{{]*+"
-    rf"(?:{_FILLER})*+(?:(\{{[^}}]*+)\}}?+)?"
+    rf"{_MOVE_NUMBER}({_MOVE_START}[^\s{{!?]*)[^\s{{]*"
+    rf"(?:{_FILLER})*+(?:(\{{[^}}]*)\}}?)?"
 )
 
-_NO_PARENTHESIS = rf"[^(){{]++|{_COMMENT}"
+_NO_PARENTHESIS = rf"[^(){{]+|{_COMMENT}"
 _PARENTHESIS_OR_STRETCH = rf"[()]|(?:{_NO_PARENTHESIS})++"
 
 # A closed variation with at most this many levels; a pattern cannot count any further than it is spelled out.
@@ -40,7 +40,7 @@ _GAME_IN_BLOB = r"(?:\[[^\n]*+|[\x00-\x09\x0B-\x20]*+\n)*+(?:(?!\[)[^\n]*+\n?+)*
 
 def movetext(pgn: Column | str) -> Column:
     """What follows the leading tag lines and blank lines, as one line."""
-    return with_line_ends(F.regexp_replace(pgn, _HEADER_LINES, ""), " ")
+    return with_line_ends(F.substr(pgn, F.length(F.regexp_extract(pgn, _HEADER_LINES, 0)) + 1), " ")
 
 
 def main_line(text: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from plyworks.functions.arrays import first_of_each, let
 from plyworks.functions.text import strict_int, trimmed
 
-# A whole line of the form [Key "value"]. The bracket leads the pattern so that the scan skips ahead to it.
-_TAG_LINE = r'\[(?=\w)(?<![^\r\n]\[)\w++[ \t\x0B\f]++"[^\r\n]*"\](?=[ \t\x0B\f]*+(?![^\r\n]))'
+# A line of the form [Key "value"], from its start; group 1 leaves out trailing white space.
+_TAG_LINE = r'(\[\w+[ \t\x0B\f]+"[^\r\n]*"\])[ \t\x0B\f]*+(?![^\r\n])'
+_ANY_LINE = rf"{_TAG_LINE}|[^\r\n]+"
 _KEY_PADDING = "[ \t\x0b\f"
 _DATE_SEPARATORS = "./-"
 
@@ -19,7 +20,7 @@ PLACEHOLDERS = ["", "?"]
 
 def has_tags(pgn: Column | str) -> Column:
     """Whether a text has a tag line, which is what makes it a game."""
-    return F.regexp_like(pgn, F.lit(_TAG_LINE))
+    return F.regexp_like(pgn, F.lit(rf"(?<![^\r\n]){_TAG_LINE}"))
 
 
 def tag_map(pgn: Column | str) -> Column:
@@ -31,7 +32,8 @@ def tag_map(pgn: Column | str) -> Column:
         value = F.substring(line, quote + 1, F.length(line) - quote - 2)
         return F.struct(F.btrim(head, F.lit(_KEY_PADDING)).alias("key"), value.alias("value"))
 
-    last_to_first = F.transform(F.reverse(F.regexp_extract_all(pgn, F.lit(_TAG_LINE), 0)), entry)
+    tag_lines = F.array_remove(F.regexp_extract_all(pgn, F.lit(_ANY_LINE), 1), "")
+    last_to_first = F.transform(F.reverse(tag_lines), entry)
     return F.map_from_entries(let(last_to_first, lambda entries: first_of_each(entries, entries["key"])))
 
 

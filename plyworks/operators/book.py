@@ -7,7 +7,7 @@ from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.quality import clamped
 from plyworks.functions.results import count_results, result_rates
 from plyworks.functions.tags import PLACEHOLDERS
-from plyworks.operators.games import each_move, first_visits, keep_moves, move_lists, opening_moves, position, with_game
+from plyworks.operators.games import each_move, first_visits, move_lists, opening_moves, placed_moves, position, with_game
 from plyworks.operators.skew import salted_join
 from plyworks.schemas import GAME_KEY
 
@@ -117,8 +117,7 @@ def eco_backfill(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIE
         .groupBy("normalized_fen")
         .agg(F.expr("min(struct(-votes, eco)).eco AS eco"), F.expr("max(votes) AS votes"))
     )
-    asking = keep_moves(lists.where(unlabelled), "move.normalized_fen IS NOT NULL")
-    visits = asking.selectExpr(*GAME_KEY, "inline_outer(moves)")
+    visits = placed_moves(lists.where(unlabelled)).selectExpr(*GAME_KEY, "inline_outer(moves)")
     deepest = F.expr("max(struct(ply, eco, votes)) FILTER (WHERE votes IS NOT NULL) AS deepest")
     return (
         salted_join(visits, proposals, ["normalized_fen"], spread_by=GAME_KEY, how="left")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import computed_once
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.operators.games import move_lists, position
-from plyworks.operators.skew import expand_links, lookup, salted_join
+from plyworks.operators.skew import TILE_MEMBERS, expand_links, lookup, salted_join
+from plyworks.runtime.session import shuffle_partitions, task_count
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
@@ -21,31 +23,31 @@ def duplicate_games(plies: DataFrame, min_plies: int = MIN_PLIES) -> DataFrame:
 
     Games meet through a SHA-256 digest of their moves, so no moves are shuffled a second time.
     """
-    lines = (
+    lines = materialize(
         move_lists(plies, "san")
         .where(f"size(moves) >= {min_plies}")
         .selectExpr(*GAME_KEY, "size(moves) AS plies", "unhex(sha2(to_json(moves.san), 256)) AS digest")
     )
-    groups = lines.groupBy("digest").agg(F.expr("count(*) AS copies"), F.expr("min(struct(corpus_id, game_id)) AS first"))
-    return salted_join(lines, groups.where("copies >= 2"), ["digest"], spread_by=GAME_KEY).selectExpr(
-        "corpus_id", "game_id", "first.corpus_id AS first_corpus_id", "first.game_id AS first_game_id", "copies", "plies"
+    groups = (
+        lines.groupBy("digest")
+        .agg(F.expr("min(struct(corpus_id, game_id)) AS first"), F.expr("count(*) AS copies"))
+        .where("copies >= 2")
+        .selectExpr("digest", "first.corpus_id AS first_corpus_id", "first.game_id AS first_game_id", "copies")
+    )
+    return salted_join(lines, groups, ["digest"], spread_by=GAME_KEY).select(
+        "corpus_id", "game_id", "first_corpus_id", "first_game_id", "copies", "plies"
     )
 
 
 def similar_games(
     plies: DataFrame, threshold: float = 0.6, book_plies: int = BOOK_PLIES, min_positions: int = MIN_PLIES
 ) -> DataFrame:
-    """All pairs of sound games whose sets of positions after the book have a Jaccard similarity of ``threshold``.
+    """All pairs of sound games whose positions after the book have a Jaccard similarity of ``threshold`` or more.
 
     Games with the same set form one group and are compared once. Only the answer is spelled out per game,
     and no pair is missed.
     """
-    fen = position(first_ply=book_plies + 1)
-    lists = move_lists(plies, F.when(F.isnotnull("fen_before") & (F.col("ply") > book_plies), F.xxhash64(fen)).alias("id"))
-    sets = lists.selectExpr("struct(corpus_id, game_id) AS member", "sort_array(array_compact(array_distinct(moves.id))) AS ids")
-    games = materialize(
-        sets.where(f"size(ids) >= {min_positions}").selectExpr("*", "unhex(sha2(to_json(ids), 256)) AS group")
-    )
+    games = materialize(_position_sets(plies, book_plies, min_positions))
     groups = materialize(games.groupBy("group").agg(F.expr("first(ids) AS ids"), F.expr("count(*) AS copies")))
     identical = groups.where("copies >= 2").selectExpr(
         "group AS group_a", "copies AS copies_a", "group AS group_b", "copies AS copies_b", "1D AS similarity"
@@ -60,42 +62,69 @@ def similar_games(
     )
 
 
+def _position_sets(plies: DataFrame, book_plies: int, min_positions: int) -> DataFrame:
+    """Each game as a ``member``, with the hashed ``ids`` of its positions and a digest of them as its ``group``."""
+    counted = F.expr(f"fen_before IS NOT NULL AND ply > {book_plies}")
+    lists = move_lists(plies, F.when(counted, F.xxhash64(position())).alias("id"))
+    ids = computed_once(F.expr("sort_array(array_compact(array_distinct(moves.id)))"))
+    return (
+        lists.select(F.expr("struct(corpus_id, game_id) AS member"), ids.alias("ids"))
+        .where(f"size(ids) >= {min_positions}")
+        .selectExpr("*", "unhex(sha2(string(ids), 256)) AS group")
+    )
+
+
 def _similar_sets(groups: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs of distinct sets, by prefix filtering (Xiao et al., WWW 2008).
+    """The similar pairs of distinct sets, with their exact similarity."""
+    sets = materialize(_shared_parts(groups, threshold))
+    pairs = _candidate_pairs(sets, threshold)
+    for end in "ab":
+        partner = sets.selectExpr(f"group AS group_{end}", f"copies AS copies_{end}", f"shared.id AS ids_{end}")
+        pairs = pairs.join(partner, f"group_{end}")
+    return (
+        pairs.withColumn("common", computed_once(F.expr("size(array_intersect(ids_a, ids_b))")))
+        .selectExpr("group_a", "copies_a", "group_b", "copies_b", "common / (size_a + size_b - common) AS similarity")
+        .where(f"similarity >= {threshold}D")
+    )
 
-    With every set ordered from its rarest position, two similar sets must share a position near the front
-    of both. Positions that only one set has come first and match nothing, so most games never enter the
-    join, and popular positions come last and are hardly ever joined on.
+
+def _shared_parts(groups: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share enough positions with others to have a partner, with those positions, rarest first.
+
+    Most late positions occur once, so most games drop out here. Positions that occur in exactly the same
+    sets, as along a stretch of common moves, get the same ``stretch`` number.
     """
-    uses = groups.selectExpr("group", "copies", "size(ids) AS size", "explode(ids) AS id")
-    shared = uses.groupBy("id").agg(F.expr("count(*) AS sets")).where("sets >= 2")
-    candidates = materialize(
-        lookup(uses, shared, ["id"])
+    uses = groups.selectExpr("*", "size(ids) AS size").selectExpr("group", "copies", "size", "explode(ids) AS id")
+    shared = uses.groupBy("id").agg(F.expr("count(*) AS sets"), F.expr("bit_xor(xxhash64(group)) AS stretch"))
+    return (
+        lookup(uses, shared.where("sets >= 2"), ["id"])
         .groupBy("group", "copies", "size")
-        .agg(F.expr("sort_array(collect_list(struct(sets, id))).id AS shared"))
+        .agg(F.expr("sort_array(collect_list(struct(sets, stretch, id))) AS shared"))
         .where(f"size(shared) >= {threshold}D * size - {_SLACK}")
     )
 
-    def side(suffix: str, *columns: str) -> DataFrame:
-        return candidates.selectExpr(*(f"{name} AS {name}_{suffix}" for name in columns))
 
-    def prefixes(suffix: str, overlap: float) -> DataFrame:
-        """The front of each set, of which a partner that covers the given share of the set must hit one."""
-        length = f"size(shared_{suffix}) - ceil({overlap}D * size_{suffix} - {_SLACK}) + 1"
-        front = f"explode(slice(shared_{suffix}, 1, greatest({length}, 0))) AS id"
-        return side(suffix, "group", "size", "shared").selectExpr(f"* EXCEPT (shared_{suffix})", front)
+def _candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that may be similar, the smaller set first, by prefix filtering (Xiao et al., WWW 2008).
 
-    pairs = (
-        prefixes("a", 2 * threshold / (1 + threshold))
-        .join(prefixes("b", threshold), "id")
+    With every set ordered from its rarest position, two similar sets must share a position near the front of
+    both, so popular positions are hardly ever joined on. Where one is, its sets are cut into tiles.
+    """
+    tiles = f"least(ceil(sets / {TILE_MEMBERS}), {shuffle_partitions(sets.sparkSession)})"
+
+    def fronts(end: str, overlap: float, tile: str) -> DataFrame:
+        """The stretches of which a partner that covers the given share of the set must have one."""
+        length = f"greatest(size(shared) - ceil({overlap}D * size - {_SLACK}) + 1, 0)"
+        stretches = sets.selectExpr("group", "size", f"inline(slice(shared, 1, {length}))").drop("id").distinct()
+        tiled = stretches.selectExpr(f"group AS group_{end}", f"size AS size_{end}", "stretch", f"{tile} AS tile")
+        return tiled.repartition(task_count(sets), "stretch", "tile")
+
+    smaller = fronts("a", 2 * threshold / (1 + threshold), f"pmod(xxhash64(group), {tiles})")
+    larger = fronts("b", threshold, f"explode(sequence(0L, {tiles} - 1))")
+    return (
+        smaller.join(larger, ["stretch", "tile"])
         .where("size_a < size_b OR size_a = size_b AND group_a < group_b")
         .where(f"size_a >= {threshold}D * size_b - {_SLACK}")
-        .drop("id")
+        .drop("stretch", "tile")
         .distinct()
     )
-    for suffix in "ab":
-        pairs = pairs.join(side(suffix, "group", "copies", "shared"), f"group_{suffix}")
-    common = "size(array_intersect(shared_a, shared_b))"
-    return pairs.selectExpr(
-        "group_a", "copies_a", "group_b", "copies_b", f"{common} / (size_a + size_b - {common}) AS similarity"
-    ).where(f"similarity >= {threshold}D")

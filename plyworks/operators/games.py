@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from plyworks.functions.arrays import first_of_each
 from plyworks.functions.fen import normalized_fen
 from plyworks.functions.quality import centipawn_loss, think_time
-from plyworks.operators.skew import by_group_size
+from plyworks.operators.skew import Crowds, lookup
+from plyworks.runtime.session import spread
 from plyworks.schemas import GAME_KEY, GAMES, PLIES
 
 
@@ -45,19 +46,21 @@ def move_lists(plies: DataFrame, *fields: Column | str) -> DataFrame:
     """One row per sound game with ``moves``: a struct of ``ply`` and the given fields for each ply, in order.
 
     The result is partitioned by game, so whatever is computed per game afterwards needs no further shuffle.
+    No list grows beyond one game's length or the crowding limit: a crowded id is tested for conflicts before
+    anything is gathered, and if it has none, its rows are mere repeats, which collapse before the shuffle.
     """
+    if crowds := Crowds.find(plies, GAME_KEY):
+        bounded = lookup(plies, _conflicting_games(crowds.inside(plies)), GAME_KEY, "left_anti")
+    else:
+        bounded = spread(plies, GAME_KEY)
+    moves = F.sort_array(F.collect_set(F.struct("ply", fingerprint(PLIES), *fields)))
+    lists = bounded.groupBy(*GAME_KEY).agg(moves.alias("moves"))
+    return lists.where("size(array_distinct(moves.ply)) = size(moves)")
 
-    def moves(rows: DataFrame) -> DataFrame:
-        return rows.select(*GAME_KEY, F.struct("ply", fingerprint(PLIES), *fields).alias("move"))
-
-    def two_per_ply(rows: DataFrame) -> DataFrame:
-        """Two versions of a ply prove a conflict as well as a million do."""
-        extremes = moves(rows).groupBy(*GAME_KEY, "move.ply").agg(F.expr("array(min(move), max(move)) AS pair"))
-        return extremes.selectExpr(*GAME_KEY, "explode(pair) AS move")
 
-    bounded = by_group_size(GAME_KEY, plies, ordinary=moves, crowded=two_per_ply)
-    lists = bounded.groupBy(*GAME_KEY).agg(F.expr("sort_array(collect_set(move)) AS moves"))
-    return lists.where("size(array_distinct(moves.ply)) = size(moves)")
+def _conflicting_games(plies: DataFrame) -> DataFrame:
+    versions = plies.select(*GAME_KEY, "ply", fingerprint(PLIES)).groupBy(*GAME_KEY, "ply")
+    return versions.agg(F.expr("min(version) != max(version) AS differ")).where("differ").select(*GAME_KEY).distinct()
 
 
 def with_game(lists: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
@@ -75,27 +78,46 @@ def opening_moves(lists: DataFrame, plies: int) -> DataFrame:
     return keep_moves(keep_moves(lists, f"move.ply BETWEEN 1 AND {plies}"), "move.ply = index + 1")
 
 
+def placed_moves(lists: DataFrame) -> DataFrame:
+    """Narrow each list to the moves that have a ``normalized_fen``."""
+    return keep_moves(lists, "move.normalized_fen IS NOT NULL")
+
+
 def first_visits(lists: DataFrame) -> DataFrame:
     """Narrow each list to the moves at which the game has a ``normalized_fen`` for the first time."""
-    placed = keep_moves(lists, "move.normalized_fen IS NOT NULL")
-    return placed.withColumn("moves", first_of_each(F.col("moves"), F.col("moves.normalized_fen")))
+    return placed_moves(lists).withColumn("moves", _first_visits())
 
 
-def each_move(lists: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
-    """One row per move, with the game's other columns.
+@cache
+def _first_visits() -> Column:
+    return first_of_each(F.col("moves"), F.col("moves.normalized_fen"))
+
+
+def each_move(lists: DataFrame, *alongside: str, **neighbours: tuple[str, int]) -> DataFrame:
+    """One row per move, with the game's other columns and the move's element of each array ``alongside``.
 
     Each keyword adds a field of a nearby ply: ``eval_before=("eval_cp", -1)`` is ``eval_cp`` one ply
     earlier. It is null if the game lacks exactly that ply; gaps are never bridged.
     """
-
-    def neighbour(field: str, offset: int) -> str:
-        steps = range(offset, 0, 1 if offset < 0 else -1)
-        nearby = [f"get(moves, index + {step})" for step in steps]
-        return f"CASE {' '.join(f'WHEN {at}.ply = move.ply + {offset}L THEN {at}.{field}' for at in nearby)} END"
-
-    added = [f"{neighbour(*source)} AS {name}" for name, source in neighbours.items()]
-    rows = lists.selectExpr("*", "posexplode_outer(moves) AS (index, move)").where("index IS NOT NULL")
-    return rows.selectExpr("*", "move.*", *added).drop("moves", "index", "move", "version")
+    arrays, added = {"move": "moves"} | {name: name for name in alongside}, []
+    for name, (field, offset) in neighbours.items():
+        candidates = _shifted_lists(offset)
+        matches = (f"WHEN {other}.ply = move.ply + {offset}L THEN {other}.{field}" for other in candidates)
+        arrays |= candidates
+        added.append(f"CASE {' '.join(matches)} END AS {name}")
+    rows = lists.selectExpr(
+        f"* EXCEPT ({', '.join(['moves', *alongside])})",
+        f"inline(arrays_zip({', '.join(arrays.values())})) AS ({', '.join(arrays)})",
+    )
+    return rows.selectExpr("*", "move.*", *added).drop("version", *arrays.keys() - alongside)
+
+
+def _shifted_lists(offset: int) -> dict[str, str]:
+    """The list moved by 1 up to ``offset`` places. With plies missing, the one sought can be at any of them."""
+    if offset > 0:
+        return {f"ahead_{step}": f"slice(moves, {step + 1}, size(moves))" for step in range(1, offset + 1)}
+    padded = "slice(array_repeat(NULL, {}) || moves, 1, size(moves))"
+    return {f"behind_{step}": padded.format(step) for step in range(1, 1 - offset)}
 
 
 # Arguments of ``each_move`` for the two look-backs that most reports need.

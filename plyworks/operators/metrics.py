@@ -16,7 +16,8 @@ from plyworks.functions.results import DRAW, count_results, result_rates, sum_re
 from plyworks.operators.games import move_loss, move_think_time, position
 from plyworks.operators.material import with_material
 from plyworks.operators.outcomes import count_endings
-from plyworks.operators.skew import by_group_size, lookup, segmented_lag
+from plyworks.operators.skew import by_group_size, lookup, segmented_lags
+from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
 OPENING_KEY = ["corpus_id", "eco", "opening_name"]
@@ -124,9 +125,9 @@ def _with_predecessors(plies: DataFrame) -> DataFrame:
 
 def _with_predecessors_in_segments(plies: DataFrame) -> DataFrame:
     """The same for ids too crowded for one window. All copies of a row but the first follow their twin."""
-    rows = _annotated(plies).groupBy(*GAME_KEY, *_MOVE_SEGMENT, *_MOVE_ORDER).count()
-    rows = segmented_lag(rows, "eval_cp", "eval_before", GAME_KEY, _MOVE_SEGMENT, _MOVE_ORDER)
-    rows = segmented_lag(rows, "clock_ms", "clock_before", [*GAME_KEY, "side"], _MOVE_SEGMENT, _MOVE_ORDER)
+    distinct = materialize(_annotated(plies).groupBy(*GAME_KEY, *_MOVE_SEGMENT, *_MOVE_ORDER).count())
+    lags = {"eval_before": ("eval_cp", GAME_KEY), "clock_before": ("clock_ms", [*GAME_KEY, "side"])}
+    rows = segmented_lags(distinct, _MOVE_SEGMENT, _MOVE_ORDER, **lags)
     first = "struct(eval_before, clock_before, 1L AS copies)"
     others = "struct(eval_cp AS eval_before, clock_ms AS clock_before, count - 1 AS copies)"
     weighted = rows.selectExpr(*GAME_KEY, *_MOVE_SEGMENT, *_MOVE_ORDER, f"inline(array({first}, {others}))")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import START_POSITION
-from plyworks.operators.games import each_move, keep_moves, move_lists, position, with_game
+from plyworks.operators.games import each_move, move_lists, placed_moves, position, with_game
 from plyworks.operators.positions import played_moves
 from plyworks.operators.skew import lookup
-from plyworks.runtime.session import local_frame
+from plyworks.runtime.session import local_frame, spread
 from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DOUBLE, STRING, schema
 
 _IS_START = f"normalized_fen = '{START_POSITION}'"
+_DEPTH_ALONG_RUN = "ply + min(depth - ply) OVER (PARTITION BY game, run ORDER BY ply)"
 _NEXT_POSITION = ("normalized_fen", 1)
 _STEPS_PER_TABLE = 5
 
@@ -26,44 +27,45 @@ def position_depths(plies: DataFrame) -> DataFrame:
     visits = materialize(_visits(plies))
     nodes = materialize(
         visits.groupBy("normalized_fen").agg(
-            F.expr("min(ply) AS first_ply"),
+            F.expr("min(ply) AS ply"),
+            F.expr("min_by(game, ply) AS game"),
             F.expr("min_by(run, ply) AS run"),
             F.expr(f"min(arrival) != max(arrival) OR {_IS_START} AS is_junction"),
         )
     )
     junctions = nodes.where("is_junction").select("normalized_fen")
     stops = materialize(lookup(visits.drop("arrival"), junctions, ["normalized_fen"], "left_semi"))
-    anchors = (
-        stops.join(_junction_depths(stops), "normalized_fen")
-        .groupBy("run")
-        .agg(F.expr("collect_list(struct(ply, depth)) AS anchors"))
+    anchors = stops.join(_junction_depths(stops), "normalized_fen").drop("normalized_fen")
+    return (
+        nodes.unionByName(anchors, allowMissingColumns=True)
+        .selectExpr("normalized_fen", f"int({_DEPTH_ALONG_RUN}) AS depth", "ply AS first_ply")
+        .dropna()
     )
-    via_anchors = "transform(anchors, at -> if(at.ply <= first_ply, at.depth + first_ply - at.ply, NULL))"
-    depths = nodes.join(anchors, "run").selectExpr("normalized_fen", f"int(array_min({via_anchors})) AS depth", "first_ply")
-    return depths.where("depth IS NOT NULL")
 
 
 def _visits(plies: DataFrame) -> DataFrame:
-    """Every ply with a position: the number of its unbroken ``run`` of plies, and a hash of the position before."""
-    placed = keep_moves(move_lists(plies, position()), "move.normalized_fen IS NOT NULL")
-    shifts = "array_distinct(transform(moves, (move, index) -> bigint(move.ply) - index))"
-    runs = keep_moves(placed.selectExpr("moves", f"explode({shifts}) AS shift"), "move.ply = shift + index")
-    numbered = runs.selectExpr("moves", "monotonically_increasing_id() AS run")
-    return each_move(numbered, previous=("normalized_fen", -1)).selectExpr(
-        "run", "ply", "normalized_fen", "xxhash64(previous) AS arrival"
+    """Every ply with a position, and a hash of the position before it as its ``arrival``.
+
+    ``game`` and ``run`` number the unbroken stretch of plies that it belongs to.
+    """
+    numbered = placed_moves(move_lists(plies, position())).selectExpr(
+        "moves", "monotonically_increasing_id() AS game", "transform(moves, (move, index) -> move.ply - bigint(index)) AS run"
+    )
+    return each_move(numbered, "run", previous=("normalized_fen", -1)).selectExpr(
+        "game", "run", "ply", "normalized_fen", "xxhash64(previous) AS arrival"
     )
 
 
 def _junction_depths(stops: DataFrame) -> DataFrame:
     """Relax whole runs at a time, so the passes number the switches on a shortest path and not its plies."""
-    along_run = "ply + min(depth - ply) OVER (PARTITION BY run ORDER BY ply) AS offered"
     depths, improved = stops.where(_IS_START).selectExpr("normalized_fen", "0L AS depth").distinct(), True
     while improved:
-        offers = stops.join(depths, "normalized_fen", "left").selectExpr("normalized_fen", "depth", along_run)
-        best = offers.where("offered IS NOT NULL").groupBy("normalized_fen").agg(
-            F.expr("min(offered) AS depth"), F.expr("min(offered) IS DISTINCT FROM min(depth) AS improved")
+        offers = stops.join(depths, "normalized_fen", "left").withColumn("offered", F.expr(_DEPTH_ALONG_RUN))
+        depths = materialize(
+            offers.where("offered IS NOT NULL")
+            .groupBy("normalized_fen")
+            .agg(F.expr("min(offered) AS depth"), F.expr("min(offered) IS DISTINCT FROM min(depth) AS improved"))
         )
-        depths = materialize(best)
         improved = not depths.where("improved").isEmpty()
     return depths.drop("improved")
 
@@ -121,7 +123,7 @@ def position_importance(plies: DataFrame, steps: int = 20, damping: float = 0.9)
     """
     moves = each_move(move_lists(plies, position()), next=_NEXT_POSITION)
     counts = moves.where("normalized_fen IS NOT NULL AND next IS NOT NULL").groupBy("normalized_fen", "next").count()
-    edges = materialize(counts).selectExpr(
+    edges = spread(materialize(counts), ["normalized_fen"]).selectExpr(
         "normalized_fen", "next", "count / sum(count) OVER (PARTITION BY normalized_fen) AS chance"
     )
     mass = local_frame(

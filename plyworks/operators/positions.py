@@ -1,14 +1,15 @@
 """Positions that sound games have in common, across all corpora, and the moves played from them."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.arrays import later_of_each
+from plyworks.functions.arrays import first_occurrences
 from plyworks.functions.classes import is_calendar_month, month_number
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.results import count_results, result_rates, sum_results
-from plyworks.operators.games import each_move, first_visits, keep_moves, move_lists, position, with_game
-from plyworks.operators.skew import salted_join
+from plyworks.operators.games import each_move, first_visits, move_lists, placed_moves, position, with_game
 from plyworks.schemas import GAME_KEY
 
 REPETITIONS = 3
@@ -38,16 +39,13 @@ def played_moves(lists: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
     ``first_visit`` marks the row at which a game first has the position and ``first_play`` the one at which
     it first plays that move there. Counting the marks counts games without a distinct aggregation.
     """
-    plies, positions = F.col("moves.ply"), F.col("moves.normalized_fen")
+    return each_move(placed_moves(lists).withColumns(_first_marks()), *_first_marks(), **neighbours)
+
+
+@cache
+def _first_marks() -> dict[str, Column]:
     plays = F.expr(r"transform(moves, move -> move.normalized_fen || '\n' || move.san)")
-    marked = keep_moves(lists, "move.normalized_fen IS NOT NULL").withColumns(
-        {"revisits": later_of_each(plies, positions), "replays": later_of_each(plies, plays)}
-    )
-    return each_move(marked, **neighbours).selectExpr(
-        "* EXCEPT (revisits, replays)",
-        "NOT array_contains(revisits, ply) AS first_visit",
-        "NOT array_contains(replays, ply) AS first_play",
-    )
+    return {"first_visit": first_occurrences(F.col("moves.normalized_fen")), "first_play": first_occurrences(plays)}
 
 
 def opening_explorer(games: DataFrame, plies: DataFrame, min_reach: int = 2) -> DataFrame:
@@ -76,7 +74,8 @@ def opening_novelties(games: DataFrame, plies: DataFrame) -> DataFrame:
     """In each game, the first move that no game of an earlier calendar month played in that position.
 
     ``earlier_games`` says how well trodden the position was by then. A position's history is worked out on
-    counts per month and move, so its size doesn't depend on how many games reach the position.
+    counts per month and move, so its size doesn't depend on how many games reach the position. The join
+    back has a plain shuffle on either side, so adaptive execution splits a move that a great many games play.
     """
     lists = with_game(move_lists(plies, position(), "san"), games, "year_month")
     moves = played_moves(lists.where(is_calendar_month(F.col("year_month"))))
@@ -88,7 +87,7 @@ def opening_novelties(games: DataFrame, plies: DataFrame) -> DataFrame:
         f"sum(arrivals) OVER ({before}) AS earlier_games",
         "month > min(month) OVER (PARTITION BY normalized_fen, san) AS known",
     )
-    judged = salted_join(moves, history.where("earlier_games > 0"), keys, spread_by=GAME_KEY, how="left")
+    judged = moves.join(history.where("earlier_games > 0"), keys, "left")
     first = F.expr("min(struct(ply, san, normalized_fen, coalesce(earlier_games, 0) AS earlier_games)) AS novelty")
     return (
         judged.where("known IS NOT TRUE")
@@ -117,7 +116,7 @@ def position_top_games(games: DataFrame, plies: DataFrame, top: int = 5, min_rea
 def repeated_positions(games: DataFrame, plies: DataFrame) -> DataFrame:
     """Games in which a position occurred three times: when that first happened, and how long play went on."""
     lists = with_game(move_lists(plies, position()), games, "result")
-    placed = keep_moves(lists.selectExpr("*", "array_max(moves.ply) AS last_ply"), "move.normalized_fen IS NOT NULL")
+    placed = placed_moves(lists.selectExpr("*", "array_max(moves.ply) AS last_ply"))
     repetitive = placed.where(f"size(moves) - size(array_distinct(moves.normalized_fen)) >= {REPETITIONS - 1}")
     repeated = (
         each_move(repetitive)

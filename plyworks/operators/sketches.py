@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.fen import BOOK_PLIES, in_book
 from plyworks.operators.games import CLOCK_BEFORE, each_move, move_lists, move_think_time, position, with_game
+from plyworks.runtime.workspace import materialize
 
 # Sketch sizes. Each keeps the error near or below one percent.
 _HLL_BITS = 14
@@ -34,10 +35,9 @@ def approx_corpus_overlap(plies: DataFrame, book_plies: int = BOOK_PLIES) -> Dat
 
     The data is read once, into one theta sketch per corpus; the matrix is filled from those alone.
     """
-    sketches = _positions(plies.where(in_book(F.col("ply"), book_plies))).groupBy("corpus_id").agg(
-        F.expr(f"theta_sketch_agg(xxhash64(normalized_fen), {_THETA_BITS}) AS sketch")
-    )
-    names = sketches.where("sketch IS NOT NULL").agg(F.collect_list("corpus_id")).scalar()
+    books = _positions(plies.where(in_book(F.col("ply"), book_plies))).groupBy("corpus_id")
+    sketches = materialize(books.agg(F.expr(f"theta_sketch_agg(xxhash64(normalized_fen), {_THETA_BITS}) AS sketch")))
+    names = sketches.agg(F.collect_list("corpus_id")).scalar()
     cells = sketches.toDF("corpus_a", "a").withColumn("corpus_b", names).withColumn("corpus_b", F.explode("corpus_b"))
     common = "theta_sketch_estimate(theta_intersection(a, b))"
     either = f"theta_sketch_estimate(theta_union(a, b, {_THETA_BITS + 1}))"

@@ -5,6 +5,8 @@ position, and one bot can play a good part of a month's games.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,43 +23,54 @@ MAX_BROADCAST_KEYS = 100_000
 
 TILE_MEMBERS = 256
 
-_SMALL_BYTES_PER_CORE = 2 * 2**20
+
+@dataclass(frozen=True)
+class Crowds:
+    """The keys of a table that have too many rows to be gathered, as ``marks``: their hashes, if there are any.
+
+    A hash collision only sends a small group the way of the crowded ones, which is equally exact.
+    """
+
+    keys: Sequence[str]
+    marks: DataFrame | None
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Count right away, reading only the key columns, so that data without crowds gets the plain plan."""
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
+        marks = rows.groupBy(F.xxhash64(*keys).alias("crowd")).count().where(f"count > {limit}").drop("count")
+        listed = marks.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        if listed.num_rows > MAX_BROADCAST_KEYS:
+            return cls(keys, materialize(marks))
+        return cls(keys, F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None)
+
+    def __bool__(self) -> bool:
+        return self.marks is not None
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.marks, F.xxhash64(*self.keys) == F.col("crowd"), "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.marks, F.xxhash64(*self.keys) == F.col("crowd"), "left_anti")
 
 
 def by_group_size(
     keys: Sequence[str],
-    *tables: DataFrame,
+    rows: DataFrame,
+    *others: DataFrame,
     ordinary: Callable[..., DataFrame],
     crowded: Callable[..., DataFrame],
 ) -> DataFrame:
-    """Compute one result in two ways, chosen per key by its number of rows in the first table.
+    """Compute one result in two ways, chosen per key by its number of ``rows``.
 
-    ``ordinary`` gets the tables' rows of the small groups and may gather each group, which usually takes
-    a single shuffle. ``crowded`` gets the rest and must not. Counting reads the key columns only, and
-    happens right away, so that data without crowded keys gets the plain plan.
+    ``ordinary`` gets each table's rows of the small groups and may gather each group, which usually takes a
+    single shuffle. ``crowded`` gets the rest and must not.
     """
-
-    def gathered(rows: DataFrame, *others: DataFrame) -> DataFrame:
-        return ordinary(spread(rows, keys, _SMALL_BYTES_PER_CORE), *others)
-
-    marks = _crowded_marks(tables[0], keys)
-    if marks is None:
-        return gathered(*tables)
-    marked = F.xxhash64(*keys) == F.col("crowded_mark")
-    small = gathered(*(table.join(marks, marked, "left_anti") for table in tables))
-    large = crowded(*(table.join(marks, marked, "left_semi") for table in tables))
-    return small.unionByName(large)
-
-
-def _crowded_marks(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Hashes of the crowded keys. A collision only sends a small group the longer, equally exact way."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
-    marks = rows.groupBy(F.xxhash64(*keys).alias("crowded_mark")).count().where(f"count > {limit}").drop("count")
-    listed = marks.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if listed.num_rows > MAX_BROADCAST_KEYS:
-        return materialize(marks)
-    return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None
+    crowds, tables = Crowds.find(rows, keys), (rows, *others)
+    if not crowds:
+        return ordinary(spread(rows, keys), *others)
+    return ordinary(*map(crowds.outside, tables)).unionByName(crowded(*map(crowds.inside, tables)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -83,19 +96,22 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def segmented_lag(
-    rows: DataFrame, column: str, name: str, group: Sequence[str], segment: Sequence[str], order: Sequence[str]
+def segmented_lags(
+    rows: DataFrame, segment: Sequence[str], order: Sequence[str], **lags: tuple[str, Sequence[str]]
 ) -> DataFrame:
-    """Add ``name``: the previous row's ``column`` in a group that is ordered by ``segment``, then ``order``.
+    """Look back one row in groups that are too large for a window and are ordered by ``segment``, then ``order``.
 
-    Each segment is sorted on its own, and only its last value is handed on to the next one. The ``group``
-    and ``segment`` columns must not be null.
+    ``name=(column, group)`` adds the previous row's ``column`` within ``group``. Each segment is sorted on its
+    own, and only its last value is handed on to the next. Group and segment columns must not be null.
     """
-    ends = rows.groupBy(*group, *segment).agg(F.max_by(column, F.struct(*order)).alias(name))
-    handed_on = ends.withColumn(name, F.lag(name).over(Window.partitionBy(*group).orderBy(*segment)))
-    inside = Window.partitionBy(*group, *segment).orderBy(*order)
-    previous = F.when(F.row_number().over(inside) > 1, F.lag(column).over(inside)).otherwise(F.col(name))
-    return rows.join(handed_on, [*group, *segment]).withColumn(name, previous)
+    result = rows
+    for name, (column, group) in lags.items():
+        ends = rows.groupBy(*group, *segment).agg(F.max_by(column, F.struct(*order)).alias(name))
+        handed_on = ends.withColumn(name, F.lag(name).over(Window.partitionBy(*group).orderBy(*segment)))
+        inside = Window.partitionBy(*group, *segment).orderBy(*order)
+        previous = F.when(F.row_number().over(inside) > 1, F.lag(column).over(inside)).otherwise(F.col(name))
+        result = result.join(handed_on, [*group, *segment]).withColumn(name, previous)
+    return result
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

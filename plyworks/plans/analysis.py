@@ -168,7 +168,7 @@ class AnalysisJob:
             Attempt(
                 request,
                 self._record(request, started, SUCCEEDED, ""),
-                {metric: sizes[metric].get(request.corpus_id, Published()) for metric in request.metrics},
+                {metric: sizes[metric][request.corpus_id] for metric in request.metrics},
             )
             for request in requests
         ]
@@ -184,8 +184,9 @@ class AnalysisJob:
             "tricky": lambda: metrics.tricky_positions(plies, setting("min_support")),
             "summary": lambda: metrics.corpus_summary(games, plies),
         }
-        published = self.outputs.publish(metric, compute[metric](), corpus_ids)
-        if metric in NEEDS_REPLAY and (empty := sorted(set(corpus_ids) - set(published))):
+        self.outputs.publish(metric, compute[metric](), corpus_ids)
+        published = self.outputs.sizes(metric, corpus_ids)
+        if metric in NEEDS_REPLAY and (empty := [name for name, size in published.items() if not size.documents]):
             logger.info("%s is empty for %s; it needs a corpus that was ingested with replay", metric, empty)
         return published
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyworks.operators import parsing
 from plyworks.operators.validation import each_reason
 from plyworks.plans.maintenance import screen_texts
-from plyworks.runtime.workspace import new_folder
+from plyworks.runtime.workspace import application_folder, new_folder
 from plyworks.schemas import GAMES
 from plyworks.sources import pgn_files
 from plyworks.sources.file_io import COMPRESSED_SUFFIX
@@ -18,8 +18,8 @@ def scan_pgn_files(spark: SparkSession, folder: str, output: str | None = None)
     """Land the archived files and read them as one text per game. Damaged ones are listed in ``broken_files``."""
     output = output or new_folder(spark, "scan")
     land_files(Tables(spark, folder).pgn_files, f"{output}/raw")
-    staged = pgn_files.stage_blocks(pgn_files.list_files(spark, [f"{output}/raw"]), new_folder(spark, "blocks"))
-    blocks = staged.withColumns(landed_file_ids("path"))
+    files = pgn_files.list_files(spark, [f"{output}/raw"])
+    blocks = pgn_files.stage_blocks(files, application_folder(spark, "blocks")).withColumns(landed_file_ids("path"))
     pgn_files.broken_files(blocks).write.mode("overwrite").parquet(f"{output}/broken_files")
     return pgn_files.game_texts(blocks).select("file_id", "pgn")
 

@@ -15,6 +15,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# An input counts as small below this size. Text counts as small for longer, since it costs far more per byte.
+SMALL_BYTES_PER_CORE = 2 * 2**20
+SMALL_TEXT_BYTES_PER_CORE = 16 * 2**20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,7 +60,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, keys: Sequence[str], small_bytes_per_core: int) -> DataFrame:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give costly work on the rows: one per core for a small input, else the shuffle width."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else shuffle_partitions(rows.sparkSession)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], small_bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores by key, since its scan has too few splits. A large one passes as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * small_bytes_per_core else rows

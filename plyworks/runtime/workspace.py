@@ -13,6 +13,9 @@ from plyworks.runtime.folders import hadoop_path, literal, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Moves compress so well that a row group of the default size would hand one task millions of them.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "200000"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -37,6 +40,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new location for data that a lazy result still needs. It is removed when the application ends."""
+    return f"{_application_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _application_root(spark: SparkSession, shared: str) -> str:
+    root = qualified(spark, f"{shared}/application-{uuid.uuid4().hex}")
+    file_system, path = hadoop_path(spark, root)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return root
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed when the block ends, whether or not it fails."""
@@ -55,10 +72,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     size. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = application_folder(spark, "step")
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 

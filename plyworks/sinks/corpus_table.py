@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks.runtime.folders import exists, first_match, literal
-from plyworks.runtime.session import local_frame, run_together, shuffle_partitions
+from plyworks.runtime.session import local_frame, run_together, task_count
+from plyworks.runtime.workspace import PARQUET_OPTIONS
 
 # How Spark spells partition values in folder names: the characters it escapes and its name for no value.
 _ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
@@ -29,8 +30,7 @@ def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only neighbouring input tasks share a writer, so a folder that takes most rows still gets many.
     """
     neighbours = F.expr(f"spark_partition_id() DIV {_TASKS_PER_WRITER}")
-    writers = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("writer", neighbours).repartition(writers, *columns, "writer").drop("writer")
+    return rows.withColumn("writer", neighbours).repartition(task_count(rows), *columns, "writer").drop("writer")
 
 
 class CorpusTable:
@@ -92,4 +92,5 @@ class CorpusTable:
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, **PARQUET_OPTIONS)
+        writer.partitionBy(*partition_by).parquet(folder)

@@ -1,16 +1,14 @@
 """Where metrics are published: a collection per metric that all corpora share, and a Parquet cache."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
-from plyworks.runtime.session import run_together
-from plyworks.runtime.workspace import persisted
 from plyworks.sinks.corpus_table import CorpusTable
 
 
@@ -19,7 +17,8 @@ class Collection:
     """The shape of one metric's documents.
 
     ``key`` names a document within its corpus, ``ranking`` lists the columns that order them, descending,
-    ``amount`` counts what a document stands for and ``rate`` is its headline figure.
+    ``amount`` counts what a document stands for and ``rate`` is its headline figure. The summary is a single
+    document per corpus, so it is neither ranked nor cached.
     """
 
     schema: StructType
@@ -27,7 +26,6 @@ class Collection:
     ranking: Sequence[str]
     amount: str
     rate: str
-    cached: bool = True
 
 
 COLLECTIONS = {
@@ -39,7 +37,7 @@ COLLECTIONS = {
     "tricky": Collection(
         schemas.TRICKY, ["normalized_fen"], ["avg_centipawn_loss", "avg_think_time_ms"], "support", "blunder_probability"
     ),
-    "summary": Collection(schemas.SUMMARY, [], [], "total_games", "draw_rate", cached=False),
+    "summary": Collection(schemas.SUMMARY, [], [], "total_games", "draw_rate"),
 }
 
 
@@ -84,31 +82,34 @@ class MetricStore:
     def cache(self, metric: str) -> CorpusTable:
         return CorpusTable(self.spark, f"{self.folder}/cache/{metric}", COLLECTIONS[metric].schema)
 
-    def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str] | None = None) -> dict[str, Published]:
-        """Replace the documents of the given corpora, or of all, and say what each corpus got.
+    def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
+        """Replace the documents of the given corpora, or of all.
 
-        The metric is computed once for both writes. Ranges of the ranking go to different tasks, so a large
-        corpus is written in parallel and is in order when its files are read by name.
+        The metric is computed once, into the cache, and ranked from there. Ranges of the ranking go to different
+        tasks, so a large corpus is written in parallel and is in order when its files are read by name.
         """
         shape = COLLECTIONS[metric]
-        order = ["corpus_id", *map(F.desc, shape.ranking), *shape.key]
-        tables = [self.collection(metric), self.cache(metric)] if shape.cached else [self.collection(metric)]
-        with persisted(documents.select(shape.schema.names).repartitionByRange(*order)) as ranges:
-            sizes = ranges.groupBy("corpus_id").agg(F.count("*"), F.sum(shape.amount))
-            writes = [partial(table.overwrite, ranges.sortWithinPartitions(*order), corpus_ids) for table in tables]
-            counted = run_together(self.spark, [sizes.collect, *writes])[0]
+        documents = documents.select(shape.schema.names)
+        if shape.ranking:
+            self.cache(metric).overwrite(documents, corpus_ids)
+            documents = self.cache(metric).read(corpus_ids).orderBy("corpus_id", *map(F.desc, shape.ranking), *shape.key)
+        self.collection(metric).overwrite(documents, corpus_ids)
         if self.mirror:
             # Data sources can't delete selectively, so the mirror gets all corpora each time.
             self.mirror.write(self.collection(metric).read(), metric, "overwrite")
-        return {corpus_id: Published(count, total) for corpus_id, count, total in counted}
 
-    def overview(self, metrics: Iterable[str] = tuple(COLLECTIONS)) -> DataFrame:
+    def sizes(self, metric: str, corpus_ids: Sequence[str]) -> dict[str, Published]:
+        """What each of the given corpora has in a collection."""
+        totals = self.collection(metric).read(corpus_ids).groupBy("corpus_id").agg(F.count("*"), F.sum(COLLECTIONS[metric].amount))
+        return dict.fromkeys(corpus_ids, Published()) | {name: Published(*counts) for name, *counts in totals.collect()}
+
+    def overview(self) -> DataFrame:
         """All published documents in one shape: ``metric``, ``item``, ``detail``, ``amount`` and ``rate``."""
-        combined = None
-        for metric in metrics:
-            shape = COLLECTIONS[metric]
-            item, detail, *_ = *shape.key, "''", "''"
-            columns = dict(metric=f"'{metric}'", item=item, detail=detail, amount=shape.amount, rate=shape.rate)
-            rows = self.collection(metric).read().selectExpr("corpus_id", *(f"{v} AS {k}" for k, v in columns.items()))
-            combined = rows if combined is None else combined.union(rows)
-        return combined
+        return reduce(DataFrame.union, map(self._headlines, COLLECTIONS))
+
+    def _headlines(self, metric: str) -> DataFrame:
+        shape = COLLECTIONS[metric]
+        item, detail, *_ = *shape.key, "''", "''"
+        columns = {"metric": f"'{metric}'", "item": item, "detail": detail, "amount": shape.amount, "rate": shape.rate}
+        named = (f"{value} AS {name}" for name, value in columns.items())
+        return self.collection(metric).read().selectExpr("corpus_id", *named)

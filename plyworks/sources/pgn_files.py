@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.text import decoded, trimmed
 from plyworks.runtime.folders import literal
-from plyworks.runtime.session import local_frame, shuffle_partitions
+from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, local_frame, spread, task_count
 from plyworks.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
 from plyworks.sources.file_io import COMPRESSED_SUFFIX, read_blocks
 
@@ -44,12 +44,12 @@ def stage_blocks(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
         files.where("length > 0")
         .selectExpr("path", "length", f"explode(sequence(0L, length - 1, {step})) AS start")
         .selectExpr("path", "start", f"least(start + {step}, length) AS stop")
-        .repartition(shuffle_partitions(spark), "path", "start")
+        .repartition(task_count(files), "path", "start")
         .distinct()
     )
     blocks = ranges.mapInArrow(read_blocks, _BLOCKS)
     blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_STAGED_FILE).parquet(folder)
-    return spark.read.schema(_BLOCKS).parquet(literal(folder))
+    return spread(spark.read.schema(_BLOCKS).parquet(literal(folder)), ["path", "block"], SMALL_TEXT_BYTES_PER_CORE)
 
 
 def game_texts(blocks: DataFrame) -> DataFrame:

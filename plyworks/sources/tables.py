@@ -7,10 +7,7 @@ from pyspark.sql.types import StructType
 
 from plyworks import schemas
 from plyworks.runtime.folders import literal
-from plyworks.runtime.session import spread
-
-# A text table with less than this per core may have too few row groups to keep every core parsing.
-_SMALL_BYTES_PER_CORE = 16 * 2**20
+from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, spread
 
 
 class Tables:
@@ -25,7 +22,7 @@ class Tables:
 
     def _read_texts(self, name: str, schema: StructType) -> DataFrame:
         """Parsing costs far more than reading, so a small table is first dealt out by its unique id."""
-        return spread(self._read(name, schema), schema.names[:1], _SMALL_BYTES_PER_CORE)
+        return spread(self._read(name, schema), schema.names[:1], SMALL_TEXT_BYTES_PER_CORE)
 
     @cached_property
     def pgn_files(self) -> DataFrame:

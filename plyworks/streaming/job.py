@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plyworks.runtime.session import configured
+from plyworks.runtime.session import configured, shuffle_partitions
 
 # Corrections arrive years late, so no watermark ever frees state. It therefore lives on disk, not on the heap.
 STATE_SETTINGS = {
@@ -39,6 +39,11 @@ class StreamingJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with configured(self.spark, STATE_SETTINGS | width):
+        width = shuffle_partitions(self.spark)
+        widths = {
+            "spark.sql.shuffle.partitions": str(state_partitions or width),
+            # Spark would otherwise start one task per file just to look up the sizes of a batch's files.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width),
+        }
+        with configured(self.spark, STATE_SETTINGS | widths):
             return writer.start()
