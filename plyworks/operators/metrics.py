@@ -118,9 +118,9 @@ def _annotated(plies: DataFrame) -> DataFrame:
 def _with_predecessors(plies: DataFrame) -> DataFrame:
     """Annotated rows with the evaluation of the annotated row before and the same side's clock before."""
     game = Window.partitionBy(*GAME_KEY).orderBy(*_MOVE_SEGMENT, *_MOVE_ORDER)
-    own_side = Window.partitionBy(*GAME_KEY, "side").orderBy(*_MOVE_SEGMENT, *_MOVE_ORDER)
-    rows = _annotated(plies).withColumn("eval_before", F.lag("eval_cp").over(game))
-    return rows.withColumns({"clock_before": F.lag("clock_ms").over(own_side), "copies": F.lit(1).cast("long")})
+    own_side = Window.partitionBy(*GAME_KEY, "side").orderBy("place")
+    rows = _annotated(plies).withColumns({"eval_before": F.lag("eval_cp").over(game), "place": F.row_number().over(game)})
+    return rows.withColumns({"clock_before": F.lag("clock_ms").over(own_side), "copies": F.expr("1L")}).drop("place")
 
 
 def _with_predecessors_in_segments(plies: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
+from plyworks.runtime.session import run_together
+from plyworks.runtime.workspace import persisted
 from plyworks.sinks.corpus_table import CorpusTable
 
 
@@ -85,22 +87,26 @@ class MetricStore:
     def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
         """Replace the documents of the given corpora, or of all.
 
-        The metric is computed once, into the cache, and ranked from there. Ranges of the ranking go to different
-        tasks, so a large corpus is written in parallel and is in order when its files are read by name.
+        The metric is computed once for both writes. Ranges of the ranking go to different tasks, so a large
+        corpus is written in parallel and is in order when its files are read by name.
         """
         shape = COLLECTIONS[metric]
         documents = documents.select(shape.schema.names)
         if shape.ranking:
-            self.cache(metric).overwrite(documents, corpus_ids)
-            documents = self.cache(metric).read(corpus_ids).orderBy("corpus_id", *map(F.desc, shape.ranking), *shape.key)
-        self.collection(metric).overwrite(documents, corpus_ids)
+            order = ["corpus_id", *map(F.desc, shape.ranking), *shape.key]
+            with persisted(documents.repartitionByRange(*order)) as ranges:
+                ranked, tables = ranges.sortWithinPartitions(*order), (self.collection(metric), self.cache(metric))
+                run_together(self.spark, [partial(table.overwrite, ranked, corpus_ids) for table in tables])
+        else:
+            self.collection(metric).overwrite(documents, corpus_ids)
         if self.mirror:
             # Data sources can't delete selectively, so the mirror gets all corpora each time.
             self.mirror.write(self.collection(metric).read(), metric, "overwrite")
 
     def sizes(self, metric: str, corpus_ids: Sequence[str]) -> dict[str, Published]:
         """What each of the given corpora has in a collection."""
-        totals = self.collection(metric).read(corpus_ids).groupBy("corpus_id").agg(F.count("*"), F.sum(COLLECTIONS[metric].amount))
+        documents = self.collection(metric).read(corpus_ids)
+        totals = documents.groupBy("corpus_id").agg(F.count("*"), F.sum(COLLECTIONS[metric].amount))
         return dict.fromkeys(corpus_ids, Published()) | {name: Published(*counts) for name, *counts in totals.collect()}
 
     def overview(self) -> DataFrame:

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from plyworks.operators.skew import CROWDED_ROWS_SETTING
-from plyworks.runtime.session import build_session, configured
+from plyworks.runtime.session import build_session
 from tests import odd_tables
 
 
@@ -16,6 +15,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tests run thousands of short jobs, for which the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -48,10 +49,3 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def few_rows_crowd(spark: SparkSession) -> Iterator[None]:
-    """Make the longer odd games count as crowded, so that both ways of computing a result take part."""
-    with configured(spark, {CROWDED_ROWS_SETTING: "40"}):
-        yield

@@ -17,6 +17,9 @@ from tests.compare import TABLE_NAMES
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
+# As the crowding limit, this makes the longer odd games crowded and leaves the shorter ones ordinary.
+FEW_ROWS = "40"
+
 CORPUS_IDS = ["plain", "007", "", "a/b c=%2F {x}[y]*+~", "é\U0001f600"]
 RESULTS = ["1-0", "0-1", "1/2-1/2"] * 4 + ["*", "1-0 ", "½-½"]
 ENDGAMES = [

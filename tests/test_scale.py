@@ -17,7 +17,7 @@ from plyworks.runtime.workspace import materialize, shared_folder
 from plyworks.schemas import GAMES
 from plyworks.sinks.corpus_store import CorpusStore
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.odd_tables import game_row, ply_row, write_tables
+from tests.odd_tables import FEW_ROWS, game_row, ply_row, write_tables
 
 
 @pytest.fixture
@@ -82,9 +82,10 @@ def test_a_lookup_is_broadcast_when_small_and_split_when_not(spark, skewed, plan
         assert "skew=true" in plan_of(skew.lookup(skewed, table, ["key"], "left"))
 
 
-def test_too_many_crowded_keys_to_broadcast_give_the_same_result(spark, odd, few_rows_crowd, no_broadcasts, monkeypatch):
+def test_too_many_crowded_keys_to_broadcast_give_the_same_result(spark, odd, no_broadcasts, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
-    assert_matches_sql(QUERIES["position_stats"](spark, odd), odd, statement("position_stats"))
+    with configured(spark, {skew.CROWDED_ROWS_SETTING: FEW_ROWS}):
+        assert_matches_sql(QUERIES["position_stats"](spark, odd), odd, statement("position_stats"))
 
 
 def test_the_lower_median_is_exact(spark):
