@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """The value as a generated column, so that filters on it read it instead of each computing it anew."""
+    """The value as a generated column, which the optimizer can't inline into the filters or aggregates that use it."""
     return F.explode(F.array(value))
 
 
@@ -25,7 +25,7 @@ def first_occurrences(keys: Column) -> Column:
     Sorting puts equal keys side by side, which keeps the cost near linear for an array of any length.
     """
 
-    def in_original_order(ranked: Column) -> Column:
+    def in_given_order(ranked: Column) -> Column:
         def flag(entry: Column, rank: Column) -> Column:
             return F.struct(entry["index"], (~entry["key"].eqNullSafe(F.get(ranked, rank - 1)["key"])).alias("first"))
 
@@ -34,7 +34,7 @@ def first_occurrences(keys: Column) -> Column:
     def flags(known: Column) -> Column:
         ranked = F.sort_array(F.transform(known, lambda key, index: F.struct(key.alias("key"), index.alias("index"))))
         all_distinct = F.size(F.array_distinct(known)) == F.size(known)
-        return F.when(all_distinct, F.array_repeat(F.lit(True), F.size(known))).otherwise(let(ranked, in_original_order))
+        return F.when(all_distinct, F.array_repeat(F.lit(True), F.size(known))).otherwise(let(ranked, in_given_order))
 
     return let(keys, flags)
 

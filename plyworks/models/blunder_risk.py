@@ -8,7 +8,7 @@ from plyworks.functions.fen import piece_count, placement
 from plyworks.functions.quality import is_blunder, view_of
 from plyworks.models.training import SPEED_FLAGS, feature_vector, linear_score, with_prior, with_split
 from plyworks.operators.accuracy import judged_moves
-from plyworks.operators.games import CLOCK_BEFORE, move_lists
+from plyworks.operators.games import CLOCK_BEFORE, EVALUATED, move_lists
 from plyworks.runtime.workspace import materialize
 
 _TERMS = [
@@ -34,8 +34,8 @@ _TERMS = [
 
 def move_situations(games: DataFrame, plies: DataFrame) -> DataFrame:
     """One row per move with a loss: the situation in which it was played, and whether it ``is_blunder``."""
-    pieces = F.when(F.isnotnull("eval_cp"), piece_count(placement(F.col("fen_before")))).alias("pieces")
-    lists = move_lists(plies, "side", "eval_cp", "clock_ms", pieces)
+    pieces = piece_count(placement(F.col("fen_before"))).alias("pieces")
+    lists = move_lists(plies, "side", "eval_cp", "clock_ms", pieces, where=EVALUATED)
     lists = with_split(lists, games, "white_elo", "black_elo", "time_control")
     return judged_moves(lists, clock_before=CLOCK_BEFORE, eval_earlier=("eval_cp", -2)).select(
         *["corpus_id", "game_id", "ply", "training", "time_control", "pieces", "clock_before"],

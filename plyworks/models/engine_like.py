@@ -57,7 +57,7 @@ def suspicion_scores(sides: DataFrame) -> DataFrame:
 
     Peers share a rating band and speed. A signal that is missing, or on which peers don't differ, counts 0.
     """
-    moments = (f"struct(avg({term}) AS mean, stddev({term}) AS spread) AS {name}" for name, (term, _) in _SIGNALS.items())
+    moments = (f"struct(avg({term}) AS mean, std({term}) AS spread) AS {name}" for name, (term, _) in _SIGNALS.items())
     peers = sides.groupBy(*_PEERS).agg(F.expr("count(*) AS peers"), *map(F.expr, moments))
     scores = (f"try_divide({term} - {name}.mean, {name}.spread) AS {name}_z" for name, (term, _) in _SIGNALS.items())
     suspicion = " + ".join(f"{weight}D * nvl({name}_z, 0)" for name, (_, weight) in _SIGNALS.items())
@@ -65,6 +65,7 @@ def suspicion_scores(sides: DataFrame) -> DataFrame:
 
 
 def engine_like_play(games: DataFrame, plies: DataFrame, min_suspicion: float = 1.25) -> DataFrame:
-    """The performances to review, with their evidence: clearly more accurate than their peers, and suspicious overall."""
+    """The performances that are clearly more accurate than their peers' and suspicious overall, with the evidence."""
     scored = suspicion_scores(materialize(performances(games, plies)))
-    return scored.where(f"accuracy_z >= 1 AND suspicion >= {min_suspicion}").selectExpr("corpus_id", "* EXCEPT (corpus_id)")
+    flagged = scored.where(f"accuracy_z >= 1 AND suspicion >= {min_suspicion}")
+    return flagged.selectExpr("corpus_id", "* EXCEPT (corpus_id)")

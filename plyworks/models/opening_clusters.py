@@ -17,7 +17,11 @@ def opening_profiles(games: DataFrame, min_games: int = 5) -> DataFrame:
     coded = games.where(~F.col("eco").isin(PLACEHOLDERS))
     tallies = coded.groupBy("eco").agg(F.expr("avg(ply_count) AS avg_ply_count"), *count_results("game_count"))
     return tallies.where(f"game_count >= {min_games}").selectExpr(
-        "eco", "game_count", "white_wins / game_count AS white_win_rate", "draws / game_count AS draw_rate", "avg_ply_count"
+        "eco",
+        "game_count",
+        "white_wins / game_count AS white_win_rate",
+        "draws / game_count AS draw_rate",
+        "avg_ply_count",
     )
 
 

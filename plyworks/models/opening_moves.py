@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyworks.functions.classes import rating_band
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.models.training import with_split
-from plyworks.operators.games import each_move, keep_moves, move_lists, position
+from plyworks.operators.games import REPLAYED, each_move, move_lists, position
 from plyworks.operators.skew import lookup
 from plyworks.runtime.workspace import materialize
 
@@ -24,9 +24,8 @@ _POOLED_GAMES = 50
 
 def book_decisions(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIES) -> DataFrame:
     """One row per replayed book move, with the mover's ``level`` and their previous move."""
-    lists = move_lists(plies, "side", "san", position(last_ply=book_plies))
-    lists = with_split(keep_moves(lists, f"move.ply <= {book_plies}"), games, "white_elo", "black_elo")
-    moves = each_move(lists, own_last_san=("san", -2)).where("normalized_fen IS NOT NULL")
+    lists = move_lists(plies, "side", "san", position(), where=f"{REPLAYED} AND ply <= {book_plies}")
+    moves = each_move(with_split(lists, games, "white_elo", "black_elo"), own_last_san=("san", -2))
     level = rating_band(F.expr("if(side = 'white', white_elo, black_elo)"))
     return moves.withColumn("level", level).drop("white_elo", "black_elo")
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import BOOK_PLIES
-from plyworks.functions.quality import BLUNDER_CP, EVAL_LIMIT_CP
+from plyworks.functions.quality import BLUNDER_CP
 from plyworks.functions.results import DRAW, stated_ending
 from plyworks.models.training import SPEED_FLAGS, feature_vector, linear_score, with_split
-from plyworks.operators.games import EVAL_BEFORE, each_move, move_lists, move_loss
+from plyworks.operators.games import EVAL_BEFORE, EVALUATED, each_move, move_lists, move_loss
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
@@ -17,6 +17,9 @@ MIN_EVALUATED_PLIES = 20
 # The estimate when there is no rated game to learn from.
 DEFAULT_ELO = 1500.0
 
+# Beyond this lead a game no longer counts as open.
+_DECIDED_CP = 2000
+
 # Means over the moves after the book while the game is still open. Each is pulled towards a typical value by a
 # few imagined moves, because a short game says little.
 _IMAGINED_MOVES = 10
@@ -34,15 +37,15 @@ _TERMS = [*_QUALITY, "book_loss", "ln(evaluated)", f"result = '{DRAW}'", "ending
 def game_profiles(games: DataFrame, plies: DataFrame) -> DataFrame:
     """One row of move-quality measures per sufficiently evaluated game, with its ``actual_elo`` if it is rated."""
     described = ["white_elo", "black_elo", "result", "termination", "time_control"]
-    lists = with_split(move_lists(plies, "side", "eval_cp"), games, *described).withColumns(
+    lists = with_split(move_lists(plies, "side", "eval_cp", where=EVALUATED), games, *described).withColumns(
         {
-            "evaluated": F.expr("size(array_compact(moves.eval_cp))"),
+            "evaluated": F.size("moves"),
             "actual_elo": F.expr("(double(white_elo) + black_elo) / 2"),
             "ending": stated_ending(F.col("termination")),
         }
     )
     moves = each_move(lists.where(f"evaluated >= {MIN_EVALUATED_PLIES}"), eval_before=EVAL_BEFORE)
-    contested = f"FILTER (WHERE ply > {BOOK_PLIES} AND eval_before BETWEEN -{2 * EVAL_LIMIT_CP} AND {2 * EVAL_LIMIT_CP})"
+    contested = f"FILTER (WHERE ply > {BOOK_PLIES} AND eval_before BETWEEN -{_DECIDED_CP} AND {_DECIDED_CP})"
     quality = (
         f"(nvl(sum({term}) {contested}, 0) + {_IMAGINED_MOVES * typical}D)"
         f" / (count(loss) {contested} + {_IMAGINED_MOVES}) AS {name}"
@@ -50,8 +53,7 @@ def game_profiles(games: DataFrame, plies: DataFrame) -> DataFrame:
     )
     book = f"avg(log1p(least(loss, {BLUNDER_CP}))) FILTER (WHERE ply <= {BOOK_PLIES} AND loss IS NOT NULL) AS book_loss"
     return (
-        moves.where("eval_cp IS NOT NULL")
-        .withColumn("loss", move_loss())
+        moves.withColumn("loss", move_loss())
         .groupBy(*GAME_KEY, "training", "actual_elo", "evaluated", "result", "ending", "time_control")
         .agg(*map(F.expr, [*quality, book]))
     )

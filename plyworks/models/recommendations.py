@@ -59,7 +59,8 @@ def fit(players: DataFrame, shrinkage: float = 5.0) -> np.ndarray:
         gram = sum((matrix.T @ matrix for _, matrix in matrices), np.zeros((width, width))).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(gram), "product": gram[gram != 0]})
 
-    cells, sums = _over_matrices(players, products, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    partial_sums = _over_matrices(players, products, "cell long, product double")
+    cells, sums = partial_sums.groupBy("cell").sum("product").toArrow().columns
     gram = np.zeros((width, width))
     gram.flat[cells.to_numpy()] = sums.to_numpy()
     lengths = np.sqrt(gram.diagonal())
@@ -77,8 +78,15 @@ def recommend(weights: np.ndarray, players: DataFrame, top: int = 5) -> DataFram
             row, place = np.nonzero(np.take_along_axis(scores, ranked, axis=1) > 0)
             code = ranked[row, place]
             reason = (matrix[row] * shared.value.T[code]).argmax(axis=1)
-            columns = [who.take(row), pa.array(place + 1, pa.int32()), names.take(code), scores[row, code], names.take(reason)]
-            yield pa.record_batch(columns, ["player", "place", "eco", "score", "because_of"])
+            yield pa.record_batch(
+                {
+                    "player": who.take(row),
+                    "place": pa.array(place + 1, pa.int32()),
+                    "eco": names.take(code),
+                    "score": scores[row, code],
+                    "because_of": names.take(reason),
+                }
+            )
 
     return _over_matrices(players, best, "player string, place int, eco string, score double, because_of string")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.results import BLACK_WIN, DRAW, WHITE_WIN
 from plyworks.models.training import feature_vector, linear_score, with_prior, with_split
-from plyworks.operators.games import each_move, move_lists
+from plyworks.operators.games import EVALUATED, each_move, move_lists
 from plyworks.runtime.workspace import materialize
 
 _CLASSES = {"p_white": WHITE_WIN, "p_draw": DRAW, "p_black": BLACK_WIN}
@@ -31,10 +31,10 @@ _TERMS = [
 
 def game_states(games: DataFrame, plies: DataFrame) -> DataFrame:
     """One row per evaluated ply of a finished game, with what is known at that moment and the final ``result``."""
-    lists = move_lists(plies, "side", "eval_cp", "clock_ms")
+    lists = move_lists(plies, "side", "eval_cp", "clock_ms", where=EVALUATED)
     lists = with_split(lists, games, "result", "white_elo", "black_elo", "time_control")
     moves = each_move(lists.where(F.col("result").isin(*_CLASSES.values())), other_clock=("clock_ms", -1))
-    return moves.where("eval_cp IS NOT NULL").selectExpr(
+    return moves.selectExpr(
         "* EXCEPT (side, clock_ms, other_clock)",
         "if(side = 'white', clock_ms, other_clock) AS white_clock",
         "if(side = 'white', other_clock, clock_ms) AS black_clock",
@@ -50,7 +50,7 @@ def fit(states: DataFrame) -> LogisticRegressionModel:
 def predict(model: LogisticRegressionModel, states: DataFrame) -> DataFrame:
     """The states with ``p_white``, ``p_draw`` and ``p_black``."""
     rows = zip(_CLASSES, model.coefficientMatrix.toArray(), model.interceptVector)
-    odds = states.withColumns({name: F.exp(linear_score(_TERMS, weights, intercept)) for name, weights, intercept in rows})
+    odds = states.withColumns({name: F.exp(linear_score(_TERMS, weights, bias)) for name, weights, bias in rows})
     scale = f"{1 - len(_CLASSES) * _FLOOR}D / ({' + '.join(_CLASSES)})"
     return odds.withColumns({name: F.expr(f"{_FLOOR}D + {name} * {scale}") for name in _CLASSES})
 

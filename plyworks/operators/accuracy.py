@@ -12,8 +12,9 @@ from plyworks.functions.results import won
 from plyworks.operators.games import (
     CLOCK_BEFORE,
     EVAL_BEFORE,
+    EVALUATED,
+    REPLAYED,
     each_move,
-    keep_moves,
     move_lists,
     move_loss,
     move_think_time,
@@ -53,7 +54,7 @@ def judged_moves(lists: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
 
 def game_accuracy(plies: DataFrame, blunder_cp: int = BLUNDER_CP) -> DataFrame:
     """Each side's mean and worst loss in each game. Evaluations are clamped so that mates don't swamp the mean."""
-    lists = move_lists(plies, "side", clamped(F.col("eval_cp")).alias("eval_cp"))
+    lists = move_lists(plies, "side", clamped(F.col("eval_cp")).alias("eval_cp"), where=EVALUATED)
     return (
         judged_moves(lists)
         .groupBy(*GAME_KEY, "side")
@@ -88,7 +89,7 @@ def blunders_by_clock(games: DataFrame, plies: DataFrame, blunder_cp: int = BLUN
 
 def missed_mates(games: DataFrame, plies: DataFrame) -> DataFrame:
     """The moves after which a forced mate was gone, and whether that side still won. A slower mate is no miss."""
-    lists = with_game(move_lists(plies, "side", "eval_cp", *_if_evaluated("san", "fen_before")), games, "result")
+    lists = with_game(move_lists(plies, "side", "san", "fen_before", "eval_cp", where=EVALUATED), games, "result")
     side, slowest_mate = F.col("side"), MATE_SCORE - LONGEST_MATE
     moves = each_move(lists, eval_before=EVAL_BEFORE).withColumns(
         {"view_before": view_of(side, F.col("eval_before")), "view_after_cp": view_of(side, F.col("eval_cp"))}
@@ -102,16 +103,11 @@ def missed_mates(games: DataFrame, plies: DataFrame) -> DataFrame:
     )
 
 
-def _if_evaluated(*columns: str) -> list:
-    """Columns for evaluated plies only, which keeps the other games' text out of the shuffle."""
-    return [F.expr(f"if(eval_cp IS NOT NULL, {column}, NULL) AS {column}") for column in columns]
-
-
 def opening_traps(
     plies: DataFrame, last_ply: int = TRAP_PLIES, min_victims: int = 2, blunder_cp: int = BLUNDER_CP
 ) -> DataFrame:
-    """Early moves that were a blunder in at least ``min_victims`` games, and in at least half of all that played them."""
-    lists = keep_moves(move_lists(plies, "side", "san", "eval_cp", position(last_ply=last_ply)), f"move.ply <= {last_ply}")
+    """Early moves that were a blunder in at least ``min_victims`` games and in half of all that played them."""
+    lists = move_lists(plies, "side", "san", "eval_cp", position(), where=f"{EVALUATED} AND ply <= {last_ply}")
     per_game = (
         judged_moves(lists)
         .where("normalized_fen IS NOT NULL")
@@ -128,14 +124,13 @@ def opening_traps(
 
 def tactic_puzzles(plies: DataFrame, level_cp: int = LEVEL_CP, winning_cp: int = BLUNDER_CP) -> DataFrame:
     """Positions in which a level game had just been thrown away, with the reply that kept the winning lead."""
-    lists = move_lists(plies, "side", "eval_cp", *_if_evaluated("san", "fen_before"))
-    moves = each_move(lists, eval_before=EVAL_BEFORE, eval_earlier=("eval_cp", -2))
-    earlier, before, after = (view_of(F.col("side"), F.col(name)) for name in ("eval_earlier", "eval_before", "eval_cp"))
-    replies = moves.where(
-        F.isnotnull("fen_before") & earlier.between(-level_cp, level_cp) & (before >= winning_cp) & (after >= winning_cp)
-    )
+    lists = move_lists(plies, "side", "san", "fen_before", "eval_cp", where=EVALUATED)
+    before, after = (view_of(F.col("side"), F.col(name)) for name in ("eval_before", "eval_cp"))
     return (
-        replies.groupBy(*GAME_KEY, position(), "san")
+        each_move(lists, eval_before=EVAL_BEFORE, eval_earlier=("eval_cp", -2))
+        .where(f"{REPLAYED} AND eval_earlier BETWEEN -{level_cp} AND {level_cp}")
+        .where((before >= winning_cp) & (after >= winning_cp))
+        .groupBy(*GAME_KEY, position(), "san")
         .agg(F.max(after).alias("view_cp"))
         .groupBy("normalized_fen", "san")
         .agg(F.expr("count(*) AS game_count"), F.expr("max(view_cp) AS best_view_cp"))

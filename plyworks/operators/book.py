@@ -7,7 +7,7 @@ from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.quality import clamped
 from plyworks.functions.results import count_results, result_rates
 from plyworks.functions.tags import PLACEHOLDERS
-from plyworks.operators.games import each_move, first_visits, move_lists, opening_moves, placed_moves, position, with_game
+from plyworks.operators.games import REPLAYED, each_move, first_visits, move_lists, position, with_game
 from plyworks.operators.skew import salted_join
 from plyworks.schemas import GAME_KEY
 
@@ -15,32 +15,37 @@ from plyworks.schemas import GAME_KEY
 _LEVELS_PER_SHUFFLE = 3
 
 
-def _in_book(column: str, plies: int) -> Column:
-    """A column for the first plies only, which keeps the rest of it out of the shuffle."""
-    return F.expr(f"if(ply <= {plies}, {column}, NULL) AS {column}")
+def _opening_lists(plies: DataFrame, last_ply: int, *fields: Column | str) -> DataFrame:
+    """Lists of each game's plies 1, 2, 3 and so on, up to the given one or the first gap, with their ``sans``."""
+    lists = move_lists(plies, "san", *fields, where=f"ply BETWEEN 1 AND {last_ply}")
+    unbroken = "filter(moves, (move, index) -> move.ply = index + 1) AS moves"
+    return lists.selectExpr(*GAME_KEY, unbroken, "moves.san AS sans")
 
 
-def _each_line(lists: DataFrame, plies: int) -> DataFrame:
-    """One row per game and book ply: the ``move``, the ``line`` that ends with it and its ``depth``."""
-    rows = opening_moves(lists, plies).selectExpr("*", "explode(moves) AS move")
-    return rows.selectExpr("*", "move.ply AS depth", "array_join(slice(moves.san, 1, move.ply), ' ') AS line")
+def _line(depth: str) -> str:
+    """The text of a game's first moves."""
+    return f"array_join(slice(sans, 1, {depth}), ' ')"
 
 
-def _line_start(dropped_moves: str) -> Column:
-    """An aggregate: the length of a line's text without its last moves. Numbers aggregate faster than text."""
-    return F.expr(f"min(length(array_join(slice(moves.san, 1, depth - ({dropped_moves})), ' ')))")
+def _node() -> list[Column]:
+    """What names a node of the tree: its ``depth`` and its ``line``."""
+    return [F.expr("ply AS depth"), F.expr(f"{_line('ply')} AS line")]
+
+
+def _ancestor_length(depth: str) -> Column:
+    """An aggregate: how much of a node's line is its ancestor's. Numbers aggregate faster than text."""
+    return F.expr(f"min(length({_line(depth)}))")
 
 
 def opening_tree(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIES, min_games: int = 2) -> DataFrame:
     """The tree of move sequences that at least ``min_games`` follow, with results. It needs no replay."""
-    lists = with_game(move_lists(plies, _in_book("san", book_plies)), games, "result")
-    nodes = (
-        _each_line(lists, book_plies)
-        .groupBy("depth", "line")
-        .agg(_line_start("1").alias("parent_length"), *count_results("game_count"))
-    )
-    return nodes.where(f"game_count >= {min_games}").select(
-        "depth", "line", F.expr("left(line, parent_length) AS parent_line"), "game_count", *result_rates("game_count")
+    parent_line = F.expr("left(line, parent_length) AS parent_line")
+    return (
+        each_move(with_game(_opening_lists(plies, book_plies), games, "result"))
+        .groupBy(_node())
+        .agg(_ancestor_length("ply - 1").alias("parent_length"), *count_results("game_count"))
+        .where(f"game_count >= {min_games}")
+        .select("depth", "line", parent_line, "game_count", *result_rates("game_count"))
     )
 
 
@@ -50,25 +55,22 @@ def opening_minimax(plies: DataFrame, book_plies: int = BOOK_PLIES, min_games: i
     Values are backed up from the leaves. Each pass brings a few levels of every subtree together, and within
     it each node takes the best value among its children: the greatest if White moves next, else the least.
     """
-    lists = move_lists(plies, _in_book("san", book_plies), _in_book("eval_cp", book_plies))
     nodes = (
-        _each_line(lists, book_plies)
-        .where("move.eval_cp IS NOT NULL")
-        .groupBy("depth", "line")
+        each_move(_opening_lists(plies, book_plies, "eval_cp"))
+        .where("eval_cp IS NOT NULL")
+        .groupBy(_node())
         .agg(
             F.expr("count(*) AS game_count"),
-            F.avg(clamped(F.col("move.eval_cp"))).alias("own_cp"),
-            _line_start("1").alias("parent_length"),
-            _line_start(f"(depth - 1) % {_LEVELS_PER_SHUFFLE} + 1").alias("root_length"),
+            F.avg(clamped(F.col("eval_cp"))).alias("own_cp"),
+            _ancestor_length("ply - 1").alias("parent_length"),
+            _ancestor_length(f"ply - 1 - (ply - 1) % {_LEVELS_PER_SHUFFLE}").alias("root_length"),
         )
         .where(f"game_count >= {min_games}")
         .selectExpr("*", "own_cp AS value_cp", "string(NULL) AS best_san")
     )
     for top in reversed(range(0, book_plies, _LEVELS_PER_SHUFFLE)):
         subtree = f"if(depth BETWEEN {top + 1} AND {top + _LEVELS_PER_SHUFFLE}, left(line, root_length), line)"
-        nodes = nodes.withColumn("subtree", F.expr(subtree))
-        if top:
-            nodes = nodes.repartition("subtree")
+        nodes = nodes.withColumn("subtree", F.expr(subtree)).repartition("subtree")
         for depth in reversed(range(max(top, 1), top + _LEVELS_PER_SHUFFLE)):
             nodes = _back_up(nodes, depth)
     return nodes.drop("parent_length", "root_length", "subtree")
@@ -89,10 +91,9 @@ def _back_up(nodes: DataFrame, depth: int) -> DataFrame:
 
 def transpositions(plies: DataFrame, book_plies: int = BOOK_PLIES) -> DataFrame:
     """Book positions that are reached by different move orders, with the most common order."""
-    last = book_plies + 1
-    lists = opening_moves(move_lists(plies, _in_book("san", book_plies), position(2, last)), last)
-    visits = each_move(first_visits(lists.withColumn("sans", F.col("moves.san"))))
-    routes = visits.groupBy("normalized_fen", F.expr("array_join(slice(sans, 1, ply - 1), ' ') AS route")).count()
+    reached = F.expr("filter(moves, move -> move.ply > 1 AND move.normalized_fen IS NOT NULL)")
+    lists = _opening_lists(plies, book_plies + 1, position()).withColumn("moves", reached)
+    routes = each_move(first_visits(lists)).groupBy("normalized_fen", F.expr(f"{_line('ply - 1')} AS route")).count()
     positions = routes.groupBy("normalized_fen").agg(
         F.expr("count(*) AS routes"),
         F.expr("sum(count) AS game_count"),
@@ -108,8 +109,8 @@ def eco_backfill(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIE
     Every book position proposes the code held by most labelled games that reach it, and a game takes the
     proposal of its deepest position that has one. Without any, as before replay, the proposal is null.
     """
-    lists = with_game(move_lists(plies, position(2, book_plies + 1)), games, "eco")
-    unlabelled = F.col("eco").isin(PLACEHOLDERS)
+    lists = move_lists(plies, position(), where=f"{REPLAYED} AND ply BETWEEN 2 AND {book_plies + 1}")
+    lists, unlabelled = with_game(lists, games, "eco"), F.col("eco").isin(PLACEHOLDERS)
     proposals = (
         each_move(first_visits(lists.where(~unlabelled)))
         .groupBy("normalized_fen", "eco")
@@ -117,11 +118,10 @@ def eco_backfill(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIE
         .groupBy("normalized_fen")
         .agg(F.expr("min(struct(-votes, eco)).eco AS eco"), F.expr("max(votes) AS votes"))
     )
-    visits = placed_moves(lists.where(unlabelled)).selectExpr(*GAME_KEY, "inline_outer(moves)")
-    deepest = F.expr("max(struct(ply, eco, votes)) FILTER (WHERE votes IS NOT NULL) AS deepest")
+    visits = lists.where(unlabelled).selectExpr(*GAME_KEY, "inline_outer(moves)")
     return (
         salted_join(visits, proposals, ["normalized_fen"], spread_by=GAME_KEY, how="left")
         .groupBy(*GAME_KEY)
-        .agg(deepest)
+        .agg(F.expr("max(struct(ply, eco, votes)) FILTER (WHERE votes IS NOT NULL) AS deepest"))
         .selectExpr("corpus_id", "game_id", "deepest.eco", "deepest.ply AS matched_ply", "deepest.votes")
     )

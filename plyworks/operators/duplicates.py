@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.arrays import computed_once
 from plyworks.functions.fen import BOOK_PLIES
-from plyworks.operators.games import move_lists, position
+from plyworks.operators.games import REPLAYED, move_lists, position
 from plyworks.operators.skew import TILE_MEMBERS, expand_links, lookup, salted_join
 from plyworks.runtime.session import shuffle_partitions, task_count
 from plyworks.runtime.workspace import materialize
@@ -64,11 +64,9 @@ def similar_games(
 
 def _position_sets(plies: DataFrame, book_plies: int, min_positions: int) -> DataFrame:
     """Each game as a ``member``, with the hashed ``ids`` of its positions and a digest of them as its ``group``."""
-    counted = F.expr(f"fen_before IS NOT NULL AND ply > {book_plies}")
-    lists = move_lists(plies, F.when(counted, F.xxhash64(position())).alias("id"))
-    ids = computed_once(F.expr("sort_array(array_compact(array_distinct(moves.id)))"))
+    lists = move_lists(plies, F.xxhash64(position()).alias("id"), where=f"{REPLAYED} AND ply > {book_plies}")
     return (
-        lists.select(F.expr("struct(corpus_id, game_id) AS member"), ids.alias("ids"))
+        lists.selectExpr("struct(corpus_id, game_id) AS member", "sort_array(array_distinct(moves.id)) AS ids")
         .where(f"size(ids) >= {min_positions}")
         .selectExpr("*", "unhex(sha2(string(ids), 256)) AS group")
     )

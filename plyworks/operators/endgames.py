@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.results import BLACK_WIN, DRAW, FINISHED, WHITE_WIN, score
-from plyworks.operators.games import each_move, keep_moves, move_lists, with_game
-from plyworks.operators.material import endgame_board, with_material
+from plyworks.operators.games import each_move, move_lists, with_game
+from plyworks.operators.material import board, in_endgame, with_material
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
@@ -13,8 +13,8 @@ from plyworks.schemas import GAME_KEY
 _UNSETTLED = 1e-15
 
 
-def _endgame_plies(lists: DataFrame) -> DataFrame:
-    return with_material(each_move(keep_moves(lists, "move.board IS NOT NULL")))
+def _endgame_lists(plies: DataFrame) -> DataFrame:
+    return move_lists(plies, board(), where=in_endgame())
 
 
 def _stays(plies: DataFrame, state: str) -> DataFrame:
@@ -29,9 +29,9 @@ def _stays(plies: DataFrame, state: str) -> DataFrame:
 
 def endgame_score_by_band(games: DataFrame, plies: DataFrame) -> DataFrame:
     """The stronger side's mean score in each endgame by rating band, and how early the endgame is reached."""
-    lists = with_game(move_lists(plies, endgame_board()), games, "result", "rating_band")
+    lists = with_game(_endgame_lists(plies), games, "result", "rating_band")
     occurrences = (
-        _endgame_plies(lists)
+        with_material(each_move(lists))
         .groupBy(*GAME_KEY, "result", "rating_band", "material_signature", "stronger_is_white")
         .agg(F.expr("min(ply) AS entry_ply"))
     )
@@ -44,7 +44,7 @@ def endgame_score_by_band(games: DataFrame, plies: DataFrame) -> DataFrame:
 
 def endgame_transitions(plies: DataFrame) -> DataFrame:
     """Which endgame turns into which, or into ``end``, and for how many plies it lasts before it does."""
-    stays = _stays(_endgame_plies(move_lists(plies, endgame_board())), "material_signature")
+    stays = _stays(with_material(each_move(_endgame_lists(plies))), "material_signature")
     return (
         stays.groupBy(F.expr("material_signature AS from_signature"), F.expr("nvl(next_state, 'end') AS to_signature"))
         .agg(F.expr("count(*) AS transitions"), F.expr("avg(length) AS avg_stay_plies"))
@@ -58,8 +58,8 @@ def endgame_outcome_chain(games: DataFrame, plies: DataFrame) -> DataFrame:
     This lets a rare endgame borrow from the common ones that it simplifies into. The changes form an
     absorbing Markov chain; squaring its matrix doubles the steps taken, so a few joins settle it.
     """
-    lists = with_game(move_lists(plies, endgame_board()), games, "result").where(F.col("result").isin(FINISHED))
-    states = _endgame_plies(lists).selectExpr("*", "concat(white_pieces, ' ', black_pieces) AS state")
+    lists = with_game(_endgame_lists(plies), games, "result").where(F.col("result").isin(FINISHED))
+    states = with_material(each_move(lists)).selectExpr("*", "concat(white_pieces, ' ', black_pieces) AS state")
     counts = _stays(states, "state").groupBy("state", F.expr("nvl(next_state, result) AS target")).count()
     matrix = counts.selectExpr("*", "sum(count) OVER (PARTITION BY state) AS stays").selectExpr(
         "state", "stays", "target", "count / stays AS chance"
@@ -69,9 +69,10 @@ def endgame_outcome_chain(games: DataFrame, plies: DataFrame) -> DataFrame:
     while not matrix.where(unsettled).isEmpty():
         matrix = materialize(_squared(_squared(matrix)))
     chances = {"p_white": WHITE_WIN, "p_draw": DRAW, "p_black": BLACK_WIN}
-    return matrix.groupBy(
-        F.expr("split_part(state, ' ', 1) AS white_pieces"), F.expr("split_part(state, ' ', 2) AS black_pieces"), "stays"
-    ).agg(*(F.expr(f"sum(if(target = '{result}', chance, 0)) AS {name}") for name, result in chances.items()))
+    sides = [F.expr("split_part(state, ' ', 1) AS white_pieces"), F.expr("split_part(state, ' ', 2) AS black_pieces")]
+    return matrix.groupBy(*sides, "stays").agg(
+        *(F.expr(f"sum(if(target = '{result}', chance, 0)) AS {name}") for name, result in chances.items())
+    )
 
 
 def _squared(matrix: DataFrame) -> DataFrame:

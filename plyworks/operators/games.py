@@ -10,13 +10,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plyworks.functions.arrays import first_of_each
+from plyworks.functions.arrays import computed_once, first_of_each
 from plyworks.functions.fen import normalized_fen
 from plyworks.functions.quality import centipawn_loss, think_time
 from plyworks.operators.skew import Crowds, lookup
 from plyworks.runtime.session import spread
 from plyworks.schemas import GAME_KEY, GAMES, PLIES
 
+# Conditions on plies rows, for ``move_lists``.
+REPLAYED = "fen_before IS NOT NULL"
+EVALUATED = "eval_cp IS NOT NULL"
+CLOCKED = "clock_ms IS NOT NULL"
+
+# The look-backs that most reports ask ``each_move`` for.
+EVAL_BEFORE = ("eval_cp", -1)
+CLOCK_BEFORE = ("clock_ms", -2)
+
+
+@cache
+def position() -> Column:
+    """The ``normalized_fen`` of a row that has ``fen_before``."""
+    return normalized_fen(F.col("fen_before")).alias("normalized_fen")
+
+
+@cache
+def move_loss() -> Column:
+    """The centipawn loss of a row that has ``side``, ``eval_before`` and ``eval_cp``."""
+    return centipawn_loss(F.col("side"), F.col("eval_before"), F.col("eval_cp"))
+
+
+@cache
+def move_think_time() -> Column:
+    """The think time of a row that has ``clock_before`` and ``clock_ms``."""
+    return think_time(F.col("clock_before"), F.col("clock_ms"))
+
 
 def fingerprint(table: StructType) -> Column:
     """A 64-bit ``version`` that tells one game's rows apart, so that unused columns needn't be shuffled."""
@@ -24,17 +51,6 @@ def fingerprint(table: StructType) -> Column:
     return F.expr(f"xxhash64({values}) AS version")
 
 
-@cache
-def position(first_ply: int | None = None, last_ply: int | None = None) -> Column:
-    """A ply's ``normalized_fen``; null outside the given plies, which keeps the shuffle small."""
-    value = normalized_fen(F.col("fen_before"))
-    if first_ply is not None:
-        value = F.when(F.expr(f"ply >= {first_ply}"), value)
-    if last_ply is not None:
-        value = F.when(F.expr(f"ply <= {last_ply}"), value)
-    return value.alias("normalized_fen")
-
-
 def sound_games(games: DataFrame, *columns: str) -> DataFrame:
     """One row with the key and the given columns for each game whose rows all agree."""
     versions = games.select(*GAME_KEY, F.struct(fingerprint(GAMES), *columns).alias("game"))
@@ -42,20 +58,27 @@ def sound_games(games: DataFrame, *columns: str) -> DataFrame:
     return extremes.where("game.version = other").select(*GAME_KEY, "game.*").drop("version")
 
 
-def move_lists(plies: DataFrame, *fields: Column | str) -> DataFrame:
-    """One row per sound game with ``moves``: a struct of ``ply`` and the given fields for each ply, in order.
+def move_lists(plies: DataFrame, *fields: Column | str, where: Column | str = "true") -> DataFrame:
+    """One row per sound game with ``moves``: in order, a struct of ``ply`` and the fields for each chosen ply.
+
+    ``where`` chooses the plies. The others still count as evidence of conflicts, so it can't be applied to the
+    table beforehand, and a game stays even if its list is empty.
 
     The result is partitioned by game, so whatever is computed per game afterwards needs no further shuffle.
-    No list grows beyond one game's length or the crowding limit: a crowded id is tested for conflicts before
+    No group grows beyond one game's length or the crowding limit: a crowded id is tested for conflicts before
     anything is gathered, and if it has none, its rows are mere repeats, which collapse before the shuffle.
     """
     if crowds := Crowds.find(plies, GAME_KEY):
         bounded = lookup(plies, _conflicting_games(crowds.inside(plies)), GAME_KEY, "left_anti")
     else:
         bounded = spread(plies, GAME_KEY)
-    moves = F.sort_array(F.collect_set(F.struct("ply", fingerprint(PLIES), *fields)))
-    lists = bounded.groupBy(*GAME_KEY).agg(moves.alias("moves"))
-    return lists.where("size(array_distinct(moves.ply)) = size(moves)")
+    move = F.when(F.expr(where) if isinstance(where, str) else where, F.struct("ply", *fields)).alias("move")
+    rows = bounded.select(*GAME_KEY, "ply", computed_once(F.struct(fingerprint(PLIES), move)).alias("row"))
+    lists = rows.groupBy(*GAME_KEY).agg(
+        F.expr("sort_array(collect_set(row.move)) AS moves"),
+        F.expr("size(collect_set(row.version)) = size(collect_set(ply)) AS sound"),
+    )
+    return lists.where("sound").drop("sound")
 
 
 def _conflicting_games(plies: DataFrame) -> DataFrame:
@@ -68,24 +91,9 @@ def with_game(lists: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
     return lists.join(sound_games(games, *columns), GAME_KEY)
 
 
-def keep_moves(lists: DataFrame, condition: str) -> DataFrame:
-    """Narrow each list to the moves that meet a SQL condition on ``move`` and its ``index`` from 0."""
-    return lists.withColumn("moves", F.expr(f"filter(moves, (move, index) -> {condition})"))
-
-
-def opening_moves(lists: DataFrame, plies: int) -> DataFrame:
-    """Narrow each list to plies 1, 2, 3 and so on, up to the given ply or the first gap."""
-    return keep_moves(keep_moves(lists, f"move.ply BETWEEN 1 AND {plies}"), "move.ply = index + 1")
-
-
-def placed_moves(lists: DataFrame) -> DataFrame:
-    """Narrow each list to the moves that have a ``normalized_fen``."""
-    return keep_moves(lists, "move.normalized_fen IS NOT NULL")
-
-
 def first_visits(lists: DataFrame) -> DataFrame:
-    """Narrow each list to the moves at which the game has a ``normalized_fen`` for the first time."""
-    return placed_moves(lists).withColumn("moves", _first_visits())
+    """Narrow lists of replayed moves to those at which the game has a ``normalized_fen`` for the first time."""
+    return lists.withColumn("moves", _first_visits())
 
 
 @cache
@@ -97,7 +105,7 @@ def each_move(lists: DataFrame, *alongside: str, **neighbours: tuple[str, int])
     """One row per move, with the game's other columns and the move's element of each array ``alongside``.
 
     Each keyword adds a field of a nearby ply: ``eval_before=("eval_cp", -1)`` is ``eval_cp`` one ply
-    earlier. It is null if the game lacks exactly that ply; gaps are never bridged.
+    earlier. It is null if the list lacks exactly that ply; gaps are never bridged.
     """
     arrays, added = {"move": "moves"} | {name: name for name in alongside}, []
     for name, (field, offset) in neighbours.items():
@@ -109,7 +117,7 @@ def each_move(lists: DataFrame, *alongside: str, **neighbours: tuple[str, int])
         f"* EXCEPT ({', '.join(['moves', *alongside])})",
         f"inline(arrays_zip({', '.join(arrays.values())})) AS ({', '.join(arrays)})",
     )
-    return rows.selectExpr("*", "move.*", *added).drop("version", *arrays.keys() - alongside)
+    return rows.selectExpr("*", "move.*", *added).drop(*arrays.keys() - alongside)
 
 
 def _shifted_lists(offset: int) -> dict[str, str]:
@@ -118,20 +126,3 @@ def _shifted_lists(offset: int) -> dict[str, str]:
         return {f"ahead_{step}": f"slice(moves, {step + 1}, size(moves))" for step in range(1, offset + 1)}
     padded = "slice(array_repeat(NULL, {}) || moves, 1, size(moves))"
     return {f"behind_{step}": padded.format(step) for step in range(1, 1 - offset)}
-
-
-# Arguments of ``each_move`` for the two look-backs that most reports need.
-EVAL_BEFORE = ("eval_cp", -1)
-CLOCK_BEFORE = ("clock_ms", -2)
-
-
-@cache
-def move_loss() -> Column:
-    """The centipawn loss of a row that has ``side``, ``eval_before`` and ``eval_cp``."""
-    return centipawn_loss(F.col("side"), F.col("eval_before"), F.col("eval_cp"))
-
-
-@cache
-def move_think_time() -> Column:
-    """The think time of a row that has ``clock_before`` and ``clock_ms``."""
-    return think_time(F.col("clock_before"), F.col("clock_ms"))

@@ -11,11 +11,11 @@ from plyworks.operators.games import position
 
 @cache
 def _sides() -> dict[str, Column]:
-    board = F.col("board")
+    placement = F.col("board")
     return {
-        "white_pieces": fen.side_pieces(board, white=True),
-        "black_pieces": fen.side_pieces(board, white=False),
-        "balance": fen.material_balance(board),
+        "white_pieces": fen.side_pieces(placement, white=True),
+        "black_pieces": fen.side_pieces(placement, white=False),
+        "balance": fen.material_balance(placement),
     }
 
 
@@ -29,9 +29,15 @@ def _comparison() -> dict[str, Column]:
 
 
 @cache
-def endgame_board() -> Column:
-    """A ply's piece placement as ``board`` if the position is an endgame, else null."""
-    return F.when(fen.is_endgame(F.col("fen_before")), fen.placement(F.col("fen_before"))).alias("board")
+def board() -> Column:
+    """The piece placement of a plies row, as ``board``."""
+    return fen.placement(F.col("fen_before")).alias("board")
+
+
+@cache
+def in_endgame() -> Column:
+    """Whether a plies row was played in an endgame."""
+    return fen.is_endgame(F.col("fen_before"))
 
 
 def with_material(rows: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ value: a games row that is stored twice counts twice. A threshold may be a colum
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyworks.functions.fen import is_endgame, placement
 from plyworks.functions.quality import BLUNDER_CP
 from plyworks.functions.results import DRAW, count_results, result_rates, sum_results
-from plyworks.operators.games import move_loss, move_think_time, position
-from plyworks.operators.material import with_material
+from plyworks.operators.games import EVALUATED, REPLAYED, move_loss, move_think_time, position
+from plyworks.operators.material import board, in_endgame, with_material
 from plyworks.operators.outcomes import count_endings
 from plyworks.operators.skew import by_group_size, lookup, segmented_lags
 from plyworks.runtime.workspace import materialize
@@ -64,8 +64,7 @@ def _once_per_game(games: DataFrame, plies: DataFrame, items: Callable[[DataFram
 
 def endgame_items(plies: DataFrame) -> DataFrame:
     """For each ply played in an endgame, the game and an ``item`` of its signature and stronger colour."""
-    fen = F.col("fen_before")
-    boards = plies.where(is_endgame(fen)).select(*GAME_KEY, placement(fen).alias("board"))
+    boards = plies.where(in_endgame()).select(*GAME_KEY, board())
     return with_material(boards).selectExpr(*GAME_KEY, "struct(material_signature, stronger_is_white) AS item")
 
 
@@ -94,13 +93,10 @@ def position_tallies(games: DataFrame, plies: DataFrame, book_plies: Column | in
     """Games and results per corpus and position, for positions met after the first ``book_plies``."""
 
     def positions(rows: DataFrame) -> DataFrame:
-        used = rows.where(F.isnotnull("fen_before") & (F.col("ply") > book_plies))
-        return used.select(*GAME_KEY, position().alias("item"))
+        return rows.where(REPLAYED).where(F.col("ply") > book_plies).select(*GAME_KEY, position().alias("item"))
 
-    reached = _once_per_game(games, plies, positions).withColumnRenamed("item", "normalized_fen")
-    return reached.groupBy("corpus_id", "normalized_fen").agg(*sum_results("games")).withColumnRenamed(
-        "games", "reach_count"
-    )
+    tallies = _once_per_game(games, plies, positions).groupBy("corpus_id", "item").agg(*sum_results("games"))
+    return tallies.withColumnsRenamed({"item": "normalized_fen", "games": "reach_count"})
 
 
 def position_stats(
@@ -112,14 +108,16 @@ def position_stats(
 
 
 def _annotated(plies: DataFrame) -> DataFrame:
-    return plies.where("fen_before IS NOT NULL AND eval_cp IS NOT NULL").select(*GAME_KEY, *_MOVE_SEGMENT, *_MOVE_ORDER)
+    return plies.where(f"{REPLAYED} AND {EVALUATED}").select(*GAME_KEY, *_MOVE_SEGMENT, *_MOVE_ORDER)
 
 
 def _with_predecessors(plies: DataFrame) -> DataFrame:
     """Annotated rows with the evaluation of the annotated row before and the same side's clock before."""
     game = Window.partitionBy(*GAME_KEY).orderBy(*_MOVE_SEGMENT, *_MOVE_ORDER)
     own_side = Window.partitionBy(*GAME_KEY, "side").orderBy("place")
-    rows = _annotated(plies).withColumns({"eval_before": F.lag("eval_cp").over(game), "place": F.row_number().over(game)})
+    rows = _annotated(plies).withColumns(
+        {"eval_before": F.lag("eval_cp").over(game), "place": F.row_number().over(game)}
+    )
     return rows.withColumns({"clock_before": F.lag("clock_ms").over(own_side), "copies": F.expr("1L")}).drop("place")
 
 
@@ -154,15 +152,13 @@ def tricky_positions(plies: DataFrame, min_support: Column | int = 1, blunder_cp
 
 def summary_breakdown(games: DataFrame, plies: DataFrame) -> DataFrame:
     """Each corpus's rating bands, endings and first moves as flat rows of ``mix``, ``key`` and ``game_count``."""
-    counted = F.expr("count(*) AS game_count")
-    bands = games.groupBy("corpus_id", "rating_band").agg(counted)
-    endings = count_endings(games, plies, "corpus_id")
-    first_moves = plies.where("ply = 1").groupBy("corpus_id", "san").agg(counted)
-    bands, endings, first_moves = (
-        counts.selectExpr("corpus_id", f"'{mix}' AS mix", f"{key} AS key", "game_count")
-        for mix, counts, key in zip(_MIXES, (bands, endings, first_moves), ("rating_band", "kind", "san"))
-    )
-    return bands.union(endings).union(first_moves)
+    counts = [
+        games.groupBy("corpus_id", "rating_band").count(),
+        count_endings(games, plies, "corpus_id").drop("ply_total"),
+        plies.where("ply = 1").groupBy("corpus_id", "san").count(),
+    ]
+    labelled = (rows.selectExpr("corpus_id", f"'{mix}'", "* EXCEPT (corpus_id)") for mix, rows in zip(_MIXES, counts))
+    return reduce(DataFrame.union, labelled).toDF("corpus_id", "mix", "key", "game_count")
 
 
 def corpus_summary(games: DataFrame, plies: DataFrame, corpora: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import results
 from plyworks.functions.results import BLACK_WIN, DRAW, FINISHED, WHITE_WIN
-from plyworks.operators.games import move_lists, with_game
+from plyworks.operators.games import EVALUATED, move_lists, with_game
 from plyworks.schemas import GAME_KEY
 
 LEADS_CP = (100, 300, 500, 900)
@@ -62,7 +62,7 @@ def rating_gap_outcomes(games: DataFrame, step: int = RATING_GAP_STEP) -> DataFr
 
 def advantage_conversion(games: DataFrame, plies: DataFrame, leads_cp: tuple[int, ...] = LEADS_CP) -> DataFrame:
     """How often a side that was ever ahead by ``lead_cp`` went on to win, draw or lose a finished game."""
-    lists = with_game(move_lists(plies, "eval_cp"), games, "result", "rating_band", "time_control")
+    lists = with_game(move_lists(plies, "eval_cp", where=EVALUATED), games, "result", "rating_band", "time_control")
     peaks = lists.where(F.col("result").isin(FINISHED)).selectExpr(
         "* EXCEPT (moves)",
         "stack(2, true, bigint(array_max(moves.eval_cp)), false, -bigint(array_min(moves.eval_cp))) AS (white, peak)",
@@ -83,12 +83,9 @@ def turning_points(games: DataFrame, plies: DataFrame, lead_cp: int = DECISIVE_L
 
     ``worst_lead_cp`` is negative after a comeback. A game won from a level or lost position has no row.
     """
-    lists = with_game(move_lists(plies, "side", "san", "eval_cp"), games, "result")
-    decided = lists.where(F.col("result").isin(WHITE_WIN, BLACK_WIN)).selectExpr(
-        *GAME_KEY,
-        f"if(result = '{WHITE_WIN}', 1L, -1L) AS sign",
-        "filter(moves, move -> move.eval_cp IS NOT NULL) AS moves",
-    )
+    lists = with_game(move_lists(plies, "side", "san", "eval_cp", where=EVALUATED), games, "result")
+    sign = F.expr(f"if(result = '{WHITE_WIN}', 1L, -1L)")
+    decided = lists.where(F.col("result").isin(WHITE_WIN, BLACK_WIN)).withColumn("sign", sign)
     in_doubt = f"transform(moves, (move, index) -> if(sign * move.eval_cp < {lead_cp}, index + 1, 0))"
     return decided.selectExpr("*", f"inline(slice(moves, array_max({in_doubt}) + 1, 1))").selectExpr(
         "corpus_id",

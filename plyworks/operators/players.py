@@ -61,8 +61,8 @@ def player_strength(texts: DataFrame, updates: int = 20) -> DataFrame:
         strengths = players.select("player", "strength")
         if done % _UPDATES_PER_TABLE == 0:
             strengths = materialize(strengths)
-        rated = pairings.join(strengths.toDF("player", "own"), "player").join(strengths.toDF("opponent", "other"), "opponent")
-        players = rated.groupBy("player").agg(*update)
+        own, other = strengths.toDF("player", "own"), strengths.toDF("opponent", "other")
+        players = pairings.join(own, "player").join(other, "opponent").groupBy("player").agg(*update)
     return players
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import START_POSITION
-from plyworks.operators.games import each_move, move_lists, placed_moves, position, with_game
+from plyworks.operators.games import REPLAYED, each_move, move_lists, position
 from plyworks.operators.positions import played_moves
 from plyworks.operators.skew import lookup
 from plyworks.runtime.session import local_frame, spread
@@ -13,6 +13,7 @@ from plyworks.schemas import DOUBLE, STRING, schema
 
 _IS_START = f"normalized_fen = '{START_POSITION}'"
 _DEPTH_ALONG_RUN = "ply + min(depth - ply) OVER (PARTITION BY game, run ORDER BY ply)"
+_BAND_NODE = ["normalized_fen", "rating_band"]
 _NEXT_POSITION = ("normalized_fen", 1)
 _STEPS_PER_TABLE = 5
 
@@ -48,8 +49,10 @@ def _visits(plies: DataFrame) -> DataFrame:
 
     ``game`` and ``run`` number the unbroken stretch of plies that it belongs to.
     """
-    numbered = placed_moves(move_lists(plies, position())).selectExpr(
-        "moves", "monotonically_increasing_id() AS game", "transform(moves, (move, index) -> move.ply - bigint(index)) AS run"
+    numbered = move_lists(plies, position(), where=REPLAYED).selectExpr(
+        "moves",
+        "monotonically_increasing_id() AS game",
+        "transform(moves, (move, index) -> move.ply - bigint(index)) AS run",
     )
     return each_move(numbered, "run", previous=("normalized_fen", -1)).selectExpr(
         "game", "run", "ply", "normalized_fen", "xxhash64(previous) AS arrival"
@@ -75,18 +78,23 @@ def main_lines(games: DataFrame, plies: DataFrame, min_games: int = 2) -> DataFr
 
     The line ends where fewer than ``min_games`` agree or where it would come back to a position.
     """
-    lists = with_game(move_lists(plies, position(), "san"), games, "rating_band")
-    node = ["normalized_fen", "rating_band"]
-    outcomes = played_moves(lists, next=_NEXT_POSITION).groupBy(*node, "san", "next").agg(
-        F.expr("count(*) AS plays"), F.expr("count_if(first_play) AS games")
+    moves = (
+        played_moves(games, plies, "rating_band", next=_NEXT_POSITION)
+        .groupBy(*_BAND_NODE, "san", "next")
+        .agg(F.expr("count(*) AS plays"), F.expr("count_if(first_play) AS games"))
+        .groupBy(*_BAND_NODE, "san")
+        .agg(
+            F.expr("sum(games) AS game_count"),
+            F.expr("(min(struct(-plays, next)) FILTER (WHERE next IS NOT NULL)).next AS next"),
+        )
     )
-    moves = outcomes.groupBy(*node, "san").agg(
-        F.expr("sum(games) AS game_count"),
-        F.expr("(min(struct(-plays, next)) FILTER (WHERE next IS NOT NULL)).next AS next"),
+    steps = materialize(
+        moves.where(f"game_count >= {min_games}")
+        .groupBy(*_BAND_NODE)
+        .agg(F.expr("min(struct(-game_count AS rank, san, game_count, next)) AS favourite"))
+        .select(*_BAND_NODE, "favourite.*")
     )
-    favourite = F.expr("min(struct(-game_count AS rank, san, game_count, next)) AS move")
-    steps = materialize(moves.where(f"game_count >= {min_games}").groupBy(*node).agg(favourite).select(*node, "move.*"))
-    return _follow(steps).join(steps, node).select("rating_band", "step", "normalized_fen", "san", "game_count")
+    return _follow(steps).join(steps, _BAND_NODE).select("rating_band", "step", "normalized_fen", "san", "game_count")
 
 
 def _follow(steps: DataFrame) -> DataFrame:
@@ -95,19 +103,20 @@ def _follow(steps: DataFrame) -> DataFrame:
     By pointer doubling: every pass lets each node point twice as far ahead and doubles the known line. A node
     that is off the line and has nothing that far ahead can no longer matter and is dropped.
     """
-    node = ["normalized_fen", "rating_band"]
-    state = steps.selectExpr(*node, f"if({_IS_START}, 1, NULL) AS step", "next AS ahead")
+    state = steps.selectExpr(*_BAND_NODE, f"if({_IS_START}, 1, NULL) AS step", "next AS ahead")
     stride, open_lines = 1, True
     while open_lines:
         reached = state.where("step IS NOT NULL AND ahead IS NOT NULL").selectExpr(
             "ahead AS normalized_fen", "rating_band", f"step + {stride} AS step", "string(NULL) AS ahead"
         )
         onward = state.selectExpr("normalized_fen AS ahead", "rating_band", "ahead AS further")
-        doubled = state.join(onward, ["ahead", "rating_band"], "left").selectExpr(*node, "step", "further AS ahead")
+        doubled = state.join(onward, ["ahead", "rating_band"], "left").selectExpr(
+            *_BAND_NODE, "step", "further AS ahead"
+        )
         merged = (
             doubled.where("step IS NOT NULL OR ahead IS NOT NULL")
             .union(reached)
-            .groupBy(*node)
+            .groupBy(*_BAND_NODE)
             .agg(F.expr("min(step) AS step"), F.expr("max(ahead) AS ahead"))
         )
         state, stride = materialize(merged), 2 * stride
@@ -121,8 +130,8 @@ def position_importance(plies: DataFrame, steps: int = 20, damping: float = 0.9)
     The walk begins at the start position and picks moves as often as they were played. It goes back to the
     start with a chance of ``1 - damping`` at every step, and always from a position with no known move.
     """
-    moves = each_move(move_lists(plies, position()), next=_NEXT_POSITION)
-    counts = moves.where("normalized_fen IS NOT NULL AND next IS NOT NULL").groupBy("normalized_fen", "next").count()
+    moves = each_move(move_lists(plies, position(), where=REPLAYED), next=_NEXT_POSITION)
+    counts = moves.where("next IS NOT NULL").groupBy("normalized_fen", "next").count()
     edges = spread(materialize(counts), ["normalized_fen"]).selectExpr(
         "normalized_fen", "next", "count / sum(count) OVER (PARTITION BY normalized_fen) AS chance"
     )

@@ -9,7 +9,7 @@ from plyworks.functions.arrays import first_occurrences
 from plyworks.functions.classes import is_calendar_month, month_number
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.results import count_results, result_rates, sum_results
-from plyworks.operators.games import each_move, first_visits, move_lists, placed_moves, position, with_game
+from plyworks.operators.games import REPLAYED, each_move, first_visits, move_lists, position, with_game
 from plyworks.schemas import GAME_KEY
 
 REPETITIONS = 3
@@ -19,7 +19,7 @@ def middlegame_positions(
     games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIES, min_reach: int = 2
 ) -> DataFrame:
     """Positions beyond the opening book that at least ``min_reach`` games reach, and how those games end."""
-    lists = with_game(move_lists(plies, position(first_ply=book_plies + 1)), games, "result")
+    lists = with_game(move_lists(plies, position(), where=f"{REPLAYED} AND ply > {book_plies}"), games, "result")
     per_corpus = (
         each_move(first_visits(lists))
         .groupBy("normalized_fen", "corpus_id")
@@ -33,13 +33,14 @@ def middlegame_positions(
     )
 
 
-def played_moves(lists: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
-    """One row per move with a position, from lists that hold ``normalized_fen`` and ``san``.
+def played_moves(games: DataFrame, plies: DataFrame, *columns: str, **neighbours: tuple[str, int]) -> DataFrame:
+    """One row per replayed move of a sound game, with ``normalized_fen``, ``san`` and the given game columns.
 
     ``first_visit`` marks the row at which a game first has the position and ``first_play`` the one at which
     it first plays that move there. Counting the marks counts games without a distinct aggregation.
     """
-    return each_move(placed_moves(lists).withColumns(_first_marks()), *_first_marks(), **neighbours)
+    lists = with_game(move_lists(plies, position(), "san", where=REPLAYED), games, *columns)
+    return each_move(lists.withColumns(_first_marks()), *_first_marks(), **neighbours)
 
 
 @cache
@@ -50,9 +51,8 @@ def _first_marks() -> dict[str, Column]:
 
 def opening_explorer(games: DataFrame, plies: DataFrame, min_reach: int = 2) -> DataFrame:
     """For every position that at least ``min_reach`` games reach, its moves by popularity and their results."""
-    lists = with_game(move_lists(plies, position(), "san"), games, "result")
     moves = (
-        played_moves(lists)
+        played_moves(games, plies, "result")
         .where("first_play")
         .groupBy("normalized_fen", "san")
         .agg(F.expr("count_if(first_visit) AS arrivals"), *count_results("game_count"))
@@ -77,8 +77,7 @@ def opening_novelties(games: DataFrame, plies: DataFrame) -> DataFrame:
     counts per month and move, so its size doesn't depend on how many games reach the position. The join
     back has a plain shuffle on either side, so adaptive execution splits a move that a great many games play.
     """
-    lists = with_game(move_lists(plies, position(), "san"), games, "year_month")
-    moves = played_moves(lists.where(is_calendar_month(F.col("year_month"))))
+    moves = played_moves(games, plies, "year_month").where(is_calendar_month(F.col("year_month")))
     keys = ["normalized_fen", "san", "year_month"]
     monthly = moves.groupBy(*keys).agg(F.expr("count_if(first_visit) AS arrivals"))
     before = "PARTITION BY normalized_fen ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -102,7 +101,7 @@ def position_top_games(games: DataFrame, plies: DataFrame, top: int = 5, min_rea
 
     Spark applies the rank limit before the shuffle too, so the start position brings ``top`` rows per task.
     """
-    lists = with_game(move_lists(plies, position()), games, "result", "white_elo", "black_elo")
+    lists = with_game(move_lists(plies, position(), where=REPLAYED), games, "result", "white_elo", "black_elo")
     rated = lists.withColumn("elo_sum", F.expr("bigint(white_elo) + black_elo")).where("elo_sum IS NOT NULL")
     visits = each_move(first_visits(rated))
     reach = visits.groupBy("normalized_fen").agg(F.expr("count(*) AS reach_count"))
@@ -116,10 +115,10 @@ def position_top_games(games: DataFrame, plies: DataFrame, top: int = 5, min_rea
 def repeated_positions(games: DataFrame, plies: DataFrame) -> DataFrame:
     """Games in which a position occurred three times: when that first happened, and how long play went on."""
     lists = with_game(move_lists(plies, position()), games, "result")
-    placed = placed_moves(lists.selectExpr("*", "array_max(moves.ply) AS last_ply"))
-    repetitive = placed.where(f"size(moves) - size(array_distinct(moves.normalized_fen)) >= {REPETITIONS - 1}")
+    repetitive = lists.where(f"size(moves) - size(array_distinct(moves.normalized_fen)) >= {REPETITIONS - 1}")
     repeated = (
-        each_move(repetitive)
+        each_move(repetitive.selectExpr("*", "array_max(moves.ply) AS last_ply"))
+        .where("normalized_fen IS NOT NULL")
         .groupBy(*GAME_KEY, "result", "last_ply", "normalized_fen")
         .agg(F.expr("sort_array(collect_list(ply)) AS plies"))
         .where(f"size(plies) >= {REPETITIONS}")

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import BOOK_PLIES, in_book
-from plyworks.operators.games import CLOCK_BEFORE, each_move, move_lists, move_think_time, position, with_game
+from plyworks.operators.games import (
+    CLOCK_BEFORE,
+    CLOCKED,
+    REPLAYED,
+    each_move,
+    move_lists,
+    move_think_time,
+    position,
+    with_game,
+)
 from plyworks.runtime.workspace import materialize
 
 # Sketch sizes. Each keeps the error near or below one percent.
@@ -17,7 +26,7 @@ _MERGE_GROUPS = 256
 
 
 def _positions(plies: DataFrame) -> DataFrame:
-    return plies.where("fen_before IS NOT NULL").select("corpus_id", position())
+    return plies.where(REPLAYED).select("corpus_id", position())
 
 
 def approx_distinct_positions(plies: DataFrame) -> DataFrame:
@@ -70,12 +79,13 @@ def approx_top_positions(plies: DataFrame, min_share: float = 0.001) -> DataFram
 
 def approx_think_time_quantiles(games: DataFrame, plies: DataFrame, book_plies: int = BOOK_PLIES) -> DataFrame:
     """The median, 90th and 99th percentile of think time in sound games, by speed, in the book and later."""
-    moves = each_move(with_game(move_lists(plies, "clock_ms"), games, "time_control"), clock_before=CLOCK_BEFORE)
+    lists = with_game(move_lists(plies, "clock_ms", where=CLOCKED), games, "time_control")
     stage = F.when(in_book(F.col("ply"), book_plies), "book").otherwise("later").alias("stage")
-    quantiles = F.percentile_approx(move_think_time(), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles")
+    quantiles = F.percentile_approx(move_think_time(), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("times")
     return (
-        moves.where("clock_ms IS NOT NULL AND clock_before IS NOT NULL")
+        each_move(lists, clock_before=CLOCK_BEFORE)
+        .where("clock_before IS NOT NULL")
         .groupBy("time_control", stage)
         .agg(F.expr("count(*) AS moves"), quantiles)
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_ms", "quantiles[1] AS p90_ms", "quantiles[2] AS p99_ms")
+        .selectExpr("* EXCEPT (times)", "times[0] AS p50_ms", "times[1] AS p90_ms", "times[2] AS p99_ms")
     )

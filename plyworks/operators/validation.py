@@ -111,4 +111,5 @@ def annotation_coverage(games: DataFrame, plies: DataFrame) -> DataFrame:
         F.expr("max(annotated) >= 2 AS tricky_ready"),
     )
     sizes = games.groupBy("corpus_id").agg(F.expr("count(*) AS game_rows"))
-    return sizes.join(coverage, "corpus_id", "full").fillna(0, ["game_rows", "ply_rows", "evaluated_games"]).fillna(False)
+    counts = ["game_rows", "ply_rows", "evaluated_games"]
+    return sizes.join(coverage, "corpus_id", "full").fillna(0, counts).fillna(False)

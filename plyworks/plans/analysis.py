@@ -193,9 +193,9 @@ class AnalysisJob:
     def _failure(self, request: AnalysisRequest, started: int, error: Exception) -> Attempt:
         return Attempt(request, self._record(request, started, FAILED, f"{type(error).__name__}: {error}"), error=error)
 
-    def _record(self, request: AnalysisRequest, started: int, status: str, error_text: str) -> RunRecord:
+    def _record(self, request: AnalysisRequest, started: int, status: str, error: str) -> RunRecord:
         finished = max(started, _now_ms())
-        return RunRecord(request.job, request.corpus_id, JOB_TYPE, status, self.application, started, finished, error_text)
+        return RunRecord(request.job, request.corpus_id, JOB_TYPE, status, self.application, started, finished, error)
 
 
 def _per_corpus(requests: Iterable[AnalysisRequest], name: str) -> Column | int:

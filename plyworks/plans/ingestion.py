@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.operators.filters import CorpusFilter, within_limits
@@ -52,11 +52,7 @@ def ingest(requests: Sequence[IngestRequest], raw_folder: str, store: CorpusStor
     spark, corpus_ids = store.spark, [request.corpus_id for request in requests]
     if len(set(corpus_ids)) < len(corpus_ids):
         raise ValueError("a corpus can be ingested only once per run")
-    settings = [
-        {"location": location, "corpus_id": request.corpus_id, "limits": request.keep.limits(), "replay": request.replay}
-        for request in requests
-        for location in _outermost(qualified(spark, path) for path in request.source.locations(raw_folder))
-    ]
+    settings = [setting for request in requests for setting in _settings(spark, request, raw_folder)]
     limit_names = sorted({name for setting in settings for name in setting["limits"]})
     replay = F.col("replay") if any(request.replay for request in requests) else False
     files = pgn_files.list_files(spark, _outermost(setting["location"] for setting in settings))
@@ -68,7 +64,9 @@ def ingest(requests: Sequence[IngestRequest], raw_folder: str, store: CorpusStor
         return run_together(spark, [report, partial(_store_parsed, games, replay, store, corpus_ids)])[0]
 
 
-def ingest_texts(texts: DataFrame, store: CorpusStore, keep: CorpusFilter = CorpusFilter(), replay: bool = False) -> None:
+def ingest_texts(
+    texts: DataFrame, store: CorpusStore, keep: CorpusFilter = CorpusFilter(), replay: bool = False
+) -> None:
     """Ingest a table of ``corpus_id`` and ``pgn``, overwriting every corpus that occurs in it."""
     _store_parsed(parse_games(texts).where(keep.condition()), replay, store, corpus_ids_in(texts))
 
@@ -86,6 +84,13 @@ def landed_requests(corpora: DataFrame, raw_folder: str, use_dates: bool = True)
     return [request(row) for row in known if exists(corpora.sparkSession, f"{raw_folder}/{corpus_key(row.corpus_id)}")]
 
 
+def _settings(spark: SparkSession, request: IngestRequest, raw_folder: str) -> list[dict]:
+    """A request as rows, one for each location of its source."""
+    shared = {"corpus_id": request.corpus_id, "limits": request.keep.limits(), "replay": request.replay}
+    locations = _outermost(qualified(spark, path) for path in request.source.locations(raw_folder))
+    return [shared | {"location": location} for location in locations]
+
+
 def _outermost(locations: Iterable[str]) -> list[str]:
     """The locations that don't lie inside another one, so that no file is read twice."""
     distinct = set(locations)

@@ -88,8 +88,9 @@ def analysis_run_records(spark: SparkSession, folder: str, output: str | None =
     job = _analysis_job(tables, output, with_history=True)
     attempts = job.run_all(read_requests(tables.analysis_requests))
     rows = (asdict(attempt.record) | {"request_id": attempt.request.request_id} for attempt in attempts)
-    logged = job.log.read().groupBy("job_id").agg(F.expr("count(*) AS job_records"))
-    return local_frame(spark, rows, schema(JOB_RUNS, request_id=LONG)).join(logged, "job_id").selectExpr(
+    log = job.log.read()
+    records = local_frame(spark, rows, schema(JOB_RUNS, request_id=LONG)).join(log, JOB_RUNS.names, "left_semi")
+    return records.join(log.groupBy("job_id").agg(F.expr("count(*) AS job_records")), "job_id").selectExpr(
         "request_id", "job_id", "corpus_id", "job_type", "status", "error_text != '' AS has_error", "job_records"
     )
 

@@ -58,7 +58,8 @@ def ingest_date_range(spark: SparkSession, folder: str, output: str | None = Non
 def dump_to_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from the monthly dumps that ask for replay to all five metrics, and return every published document."""
     output = output or new_folder(spark, "dump-to-metrics")
-    store, corpus_ids = _ingest_corpora(Tables(spark, folder), output, _comes_from(MONTHLY) & F.col("replay"), replay=True)
+    chosen = _comes_from(MONTHLY) & F.col("replay")
+    store, corpus_ids = _ingest_corpora(Tables(spark, folder), output, chosen, replay=True)
     job = AnalysisJob(store, MetricStore(spark, f"{output}/metrics"), RunLog(spark, f"{output}/runs"))
     for attempt in job.run_all([AnalysisRequest(name) for name in sorted(store.with_games(corpus_ids))]):
         if attempt.error:

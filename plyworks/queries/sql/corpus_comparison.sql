@@ -1,5 +1,6 @@
 WITH coded AS (
-    SELECT corpus_id, eco, CASE result WHEN '1-0' THEN 1 WHEN '0-1' THEN 0 ELSE 0.5 END AS score FROM games WHERE eco <> ''
+    SELECT corpus_id, eco, CASE result WHEN '1-0' THEN 1 WHEN '0-1' THEN 0 ELSE 0.5 END AS score
+    FROM games WHERE eco <> ''
 ), compared AS (
     SELECT own.corpus_id, own.eco, coded.corpus_id = own.corpus_id AS inside, coded.eco = own.eco AS same_code, score
     FROM (SELECT DISTINCT corpus_id, eco FROM coded) AS own, coded

@@ -4,7 +4,8 @@ WITH kept AS (
 ), novelties AS (
     SELECT corpus_id, game_id, year_month, ply, san, normalized_fen FROM kept AS move
     WHERE NOT EXISTS (
-        FROM kept WHERE kept.normalized_fen = move.normalized_fen AND kept.san = move.san AND kept.year_month < move.year_month
+        FROM kept
+        WHERE kept.normalized_fen = move.normalized_fen AND kept.san = move.san AND kept.year_month < move.year_month
     )
     QUALIFY ply = min(ply) OVER (PARTITION BY corpus_id, game_id)
 )

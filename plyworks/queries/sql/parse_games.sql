@@ -11,8 +11,8 @@ SELECT text_id, corpus_id,
        coalesce(tags['Result'], '*') AS result, coalesce(tags['ECO'], '') AS eco,
        coalesce(tags['Opening'], '') AS opening_name, white_elo, black_elo, time_control,
        coalesce(tags['Termination'], '') AS termination, coalesce(moves, 0) AS ply_count,
-       if(regexp_full_match(day[1], '[0-9]{4}') AND regexp_full_match(day[2], '[0-9]*'), day[1] || '-' || day[2], 'unknown')
-           AS year_month,
+       if(regexp_full_match(day[1], '[0-9]{4}') AND regexp_full_match(day[2], '[0-9]*'),
+          day[1] || '-' || day[2], 'unknown') AS year_month,
        rating_band
 FROM headers
 JOIN classify_games USING (text_id)

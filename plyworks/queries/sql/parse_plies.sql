@@ -1,6 +1,7 @@
 WITH tokenized AS (
     SELECT text_id,
-           regexp_replace(regexp_replace(pgn, '\r\n?', e'\n', 'g'), '^((\[.*|[\x00-\x09\x0B-\x20]*)(\n|$))*', '') AS body,
+           regexp_replace(regexp_replace(pgn, '\r\n?', e'\n', 'g'), '^((\[.*|[\x00-\x09\x0B-\x20]*)(\n|$))*', '')
+               AS body,
            regexp_extract_all(replace(body, e'\n', ' '), '\{[^}]*\}?|[()]|[^[:space:]{()]+') AS parts
     FROM tagged_texts
 ), tokens AS (

@@ -56,4 +56,5 @@ class CorpusStore:
 
     def write(self, games: DataFrame, plies: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
         """Overwrite both tables for the given corpora, or for all."""
-        run_together(self.spark, [partial(self.write_games, games, corpus_ids), partial(self.write_plies, plies, corpus_ids)])
+        writes = [partial(self.write_games, games, corpus_ids), partial(self.write_plies, plies, corpus_ids)]
+        run_together(self.spark, writes)

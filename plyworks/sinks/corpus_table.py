@@ -33,6 +33,12 @@ def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("writer", neighbours).repartition(task_count(rows), *columns, "writer").drop("writer")
 
 
+def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
+    """Write Parquet over a whole folder or, if ``dynamic``, over only the partitions that receive rows."""
+    options = PARQUET_OPTIONS | {"partitionOverwriteMode": "dynamic" if dynamic else "static"}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(folder)
+
+
 class CorpusTable:
     """A partitioned table. Corpora can be read and overwritten singly if ``corpus_id`` is its first level."""
 
@@ -61,13 +67,13 @@ class CorpusTable:
         if not folders:
             return local_frame(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders)
-        restored = (f"nvl({name}, '') AS {name}" if name in self.partition_columns else name for name in self.schema.names)
-        return rows.selectExpr(*restored)
+        restored = {name: f"nvl({name}, '') AS {name}" for name in self.partition_columns}
+        return rows.selectExpr(*(restored.get(name, name) for name in self.schema.names))
 
     def overwrite(self, rows: DataFrame, corpus_ids: Iterable[str] | None = None) -> None:
         """Make the rows the whole content of the given corpora, or of the table. No earlier subfolder stays."""
         if corpus_ids is None:
-            self._write(rows, self.folder, self.partition_columns, "static")
+            overwrite_folder(rows, self.folder, self.partition_columns)
             return
         earlier = [(corpus_id,) for corpus_id in corpus_ids if exists(self.spark, self.corpus_folder(corpus_id))]
         if len(self.partition_columns) > 1:
@@ -79,18 +85,13 @@ class CorpusTable:
 
         Spark swaps only the partitions that receive rows, so any other is then overwritten with none.
         """
-        old_files = {tuple(values): first_match(self.spark, self.partition_folder(*values), "part-*") for values in partitions}
-        self._write(rows, self.folder, self.partition_columns, "dynamic")
-        self._write_no_rows([values for values, file in old_files.items() if file and exists(self.spark, file)])
+        old_files = [(key, first_match(self.spark, self.partition_folder(*key), "part-*")) for key in partitions]
+        overwrite_folder(rows, self.folder, self.partition_columns, dynamic=True)
+        self._write_no_rows([key for key, file in old_files if file and exists(self.spark, file)])
 
     def _write_no_rows(self, partitions: Sequence[Sequence[str]]) -> None:
         def write(values: Sequence[str]) -> None:
             nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_columns[: len(values)])
-            self._write(nothing, self.partition_folder(*values), self.partition_columns[len(values) :], "static")
+            overwrite_folder(nothing, self.partition_folder(*values), self.partition_columns[len(values) :])
 
         run_together(self.spark, [partial(write, values) for values in partitions])
-
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, **PARQUET_OPTIONS)
-        writer.partitionBy(*partition_by).parquet(folder)

@@ -13,7 +13,7 @@ from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, LONG, PLIES, schema
 from plyworks.sinks.corpus_store import BY_SLICE
-from plyworks.sinks.corpus_table import gather_by_folder
+from plyworks.sinks.corpus_table import gather_by_folder, overwrite_folder
 from plyworks.sources import pgn_files
 from plyworks.sources.raw_folder import landed_file_ids
 from plyworks.streaming.job import StreamingJob
@@ -40,18 +40,16 @@ class FileIngestion(StreamingJob):
             blocks = pgn_files.stage_blocks(files, scratch).withColumns(landed_file_ids("path"))
             parsed = parse_games(pgn_files.game_texts(blocks)).select(*TABLES["games"].names, "line", "sans")
             with persisted(parsed):
-                write = partial(partial, self._write, batch_id)
+                plies, broken = explode_plies(parsed), pgn_files.broken_files(blocks)
                 writes = [
-                    write("games", parsed, BY_SLICE),
-                    write("plies", explode_plies(parsed)),
-                    write("broken_files", pgn_files.broken_files(blocks)),
+                    partial(self._write, "games", batch_id, gather_by_folder(parsed, BY_SLICE), BY_SLICE),
+                    partial(self._write, "plies", batch_id, plies),
+                    partial(self._write, "broken_files", batch_id, broken),
                 ]
                 run_together(files.sparkSession, writes)
 
-    def _write(self, batch_id: int, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> None:
-        rows = rows.select(TABLES[table].names)
-        writer = (gather_by_folder(rows, folders) if folders else rows).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/{table}/batch_id={batch_id}", "overwrite")
+    def _write(self, table: str, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        overwrite_folder(rows.select(TABLES[table].names), f"{self.folder}/{table}/batch_id={batch_id}", partition_by)
 
     def read(self, table: str) -> DataFrame:
         """The completed batches of ``games``, ``plies`` or ``broken_files``."""

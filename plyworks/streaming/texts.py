@@ -12,6 +12,8 @@ from plyworks.operators.parsing import latest_versions, parse_games
 from plyworks.operators.players import merge_sessions, seats
 from plyworks.runtime.workspace import persisted
 from plyworks.schemas import GAME_KEY, GAMES, LONG, RESULT_TALLIES, STRING, TIMESTAMP, schema
+from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in
+from plyworks.sinks.metric_store import MetricStore
 from plyworks.streaming.job import StreamingJob
 from plyworks.streaming.tables import LatestTable, TotalsTable
 
@@ -34,9 +36,10 @@ class LatestGames(StreamingJob):
 
 
 class OpeningStats(StreamingJob):
-    """The openings collection over the newest version of every game.
+    """The openings collection, as the analysis job publishes it, over the newest version of every game.
 
-    The job remembers how it counted each game. When a correction replaces one, that count is taken back.
+    The job remembers how it counted each game. When a correction replaces one, that count is taken back. Each
+    batch then publishes anew the corpora that it touched.
     """
 
     @cached_property
@@ -45,9 +48,13 @@ class OpeningStats(StreamingJob):
         return LatestTable(self.spark, f"{self.folder}/counted_games", columns, GAME_KEY)
 
     @cached_property
-    def openings(self) -> TotalsTable:
+    def tallies(self) -> TotalsTable:
         columns = schema(schema(corpus_id=STRING, eco=STRING, opening_name=STRING, game_count=LONG), RESULT_TALLIES)
-        return TotalsTable(self.spark, f"{self.folder}/openings", columns, OPENING_KEY)
+        return TotalsTable(self.spark, f"{self.folder}/tallies", columns, OPENING_KEY)
+
+    @cached_property
+    def openings(self) -> CorpusTable:
+        return MetricStore(self.spark, self.folder).collection("openings")
 
     def writer(self, texts: DataFrame) -> DataStreamWriter:
         latest = latest_versions(parse_games(texts), *self.counted.values).select(self.counted.columns.names)
@@ -59,10 +66,11 @@ class OpeningStats(StreamingJob):
         replaced = self.counted.read(before=batch_id, having=current.select(*GAME_KEY))
         signed = replaced.selectExpr("*", "-1 AS sign").union(current.selectExpr("*", "1 AS sign"))
         changes = signed.where("eco != ''").groupBy(*OPENING_KEY).agg(F.expr("sum(sign) AS game_count"), *tallies)
-        self.openings.write(changes, batch_id)
+        touched = corpus_ids_in(self.tallies.write(changes, batch_id))
+        self.openings.overwrite(opening_rates(self.tallies.read().where(F.col("corpus_id").isin(touched))), touched)
 
     def result(self) -> DataFrame:
-        return opening_rates(self.openings.read())
+        return self.openings.read()
 
 
 class HourlyActivity(StreamingJob):

@@ -45,7 +45,9 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
 
 def game_row(game_id: str, **values) -> dict:
     usual = dict(corpus_id="club", result="1-0", eco="C20", opening_name="Open game", white_elo=1710, black_elo=1640)
-    usual |= dict(time_control="blitz", termination="Normal", ply_count=0, year_month="2024-06", rating_band="1600-1999")
+    usual |= dict(
+        time_control="blitz", termination="Normal", ply_count=0, year_month="2024-06", rating_band="1600-1999"
+    )
     return usual | {"game_id": game_id} | values
 
 
@@ -86,7 +88,8 @@ def _stored_games(chance: random.Random) -> tuple[list[dict], list[dict]]:
     for number in range(170):
         game_id = chance.choice(["?", "", "g1", "\U0001f600", "\uffff", " g1"]) if number % 7 == 0 else f"{number} game"
         key = {"corpus_id": chance.choice(CORPUS_IDS), "game_id": game_id}
-        line = chance.choice(lines)[: chance.choice([99, 99, 48, 40])] if lines and number % 3 == 0 else _odd_line(chance)
+        is_copy = lines and number % 3 == 0
+        line = chance.choice(lines)[: chance.choice([99, 99, 48, 40])] if is_copy else _odd_line(chance)
         lines.append(line)
         game = _odd_game(chance, len(line)) | key
         games += [game] * chance.choice([1] * 12 + [0, 2]) + [game | {"white_elo": None}] * (number % 29 == 0)
@@ -131,7 +134,9 @@ def _odd_ply(chance: random.Random, ply: int, position: str, san: str) -> dict:
     return ply_row("", ply, san=san) | {
         "fen_before": chance.choice([fen] * 40 + [f" {fen}", fen.replace(" ", " \t"), position, f"{position}\n"]),
         "eval_cp": chance.choice(evaluations * 4 + [INT_MAX, INT_MIN, 100_001]),
-        "clock_ms": chance.choice([0, 9_999, 10_000, 45_000, 60_000, 200_000, 600_000, None] * 4 + [-5, INT_MAX, INT_MIN]),
+        "clock_ms": chance.choice(
+            [0, 9_999, 10_000, 45_000, 60_000, 200_000, 600_000, None] * 4 + [-5, INT_MAX, INT_MIN]
+        ),
     }
 
 
@@ -164,12 +169,16 @@ _TAG_VALUES = {
     "Result": RESULTS,
     "UTCDate": ["2025.01.01"] * 12 + ["2024.12.31", "2025.02.30", "2025-01-02", "????.??.??", "2025..05", "2025.", ""],
     "Date": ["2025/01/03", "2025.1.3", "25.01.03", "2025.01x"],
-    "UTCTime": ["00:00:00", "00:30:00", "01:00:00", "01:30:01", "02:00:00", "23:45:00", "24:00:00", "1:00:00", "00:00:60"],
+    "UTCTime": [
+        "00:00:00", "00:30:00", "01:00:00", "01:30:01", "02:00:00", "23:45:00", "24:00:00", "1:00:00", "00:00:60"
+    ],
     "WhiteElo": ["1199", "1700", "1700", " +1600\t", "1700.5", "?", "2147483647", "2147483648", "-3", "١٢٣"],
     "BlackElo": ["1200", "1599", "1900", "2147483647", "", "0"],
     "ECO": ["A00", "B12", "C42", "?", ""],
     "Opening": ["Open", 'Say "hi"] there', "a\\b", " padded ", "line\u2028break", "{brace"],
-    "TimeControl": ["300+0"] * 8 + ["28", "29", "139+1", "300+", "300++", "+5", "1+2+3", "-", "60+-1", " 60", "x+2", "1+2147483647"],
+    "TimeControl": ["300+0"] * 8 + [
+        "28", "29", "139+1", "300+", "300++", "+5", "1+2+3", "-", "60+-1", " 60", "x+2", "1+2147483647"
+    ],
     "Termination": ["Normal", "Time forfeit"],
 }
 _MALFORMED_TAGS = [' [ECO "X"]', '[ECO "X"] x', '[ECO"X"]', '[E-CO "X"]', '[ECO "]', '[eco\t "x"] \t', '[ECO "D10"]']
@@ -204,15 +213,21 @@ def _odd_files(chance: random.Random, texts: list[str]) -> list[dict]:
         lead = chance.choice(["", "", "\ufeff", "\ufeff\ufeff", "Some prose.\n\n", "\n\n"])
         return (lead + "".join(text + chance.choice(separators) for text in chance.choices(texts, k=6))).encode()
 
-    bad_bytes = b'[Event "\xe9 \xff\xfe \xe2\x82 \xf0\x9f\x98 \xc0\xaf \xed\xa0\x80 \xf4\x90\x80\x80 \xe0\x80"]\n\n1. e4 \xc3'
+    invalid = b"\xe9 \xff\xfe \xe2\x82 \xf0\x9f\x98 \xc0\xaf \xed\xa0\x80 \xf4\x90\x80\x80 \xe0\x80"
+    bad_bytes = b'[Event "%b"]\n\n1. e4 \xc3' % invalid
     plain = [content() for _ in range(12)] + [b"", b" \r\n", b"<html>Not found</html>", bad_bytes]
     plain += [game_text().encode("utf-16"), zstandard.compress(content())]
     compressed = [zstandard.compress(content()) for _ in range(8)]
-    compressed += [compressed[0] + compressed[1], compressed[2] + compressed[3][:-4], compressed[4] + b"x", content(), b""]
-    files = [(chance.choice(["same.pgn", "../é *.ZST"]), data) for data in plain] + [("_a b.zst", data) for data in compressed]
+    compressed += [
+        compressed[0] + compressed[1], compressed[2] + compressed[3][:-4], compressed[4] + b"x", content(), b""
+    ]
+    files = [(chance.choice(["same.pgn", "../é *.ZST"]), data) for data in plain]
+    files += [("_a b.zst", data) for data in compressed]
     corpus_ids = [*CORPUS_IDS, "unknown source", "unlisted"]
     return [
-        dict(file_id=n - 1, corpus_id=corpus_ids[n % len(corpus_ids)], object_key=key, received_at=NEW_YEAR, payload=data)
+        dict(
+            file_id=n - 1, corpus_id=corpus_ids[n % len(corpus_ids)], object_key=key, received_at=NEW_YEAR, payload=data
+        )
         for n, (key, data) in enumerate(files)
     ]
 
@@ -240,7 +255,8 @@ _REQUESTS = [
 ]
 
 _RUNS = [
-    dict(job_id=job, corpus_id=corpus, job_type=kind, status=status, spark_application="", started_at_ms=0, finished_at_ms=end)
+    dict(job_id=job, corpus_id=corpus, job_type=kind, status=status, finished_at_ms=end)
+    | dict(spark_application="", started_at_ms=0)
     for job, corpus, kind, status, end in [
         (CORPUS_IDS[0], CORPUS_IDS[0], "analysis", "succeeded", 5),
         (CORPUS_IDS[0], CORPUS_IDS[0], "analysis", "failed", 5),

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import product
+from typing import NamedTuple
 
 Square = tuple[int, int]
 
@@ -37,6 +39,12 @@ def _threatened(board: dict[Square, str], white: bool) -> set[Square]:
     return {target for origin, piece in board.items() if piece.isupper() != white for target in _attacks(board, origin)}
 
 
+class Move(NamedTuple):
+    uci: str
+    spellings: set[str]
+    after: "Position"
+
+
 @dataclass
 class Position:
     board: dict[Square, str] = field(default_factory=_start)
@@ -45,13 +53,14 @@ class Position:
     quiet_plies: int = 0
     plies: int = 0
 
-    def moves(self) -> list[tuple[str, set[str], "Position"]]:
-        """Every legal move: its coordinates, all its spellings and the position after it."""
+    @cached_property
+    def moves(self) -> list[Move]:
+        """Every legal move."""
         white, legal = self.plies % 2 == 0, []
-        for uci, spellings, after in [*self._piece_moves(white), *self._castlings(white)]:
-            king = next(square for square, piece in after.board.items() if piece == ("K" if white else "k"))
-            if king not in _threatened(after.board, white):
-                legal.append((uci, spellings, after))
+        for move in [*self._piece_moves(white), *self._castlings(white)]:
+            king = next(square for square, piece in move.after.board.items() if piece == ("K" if white else "k"))
+            if king not in _threatened(move.after.board, white):
+                legal.append(move)
         return legal
 
     def fen(self) -> str:
@@ -59,58 +68,63 @@ class Position:
         for run in range(8, 1, -1):
             ranks = ranks.replace("1" * run, str(run))
         captures = {f"{file}x{_name(self.skipped)}" for file in "abcdefgh"} if self.skipped else set()
-        passing = _name(self.skipped) if captures and any(captures & move[1] for move in self.moves()) else "-"
+        passing = _name(self.skipped) if any(captures & move.spellings for move in self.moves) else "-"
         return f"{ranks} {'wb'[self.plies % 2]} {self.rights or '-'} {passing} {self.quiet_plies} {self.plies // 2 + 1}"
 
     def _after(self, changes: dict[Square, str | None], resets: bool, skipped: Square | None = None) -> "Position":
         board = {square: piece for square, piece in (self.board | changes).items() if piece}
-        rights = "".join(right for right in self.rights if not {_CORNERS[right], (4, _CORNERS[right][1])} & set(changes))
-        return Position(board, rights, skipped, 0 if resets else self.quiet_plies + 1, self.plies + 1)
+        rights = [right for right in self.rights if not {_CORNERS[right], (4, _CORNERS[right][1])} & set(changes)]
+        return Position(board, "".join(rights), skipped, 0 if resets else self.quiet_plies + 1, self.plies + 1)
 
-    def _piece_moves(self, white: bool) -> Iterator[tuple[str, set[str], "Position"]]:
-        for origin, piece in self.board.items():
-            if piece.isupper() != white:
-                continue
-            targets = [to for to in _attacks(self.board, origin) if to not in self.board or self.board[to].isupper() != white]
+    def _piece_moves(self, white: bool) -> Iterator[Move]:
+        own = {square: piece for square, piece in self.board.items() if piece.isupper() == white}
+        for origin, piece in own.items():
+            targets = [to for to in _attacks(self.board, origin) if to not in own]
             if piece.upper() == "P":
                 yield from self._pawn_moves(origin, targets, white)
                 continue
             for to in targets:
-                ending = "x" * (to in self.board) + _name(to)
-                spellings = {piece.upper() + hint + ending for hint in ("", *_name(origin), _name(origin))}
-                yield _name(origin) + _name(to), spellings, self._after({origin: None, to: piece}, to in self.board)
+                start, takes = _name(origin), to in self.board
+                spellings = {piece.upper() + hint + "x" * takes + _name(to) for hint in ("", *start, start)}
+                yield Move(start + _name(to), spellings, self._after({origin: None, to: piece}, takes))
 
-    def _pawn_moves(self, origin: Square, attacked: list[Square], white: bool) -> Iterator[tuple[str, set[str], "Position"]]:
+    def _pawn_moves(self, origin: Square, attacked: list[Square], white: bool) -> Iterator[Move]:
         one, two = ((origin[0], origin[1] + (steps if white else -steps)) for steps in (1, 2))
-        targets = [to for to in attacked if to in self.board or to == self.skipped]
+        start, targets = _name(origin), [to for to in attacked if to in self.board or to == self.skipped]
         if one not in self.board:
             targets += [one] + [two] * (origin[1] == (1 if white else 6) and two not in self.board)
         for to in targets:
-            hints = [_name(origin)[0] + "x", _name(origin) + "x"] if to in attacked else ["", *_name(origin), _name(origin)]
+            hints = [start[0] + "x", start + "x"] if to in attacked else ["", *start, start]
             for becomes in "QRBN" if to[1] in (0, 7) else [""]:
                 arrives = becomes or "P"
                 changes = {origin: None, to: arrives if white else arrives.lower()}
                 changes |= {(to[0], origin[1]): None} if to == self.skipped else {}
                 spellings = {hint + _name(to) + (becomes and f"={becomes}") for hint in hints}
-                yield _name(origin) + _name(to) + becomes.lower(), spellings, self._after(changes, True, one if to == two else None)
+                after = self._after(changes, resets=True, skipped=one if to == two else None)
+                yield Move(start + _name(to) + becomes.lower(), spellings, after)
 
-    def _castlings(self, white: bool) -> Iterator[tuple[str, set[str], "Position"]]:
+    def _castlings(self, white: bool) -> Iterator[Move]:
         for right in self.rights:
             (corner, rank), step = _CORNERS[right], 1 if right in "Kk" else -1
             king, crossed, landing = ((4 + step * steps, rank) for steps in range(3))
             clear = all((file, rank) not in self.board for file in range(4 + step, corner, step))
             if right.isupper() == white and clear and not {king, crossed} & _threatened(self.board, white):
-                changes = {king: None, (corner, rank): None, landing: self.board[king], crossed: self.board[corner, rank]}
-                yield _name(king) + _name(landing), {"O-O" if step > 0 else "O-O-O"}, self._after(changes, False)
+                arrivals = {landing: self.board[king], crossed: self.board[corner, rank]}
+                after = self._after({king: None, (corner, rank): None} | arrivals, resets=False)
+                yield Move(_name(king) + _name(landing), {"O-O" if step > 0 else "O-O-O"}, after)
+
+
+# Positions remember their moves, so lines that begin alike are worked out once.
+START = Position()
 
 
 def replay(sans: list[str]) -> list[tuple[str, str | None]]:
     """Each move's coordinates and the position before it; blanks from the first move that isn't playable."""
-    position, steps = Position(), []
+    position, steps = START, []
     for san in sans:
-        meant = [move for move in position.moves() if san.rstrip("+#") in move[1]]
+        meant = [move for move in position.moves if san.rstrip("+#") in move.spellings]
         if len(meant) != 1:
             break
-        steps.append((meant[0][0], position.fen()))
-        position = meant[0][2]
+        steps.append((meant[0].uci, position.fen()))
+        position = meant[0].after
     return steps + [("", None)] * (len(sans) - len(steps))

@@ -84,4 +84,6 @@ def kept(folder: str, source_types: list[str], replayed_only: bool = False, use_
         ]
         return all(checks)
 
-    return [game for game in parsed(folder) if game["corpus_id"] in corpora and passes(game, corpora[game["corpus_id"]])]
+    return [
+        game for game in parsed(folder) if game["corpus_id"] in corpora and passes(game, corpora[game["corpus_id"]])
+    ]

@@ -39,8 +39,9 @@ def test_metric_names_are_read_leniently_but_checked_in_requests():
 
 
 def test_a_later_request_replaces_only_its_own_corpus(job):
-    requests = [AnalysisRequest(name, ("positions",), min_reach=n) for name, n in [("north", 1), ("south", 1), ("north", 2)]]
-    assert [attempt.published["positions"] for attempt in job.run_all(requests)] == [Published(1, 1)] * 2 + [Published()]
+    floors = [("north", 1), ("south", 1), ("north", 2)]
+    attempts = job.run_all([AnalysisRequest(name, ("positions",), min_reach=floor) for name, floor in floors])
+    assert [attempt.published["positions"] for attempt in attempts] == [Published(1, 1), Published(1, 1), Published()]
     for table in job.outputs.collection("positions"), job.outputs.cache("positions"):
         assert rows_of(table.read()) == [("south", "p", 1, 1.0, 0.0, 0.0)]
 
@@ -49,7 +50,7 @@ def test_a_failure_is_recorded_and_then_raised(job):
     with pytest.raises(UnknownCorpusError):
         job.run(AnalysisRequest("west", job_id="nightly"))
     [record] = job.log.read().collect()
-    assert (record.job_id, record.corpus_id, record.job_type, record.status) == ("nightly", "west", "analysis", "failed")
+    assert record[:4] == ("nightly", "west", "analysis", "failed")
     assert "west" in record.error_text and 0 < record.started_at_ms <= record.finished_at_ms
 
 

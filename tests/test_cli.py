@@ -14,10 +14,13 @@ def shared_session(spark, monkeypatch):
 def test_ingest_then_analyze_then_resume(tmp_path, capsys):
     (tmp_path / "club.pgn").write_text(game_text(ECO="C20", TimeControl="300") + "\n\n" + game_text("1. d4", ECO="A40"))
     corpus = f"--corpus-id club --parsed {tmp_path}/parsed"
-    cli.main(f"ingest {corpus} --source-type upload --raw {tmp_path} --key club.pgn --time-control blitz --replay".split())
+    source = f"--source-type upload --raw {tmp_path} --key club.pgn"
+    cli.main(f"ingest {corpus} {source} --time-control blitz --replay".split())
     for _ in range(2):
         cli.main(f"analyze {corpus} --output {tmp_path}/out --metrics Positions,openings --resume".split())
-    assert capsys.readouterr().out.splitlines() == ["openings: 1 documents", "positions: 2 documents", "club is already done"]
+    assert capsys.readouterr().out.splitlines() == [
+        "openings: 1 documents", "positions: 2 documents", "club is already done"
+    ]
 
 
 def test_a_query_writes_its_result(spark, odd, tmp_path):

@@ -54,7 +54,8 @@ def test_top_positions(spark, folder, positions):
 
 def test_think_time_quantiles(spark, folder):
     sql = """SELECT time_control, if(ply <= 12, 'book', 'later'), list(think_ms ORDER BY think_ms)
-             FROM move_quality JOIN game_plies USING (corpus_id, game_id, ply) WHERE think_ms IS NOT NULL GROUP BY ALL"""
+             FROM move_quality JOIN game_plies USING (corpus_id, game_id, ply)
+             WHERE think_ms IS NOT NULL GROUP BY ALL"""
     exact = {(speed, stage): times for speed, stage, times in rows_of(run_sql(folder, with_definitions(sql)))}
     result = rows_of(estimates.approx_think_time_quantiles(spark, folder))
     assert {row[:2]: row[2] for row in result} == {group: len(times) for group, times in exact.items()}

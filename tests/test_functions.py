@@ -31,11 +31,15 @@ def test_evaluations(check):
 
 def test_clocks(check):
     cases = {"[%clk 1:02:03]": 3_723_000, "[%clk 2:03.5]": 123_500, "[%clk 7]": 7000, "[%clk 1:30:]": 90_000}
-    check(annotations.clock_ms, "string", cases | dict.fromkeys(["[%clk 1::3]", "[%clk 1:2:3:4]", "[%clk 999:0:0]", ""]))
+    check(
+        annotations.clock_ms, "string", cases | dict.fromkeys(["[%clk 1::3]", "[%clk 1:2:3:4]", "[%clk 999:0:0]", ""])
+    )
 
 
 def test_speed_classes(check):
-    cases = {"28": "ultrabullet", "29": "bullet", "138+1": "bullet", "139+1": "blitz", "479+": "rapid", "1499": "classical"}
+    cases = {
+        "28": "ultrabullet", "29": "bullet", "138+1": "bullet", "139+1": "blitz", "479+": "rapid", "1499": "classical"
+    }
     unknown = dict.fromkeys(["-", "", " 60", "60+x", "1+2+3", None], "unknown")
     check(lambda setting: classes.speed(classes.estimated_seconds(setting)), "string", cases | unknown)
     check(classes.increment_ms, "string", {"180+2": 2000, "x+3": 3000, "180": 0, "-": 0, None: 0})
@@ -48,7 +52,9 @@ def test_rating_bands(check):
 
 
 def test_tags(check):
-    cases = {'[A "1"]\r[B "say "hi""] \n\n1. e4\n[A "2"]': {"A": "2", "B": 'say "hi"'}, ' [A "1"]\n[B 2]': {}, None: None}
+    cases = {
+        '[A "1"]\r[B "say "hi""] \n\n1. e4\n[A "2"]': {"A": "2", "B": 'say "hi"'}, ' [A "1"]\n[B 2]': {}, None: None
+    }
     check(tags.tag_map, "string", cases)
 
 
@@ -81,14 +87,18 @@ def test_very_long_texts_are_parsed_whole(spark):
 
 
 def test_positions_ignore_counters_and_spacing(check):
-    check(fen.normalized_fen, "string", {"8/8 w K - 0 1": "8/8 w K -", " 8/8\tb  - e3 9 9": "8/8 b - e3", "8/8 w": "8/8 w"})
+    cases = {"8/8 w K - 0 1": "8/8 w K -", " 8/8\tb  - e3 9 9": "8/8 b - e3", "8/8 w": "8/8 w"}
+    check(fen.normalized_fen, "string", cases)
     check(fen.is_endgame, "string", {"k7/ppp5/PP6/K7 b KQkq -": True, "k7/ppp5/PPP5/K7 w": False, "8/8 b KQ": False})
 
 
 def test_material_signatures(spark):
-    cases = {"kr6/KPR5": ("KRPvKR", True), "kq6/KR6": ("KQvKR", False), "kb6/KN6": ("KBvKN", True), "k/K": ("KvK", True)}
+    cases = {
+        "kr6/KPR5": ("KRPvKR", True), "kq6/KR6": ("KQvKR", False), "kb6/KN6": ("KBvKN", True), "k/K": ("KvK", True)
+    }
     boards = spark.createDataFrame([(board, board) for board in cases], "name string, board string")
-    assert {row.name: (row.material_signature, row.stronger_is_white) for row in with_material(boards).collect()} == cases
+    described = with_material(boards).collect()
+    assert {row.name: (row.material_signature, row.stronger_is_white) for row in described} == cases
 
 
 def test_losses_and_think_times(check):
@@ -101,7 +111,9 @@ def test_losses_and_think_times(check):
 def test_outcomes_and_endings(check):
     check(results.outcome, "string boolean", {("1-0", True): "win", ("1-0", False): "loss", ("*", True): "draw"})
     check(results.score, "string boolean", {("0-1", False): 1.0, ("0-1", True): 0.0, ("1/2-1/2", True): 0.5})
-    endings = {("Time forfeit", "Qh7#"): "mate", ("On TIME", "e4"): "timeout", ("Normal", None): "resign", ("", "e4"): "other"}
+    endings = {
+        ("Time forfeit", "Qh7#"): "mate", ("On TIME", "e4"): "timeout", ("Normal", None): "resign", ("", "e4"): "other"
+    }
     check(lambda tag, san: results.termination_kind(results.stated_ending(tag), san), "string string", endings)
 
 

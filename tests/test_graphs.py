@@ -27,7 +27,9 @@ def test_depths_equal_a_breadth_first_search(spark, folder):
     while layer:
         depths |= dict.fromkeys(layer, depth)
         layer, depth = {target for origin in layer for target in onward[origin] if target not in depths}, depth + 1
-    first_plies = dict(rows_of(run_sql(folder, with_definitions("SELECT normalized_fen, min(ply) FROM sound_plies GROUP BY 1"))))
+    first_plies = dict(
+        rows_of(run_sql(folder, with_definitions("SELECT normalized_fen, min(ply) FROM sound_plies GROUP BY 1")))
+    )
     assert_same_rows(positions.position_depths(spark, folder), [(at, depths[at], first_plies[at]) for at in depths])
 
 
@@ -41,7 +43,9 @@ def test_outcome_chances_equal_those_of_stepping_through_the_chain(spark, folder
             leads_to[state][target] += 1
     chances = [defaultdict(float, {result: 1.0}) for result in (WHITE_WIN, DRAW, BLACK_WIN)]
     for chance in chances * 1000:
-        chance |= {state: sum(chance[to] * n for to, n in seen.items()) / seen.total() for state, seen in leads_to.items()}
+        chance |= {
+            state: sum(chance[to] * n for to, n in seen.items()) / seen.total() for state, seen in leads_to.items()
+        }
     expected = [(*state, seen.total(), *(chance[state] for chance in chances)) for state, seen in leads_to.items()]
     assert_same_rows(play.endgame_outcome_chain(spark, folder), expected)
 

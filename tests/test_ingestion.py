@@ -77,10 +77,10 @@ def test_dumps_become_the_five_metrics_once_however_often_they_run(spark, odd, t
     games = slow_files.kept(odd, ["monthly"], replayed_only=True)
     documents = """
         SELECT corpus_id, 'openings', eco, opening_name, game_count, white_win_rate FROM opening_stats
-        UNION ALL SELECT corpus_id, 'endgames', material_signature, '', frequency, stronger_side_win_rate FROM endgame_stats
-        UNION ALL SELECT corpus_id, 'positions', normalized_fen, '', reach_count, white_win_rate FROM position_stats
-        UNION ALL SELECT corpus_id, 'tricky', normalized_fen, '', support, blunder_probability FROM tricky_positions
-        UNION ALL SELECT corpus_id, 'summary', '', '', total_games, draw_rate FROM corpus_summary WHERE total_games > 0
+        UNION SELECT corpus_id, 'endgames', material_signature, '', frequency, stronger_side_win_rate FROM endgame_stats
+        UNION SELECT corpus_id, 'positions', normalized_fen, '', reach_count, white_win_rate FROM position_stats
+        UNION SELECT corpus_id, 'tricky', normalized_fen, '', support, blunder_probability FROM tricky_positions
+        UNION SELECT corpus_id, 'summary', '', '', total_games, draw_rate FROM corpus_summary WHERE total_games > 0
     """
     expected = run_sql(
         odd,
@@ -111,7 +111,8 @@ def test_corpora_can_share_a_dump_and_differ_in_filter_and_replay(spark, raw, tm
     ]
     assert ingest(requests, str(raw), store) == 0
     assert rows_of(store.inventory()) == [("all", 2, 2, 5, 5), ("blitz", 1, 1, 2, 2), ("mixed", 3, 2, 8, 8)]
-    assert rows_of(store.plies.read().where("uci != ''").select("corpus_id", "uci")) == [("blitz", "e2e4"), ("blitz", "e7e5")]
+    replayed = store.plies.read().where("uci != ''")
+    assert rows_of(replayed.select("corpus_id", "uci")) == [("blitz", "e2e4"), ("blitz", "e7e5")]
     assert (tmp_path / "parsed/games/corpus_id=all/year_month=2024-11/rating_band=2400+").is_dir()
 
 

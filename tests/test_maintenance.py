@@ -16,8 +16,17 @@ from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import game_row, game_text, ply_row, text_rows, write_tables
 from tests.slow_files import cut_at_events
 
-GAME_ROWS = [game_row("a", result="*", year_month="2023-01")] * 2 + [game_row("b"), game_row("b", corpus_id="web", result="0-1")]
-PLY_ROWS = [ply_row("a", 1, fen_before="p"), ply_row("b", 1, fen_before="q"), ply_row("b", 1, corpus_id="web", fen_before="q")]
+GAME_ROWS = [
+    game_row("a", result="*", year_month="2023-01"),
+    game_row("a", result="*", year_month="2023-01"),
+    game_row("b"),
+    game_row("b", corpus_id="web", result="0-1"),
+]
+PLY_ROWS = [
+    ply_row("a", 1, fen_before="p"),
+    ply_row("b", 1, fen_before="q"),
+    ply_row("b", 1, corpus_id="web", fen_before="q"),
+]
 
 
 @pytest.fixture
@@ -37,7 +46,9 @@ def stop(*_):
 
 
 def test_a_correction_moves_its_game_even_across_a_stop(spark, store, tmp_path, monkeypatch):
-    texts = local_frame(spark, text_rows([game_text("1. d4 d5", Site="x/a", Result="0-1", Date="2023.02.01")]), PGN_TEXTS)
+    texts = local_frame(
+        spark, text_rows([game_text("1. d4 d5", Site="x/a", Result="0-1", Date="2023.02.01")]), PGN_TEXTS
+    )
     untouched = [*tmp_path.glob("parsed/*/corpus_id=web/**/part-*"), *tmp_path.glob("parsed/games/*/*2024-06/*/part-*")]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store.plies, "replace", stop)

@@ -16,42 +16,61 @@ def games_with(spark, **results):
 
 
 def plies_through(spark, **positions):
-    rows = [ply_row(name, ply, fen_before=f"{at} 0 {ply}") for name in positions for ply, at in enumerate(positions[name], 1)]
+    rows = [
+        ply_row(name, ply, fen_before=f"{position} 0 {ply}")
+        for name, line in positions.items()
+        for ply, position in enumerate(line, 1)
+    ]
     return local_frame(spark, rows, PLIES)
 
 
 def test_openings_count_unfinished_games_in_the_total_only(spark):
-    games = games_with(spark, a="1-0", b="1-0", c="1/2-1/2", d="*").union(local_frame(spark, [game_row("e", eco="")], GAMES))
+    games = games_with(spark, a="1-0", b="1-0", c="1/2-1/2", d="*")
+    games = games.union(local_frame(spark, [game_row("uncoded", eco="")], GAMES))
     assert_same_rows(metrics.opening_stats(games), [("club", "C20", "Open game", 4, 0.5, 0.0, 0.25)])
 
 
 def test_endgames_count_once_per_game_from_the_stronger_side(spark):
     games = games_with(spark, a="1-0", b="0-1", c="1-0", d="*")
-    plies = plies_through(spark, a=[START_POSITION, *[WHITE_ROOK_UP] * 3], b=[BLACK_ROOK_UP], c=[BLACK_ROOK_UP], d=[WHITE_ROOK_UP])
+    plies = plies_through(
+        spark, a=[START_POSITION, *[WHITE_ROOK_UP] * 3], b=[BLACK_ROOK_UP], c=[BLACK_ROOK_UP], d=[WHITE_ROOK_UP]
+    )
     assert_same_rows(metrics.endgame_stats(games, plies), [("club", "KRvK", 4, 0.5, 0.25, 0.25)])
 
 
 def test_positions_respect_the_book_and_the_floor(spark):
     games = games_with(spark, a="1-0", b="0-1")
-    plies = plies_through(spark, a=[START_POSITION, WHITE_ROOK_UP, WHITE_ROOK_UP], b=[START_POSITION], orphan=[START_POSITION])
+    plies = plies_through(
+        spark, a=[START_POSITION, WHITE_ROOK_UP, WHITE_ROOK_UP], b=[START_POSITION], orphan=[START_POSITION]
+    )
     assert_same_rows(metrics.position_stats(games, plies, min_reach=2), [("club", START_POSITION, 2, 0.5, 0.5, 0.0)])
     assert_same_rows(metrics.position_stats(games, plies, book_plies=1), [("club", WHITE_ROOK_UP, 1, 1.0, 0.0, 0.0)])
 
 
 def test_tricky_positions_average_losses_and_known_think_times(spark):
     def game(name, *annotations):
-        return [ply_row(name, n, fen_before=f"p{n}", eval_cp=cp, clock_ms=ms) for n, (cp, ms) in enumerate(annotations, 1)]
+        return [
+            ply_row(name, n, fen_before=f"p{n}", eval_cp=cp, clock_ms=ms) for n, (cp, ms) in enumerate(annotations, 1)
+        ]
 
     rows = game("a", (20, 60_000), (30, 60_000), (-370, 52_000)) + game("b", (20, 60_000), (None, 59_000), (-80, None))
     plies = local_frame(spark, rows, PLIES)
-    assert_same_rows(metrics.tricky_positions(plies), [("club", "p2", 1, 10.0, 0.0, 0.0), ("club", "p3", 2, 250.0, 0.5, 4000.0)])
-    assert_same_rows(metrics.tricky_positions(plies, min_support=2, blunder_cp=100), [("club", "p3", 2, 250.0, 1.0, 4000.0)])
+    assert_same_rows(
+        metrics.tricky_positions(plies), [("club", "p2", 1, 10.0, 0.0, 0.0), ("club", "p3", 2, 250.0, 0.5, 4000.0)]
+    )
+    assert_same_rows(
+        metrics.tricky_positions(plies, min_support=2, blunder_cp=100), [("club", "p3", 2, 250.0, 1.0, 4000.0)]
+    )
 
 
 def test_summary_ranks_its_mixes_and_covers_empty_corpora(spark):
-    rows = [game_row("a", ply_count=2), game_row("b", ply_count=1, result="1/2-1/2", year_month="2023-01"), game_row("c")]
+    rows = [
+        game_row("a", ply_count=2), game_row("b", ply_count=1, result="1/2-1/2", year_month="2023-01"), game_row("c")
+    ]
     moves = [ply_row("a", 1, san="f3"), ply_row("a", 2, san="Qh4#"), ply_row("b", 1, san="d4")]
     corpora = local_frame(spark, [{"corpus_id": "new"}], CORPORA)
     summary = metrics.corpus_summary(local_frame(spark, rows, GAMES), local_frame(spark, moves, PLIES), corpora)
     mixes = [("1600-1999", 3)], [("resign", 2), ("mate", 1)], [("d4", 1), ("f3", 1)]
-    assert_same_rows(summary, [("club", 3, "2023-01", "2024-06", 1 / 3, 1.0, *mixes), ("new", 0, "", "", 0.0, 0.0, [], [], [])])
+    assert_same_rows(
+        summary, [("club", 3, "2023-01", "2024-06", 1 / 3, 1.0, *mixes), ("new", 0, "", "", 0.0, 0.0, [], [], [])]
+    )

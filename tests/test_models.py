@@ -51,21 +51,23 @@ def test_blunder_risks(spark, folder, large_sample, moves):
     assert_covers(result, moves[moves.held_out & moves.cp_loss.notna()], [*MOVE, "is_blunder"])
     assert result.risk.between(0, 1).all()
     if folder == large_sample:
-        blunders = result.is_blunder.sum()
-        area_under_curve = (result.risk.rank()[result.is_blunder].mean() - (blunders + 1) / 2) / (len(result) - blunders)
+        blunders, their_mean_rank = result.is_blunder.sum(), result.risk.rank()[result.is_blunder].mean()
+        area_under_curve = (their_mean_rank - (blunders + 1) / 2) / (len(result) - blunders)
         assert area_under_curve >= 0.65
         assert 0.85 <= result.risk.sum() / blunders <= 1.15
 
 
 def test_rating_estimates(spark, folder, large_sample, moves):
     games = moves.assign(elo=(moves.white_elo + moves.black_elo) / 2).groupby(MOVE[:2], as_index=False)
-    games = games.agg(evaluated=("eval_cp", "count"), elo=("elo", "max"), held_out=("held_out", "max")).query("evaluated >= 20")
+    games = games.agg(evaluated=("eval_cp", "count"), elo=("elo", "max"), held_out=("held_out", "max"))
+    games = games[games.evaluated >= 20]
     result = learning.rating_estimate_model(spark, folder).toArrow().to_pandas()
     assert_covers(result, games[games.held_out | games.elo.isna()], MOVE[:2])
     assert np.isfinite(result.estimated_elo).all()
     if folder == large_sample:
-        error, baseline = (((result.actual_elo - guess) ** 2).mean() for guess in (result.estimated_elo, games[~games.held_out].elo.mean()))
-        assert (error / baseline) ** 0.5 <= 0.9
+        guesses = result.estimated_elo, games[~games.held_out].elo.mean()
+        error, baseline = (((result.actual_elo - guess) ** 2).mean() ** 0.5 for guess in guesses)
+        assert error <= 0.9 * baseline
 
 
 def test_opening_move_predictions(spark, folder, large_sample, moves):
@@ -104,7 +106,8 @@ def test_opening_clusters_are_tight_and_settled(spark, large_sample):
 
 def test_openings_that_all_go_alike_form_one_family(spark, tmp_path):
     games = [game_row(str(number), eco=f"A0{number % 3}") for number in range(15)]
-    assert rows_of(learning.opening_clusters(spark, write_tables(tmp_path, games=games)).select("cluster_id")) == [(0,)] * 3
+    result = learning.opening_clusters(spark, write_tables(tmp_path, games=games))
+    assert rows_of(result.select("cluster_id")) == [(0,)] * 3
 
 
 def test_recommendations_find_the_opening_that_was_held_back(spark, tmp_path):
@@ -127,7 +130,9 @@ def test_a_planted_engine_is_the_most_suspicious(spark, tmp_path):
             engine = number == 0 and ply % 2 == 0
             evaluation += (-1) ** ply * int(chance.expovariate(1 / (3 if engine else 45)))
             clocks[ply % 2] -= chance.randint(4000, 5000) if engine else int(chance.expovariate(1 / 5000))
-            plies.append(ply_row(f"g{number}", ply, eval_cp=evaluation, clock_ms=clocks[ply % 2] if number < 55 else None))
+            plies.append(
+                ply_row(f"g{number}", ply, eval_cp=evaluation, clock_ms=clocks[ply % 2] if number < 55 else None)
+            )
     folder = write_tables(tmp_path, games=[game_row(f"g{number}") for number in range(60)], plies=plies + plies[:60])
     flagged = sorted(learning.engine_like_play(spark, folder).collect(), key=lambda row: -row.suspicion)
     assert (flagged[0].game_id, flagged[0].side) == ("g0", "black")

@@ -58,7 +58,9 @@ def test_a_file_damaged_near_its_end_gives_no_game_at_all(spark, tmp_path):
     put(tmp_path, cut_pgn_zst=zstandard.compress(content)[:-1], fine_pgn=game_text().encode())
     blocks = scan(spark, tmp_path)
     assert_same_rows(pgn_files.game_texts(blocks).select("pgn"), [(game_text(),)])
-    assert_same_rows(pgn_files.broken_files(blocks).select("path"), [(qualified(spark, f"{tmp_path}/raw/cut.pgn.zst"),)])
+    assert_same_rows(
+        pgn_files.broken_files(blocks).select("path"), [(qualified(spark, f"{tmp_path}/raw/cut.pgn.zst"),)]
+    )
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])
@@ -69,6 +71,8 @@ def test_blobs_are_cut_where_a_tag_line_follows_moves(spark, request, tables):
             lines = slow_files.decode(file["payload"]).split("\n")
             filled = [number for number, line in enumerate(lines) if line.strip(slow_files.PADDING)]
             cuts = [now for before, now in zip(filled, filled[1:]) if lines[now][0] == "[" != lines[before][0]]
-            pieces = ["\n".join(lines[start:stop]).strip(slow_files.PADDING) for start, stop in zip([0, *cuts], [*cuts, None])]
+            pieces = [
+                "\n".join(lines[start:stop]).strip(slow_files.PADDING) for start, stop in zip([0, *cuts], [*cuts, None])
+            ]
             expected += [(file["file_id"], number, piece) for number, piece in enumerate(filter(None, pieces), 1)]
     assert_same_rows(parsing.split_pgn_blobs(spark, folder), expected)

@@ -56,8 +56,8 @@ def test_replay_stops_at_the_first_unplayable_move(spark):
 def test_random_games_replay_like_the_slow_way(spark):
     chance, lines, heard = random.Random(3), [], ["O-O", "O-O-O"]
     for _ in range(30):
-        position, line = slow_chess.Position(), []
-        while len(line) < 110 and (moves := position.moves()):
+        position, line = slow_chess.START, []
+        while len(line) < 110 and (moves := position.moves):
             weights = [40 if "O" in min(names) else 4 if max(names).islower() else 1 for _, names, _ in moves]
             _, names, position = chance.choices(moves, weights)[0]
             line.append(max(sorted(names), key=len))
@@ -85,8 +85,12 @@ def test_backfill_takes_only_complete_games_that_were_never_replayed(spark, tmp_
     skipped = game("gap")[::2] + game("late start")[1:] + game("shared") + game("shared", "d4")
     skipped += game("begun") + [ply_row("begun", 4, fen_before="8/8 w - - 0 1")]
     result = curation.replay_backfill(spark, write_tables(tmp_path, plies=taken + game("twice") + skipped))
-    steps = [step for first in range(0, 9, 3) for step in slow_chess.replay([row["san"] for row in taken[first : first + 3]])]
-    assert_same_rows(result, [("club", row["game_id"], row["ply"], row["san"], *step) for row, step in zip(taken, steps)])
+    steps = [
+        step for first in range(0, 9, 3) for step in slow_chess.replay([row["san"] for row in taken[first : first + 3]])
+    ]
+    assert_same_rows(
+        result, [("club", row["game_id"], row["ply"], row["san"], *step) for row, step in zip(taken, steps)]
+    )
 
 
 def test_quarantine_names_every_reason_and_loses_no_text(spark, odd, tmp_path):
@@ -95,7 +99,9 @@ def test_quarantine_names_every_reason_and_loses_no_text(spark, odd, tmp_path):
         lines[ply["text_id"]].append(ply["san"])
     games, expected = {game["text_id"]: game for game in run_sql(folder, statement("parse_games")).to_pylist()}, []
     for text in read_table(folder, "pgn_texts").to_pylist():
-        reasons, played = {"no_tags": True}, sum(fen is not None for _, fen in slow_chess.replay(lines[text["text_id"]]))
+        reasons, played = {"no_tags": True}, sum(
+            fen is not None for _, fen in slow_chess.replay(lines[text["text_id"]])
+        )
         if game := games.get(text["text_id"]):
             reasons = {
                 "no_id": game["game_id"] in ("", "?") or len(game["game_id"]) == 32,

@@ -48,7 +48,7 @@ def skewed(spark):
     "name, shuffles",
     [("parse_annotations", 1), ("sample_games", 0), ("game_accuracy", 1), ("turning_points", 2), ("opening_tree", 3)],
 )
-def test_per_game_work_shuffles_each_table_once_and_stays_in_the_jvm(spark, odd, no_broadcasts, plan_of, name, shuffles):
+def test_tables_are_shuffled_once_and_stay_in_the_jvm(spark, odd, no_broadcasts, plan_of, name, shuffles):
     plan = plan_of(QUERIES[name](spark, odd))
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
@@ -90,9 +90,15 @@ def test_too_many_crowded_keys_to_broadcast_give_the_same_result(spark, odd, no_
 
 def test_the_lower_median_is_exact(spark):
     sizes = [1, 2, 3, 4, 1000, 150_000, 150_001]
-    rows = spark.createDataFrame([(size,) for size in sizes], "size int").selectExpr("size", "explode(sequence(1, size)) AS n")
-    medians = skew.lower_median(rows.repartition(8).selectExpr("size", "pow(n, 2) % 1000003 AS value"), ["size"], "value")
-    assert_same_rows(medians, [(size, statistics.median_low(n**2.0 % 1000003 for n in range(1, size + 1))) for size in sizes])
+    rows = spark.createDataFrame([(size,) for size in sizes], "size int").selectExpr(
+        "size", "explode(sequence(1, size)) AS n"
+    )
+    medians = skew.lower_median(
+        rows.repartition(8).selectExpr("size", "pow(n, 2) % 1000003 AS value"), ["size"], "value"
+    )
+    assert_same_rows(
+        medians, [(size, statistics.median_low(n**2.0 % 1000003 for n in range(1, size + 1))) for size in sizes]
+    )
 
 
 def test_similar_games_are_complete_at_the_threshold_and_for_many_copies(spark, tmp_path, monkeypatch):

@@ -44,18 +44,20 @@ def test_a_correction_is_taken_back_once_even_if_its_batch_runs_twice(spark, tmp
 
 
 def test_a_late_game_joins_two_sessions(spark, tmp_path):
-    def games(*times):
-        return text_rows(game_text(Site=f"x/{at}", White="Ann", Black=at, UTCDate="2025.01.01", UTCTime=at) for at in times)
+    def session_sizes_after(*times):
+        texts = [game_text(Site=f"x/{at}", White="Ann", Black=at, UTCDate="2025.01.01", UTCTime=at) for at in times]
+        sessions = deliver(PlayerSessions(spark, str(tmp_path)), text_rows(texts))
+        return [session.game_count for session in sessions.where("player = 'Ann'").collect()]
 
-    job = PlayerSessions(spark, str(tmp_path))
-    assert rows_of(deliver(job, games("10:00:00", "11:00:00")).where("player = 'Ann'").select("game_count")) == [(1,), (1,)]
-    assert rows_of(deliver(job, games("10:30:00", "11:00:00")).where("player = 'Ann'").select("game_count")) == [(3,)]
+    assert session_sizes_after("10:00:00", "11:00:00") == [1, 1]
+    assert session_sizes_after("10:30:00", "11:00:00") == [3]
 
 
 def test_an_alert_waits_for_the_earlier_ply(spark, tmp_path):
     job, blunder = BlunderAlerts(spark, str(tmp_path)), ply_row("g", 2, san="f6", eval_cp=320)
     assert deliver(job, [blunder], PLIES).isEmpty()
-    assert rows_of(deliver(job, [blunder, ply_row("g", 1, eval_cp=20)], PLIES)) == [("club", "g", 2, "black", "f6", 300)]
+    alerts = deliver(job, [blunder, ply_row("g", 1, eval_cp=20)], PLIES)
+    assert rows_of(alerts) == [("club", "g", 2, "black", "f6", 300)]
 
 
 def test_a_batch_of_files_that_runs_twice_counts_once(spark, tmp_path):
