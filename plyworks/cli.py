@@ -1,4 +1,4 @@
-"""The command line: ingest a corpus, analyse one, or run a ready-made query."""
+"""The command line: ingest, analyse or correct corpora, follow a feed, or run a ready-made query."""
 
 import argparse
 import logging
@@ -11,12 +11,25 @@ from plyworks.functions.tags import UNKNOWN
 from plyworks.operators.filters import CorpusFilter
 from plyworks.plans.analysis import ALL_METRICS, AnalysisJob, AnalysisRequest, select_metrics
 from plyworks.plans.ingestion import IngestRequest, ingest
+from plyworks.plans.maintenance import upsert_games
 from plyworks.queries.catalog import QUERIES
 from plyworks.runtime.session import build_session
+from plyworks.schemas import PGN_TEXTS
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.metric_store import Connector, MetricStore
 from plyworks.sinks.run_log import RunLog
 from plyworks.sources.raw_folder import SOURCE_TYPES, Source
+from plyworks.streaming import files, moves, texts
+
+_STREAMING_JOBS = {
+    "ingest-files": files.FileIngestion,
+    "latest-games": texts.LatestGames,
+    "opening-stats": texts.OpeningStats,
+    "hourly-activity": texts.HourlyActivity,
+    "player-sessions": texts.PlayerSessions,
+    "blunder-alerts": moves.BlunderAlerts,
+    "endgame-stats": moves.EndgameStats,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     _describe_ingest(commands.add_parser("ingest", help="parse raw PGN files into a corpus's games and plies"))
     _describe_analyze(commands.add_parser("analyze", help="compute and publish a corpus's metrics"))
+    _describe_upsert(commands.add_parser("upsert", help="merge received texts into the parsed corpora"))
+    _describe_stream(commands.add_parser("stream", help="keep tables current from files that land in an inbox"))
     _describe_query(commands.add_parser("query", help="run a ready-made query over a folder of tables"))
     return parser
 
@@ -89,6 +104,28 @@ def _analyze(spark: SparkSession, given: argparse.Namespace) -> None:
         print(f"{metric}: {published.documents} documents")
 
 
+def _describe_upsert(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_upsert)
+    command.add_argument("--texts", required=True, help="Parquet with the columns of pgn_texts")
+    command.add_argument("--parsed", required=True, help="the folder of parsed corpora")
+
+
+def _upsert(spark: SparkSession, given: argparse.Namespace) -> None:
+    upsert_games(spark.read.schema(PGN_TEXTS).parquet(given.texts), CorpusStore(spark, given.parsed))
+
+
+def _describe_stream(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_stream)
+    command.add_argument("job", choices=_STREAMING_JOBS)
+    command.add_argument("--inbox", required=True, help="the folder in which each feed lands in a subfolder")
+    command.add_argument("--output", required=True, help="the folder for the job's tables and checkpoint")
+    command.add_argument("--every", help="such as '1 minute'; without it the job works off what is there and stops")
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
+    _STREAMING_JOBS[given.job](spark, given.output).watch(given.inbox, every=given.every).awaitTermination()
+
+
 def _describe_query(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_query)
     command.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyworks.runtime.session import shuffle_partitions, spread
+from plyworks.runtime.session import shuffle_partitions, spread, task_count
 from plyworks.runtime.workspace import materialize
 
 # A group with more rows than this session setting is never gathered in one task.
@@ -133,12 +133,11 @@ def expand_links(links: DataFrame, members: DataFrame) -> DataFrame:
     ``copies_a``, ``group_b`` and ``copies_b``. Groups are cut into tiles, so that many tasks share the
     output of a huge group and none holds all of its members.
     """
-    tiles = members.groupBy(
-        "group", F.expr(f"pmod(xxhash64(member), ceil(copies / {TILE_MEMBERS})) AS tile")
-    ).agg(F.expr("collect_list(member) AS member"))
+    tile = F.expr(f"pmod(xxhash64(member), ceil(copies / {TILE_MEMBERS})) AS tile")
+    tiles = members.groupBy("group", tile).agg(F.expr("collect_list(member) AS member"))
     for end in "ab":
         links = links.withColumn("tile", F.expr(f"explode(sequence(0L, ceil(copies_{end} / {TILE_MEMBERS}) - 1))"))
         named = tiles.withColumnsRenamed({"group": f"group_{end}", "member": f"member_{end}"})
         links = links.join(named.hint("merge"), [f"group_{end}", "tile"]).drop("tile")
-    spread = links.repartition(shuffle_partitions(links.sparkSession), F.array_min("member_a"), F.array_min("member_b"))
-    return spread.withColumn("member_a", F.explode("member_a")).withColumn("member_b", F.explode("member_b"))
+    dealt = links.repartition(task_count(links), F.array_min("member_a"), F.array_min("member_b"))
+    return dealt.withColumn("member_a", F.explode("member_a")).withColumn("member_b", F.explode("member_b"))

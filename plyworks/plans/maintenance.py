@@ -54,10 +54,10 @@ def derive_slice(
 
 
 def screen_texts(texts: DataFrame, accepted_folder: str, quarantine_folder: str) -> DataFrame:
-    """Write every text, unchanged, to one of two folders, and return the quarantined ones with their reasons."""
+    """Write every text, unchanged, to one of two new folders, and return the quarantined ones with their reasons."""
     with persisted(validate_texts(texts)) as validated:
         accepted = validated.where("size(reasons) = 0").select(texts.columns)
         quarantined = validated.where("size(reasons) > 0")
         outputs = {accepted_folder: accepted, quarantine_folder: quarantined}
-        run_together(texts.sparkSession, [partial(rows.write.parquet, to, "overwrite") for to, rows in outputs.items()])
+        run_together(texts.sparkSession, [partial(rows.write.parquet, to) for to, rows in outputs.items()])
     return texts.sparkSession.read.schema(quarantined.schema).parquet(literal(quarantine_folder))

@@ -11,6 +11,7 @@ from plyworks.runtime.session import local_frame
 from plyworks.runtime.workspace import new_folder
 from plyworks.schemas import BOOLEAN, JOB_RUNS, LONG, STRING, schema
 from plyworks.sinks.corpus_store import BY_CORPUS, CorpusStore
+from plyworks.sinks.corpus_table import corpus_ids_in
 from plyworks.sinks.metric_store import MetricStore
 from plyworks.sinks.run_log import SUCCEEDED, RunLog
 from plyworks.sources.tables import Tables
@@ -19,39 +20,42 @@ _PUBLISHED = schema(request_id=LONG, metric=STRING, corpus_id=STRING, documents=
 _RESUMED = schema(request_id=LONG, job_id=STRING, earlier_attempts=LONG, rerun=BOOLEAN, status=STRING, documents=LONG)
 
 
-def _publish(metric: str, documents: DataFrame, output: str | None) -> DataFrame:
-    """Publish a metric for all corpora and read its collection back."""
+def _publish(metric: str, documents: DataFrame, analysed: DataFrame, output: str | None) -> DataFrame:
+    """Publish a metric for the corpora that occur in ``analysed``, and read its collection back."""
     store = MetricStore(documents.sparkSession, output or new_folder(documents.sparkSession, metric))
-    store.publish(metric, documents)
+    store.publish(metric, documents, corpus_ids_in(analysed))
     return store.collection(metric).read()
 
 
 def opening_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish how often each opening is played in each corpus, and how its games end."""
-    return _publish("openings", metrics.opening_stats(Tables(spark, folder).games), output)
+    games = Tables(spark, folder).games
+    return _publish("openings", metrics.opening_stats(games), games, output)
 
 
 def endgame_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish how often each endgame arises in each corpus, and how often the stronger side converts it."""
     tables = Tables(spark, folder)
-    return _publish("endgames", metrics.endgame_stats(tables.games, tables.plies), output)
+    return _publish("endgames", metrics.endgame_stats(tables.games, tables.plies), tables.games, output)
 
 
 def position_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish how many games of each corpus reach each position, and how those games end."""
     tables = Tables(spark, folder)
-    return _publish("positions", metrics.position_stats(tables.games, tables.plies), output)
+    return _publish("positions", metrics.position_stats(tables.games, tables.plies), tables.games, output)
 
 
 def tricky_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the mean loss, blunder probability and think time at each position of each corpus."""
-    return _publish("tricky", metrics.tricky_positions(Tables(spark, folder).plies), output)
+    plies = Tables(spark, folder).plies
+    return _publish("tricky", metrics.tricky_positions(plies), plies, output)
 
 
 def corpus_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish one headline document per corpus."""
     tables = Tables(spark, folder)
-    return _publish("summary", metrics.corpus_summary(tables.games, tables.plies, tables.corpora), output)
+    known = tables.games.select("corpus_id").union(tables.corpora.select("corpus_id"))
+    return _publish("summary", metrics.corpus_summary(tables.games, tables.plies, tables.corpora), known, output)
 
 
 def summary_breakdown(spark: SparkSession, folder: str) -> DataFrame:

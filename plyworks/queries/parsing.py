@@ -20,7 +20,7 @@ def scan_pgn_files(spark: SparkSession, folder: str, output: str | None = None)
     land_files(Tables(spark, folder).pgn_files, f"{output}/raw")
     files = pgn_files.list_files(spark, [f"{output}/raw"])
     blocks = pgn_files.stage_blocks(files, application_folder(spark, "blocks")).withColumns(landed_file_ids("path"))
-    pgn_files.broken_files(blocks).write.mode("overwrite").parquet(f"{output}/broken_files")
+    pgn_files.broken_files(blocks).write.parquet(f"{output}/broken_files")
     return pgn_files.game_texts(blocks).select("file_id", "pgn")
 
 

@@ -4,47 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.runtime.workspace import new_folder
 from plyworks.sources.tables import Tables
-from plyworks.streaming.backfill import backfill, backfill_files
+from plyworks.streaming.backfill import backfill
 from plyworks.streaming.files import FileIngestion
 from plyworks.streaming.job import StreamingJob
 from plyworks.streaming.moves import BlunderAlerts, EndgameStats
 from plyworks.streaming.texts import HourlyActivity, LatestGames, OpeningStats, PlayerSessions
 
 
-def _new_job(kind: type[StreamingJob], spark: SparkSession, output: str | None) -> StreamingJob:
-    return kind(spark, output or new_folder(spark, "stream"))
+def _backfill(job: type[StreamingJob], spark: SparkSession, folder: str, output: str | None) -> DataFrame:
+    return backfill(job(spark, output or new_folder(spark, "stream")), Tables(spark, folder))
 
 
 def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest files as they land, and return what each gave."""
-    return backfill_files(_new_job(FileIngestion, spark, output), Tables(spark, folder).pgn_files)
+    return _backfill(FileIngestion, spark, folder, output)
 
 
 def stream_latest_games(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The newest version of every game on the feed."""
-    return backfill(_new_job(LatestGames, spark, output), Tables(spark, folder), ["pgn_texts"])
+    return _backfill(LatestGames, spark, folder, output)
 
 
 def stream_opening_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Opening statistics over the feed, with corrected games taken back."""
-    return backfill(_new_job(OpeningStats, spark, output), Tables(spark, folder), ["pgn_texts"])
+    return _backfill(OpeningStats, spark, folder, output)
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Games per hour of play and speed, on time and late."""
-    return backfill(_new_job(HourlyActivity, spark, output), Tables(spark, folder), ["pgn_texts"])
+    return _backfill(HourlyActivity, spark, folder, output)
 
 
 def stream_player_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each player's sittings."""
-    return backfill(_new_job(PlayerSessions, spark, output), Tables(spark, folder), ["pgn_texts"])
+    return _backfill(PlayerSessions, spark, folder, output)
 
 
 def stream_blunder_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One alert for every blunder in the feed of moves."""
-    return backfill(_new_job(BlunderAlerts, spark, output), Tables(spark, folder), ["plies"])
+    return _backfill(BlunderAlerts, spark, folder, output)
 
 
 def stream_endgame_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Endgame statistics from separate feeds of games and moves."""
-    return backfill(_new_job(EndgameStats, spark, output), Tables(spark, folder), ["games", "plies"])
+    return _backfill(EndgameStats, spark, folder, output)

@@ -57,21 +57,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the rows' size. For a scan it follows from the sizes of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources that the rows are computed from, as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks to give costly work on the rows: one per core for a small input, else the shuffle width."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else shuffle_partitions(rows.sparkSession)
+    """A width for a shuffle that is not coalesced: by the input's size, from one task per core to the session's."""
+    spark = rows.sparkSession
+    by_size = input_bytes(rows) // SMALL_BYTES_PER_CORE
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
 def spread(rows: DataFrame, keys: Sequence[str], small_bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores by key, since its scan has too few splits. A large one passes as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * small_bytes_per_core else rows
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * small_bytes_per_core else rows
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:

@@ -101,6 +101,16 @@ JOB_RUNS = schema(
     error_text=STRING,
 )
 
+INPUT_TABLES = {
+    "pgn_files": PGN_FILES,
+    "pgn_texts": PGN_TEXTS,
+    "games": GAMES,
+    "plies": PLIES,
+    "corpora": CORPORA,
+    "analysis_requests": ANALYSIS_REQUESTS,
+    "job_runs": JOB_RUNS,
+}
+
 RESULT_TALLIES = schema(white_wins=LONG, black_wins=LONG, draws=LONG)
 
 RESULT_RATES = schema(white_win_rate=DOUBLE, black_win_rate=DOUBLE, draw_rate=DOUBLE)

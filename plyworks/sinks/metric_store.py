@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
-from plyworks.runtime.session import run_together
+from plyworks.runtime.session import run_together, task_count
 from plyworks.runtime.workspace import persisted
 from plyworks.sinks.corpus_table import CorpusTable
 
@@ -86,8 +86,8 @@ class MetricStore:
     def cache(self, metric: str) -> CorpusTable:
         return CorpusTable(self.spark, f"{self.folder}/cache/{metric}", COLLECTIONS[metric].schema)
 
-    def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
-        """Replace the documents of the given corpora, or of all.
+    def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str]) -> None:
+        """Replace the documents of the given corpora, and of no other. One without new documents is left empty.
 
         The metric is computed once for both writes. Ranges of the ranking go to different tasks, so a large
         corpus is written in parallel and is in order when its files are read by name.
@@ -96,7 +96,7 @@ class MetricStore:
         documents = documents.select(shape.schema.names)
         if shape.ranking:
             order = ["corpus_id", *map(F.desc, shape.ranking), *shape.key]
-            with persisted(documents.repartitionByRange(*order)) as ranges:
+            with persisted(documents.repartitionByRange(task_count(documents), *order)) as ranges:
                 ranked, tables = ranges.sortWithinPartitions(*order), (self.collection(metric), self.cache(metric))
                 run_together(self.spark, [partial(table.overwrite, ranked, corpus_ids) for table in tables])
         else:

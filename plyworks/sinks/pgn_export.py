@@ -6,6 +6,6 @@ from plyworks.sinks.corpus_table import gather_by_folder
 
 
 def write_pgn(texts: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Overwrite a folder with compressed text files of games, one subfolder per corpus, an empty line apart."""
+    """Fill a new folder with compressed text files of games, one subfolder per corpus, an empty line apart."""
     games = gather_by_folder(texts.select("corpus_id", "pgn"), ["corpus_id"])
-    games.write.mode("overwrite").partitionBy("corpus_id").text(folder, compression=compression, lineSep="\n\n")
+    games.write.partitionBy("corpus_id").text(folder, compression=compression, lineSep="\n\n")

@@ -1,5 +1,6 @@
 """The append-only table of run records, from which schedulers learn what became of a job."""
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
@@ -39,10 +40,11 @@ class RunLog:
     def read(self) -> DataFrame:
         if not exists(self.spark, self.folder):
             return local_frame(self.spark, [], JOB_RUNS)
-        return self.spark.read.schema(JOB_RUNS).parquet(literal(self.folder))
+        return self.spark.read.schema(JOB_RUNS).parquet(literal(self.folder)).select(JOB_RUNS.names)
 
     def append(self, records: DataFrame) -> None:
-        records.write.mode("append").parquet(self.folder)
+        """Add records in a subfolder of their own, so that jobs that finish together don't disturb each other."""
+        records.write.parquet(f"{self.folder}/entry=run-{uuid.uuid4().hex}")
         if self.mirror:
             self.mirror.write(records, "jobs", "append")
 

@@ -25,9 +25,9 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return listing.select("path", "length")
 
 
-def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``path`` and ``length`` with one row for every file that lands below a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
     return reader.load(literal(folder)).select("path", "length")
 
 
@@ -44,8 +44,7 @@ def stage_blocks(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
         files.where("length > 0")
         .selectExpr("path", "length", f"explode(sequence(0L, length - 1, {step})) AS start")
         .selectExpr("path", "start", f"least(start + {step}, length) AS stop")
-        .repartition(task_count(files), "path", "start")
-        .distinct()
+        .repartition(task_count(files))
     )
     blocks = ranges.mapInArrow(read_blocks, _BLOCKS)
     blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_STAGED_FILE).parquet(folder)

@@ -3,11 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from plyworks import schemas
 from plyworks.runtime.folders import literal
 from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, spread
+from plyworks.schemas import INPUT_TABLES
 
 
 class Tables:
@@ -17,37 +16,37 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal(f"{self.folder}/{name}.parquet"))
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(literal(f"{self.folder}/{name}.parquet"))
 
-    def _read_texts(self, name: str, schema: StructType) -> DataFrame:
+    def _read_texts(self, name: str) -> DataFrame:
         """Parsing costs far more than reading, so a small table is first dealt out by its unique id."""
-        return spread(self._read(name, schema), schema.names[:1], SMALL_TEXT_BYTES_PER_CORE)
+        return spread(self._read(name), INPUT_TABLES[name].names[:1], SMALL_TEXT_BYTES_PER_CORE)
 
     @cached_property
     def pgn_files(self) -> DataFrame:
-        return self._read_texts("pgn_files", schemas.PGN_FILES)
+        return self._read_texts("pgn_files")
 
     @cached_property
     def pgn_texts(self) -> DataFrame:
-        return self._read_texts("pgn_texts", schemas.PGN_TEXTS)
+        return self._read_texts("pgn_texts")
 
     @cached_property
     def games(self) -> DataFrame:
-        return self._read("games", schemas.GAMES)
+        return self._read("games")
 
     @cached_property
     def plies(self) -> DataFrame:
-        return self._read("plies", schemas.PLIES)
+        return self._read("plies")
 
     @cached_property
     def corpora(self) -> DataFrame:
-        return self._read("corpora", schemas.CORPORA)
+        return self._read("corpora")
 
     @cached_property
     def analysis_requests(self) -> DataFrame:
-        return self._read("analysis_requests", schemas.ANALYSIS_REQUESTS)
+        return self._read("analysis_requests")
 
     @cached_property
     def job_runs(self) -> DataFrame:
-        return self._read("job_runs", schemas.JOB_RUNS)
+        return self._read("job_runs")

@@ -5,51 +5,33 @@ off by a run of its own, which keeps batches small and resumes from the checkpoi
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plyworks.runtime.folders import literal, make_folder
-from plyworks.runtime.session import estimated_bytes, run_together, shuffle_partitions
-from plyworks.sources.pgn_files import watch_files
-from plyworks.sources.raw_folder import land_files
+from plyworks.runtime.session import input_bytes, run_together, task_count
 from plyworks.sources.tables import Tables
 from plyworks.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
-# Every state partition costs a commit per batch, so small histories get fewer than the session's width.
-_BYTES_PER_STATE_PARTITION = 2**20
+# Every state partition costs a commit per batch, so a very small history gets fewer than one per core.
+_MIN_BYTES_PER_STATE_PARTITION = 2**18
 
 
-def watch_table(spark: SparkSession, folder: str, columns: StructType, **options: str) -> DataFrame:
-    """A stream of the rows of the Parquet files that land in a folder."""
-    return spark.readStream.schema(columns).options(**options).parquet(literal(folder))
-
-
-def backfill(job: StreamingJob, tables: Tables, names: Sequence[str], deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the named tables, whole, through a new job and return its result."""
-    spark, history = job.spark, {f"{job.folder}/inbox/{name}": getattr(tables, name) for name in names}
-    needed = math.ceil(sum(map(estimated_bytes, history.values())) / _BYTES_PER_STATE_PARTITION)
-    for delivery in range(deliveries):
-        run_together(spark, [partial(_deliver, rows, inbox, delivery, deliveries) for inbox, rows in history.items()])
-        feeds = [watch_table(spark, inbox, rows.schema) for inbox, rows in history.items()]
-        job.start(*feeds, state_partitions=min(needed, shuffle_partitions(spark))).awaitTermination()
-    return job.result()
-
-
-def backfill_files(job: StreamingJob, pgn_files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Land archived payloads as files, stream them through a new job and return its result."""
+def backfill(job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream every row of a new job's input tables through its ``inbox`` folder, and return its result."""
     inbox = f"{job.folder}/inbox"
-    make_folder(job.spark, inbox)
+    history = {f"{inbox}/{name}": getattr(tables, name) for name in job.FEEDS}
+    largest = max(history.values(), key=input_bytes)
+    width = min(task_count(largest), math.ceil(input_bytes(largest) / _MIN_BYTES_PER_STATE_PARTITION))
     for delivery in range(deliveries):
-        land_files(pgn_files.where(F.pmod(F.xxhash64("file_id"), deliveries) == delivery), inbox)
-        job.start(watch_files(job.spark, inbox)).awaitTermination()
+        due = {folder: rows.where(_delivery_of(rows, deliveries) == delivery) for folder, rows in history.items()}
+        run_together(job.spark, [partial(job.deliver, rows, folder) for folder, rows in due.items()])
+        job.watch(inbox, state_partitions=width).awaitTermination()
     return job.result()
 
 
-def _deliver(rows: DataFrame, inbox: str, delivery: int, deliveries: int) -> None:
-    rows.where(F.pmod(F.xxhash64(*rows.columns), deliveries) == delivery).write.mode("append").parquet(inbox)
+def _delivery_of(rows: DataFrame, deliveries: int) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), deliveries)

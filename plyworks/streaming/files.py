@@ -15,7 +15,7 @@ from plyworks.schemas import BROKEN_FILES, DATED_GAMES, LONG, PLIES, schema
 from plyworks.sinks.corpus_store import BY_SLICE
 from plyworks.sinks.corpus_table import gather_by_folder, overwrite_folder
 from plyworks.sources import pgn_files
-from plyworks.sources.raw_folder import landed_file_ids
+from plyworks.sources.raw_folder import land_files, landed_file_ids
 from plyworks.streaming.job import StreamingJob
 
 TABLES = {
@@ -28,10 +28,18 @@ TABLES = {
 class FileIngestion(StreamingJob):
     """Appends the games and plies of every file that lands as ``corpus-<corpus_id>/<file_id>.pgn[.zst]``.
 
-    Its feed is ``watch_files``. The checkpoint assigns each file to one batch, and a batch overwrites its own
-    ``batch_id`` folder in each table, so a file counts exactly once however often the job is stopped.
+    The checkpoint assigns each file to one batch, and a batch overwrites its own ``batch_id`` folder in each
+    table, so a file counts exactly once however often the job is stopped.
     """
 
+    FEEDS = ("pgn_files",)
+
+    def feed(self, name: str, folder: str) -> DataFrame:
+        return pgn_files.watch_files(self.spark, folder)
+
+    def deliver(self, rows: DataFrame, folder: str) -> None:
+        land_files(rows, folder)
+
     def writer(self, files: DataFrame) -> DataStreamWriter:
         return files.writeStream.foreachBatch(self.ingest_batch)
 

@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder for their tables and checkpoint, and the way they keep state."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plyworks.runtime.folders import literal
 from plyworks.runtime.session import configured, shuffle_partitions
+from plyworks.schemas import INPUT_TABLES
 
 # Corrections arrive years late, so no watermark ever frees state. It therefore lives on disk, not on the heap.
 STATE_SETTINGS = {
@@ -20,21 +23,38 @@ STATE_SETTINGS = {
 class StreamingJob(ABC):
     """A job that keeps tables current. Started again on the same folder, it goes on where it stopped."""
 
+    # The input tables whose rows the job takes as streams, in the order of its writer's arguments.
+    FEEDS: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
-        """The job's query over its input streams, with its sink."""
+        """The job's query over its feeds, with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job's tables hold now."""
 
+    def feed(self, name: str, folder: str) -> DataFrame:
+        """One of the feeds, as a stream of what lands in a folder."""
+        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(literal(folder))
+
+    def deliver(self, rows: DataFrame, folder: str) -> None:
+        """Land rows in a folder in the form that ``feed`` reads."""
+        rows.write.mode("append").parquet(folder)
+
+    def watch(self, inbox: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the job on what lands in ``<inbox>/<feed>``."""
+        feeds = [self.feed(name, f"{inbox}/{name}") for name in self.FEEDS]
+        return self.start(*feeds, every=every, state_partitions=state_partitions)
+
     def start(self, *feeds: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``, or else work off what has arrived and stop.
+        """Start the job on streams from any source.
 
+        It runs a batch at an interval such as ``"1 minute"``, or else works off what has arrived and stops.
         ``state_partitions`` counts only at the first start; it defaults to the session's shuffle width.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -24,6 +24,8 @@ class BlunderAlerts(StreamingJob):
     The feed is joined with itself by game and ply, so even a crowded game id is spread over many keys.
     """
 
+    FEEDS = ("plies",)
+
     def writer(self, plies: DataFrame) -> DataStreamWriter:
         evaluated = plies.where("eval_cp IS NOT NULL")
         moves = evaluated.selectExpr(*GAME_KEY, "bigint(ply) AS ply", "side", "san", "eval_cp").dropDuplicates()
@@ -43,6 +45,8 @@ class EndgameStats(StreamingJob):
     result exactly once, whichever came first, and the totals only have to add.
     """
 
+    FEEDS = ("games", "plies")
+
     @cached_property
     def endgames(self) -> TotalsTable:
         columns = schema(material_signature=STRING, frequency=LONG, wins=LONG, draws=LONG, losses=LONG)

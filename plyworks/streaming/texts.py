@@ -20,7 +20,13 @@ from plyworks.streaming.tables import LatestTable, TotalsTable
 LATE_AFTER_HOURS = 24
 
 
-class LatestGames(StreamingJob):
+class TextJob(StreamingJob):
+    """A job whose only feed is the game texts."""
+
+    FEEDS = ("pgn_texts",)
+
+
+class LatestGames(TextJob):
     """A games table with the newest version of every game. An older text that comes late only adds a delivery."""
 
     @cached_property
@@ -35,7 +41,7 @@ class LatestGames(StreamingJob):
         return self.games.read()
 
 
-class OpeningStats(StreamingJob):
+class OpeningStats(TextJob):
     """The openings collection, as the analysis job publishes it, over the newest version of every game.
 
     The job remembers how it counted each game. When a correction replaces one, that count is taken back. Each
@@ -73,7 +79,7 @@ class OpeningStats(StreamingJob):
         return self.openings.read()
 
 
-class HourlyActivity(StreamingJob):
+class HourlyActivity(TextJob):
     """Games per UTC hour of play and speed, split into those that arrived within a day and those that didn't.
 
     A game is on time as soon as any of its deliveries is. The job counts games seen and games seen on time,
@@ -100,7 +106,7 @@ class HourlyActivity(StreamingJob):
         return self.hours.read()
 
 
-class PlayerSessions(StreamingJob):
+class PlayerSessions(TextJob):
     """Each player's sittings: runs of games that start at most half an hour apart.
 
     New games are merged with the stored sessions of their players, so a late game can extend a session or

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = ("pgn_files", "pgn_texts", "games", "plies", "corpora", "analysis_requests", "job_runs")
+from plyworks.schemas import INPUT_TABLES
 
 
 def read_table(folder: str, name: str) -> pa.Table:
@@ -20,7 +20,7 @@ def read_table(folder: str, name: str) -> pa.Table:
 def run_sql(folder: str, sql: str, **replaced: pa.Table) -> pa.Table:
     """A statement's result in DuckDB, over a folder's tables or the given ones in their place."""
     with duckdb.connect() as database:
-        for name in TABLE_NAMES:
+        for name in INPUT_TABLES:
             database.from_arrow(replaced[name] if name in replaced else read_table(folder, name)).create(name)
         return database.sql(sql).to_arrow_table()
 

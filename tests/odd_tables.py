@@ -10,9 +10,8 @@ import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from plyworks import schemas
 from plyworks.functions.fen import START_POSITION
-from tests.compare import TABLE_NAMES
+from plyworks.schemas import INPUT_TABLES
 
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
@@ -37,9 +36,9 @@ BROKEN_FENS = ["", "  ", "8/8 w", "8/8/8/8/8/8/8/8 w - - 0 1", "4k3/pppp4/8/8/8/
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Write all input tables to a folder; those not given are empty, and columns not given are null."""
-    for name in TABLE_NAMES:
-        columns = to_arrow_schema(getattr(schemas, name.upper()))
-        pq.write_table(pa.Table.from_pylist(list(rows.get(name, [])), columns), folder / f"{name}.parquet")
+    for name, columns in INPUT_TABLES.items():
+        table = pa.Table.from_pylist(list(rows.get(name, [])), to_arrow_schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,7 @@ from plyworks.sinks.metric_store import Connector, MetricStore, Published
 from plyworks.sinks.run_log import RunLog
 from plyworks.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
-from tests.odd_tables import game_row, ply_row
+from tests.odd_tables import CORPUS_IDS, game_row, ply_row
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +82,7 @@ def test_collections_and_records_can_be_mirrored_to_any_data_source(spark, store
 
 
 def test_documents_are_stored_in_ranking_order(spark, odd, tmp_path):
-    MetricStore(spark, str(tmp_path)).publish("tricky", metrics.tricky_positions(Tables(spark, odd).plies))
+    MetricStore(spark, str(tmp_path)).publish("tricky", metrics.tricky_positions(Tables(spark, odd).plies), CORPUS_IDS)
     for table in ("collections", "cache"):
         files = sorted(tmp_path.glob(f"{table}/tricky/corpus_id=plain/part-*"))
         rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]

@@ -3,7 +3,10 @@
 import pytest
 
 from plyworks import cli
-from tests.odd_tables import game_text
+from plyworks.runtime.session import local_frame
+from plyworks.schemas import PGN_TEXTS
+from plyworks.streaming.texts import LatestGames
+from tests.odd_tables import game_text, text_rows
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +26,15 @@ def test_ingest_then_analyze_then_resume(tmp_path, capsys):
     ]
 
 
+def test_received_texts_reach_the_store_and_a_stream(spark, tmp_path):
+    texts = local_frame(spark, text_rows([game_text(Site="x/g"), game_text(Site="x/g", Result="1-0")]), PGN_TEXTS)
+    texts.write.parquet(f"{tmp_path}/inbox/pgn_texts")
+    cli.main(f"upsert --texts {tmp_path}/inbox/pgn_texts --parsed {tmp_path}/parsed".split())
+    cli.main(f"stream latest-games --inbox {tmp_path}/inbox --output {tmp_path}/live".split())
+    for games in spark.read.parquet(f"{tmp_path}/parsed/games"), LatestGames(spark, f"{tmp_path}/live").result():
+        assert games.select("game_id", "result").collect() == [("g", "1-0")]
+
+
 def test_a_query_writes_its_result(spark, odd, tmp_path):
     cli.main(f"query annotation_coverage --tables {odd} --result {tmp_path}/coverage".split())
     assert spark.read.parquet(f"{tmp_path}/coverage").count() == 5

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plyworks.runtime.session import local_frame
-from plyworks.schemas import LONG, PGN_TEXTS, PLIES, STRING, schema
+from plyworks.schemas import INPUT_TABLES, LONG, STRING, schema
 from plyworks.sources.pgn_files import list_files
-from plyworks.streaming.backfill import watch_table
 from plyworks.streaming.files import FileIngestion
 from plyworks.streaming.moves import BlunderAlerts
 from plyworks.streaming.tables import LatestTable, TotalsTable
@@ -18,10 +17,10 @@ from tests.compare import rows_of
 from tests.odd_tables import NEW_YEAR, game_text, ply_row, text_rows
 
 
-def deliver(job, rows, columns=PGN_TEXTS):
-    inbox = f"{job.folder}/inbox"
-    local_frame(job.spark, rows, columns).write.mode("append").parquet(inbox)
-    job.start(watch_table(job.spark, inbox, columns), state_partitions=1).awaitTermination()
+def deliver(job, rows):
+    [feed] = job.FEEDS
+    job.deliver(local_frame(job.spark, rows, INPUT_TABLES[feed]), f"{job.folder}/inbox/{feed}")
+    job.watch(f"{job.folder}/inbox", state_partitions=1).awaitTermination()
     return job.result()
 
 
@@ -55,8 +54,8 @@ def test_a_late_game_joins_two_sessions(spark, tmp_path):
 
 def test_an_alert_waits_for_the_earlier_ply(spark, tmp_path):
     job, blunder = BlunderAlerts(spark, str(tmp_path)), ply_row("g", 2, san="f6", eval_cp=320)
-    assert deliver(job, [blunder], PLIES).isEmpty()
-    alerts = deliver(job, [blunder, ply_row("g", 1, eval_cp=20)], PLIES)
+    assert deliver(job, [blunder]).isEmpty()
+    alerts = deliver(job, [blunder, ply_row("g", 1, eval_cp=20)])
     assert rows_of(alerts) == [("club", "g", 2, "black", "f6", 300)]
 
 
