@@ -6,6 +6,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plyworks.functions.text import SPACES
+
 START_POSITION = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq -"
 
 # The opening book covers this many plies, and an endgame has at most this many pieces, kings included.
@@ -16,7 +18,7 @@ ENDGAME_PIECES = 7
 PIECE_VALUES = {"Q": 9, "R": 5, "B": 3, "N": 3, "P": 1}
 
 _LETTERS = "KQRBNPkqrbnp"
-_GAP = rf"[^\s{_LETTERS}]*"
+_NEXT_PIECE = f"[^{SPACES}{_LETTERS}]*[{_LETTERS}]"
 
 
 def normalized_fen(fen: Column) -> Column:
@@ -46,7 +48,11 @@ def piece_count(board: Column) -> Column:
 
 def is_endgame(fen: Column) -> Column:
     """Whether one to seven pieces are left. The scan gives up at the eighth, so most rows cost little."""
-    return fen.rlike(rf"\A\s*+(?:{_GAP}[{_LETTERS}]){{1,{ENDGAME_PIECES}}}+{_GAP}(?!\S)")
+
+    def has_pieces(count: int) -> Column:
+        return fen.rlike(r"\A\s*" + _NEXT_PIECE * count)
+
+    return ~has_pieces(ENDGAME_PIECES + 1) & has_pieces(1)
 
 
 def side_pieces(board: Column, white: bool) -> Column:

@@ -10,21 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plyworks.functions.arrays import let
-from plyworks.functions.text import trimmed, with_line_ends
+from plyworks.functions.text import SPACES, trimmed, with_line_ends
 
 _HEADER_LINES = r"\A(?:\[[^\r\n]*|[\x00-\x09\x0B\x0C\x0E-\x20]*(?:[\r\n]|\z))*+"
 
 _COMMENT = r"\{[^}]*\}?"
 _MOVE_NUMBER = r"[0-9.]*"
 _MOVE_START = r"[a-hKQRBNO]"
-_FILLER = rf"\s+|(?!{_MOVE_NUMBER}{_MOVE_START})[^\s{{]+"
+_TOKEN_PART = f"[^{SPACES}{{]"
+_FILLER = rf"\s+|(?!{_MOVE_NUMBER}{_MOVE_START}){_TOKEN_PART}+"
 
 # One move with everything skipped before it. Group 1 is the move; group 2 is its first comment, if any,
-# with the opening brace.
+# with the opening brace. Each gap first tries its usual form, which saves most of the matching.
 _PLY = (
-    rf"\G(?:{_FILLER}|{_COMMENT})*+"
-    rf"{_MOVE_NUMBER}({_MOVE_START}[^\s{{!?]*)[^\s{{]*"
-    rf"(?:{_FILLER})*+(?:(\{{[^}}]*)\}}?)?"
+    rf"\G(?:[ 0-9.]*|(?:{_FILLER}|{_COMMENT})*+{_MOVE_NUMBER})"
+    rf"({_MOVE_START}[^{SPACES}{{!?]*)"
+    rf"(?: (?=\{{)|{_TOKEN_PART}*(?:{_FILLER})*+)"
+    r"(?:(\{[^}]*)\}?)?"
 )
 
 _NO_PARENTHESIS = rf"[^(){{]+|{_COMMENT}"
@@ -39,8 +41,8 @@ _GAME_IN_BLOB = r"(?:\[[^\n]*+|[\x00-\x09\x0B-\x20]*+\n)*+(?:(?!\[)[^\n]*+\n?+)*
 
 
 def movetext(pgn: Column | str) -> Column:
-    """What follows the leading tag lines and blank lines, as one line."""
-    return with_line_ends(F.substr(pgn, F.length(F.regexp_extract(pgn, _HEADER_LINES, 0)) + 1), " ")
+    """What follows the leading tag lines and blank lines. Its line ends count as white space from here on."""
+    return F.substr(pgn, F.length(F.regexp_extract(pgn, _HEADER_LINES, 0)) + 1)
 
 
 def main_line(text: Column) -> Column:
@@ -77,8 +79,8 @@ def raw_comments(line: Column) -> Column:
 
 
 def comment_text(raw_comment: Column) -> Column:
-    """A raw comment without brace and padding; null for a move that has none."""
-    return F.when(raw_comment != "", trimmed(F.substr(raw_comment, F.lit(2))))
+    """A raw comment on one line, without brace and padding; null for a move that has none."""
+    return F.when(raw_comment != "", with_line_ends(trimmed(F.substr(raw_comment, F.lit(2))), " "))
 
 
 def side_to_move(ply: Column) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Everything up to the space counts as padding: tabs, line ends and the other control characters.
 PADDING = "".join(map(chr, range(0x21)))
 
+# White space for use inside a character class, where Java matches it several times faster spelled out than as \s.
+SPACES = r" \t\n\x0B\f\r"
+
 
 def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))

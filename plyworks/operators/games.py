@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from plyworks.functions.arrays import computed_once, first_of_each
 from plyworks.functions.fen import normalized_fen
 from plyworks.functions.quality import centipawn_loss, think_time
-from plyworks.operators.skew import Crowds, lookup
+from plyworks.operators.skew import Crowds
 from plyworks.runtime.session import spread
 from plyworks.schemas import GAME_KEY, GAMES, PLIES
 
@@ -69,7 +69,7 @@ def move_lists(plies: DataFrame, *fields: Column | str, where: Column | str = "t
     anything is gathered, and if it has none, its rows are mere repeats, which collapse before the shuffle.
     """
     if crowds := Crowds.find(plies, GAME_KEY):
-        bounded = lookup(plies, _conflicting_games(crowds.inside(plies)), GAME_KEY, "left_anti")
+        bounded = crowds.join(plies, _conflicting_games(crowds.inside(plies)), "left_anti")
     else:
         bounded = spread(plies, GAME_KEY)
     move = F.when(F.expr(where) if isinstance(where, str) else where, F.struct("ply", *fields)).alias("move")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.quality import BLUNDER_CP
 from plyworks.functions.results import DRAW, count_results, result_rates, sum_results
+from plyworks.functions.tags import UNKNOWN
 from plyworks.operators.games import EVALUATED, REPLAYED, move_loss, move_think_time, position
 from plyworks.operators.material import board, in_endgame, with_material
 from plyworks.operators.outcomes import count_endings
-from plyworks.operators.skew import by_group_size, lookup, segmented_lags
+from plyworks.operators.skew import Crowds, segmented_lags
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
@@ -48,6 +49,7 @@ def _once_per_game(games: DataFrame, plies: DataFrame, items: Callable[[DataFram
 
     Tallying first makes the join one to one, however many games share an id.
     """
+    crowds = Crowds.find(plies, GAME_KEY)
 
     def tallies(game_rows: DataFrame) -> DataFrame:
         return game_rows.groupBy(*GAME_KEY).agg(*count_results("games"))
@@ -57,9 +59,9 @@ def _once_per_game(games: DataFrame, plies: DataFrame, items: Callable[[DataFram
         return sets.join(tallies(game_rows), GAME_KEY).withColumn("item", F.explode("item"))
 
     def scattered(ply_rows: DataFrame, game_rows: DataFrame) -> DataFrame:
-        return lookup(items(ply_rows).distinct(), tallies(game_rows), GAME_KEY)
+        return crowds.join(items(ply_rows).distinct(), tallies(game_rows))
 
-    return by_group_size(GAME_KEY, plies, games, ordinary=gathered, crowded=scattered)
+    return crowds.either_way(plies, games, ordinary=gathered, crowded=scattered)
 
 
 def endgame_items(plies: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def tricky_positions(plies: DataFrame, min_support: Column | int = 1, blunder_cp
     A move is judged against the game's previous annotated row, adjacent or not. Its think time counts if
     the mover's earlier clock is known, and is 0 if its own clock isn't.
     """
-    rows = by_group_size(GAME_KEY, plies, ordinary=_with_predecessors, crowded=_with_predecessors_in_segments)
+    crowds = Crowds.find(plies, GAME_KEY)
+    rows = crowds.either_way(plies, ordinary=_with_predecessors, crowded=_with_predecessors_in_segments)
     moves = rows.where("eval_before IS NOT NULL").withColumns({"loss": move_loss(), "think": move_think_time()})
     timed_moves = "sum(copies) FILTER (WHERE clock_before IS NOT NULL)"
     stats = moves.groupBy("corpus_id", position()).agg(
@@ -161,15 +164,19 @@ def summary_breakdown(games: DataFrame, plies: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, labelled).toDF("corpus_id", "mix", "key", "game_count")
 
 
-def corpus_summary(games: DataFrame, plies: DataFrame, corpora: DataFrame | None = None) -> DataFrame:
+def corpus_summary(
+    games: DataFrame, plies: DataFrame, corpora: DataFrame | None = None, ignore_unknown_months: bool = False
+) -> DataFrame:
     """One headline document per corpus, with its mixes as lists from most to least frequent.
 
-    Any corpus listed in ``corpora`` that has no games gets a document of zeros and empty lists.
+    Any corpus listed in ``corpora`` that has no games gets a document of zeros and empty lists. Months
+    are compared as text, so one undated game makes ``date_to`` read ``unknown`` unless those are ignored.
     """
+    month = f"nullif(year_month, '{UNKNOWN}')" if ignore_unknown_months else "year_month"
     headlines = games.groupBy("corpus_id").agg(
         F.expr("count(*) AS total_games"),
-        F.expr("min(year_month) AS date_from"),
-        F.expr("max(year_month) AS date_to"),
+        F.expr(f"nvl(min({month}), '') AS date_from"),
+        F.expr(f"nvl(max({month}), '') AS date_to"),
         F.expr(f"count_if(result = '{DRAW}') / count(*) AS draw_rate"),
         F.expr("sum(ply_count) / count(*) AS avg_ply_count"),
     )

@@ -39,6 +39,28 @@ def player_records(texts: DataFrame) -> DataFrame:
     return records.join(favourites, "player", "left")
 
 
+def player_rating_history(texts: DataFrame) -> DataFrame:
+    """Each player's first, last and peak rating in every month and speed that they played.
+
+    Ratings are kept per speed, so each has a history of its own. ``change`` compares the month's last rating
+    with that of the previous active month, and is null in the first.
+    """
+    described = ["white", "black", "white_elo", "black_elo", "time_control", "year_month", "start"]
+    rated = (
+        seats(latest_versions(parse_games(texts), *described))
+        .withColumn("elo", F.expr("if(as_white, white_elo, black_elo)"))
+        .where("elo IS NOT NULL AND start IS NOT NULL")
+    )
+    months = rated.groupBy("player", "time_control", "year_month").agg(
+        F.expr("count(*) AS game_count"),
+        F.expr("min(struct(start, text_id, elo)).elo AS first_elo"),
+        F.expr("max(struct(start, text_id, elo)).elo AS last_elo"),
+        F.expr("max(elo) AS peak_elo"),
+    )
+    month_before = "lag(last_elo) OVER (PARTITION BY player, time_control ORDER BY year_month)"
+    return months.withColumn("change", F.expr(f"bigint(last_elo) - {month_before}"))
+
+
 def player_strength(texts: DataFrame, updates: int = 20) -> DataFrame:
     """Bradley-Terry strengths from finished games, by simultaneous minorise-maximise updates (Hunter, 2004).
 

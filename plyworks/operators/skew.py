@@ -18,7 +18,7 @@ from plyworks.runtime.workspace import materialize
 CROWDED_ROWS_SETTING = "spark.plyworks.crowdedRows"
 CROWDED_ROWS = 10_000
 
-# Crowded keys are broadcast as 8-byte hashes, up to this many.
+# Tables with one short row per crowded key are broadcast if there are at most this many such keys.
 MAX_BROADCAST_KEYS = 100_000
 
 TILE_MEMBERS = 256
@@ -33,6 +33,7 @@ class Crowds:
 
     keys: Sequence[str]
     marks: DataFrame | None
+    few: bool = True
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -42,7 +43,7 @@ class Crowds:
         marks = rows.groupBy(F.xxhash64(*keys).alias("crowd")).count().where(f"count > {limit}").drop("count")
         listed = marks.limit(MAX_BROADCAST_KEYS + 1).toArrow()
         if listed.num_rows > MAX_BROADCAST_KEYS:
-            return cls(keys, materialize(marks))
+            return cls(keys, materialize(marks), few=False)
         return cls(keys, F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None)
 
     def __bool__(self) -> bool:
@@ -54,23 +55,29 @@ class Crowds:
     def outside(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.marks, F.xxhash64(*self.keys) == F.col("crowd"), "left_anti")
 
-
-def by_group_size(
-    keys: Sequence[str],
-    rows: DataFrame,
-    *others: DataFrame,
-    ordinary: Callable[..., DataFrame],
-    crowded: Callable[..., DataFrame],
-) -> DataFrame:
-    """Compute one result in two ways, chosen per key by its number of ``rows``.
-
-    ``ordinary`` gets each table's rows of the small groups and may gather each group, which usually takes a
-    single shuffle. ``crowded`` gets the rest and must not.
-    """
-    crowds, tables = Crowds.find(rows, keys), (rows, *others)
-    if not crowds:
-        return ordinary(spread(rows, keys), *others)
-    return ordinary(*map(crowds.outside, tables)).unionByName(crowded(*map(crowds.inside, tables)))
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a table with at most one row per crowded key, without bringing a key's rows together."""
+        if self.few:
+            return rows.join(F.broadcast(materialize(table)), list(self.keys), how)
+        # Adaptive execution splits a hot partition only if the next step doesn't rely on the join's partitioning.
+        return lookup(rows, table, self.keys, how).hint("rebalance")
+
+    def either_way(
+        self,
+        rows: DataFrame,
+        *others: DataFrame,
+        ordinary: Callable[..., DataFrame],
+        crowded: Callable[..., DataFrame],
+    ) -> DataFrame:
+        """Compute one result in two ways, chosen per key.
+
+        ``ordinary`` gets each table's rows of the small groups and may gather each group, which usually takes
+        a single shuffle. ``crowded`` gets the rest and must not.
+        """
+        if not self:
+            return ordinary(spread(rows, self.keys), *others)
+        tables = rows, *others
+        return ordinary(*map(self.outside, tables)).unionByName(crowded(*map(self.inside, tables)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions import tags
+from plyworks.functions.arrays import computed_once
 from plyworks.functions.board import playable_plies
 from plyworks.functions.movetext import side_to_move
 from plyworks.functions.results import FINISHED, UNFINISHED
 from plyworks.operators.games import fingerprint
 from plyworks.operators.parsing import parse_games
-from plyworks.operators.skew import by_group_size
+from plyworks.operators.skew import Crowds
 from plyworks.schemas import GAME_KEY, GAMES, PLIES
 
 # What can be wrong with a stored game, in terms of the counts that ``integrity_audit`` takes.
@@ -61,7 +62,7 @@ def each_reason(validated: DataFrame) -> DataFrame:
 
 
 def _count_plies(plies: DataFrame, distinct: str) -> DataFrame:
-    return plies.withColumn("version", fingerprint(PLIES)).groupBy(*GAME_KEY).agg(
+    return plies.withColumn("version", computed_once(fingerprint(PLIES))).groupBy(*GAME_KEY).agg(
         F.expr("count(*) AS ply_rows"),
         F.expr(f"{distinct.format('version')} AS ply_versions"),
         F.expr(f"{distinct.format('ply')} AS plies"),
@@ -80,8 +81,7 @@ def integrity_audit(games: DataFrame, plies: DataFrame) -> DataFrame:
         F.expr("min(ply_count) AS least_declared"),
         F.expr("max(ply_count) AS most_declared"),
     )
-    ply_counts = by_group_size(
-        GAME_KEY,
+    ply_counts = Crowds.find(plies, GAME_KEY).either_way(
         plies,
         ordinary=partial(_count_plies, distinct="size(collect_set({}))"),
         crowded=partial(_count_plies, distinct="count(DISTINCT {})"),

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from plyworks.operators.filters import CorpusFilter, within_limits
 from plyworks.operators.parsing import explode_plies, parse_games
-from plyworks.runtime.folders import exists, qualified
+from plyworks.runtime.folders import qualified
 from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BOOLEAN, DATED_GAMES, DOUBLE, STRING, schema
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.corpus_table import corpus_ids_in
 from plyworks.sources import pgn_files
-from plyworks.sources.raw_folder import SOURCE_TYPES, Source, corpus_key
+from plyworks.sources.raw_folder import Source, corpus_key
 
 logger = logging.getLogger(__name__)
 
@@ -71,8 +71,8 @@ def ingest_texts(
     _store_parsed(parse_games(texts).where(keep.condition()), replay, store, corpus_ids_in(texts))
 
 
-def landed_requests(corpora: DataFrame, raw_folder: str, use_dates: bool = True) -> list[IngestRequest]:
-    """A request for each row of a corpora table that has a known source type and files in its landing folder."""
+def listed_requests(corpora: DataFrame, use_dates: bool = True) -> list[IngestRequest]:
+    """A request, for the files in its landing folder, for each row of a corpora table."""
 
     def request(corpus: Row) -> IngestRequest:
         dates = (corpus.date_from, corpus.date_to) if use_dates else (None, None)
@@ -80,8 +80,7 @@ def landed_requests(corpora: DataFrame, raw_folder: str, use_dates: bool = True)
         source = Source(corpus.source_type, (corpus_key(corpus.corpus_id),), corpus.dump_month)
         return IngestRequest(corpus.corpus_id, source, keep, bool(corpus.replay))
 
-    known = corpora.where(F.col("source_type").isin(*SOURCE_TYPES)).collect()
-    return [request(row) for row in known if exists(corpora.sparkSession, f"{raw_folder}/{corpus_key(row.corpus_id)}")]
+    return [request(corpus) for corpus in corpora.collect()]
 
 
 def _settings(spark: SparkSession, request: IngestRequest, raw_folder: str) -> list[dict]:

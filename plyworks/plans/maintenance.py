@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from plyworks.operators.filters import CorpusFilter
 from plyworks.operators.parsing import explode_plies, latest_versions, parse_games
@@ -12,7 +13,7 @@ from plyworks.operators.validation import validate_texts
 from plyworks.runtime.folders import literal
 from plyworks.runtime.session import local_frame, run_together
 from plyworks.runtime.workspace import materialize, persisted
-from plyworks.schemas import DATED_GAMES, GAME_KEY, PLIES
+from plyworks.schemas import DATED_GAMES, GAME_KEY
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
 
@@ -25,23 +26,28 @@ def upsert_games(texts: DataFrame, store: CorpusStore) -> None:
     """
     attributes = [name for name in DATED_GAMES.names if name not in GAME_KEY]
     latest = materialize(latest_versions(parse_games(texts), *attributes, "line", "sans"))
-    keys = latest.select(*GAME_KEY)
-    merges = [
-        partial(_merge, store.games, latest.select(DATED_GAMES.names), keys, gather=True),
-        partial(_merge, store.plies, explode_plies(latest).select(PLIES.names), keys, gather=False),
-    ]
-    run_together(store.spark, merges)
-
-
-def _merge(table: CorpusTable, new_rows: DataFrame, keys: DataFrame, gather: bool) -> None:
-    """Replace all rows of the games in ``keys`` by ``new_rows``."""
-    columns = table.partition_columns
-    stored = table.read(corpus_ids_in(keys))
-    changing = stored.join(keys, GAME_KEY, "left_semi").select(columns).union(new_rows.select(columns)).distinct()
+    corpus_ids = corpus_ids_in(latest)
+    merges = [(_merge_games, store.games), (_merge_plies, store.plies)]
+    run_together(store.spark, [partial(merge, latest, table, corpus_ids) for merge, table in merges])
+
+
+def _merge_games(latest: DataFrame, table: CorpusTable, corpus_ids: Sequence[str]) -> None:
+    """A correction can change a game's month or band, so the folder that it leaves is rewritten too."""
+    stored, columns = table.read(corpus_ids), table.partition_columns
+    changing = stored.join(latest, GAME_KEY, "left_semi").select(columns).union(latest.select(columns)).distinct()
     partitions = changing.collect()
-    touched = local_frame(table.spark, (row.asDict() for row in partitions), changing.schema)
-    rows = stored.join(touched, columns, "left_semi").join(keys, GAME_KEY, "left_anti").unionByName(new_rows)
-    table.replace(gather_by_folder(rows, columns) if gather else rows, partitions)
+    folders = F.broadcast(local_frame(table.spark, map(Row.asDict, partitions), changing.schema))
+    merged = _replace_games(stored.join(folders, columns, "left_semi"), latest, latest)
+    table.replace(gather_by_folder(merged, columns), partitions)
+
+
+def _merge_plies(latest: DataFrame, table: CorpusTable, corpus_ids: Sequence[str]) -> None:
+    merged = _replace_games(table.read(corpus_ids), latest, explode_plies(latest))
+    table.replace(merged, [(corpus_id,) for corpus_id in corpus_ids])
+
+
+def _replace_games(stored: DataFrame, games: DataFrame, new_rows: DataFrame) -> DataFrame:
+    return stored.join(games, GAME_KEY, "left_anti").unionByName(new_rows.select(stored.columns))
 
 
 def derive_slice(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.plans.analysis import AnalysisJob, AnalysisRequest
-from plyworks.plans.ingestion import ingest, landed_requests
+from plyworks.plans.ingestion import ingest, listed_requests
+from plyworks.runtime.folders import exists
 from plyworks.runtime.workspace import new_folder
 from plyworks.schemas import GAMES
 from plyworks.sinks.corpus_store import CorpusStore
@@ -18,12 +19,12 @@ def _ingest_corpora(
     tables: Tables, output: str | None, chosen: Column, replay: bool = False, use_dates: bool = False
 ) -> tuple[CorpusStore, list[str]]:
     """Land the chosen corpora's files in ``raw`` and ingest them into ``parsed``. Returns the store and the corpora."""
-    output = output or new_folder(tables.spark, "ingestion")
-    corpora = tables.corpora.where(chosen).withColumn("replay", F.lit(replay))
-    land_files(tables.pgn_files.join(corpora, "corpus_id", "left_semi"), f"{output}/raw")
-    requests = landed_requests(corpora, f"{output}/raw", use_dates)
-    store = CorpusStore(tables.spark, f"{output}/parsed")
-    ingest(requests, f"{output}/raw", store)
+    spark, output = tables.spark, output or new_folder(tables.spark, "ingestion")
+    raw, store = f"{output}/raw", CorpusStore(spark, f"{output}/parsed")
+    listed = listed_requests(tables.corpora.where(chosen).withColumn("replay", F.lit(replay)), use_dates)
+    land_files(tables.pgn_files.where(F.col("corpus_id").isin([request.corpus_id for request in listed])), raw)
+    requests = [request for request in listed if exists(spark, *request.source.locations(raw))]
+    ingest(requests, raw, store)
     return store, [request.corpus_id for request in requests]
 
 

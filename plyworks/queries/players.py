@@ -11,6 +11,11 @@ def player_records(spark: SparkSession, folder: str) -> DataFrame:
     return players.player_records(Tables(spark, folder).pgn_texts)
 
 
+def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's rating from month to month, per speed."""
+    return players.player_rating_history(Tables(spark, folder).pgn_texts)
+
+
 def player_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Players rated by their results against each other."""
     return players.player_strength(Tables(spark, folder).pgn_texts)

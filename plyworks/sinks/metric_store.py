@@ -95,8 +95,8 @@ class MetricStore:
         shape = COLLECTIONS[metric]
         documents = documents.select(shape.schema.names)
         if shape.ranking:
-            order = ["corpus_id", *map(F.desc, shape.ranking), *shape.key]
-            with persisted(documents.repartitionByRange(task_count(documents), *order)) as ranges:
+            order = ["corpus_id", *map(F.desc, shape.ranking)]
+            with persisted(documents.repartitionByRange(task_count(documents), *order, *shape.key)) as ranges:
                 ranked, tables = ranges.sortWithinPartitions(*order), (self.collection(metric), self.cache(metric))
                 run_together(self.spark, [partial(table.overwrite, ranked, corpus_ids) for table in tables])
         else:

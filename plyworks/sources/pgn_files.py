@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import computed_once
 from plyworks.functions.text import decoded, trimmed
 from plyworks.runtime.folders import literal
 from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, local_frame, spread, task_count
@@ -55,7 +56,7 @@ def game_texts(blocks: DataFrame) -> DataFrame:
     """One ``pgn`` per game: each block cut before every Event tag that follows an empty line."""
     pieces = F.explode(F.split(decoded(F.col("block")), r"\n\n(?=\[Event )"))
     texts = blocks.withColumn("pgn", pieces).drop("block", "error")
-    return texts.withColumn("pgn", trimmed("pgn")).where("pgn != ''")
+    return texts.withColumn("pgn", computed_once(trimmed("pgn"))).where("pgn != ''")
 
 
 def broken_files(blocks: DataFrame) -> DataFrame:

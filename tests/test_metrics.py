@@ -74,3 +74,10 @@ def test_summary_ranks_its_mixes_and_covers_empty_corpora(spark):
     assert_same_rows(
         summary, [("club", 3, "2023-01", "2024-06", 1 / 3, 1.0, *mixes), ("new", 0, "", "", 0.0, 0.0, [], [], [])]
     )
+
+
+def test_summary_can_leave_undated_games_out_of_its_range(spark):
+    games = local_frame(spark, [game_row("a"), game_row("b", year_month="unknown")], GAMES)
+    for ignore, last_month in (False, "unknown"), (True, "2024-06"):
+        summary = metrics.corpus_summary(games, plies_through(spark), ignore_unknown_months=ignore)
+        assert_same_rows(summary.select("date_from", "date_to"), [("2024-06", last_month)])

@@ -8,13 +8,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.operators import skew
+from plyworks.operators import duplicates, skew
 from plyworks.operators.filters import CorpusFilter
+from plyworks.operators.games import move_lists
 from plyworks.queries.catalog import QUERIES
 from plyworks.queries.statements import statement
 from plyworks.runtime.session import configured, local_frame
 from plyworks.runtime.workspace import materialize, shared_folder
-from plyworks.schemas import GAMES
+from plyworks.schemas import GAMES, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import FEW_ROWS, game_row, ply_row, write_tables
@@ -82,10 +83,19 @@ def test_a_lookup_is_broadcast_when_small_and_split_when_not(spark, skewed, plan
         assert "skew=true" in plan_of(skew.lookup(skewed, table, ["key"], "left"))
 
 
-def test_too_many_crowded_keys_to_broadcast_give_the_same_result(spark, odd, no_broadcasts, monkeypatch):
+def test_a_crowded_id_is_never_shuffled_to_one_task(spark, no_broadcasts, plan_of):
+    game_id = "if(id % 3 = 0, '?', string(id DIV 60))"
+    columns = ["'club'", game_id, "int(id % 60)", "'white'", "string(id)", "''", "''", "0", "0"]
+    lists = move_lists(spark.range(36_000).selectExpr(*columns).toDF(*PLIES.names), "san")
+    assert "SortMergeJoin" not in plan_of(lists)
+    assert_same_rows(lists.groupBy(F.size("moves")).count(), [(40, 600)])
+
+
+@pytest.mark.parametrize("name", ["position_stats", "move_quality"])
+def test_too_many_crowded_keys_to_broadcast_give_the_same_result(spark, odd, no_broadcasts, monkeypatch, name):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
     with configured(spark, {skew.CROWDED_ROWS_SETTING: FEW_ROWS}):
-        assert_matches_sql(QUERIES["position_stats"](spark, odd), odd, statement("position_stats"))
+        assert_matches_sql(QUERIES[name](spark, odd), odd, statement(name))
 
 
 def test_the_lower_median_is_exact(spark):
@@ -107,7 +117,8 @@ def test_similar_games_are_complete_at_the_threshold_and_for_many_copies(spark,
     sets |= {f"copy{number:02}": set(range(21 if number % 2 else 35)) for number in range(30)}
     plies = [ply_row(name, 13 + place, fen_before=f"p{at}") for name in sets for place, at in enumerate(sets[name])]
     pairs = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
-    monkeypatch.setattr(skew, "TILE_MEMBERS", 4)
+    for module in skew, duplicates:
+        monkeypatch.setattr(module, "TILE_MEMBERS", 4)
     result = QUERIES["similar_games"](spark, write_tables(tmp_path, plies=plies))
     assert_same_rows(result, [("club", a, "club", b, share) for (a, b), share in pairs.items() if share >= 0.6])
 
