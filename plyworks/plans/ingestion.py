@@ -47,7 +47,7 @@ def ingest(requests: Sequence[IngestRequest], raw_folder: str, store: CorpusStor
     """Ingest any number of corpora in one pass, and return the number of files that could not be decompressed.
 
     Those files are listed in the store's ``broken_files``. Corpora may share a source, as slices of one dump
-    do; it is then decompressed once. Raw files are only read, and the decompressed copy is always removed.
+    do; it is then staged only once. Raw files are only read, and the decompressed copy is always removed.
     """
     spark, corpus_ids = store.spark, [request.corpus_id for request in requests]
     if len(set(corpus_ids)) < len(corpus_ids):

@@ -8,6 +8,7 @@ import re
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -101,28 +102,32 @@ def _whole_games(chunks: Iterable[bytes]) -> Iterator[bytes]:
         yield bytes(pending)
 
 
-def _read_range(stores: _Stores, path: str, start: int, stop: int) -> Iterator[dict]:
+def _read_share(stores: _Stores, path: str, share: int, shares: int) -> Iterator[dict]:
+    """One task's share of a file: a byte range if it is plain, else every so many blocks."""
     store, name = stores.locate(path)
     if not path.endswith(COMPRESSED_SUFFIX):
         with store.open_input_file(name) as file:
+            start, stop = (file.size() * edge // shares for edge in (share, share + 1))
             yield from ({"path": path, "block": block} for block in _whole_games(_plain_chunks(file, start, stop)))
         return
     try:
         # A damaged file must give no games at all, and a dry run is cheaper than taking rows back.
         deque(_decompressed_chunks(store, name), maxlen=0)
     except zstandard.ZstdError as error:
-        yield {"path": path, "error": str(error)}
-    else:
-        yield from ({"path": path, "block": block} for block in _whole_games(_decompressed_chunks(store, name)))
+        if share == 0:
+            yield {"path": path, "error": str(error)}
+        return
+    blocks = _whole_games(_decompressed_chunks(store, name))
+    yield from ({"path": path, "block": block} for block in islice(blocks, share, None, shares))
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``(path, start, stop)`` to rows of ``(path, block, error)``."""
+    """From rows of ``(path, share, shares)`` to rows of ``(path, block, error)``."""
     schema = pa.schema({"path": pa.string(), "block": pa.binary(), "error": pa.string()})
     stores, rows = _Stores(), []
     for batch in batches:
-        for byte_range in batch.to_pylist():
-            for row in _read_range(stores, **byte_range):
+        for part in batch.to_pylist():
+            for row in _read_share(stores, **part):
                 rows.append(row)
                 if len(rows) == _BLOCKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)

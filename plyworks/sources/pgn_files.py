@@ -12,8 +12,9 @@ from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, local_frame, spr
 from plyworks.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
 from plyworks.sources.file_io import COMPRESSED_SUFFIX, read_blocks
 
-RANGE_BYTES = 64 * 2**20
+RANGE_BYTES = 32 * 2**20
 
+_MAX_DECODERS = 8
 _BLOCKS_PER_STAGED_FILE = 64
 _LISTING = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _BLOCKS = schema(path=STRING, block=BINARY, error=STRING)
@@ -33,21 +34,22 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_blocks(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Decompress listed files once into a table of small blocks of whole games, in a new folder.
+    """Decompress listed files into a table of small blocks of whole games, in a new folder.
 
-    A plain file is read in ranges by many tasks. A zstd stream can only be decoded from its start, so one
-    task streams it through; the blocks then let all executors share the parsing, which costs far more. A
-    file that doesn't decompress completely gives one row with an ``error`` and no ``block``.
+    A plain file is read in ranges by many tasks. A zstd stream can only be decoded from its start, but that is
+    much faster than storing its blocks, so a few tasks each decode a large one and store a share. All executors
+    can then take part in parsing, which costs the most by far. A file that doesn't decompress completely gives
+    one row with an ``error`` and no ``block``.
     """
     spark = files.sparkSession
-    step = f"if(endswith(path, '{COMPRESSED_SUFFIX}'), length, {range_bytes}L)"
-    ranges = (
+    by_size = f"ceil(length / {range_bytes})"
+    shares = f"if(endswith(path, '{COMPRESSED_SUFFIX}'), least({by_size}, {_MAX_DECODERS}), {by_size})"
+    blocks = (
         files.where("length > 0")
-        .selectExpr("path", "length", f"explode(sequence(0L, length - 1, {step})) AS start")
-        .selectExpr("path", "start", f"least(start + {step}, length) AS stop")
+        .selectExpr("path", f"{shares} AS shares", f"explode(sequence(0L, {shares} - 1)) AS share")
         .repartition(task_count(files))
+        .mapInArrow(read_blocks, _BLOCKS)
     )
-    blocks = ranges.mapInArrow(read_blocks, _BLOCKS)
     blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_STAGED_FILE).parquet(folder)
     return spread(spark.read.schema(_BLOCKS).parquet(literal(folder)), ["path", "block"], SMALL_TEXT_BYTES_PER_CORE)
 

@@ -10,14 +10,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.runtime.session import input_bytes, run_together, task_count
+from plyworks.runtime.session import configured, input_bytes, run_together, task_count
 from plyworks.sources.tables import Tables
 from plyworks.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
 # Every state partition costs a commit per batch, so a very small history gets fewer than one per core.
-_MIN_BYTES_PER_STATE_PARTITION = 2**18
+_MIN_BYTES_PER_STATE_PARTITION = 2**20
+
+# Left at its default, this has Spark start one task per file just to look up the sizes of a batch's files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def backfill(job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
@@ -29,7 +32,8 @@ def backfill(job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES) ->
     for delivery in range(deliveries):
         due = {folder: rows.where(_delivery_of(rows, deliveries) == delivery) for folder, rows in history.items()}
         run_together(job.spark, [partial(job.deliver, rows, folder) for folder, rows in due.items()])
-        job.watch(inbox, state_partitions=width).awaitTermination()
+        with configured(job.spark, {_LISTING_TASKS: str(task_count(largest))}):
+            job.watch(inbox, state_partitions=width).awaitTermination()
     return job.result()
 
 

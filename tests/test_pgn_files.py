@@ -44,7 +44,7 @@ def test_ranges_of_any_size_read_each_game_once(spark, tmp_path, range_bytes):
 
 
 def test_large_files_become_small_blocks_and_long_games_stay_whole(spark, tmp_path):
-    games = [game_text(Round=str(number), Note="x" * 900) for number in range(1500)]
+    games = [game_text(Note=random.Random(number).randbytes(900).hex()) for number in range(1500)]
     games[700] = game_text("1. e4 { " + "long " * file_io.BLOCK_BYTES + "}")
     content = "\n\n".join(games).replace("\n", "\r\n").encode()
     put(tmp_path, plain_pgn=content, packed_pgn_zst=zstandard.compress(content))
@@ -56,7 +56,7 @@ def test_large_files_become_small_blocks_and_long_games_stay_whole(spark, tmp_pa
 def test_a_file_damaged_near_its_end_gives_no_game_at_all(spark, tmp_path):
     content = "\n\n".join(game_text(Round=str(number)) for number in range(30_000)).encode()
     put(tmp_path, cut_pgn_zst=zstandard.compress(content)[:-1], fine_pgn=game_text().encode())
-    blocks = scan(spark, tmp_path)
+    blocks = scan(spark, tmp_path, range_bytes=1000)
     assert_same_rows(pgn_files.game_texts(blocks).select("pgn"), [(game_text(),)])
     assert_same_rows(
         pgn_files.broken_files(blocks).select("path"), [(qualified(spark, f"{tmp_path}/raw/cut.pgn.zst"),)]
