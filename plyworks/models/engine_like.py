@@ -65,7 +65,10 @@ def suspicion_scores(sides: DataFrame) -> DataFrame:
 
 
 def engine_like_play(games: DataFrame, plies: DataFrame, min_suspicion: float = 1.25) -> DataFrame:
-    """The performances that are clearly more accurate than their peers' and suspicious overall, with the evidence."""
+    """The performances to look at, with their evidence.
+
+    They are clearly more accurate than their peers', suspicious overall and, if clocks were kept, more evenly timed.
+    """
     scored = suspicion_scores(materialize(performances(games, plies)))
-    flagged = scored.where(f"accuracy_z >= 1 AND suspicion >= {min_suspicion}")
+    flagged = scored.where(f"accuracy_z >= 1 AND nvl(even_timing_z, 0) >= 0 AND suspicion >= {min_suspicion}")
     return flagged.selectExpr("corpus_id", "* EXCEPT (corpus_id)")

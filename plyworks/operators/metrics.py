@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plyworks.functions.arrays import computed_once
 from plyworks.functions.quality import BLUNDER_CP
 from plyworks.functions.results import DRAW, count_results, result_rates, sum_results
 from plyworks.functions.tags import UNKNOWN
@@ -55,7 +56,8 @@ def _once_per_game(games: DataFrame, plies: DataFrame, items: Callable[[DataFram
         return game_rows.groupBy(*GAME_KEY).agg(*count_results("games"))
 
     def gathered(ply_rows: DataFrame, game_rows: DataFrame) -> DataFrame:
-        sets = items(ply_rows).groupBy(*GAME_KEY).agg(F.expr("collect_set(item) AS item"))
+        narrow = items(ply_rows).withColumn("item", computed_once(F.col("item")))
+        sets = narrow.groupBy(*GAME_KEY).agg(F.expr("collect_set(item) AS item"))
         return sets.join(tallies(game_rows), GAME_KEY).withColumn("item", F.explode("item"))
 
     def scattered(ply_rows: DataFrame, game_rows: DataFrame) -> DataFrame:

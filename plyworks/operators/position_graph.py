@@ -1,6 +1,6 @@
 """The graph whose nodes are positions and whose edges are the moves of sound games."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.fen import START_POSITION
@@ -9,7 +9,7 @@ from plyworks.operators.positions import played_moves
 from plyworks.operators.skew import lookup
 from plyworks.runtime.session import local_frame, spread
 from plyworks.runtime.workspace import materialize, persisted
-from plyworks.schemas import DOUBLE, STRING, schema
+from plyworks.schemas import STRING, schema
 
 _IS_START = f"normalized_fen = '{START_POSITION}'"
 _DEPTH_ALONG_RUN = "ply + min(depth - ply) OVER (PARTITION BY game, run ORDER BY ply)"
@@ -18,6 +18,10 @@ _NEXT_POSITION = ("normalized_fen", 1)
 _STEPS_PER_TABLE = 5
 
 
+def _start(spark: SparkSession) -> DataFrame:
+    return local_frame(spark, [{"normalized_fen": START_POSITION}], schema(normalized_fen=STRING))
+
+
 def position_depths(plies: DataFrame) -> DataFrame:
     """The fewest plies that lead from the start to each position, switching between games at will.
 
@@ -61,7 +65,7 @@ def _visits(plies: DataFrame) -> DataFrame:
 
 def _junction_depths(stops: DataFrame) -> DataFrame:
     """Relax whole runs at a time, so the passes number the switches on a shortest path and not its plies."""
-    depths, improved = stops.where(_IS_START).selectExpr("normalized_fen", "0L AS depth").distinct(), True
+    depths, improved = _start(stops.sparkSession).selectExpr("*", "0L AS depth"), True
     while improved:
         offers = stops.join(depths, "normalized_fen", "left").withColumn("offered", F.expr(_DEPTH_ALONG_RUN))
         depths = materialize(
@@ -110,11 +114,10 @@ def _follow(steps: DataFrame) -> DataFrame:
             "ahead AS normalized_fen", "rating_band", f"step + {stride} AS step", "string(NULL) AS ahead"
         )
         onward = state.selectExpr("normalized_fen AS ahead", "rating_band", "ahead AS further")
-        doubled = state.join(onward, ["ahead", "rating_band"], "left").selectExpr(
-            *_BAND_NODE, "step", "further AS ahead"
-        )
         merged = (
-            doubled.where("step IS NOT NULL OR ahead IS NOT NULL")
+            state.join(onward, ["ahead", "rating_band"], "left")
+            .selectExpr(*_BAND_NODE, "step", "further AS ahead")
+            .where("step IS NOT NULL OR ahead IS NOT NULL")
             .union(reached)
             .groupBy(*_BAND_NODE)
             .agg(F.expr("min(step) AS step"), F.expr("max(ahead) AS ahead"))
@@ -129,17 +132,15 @@ def position_importance(plies: DataFrame, steps: int = 20, damping: float = 0.9)
 
     The walk begins at the start position and picks moves as often as they were played. It goes back to the
     start with a chance of ``1 - damping`` at every step, and always from a position with no known move.
+    Edges are counted first, which leaves a position one row per distinct move however popular it is. They are
+    partitioned once, so each step shuffles only the positions that the walk has reached.
     """
     moves = each_move(move_lists(plies, position(), where=REPLAYED), next=_NEXT_POSITION)
     counts = moves.where("next IS NOT NULL").groupBy("normalized_fen", "next").count()
     edges = spread(materialize(counts), ["normalized_fen"]).selectExpr(
         "normalized_fen", "next", "count / sum(count) OVER (PARTITION BY normalized_fen) AS chance"
     )
-    mass = local_frame(
-        plies.sparkSession,
-        [{"normalized_fen": START_POSITION, "importance": 1.0}],
-        schema(normalized_fen=STRING, importance=DOUBLE),
-    )
+    mass = _start(plies.sparkSession).selectExpr("*", "1D AS importance")
     onward = f"next, importance * {damping}D * chance"
     back = f"'{START_POSITION}', importance * nvl((1 - {damping}D) * chance, 1)"
     with persisted(edges):

@@ -121,9 +121,9 @@ class AnalysisJob:
             asked[request.corpus_id] += 1
         attempts = {}
         for wave in waves.values():
-            outcomes = {attempt.request.corpus_id: attempt for attempt in self._attempt_wave(list(wave.values()))}
-            self.log.record(attempt.record for attempt in outcomes.values())
-            attempts |= {place: outcomes[request.corpus_id] for place, request in wave.items()}
+            outcomes = self._attempt(list(wave.values()))
+            self.log.record(attempt.record for attempt in outcomes)
+            attempts.update(zip(wave, outcomes))
         return [attempts[place] for place in range(len(requests))]
 
     def histories(self, requests: Sequence[AnalysisRequest]) -> list[History]:
@@ -142,37 +142,36 @@ class AnalysisJob:
         reruns = iter(self.run_all([request for request, past in zip(requests, histories) if not past.done]))
         return [(past, None if past.done else next(reruns)) for past in histories]
 
-    def _attempt_wave(self, requests: Sequence[AnalysisRequest]) -> list[Attempt]:
-        started, runnable, attempts = _now_ms(), [], []
-        stored = self.corpora.with_games([request.corpus_id for request in requests])
-        for request in requests:
-            if request.corpus_id in stored:
-                runnable.append(request)
-            else:
-                missing = UnknownCorpusError(f"no games of corpus {request.corpus_id!r}")
-                attempts.append(self._failure(request, started, missing))
-        return attempts + self._attempt_together(runnable)
-
-    def _attempt_together(self, requests: Sequence[AnalysisRequest]) -> list[Attempt]:
-        """One shared pass per metric. If it fails, the requests are tried alone to find the one to blame."""
+    def _attempt(self, requests: Sequence[AnalysisRequest]) -> list[Attempt]:
+        """Try requests for different corpora together. If that fails, try each alone to find the one to blame."""
         started = _now_ms()
-        wanted = {metric: asking for metric in ALL_METRICS if (asking := [r for r in requests if metric in r.metrics])}
         try:
-            results = run_together(self.spark, [partial(self._publish, *task) for task in wanted.items()])
+            published = self._publish_all(requests)
         except Exception as error:
             if len(requests) == 1:
                 return [self._failure(requests[0], started, error)]
-            return [attempt for request in requests for attempt in self._attempt_together([request])]
-        sizes = dict(zip(wanted, results))
+            return [attempt for request in requests for attempt in self._attempt([request])]
         return [
-            Attempt(
-                request,
-                self._record(request, started, SUCCEEDED, ""),
-                {metric: sizes[metric][request.corpus_id] for metric in request.metrics},
-            )
+            Attempt(request, self._record(request, started, SUCCEEDED, ""), published[request.corpus_id])
+            if request.corpus_id in published
+            else self._failure(request, started, UnknownCorpusError(f"no games of corpus {request.corpus_id!r}"))
             for request in requests
         ]
 
+    def _publish_all(self, requests: Sequence[AnalysisRequest]) -> dict[str, dict[str, Published]]:
+        """One pass per metric over the corpora that have games. Returns what each of those got per metric."""
+        stored = self.corpora.with_games([request.corpus_id for request in requests])
+        runnable = [request for request in requests if request.corpus_id in stored]
+        wanted = defaultdict(list)
+        for request in runnable:
+            for metric in request.metrics:
+                wanted[metric].append(request)
+        sizes = dict(zip(wanted, run_together(self.spark, [partial(self._publish, *task) for task in wanted.items()])))
+        return {
+            request.corpus_id: {metric: sizes[metric][request.corpus_id] for metric in request.metrics}
+            for request in runnable
+        }
+
     def _publish(self, metric: str, requests: Sequence[AnalysisRequest]) -> dict[str, Published]:
         corpus_ids = [request.corpus_id for request in requests]
         games, plies = self.corpora.games.read(corpus_ids), self.corpora.plies.read(corpus_ids)

@@ -1,4 +1,4 @@
-"""Jobs that keep stored corpora in shape: corrections, slices and the screening of new texts."""
+"""Jobs that keep stored corpora in shape: imports, corrections, slices and the screening of new texts."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -11,11 +11,19 @@ from plyworks.operators.parsing import explode_plies, latest_versions, parse_gam
 from plyworks.operators.skew import lookup
 from plyworks.operators.validation import validate_texts
 from plyworks.runtime.folders import literal
-from plyworks.runtime.session import local_frame, run_together
+from plyworks.runtime.session import local_frame, run_together, spread
 from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DATED_GAMES, GAME_KEY
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
+from plyworks.sources.tables import Tables
+
+
+def store_tables(tables: Tables, folder: str, layout: Sequence[str]) -> CorpusStore:
+    """Fill a store from games and plies that were parsed elsewhere."""
+    store = CorpusStore(tables.spark, folder, layout)
+    store.write(tables.games, spread(tables.plies, ["corpus_id"]))
+    return store
 
 
 def upsert_games(texts: DataFrame, store: CorpusStore) -> None:

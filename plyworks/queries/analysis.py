@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from plyworks.operators import metrics
 from plyworks.plans.analysis import AnalysisJob, read_requests
+from plyworks.plans.maintenance import store_tables
 from plyworks.runtime.session import local_frame
 from plyworks.runtime.workspace import new_folder
 from plyworks.schemas import BOOLEAN, JOB_RUNS, LONG, STRING, schema
-from plyworks.sinks.corpus_store import BY_CORPUS, CorpusStore
+from plyworks.sinks.corpus_store import BY_CORPUS
 from plyworks.sinks.corpus_table import corpus_ids_in
 from plyworks.sinks.metric_store import MetricStore
 from plyworks.sinks.run_log import SUCCEEDED, RunLog
@@ -67,8 +68,7 @@ def summary_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def _analysis_job(tables: Tables, output: str | None, with_history: bool) -> AnalysisJob:
     """A job over the tables' games and plies, stored per corpus, and optionally over their earlier run records."""
     spark, output = tables.spark, output or new_folder(tables.spark, "analysis")
-    store, log = CorpusStore(spark, f"{output}/parsed", BY_CORPUS), RunLog(spark, f"{output}/runs")
-    store.write(tables.games, tables.plies)
+    store, log = store_tables(tables, f"{output}/parsed", BY_CORPUS), RunLog(spark, f"{output}/runs")
     if with_history and log.read().isEmpty():
         log.append(tables.job_runs)
     return AnalysisJob(store, MetricStore(spark, f"{output}/metrics"), log)

@@ -60,12 +60,6 @@ def export_pgn(spark: SparkSession, folder: str, output: str | None = None) -> D
     return texts
 
 
-def _stored(tables: Tables, folder: str, layout: tuple[str, ...]) -> CorpusStore:
-    store = CorpusStore(tables.spark, folder, layout)
-    store.write(tables.games, tables.plies)
-    return store
-
-
 def _ply_rows(store: CorpusStore) -> DataFrame:
     return store.plies.read().groupBy(*GAME_KEY).agg(F.expr("count(*) AS ply_rows"))
 
@@ -73,7 +67,7 @@ def _ply_rows(store: CorpusStore) -> DataFrame:
 def upsert_games(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the parsed tables, merge the received texts into them, and return the games with their ply counts."""
     tables = Tables(spark, folder)
-    store = _stored(tables, output or new_folder(spark, "upsert"), BY_CORPUS)
+    store = maintenance.store_tables(tables, output or new_folder(spark, "upsert"), BY_CORPUS)
     maintenance.upsert_games(tables.pgn_texts, store)
     merged = lookup(store.games.read(), _ply_rows(store), GAME_KEY, "left")
     return merged.selectExpr(*GAMES.names, "nvl(ply_rows, 0) AS ply_rows")
@@ -84,8 +78,9 @@ def derive_corpus_slice(
 ) -> DataFrame:
     """Store the parsed tables, cut a slice out of them, and return what it holds for each game."""
     output = output or new_folder(spark, "slice")
+    source = maintenance.store_tables(Tables(spark, folder), f"{output}/parsed", BY_SLICE)
     target = CorpusStore(spark, f"{output}/slice", BY_SLICE)
-    maintenance.derive_slice(_stored(Tables(spark, folder), f"{output}/parsed", BY_SLICE), target, keep)
+    maintenance.derive_slice(source, target, keep)
     games = target.games.read().groupBy(*GAME_KEY).agg(
         F.expr("count(*) AS game_rows"), F.expr("min(year_month) AS first_month")
     )

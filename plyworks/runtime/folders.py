@@ -43,6 +43,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.rename(path, hadoop_path(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def literal(location: str) -> str:
     """A location escaped so that Spark's readers don't take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

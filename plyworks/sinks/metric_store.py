@@ -37,9 +37,11 @@ COLLECTIONS = {
     ),
     "positions": Collection(schemas.POSITIONS, ["normalized_fen"], ["reach_count"], "reach_count", "white_win_rate"),
     "tricky": Collection(
-        schemas.TRICKY, ["normalized_fen"], [
-            "avg_centipawn_loss", "avg_think_time_ms"
-        ], "support", "blunder_probability"
+        schemas.TRICKY,
+        key=["normalized_fen"],
+        ranking=["avg_centipawn_loss", "avg_think_time_ms"],
+        amount="support",
+        rate="blunder_probability",
     ),
     "summary": Collection(schemas.SUMMARY, [], [], "total_games", "draw_rate"),
 }

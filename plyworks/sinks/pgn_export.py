@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from plyworks.runtime.folders import matching, rename
 from plyworks.sinks.corpus_table import gather_by_folder
 
+# Spark's text writer takes no file names, but chess tools go by the extension.
+_WRITTEN_SUFFIX = ".txt.gz"
+_PGN_SUFFIX = ".pgn.gz"
 
-def write_pgn(texts: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Fill a new folder with compressed text files of games, one subfolder per corpus, an empty line apart."""
+
+def write_pgn(texts: DataFrame, folder: str) -> None:
+    """Fill a new folder with gzipped PGN files, one subfolder per corpus, their games an empty line apart."""
+    spark = texts.sparkSession
     games = gather_by_folder(texts.select("corpus_id", "pgn"), ["corpus_id"])
-    games.write.partitionBy("corpus_id").text(folder, compression=compression, lineSep="\n\n")
+    games.write.partitionBy("corpus_id").text(folder, compression="gzip", lineSep="\n\n")
+    for file in matching(spark, folder, f"*/part-*{_WRITTEN_SUFFIX}"):
+        rename(spark, file, file.removesuffix(_WRITTEN_SUFFIX) + _PGN_SUFFIX)

@@ -55,8 +55,9 @@ def land_files(pgn_files: DataFrame, raw_folder: str) -> None:
 
 
 def landed_file_ids(path: Column | str) -> dict[str, Column]:
-    """The ``corpus_id`` and ``file_id`` in the path of a landed file."""
+    """The ``corpus_id`` and ``file_id`` in the path of a landed file. A name that is no number gives a hash."""
+    number = F.regexp_extract(path, r"/(-?\d+)\.pgn[^/]*\z", 1).try_cast("long")
     return {
-        "corpus_id": F.try_url_decode(F.regexp_extract(path, r"/corpus-([^/]*)/[^/]*\z", 1)),
-        "file_id": F.regexp_extract(path, r"/(-?\d+)\.[^/]*\z", 1).try_cast("long"),
+        "corpus_id": F.try_url_decode(F.regexp_extract(path, r"\A.*/corpus-([^/]*)/", 1)),
+        "file_id": F.coalesce(number, F.xxhash64(path)),
     }

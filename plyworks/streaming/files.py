@@ -26,7 +26,7 @@ TABLES = {
 
 
 class FileIngestion(StreamingJob):
-    """Appends the games and plies of every file that lands as ``corpus-<corpus_id>/<file_id>.pgn[.zst]``.
+    """Appends the games and plies of every file that lands below a folder named ``corpus-<corpus_id>``.
 
     The checkpoint assigns each file to one batch, and a batch overwrites its own ``batch_id`` folder in each
     table, so a file counts exactly once however often the job is stopped.

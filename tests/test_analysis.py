@@ -70,6 +70,17 @@ def test_one_bad_corpus_fails_alone_and_is_the_only_one_resumed(job, monkeypatch
     assert rows_of(job.outputs.collection("openings").read().select("corpus_id")) == [("north",), ("south",)]
 
 
+def test_an_unreadable_corpus_is_recorded_as_failed(spark, job, tmp_path):
+    # A deliberately corrupted data file, made up for the test.
+    folder = tmp_path / "damaged/games/corpus_id=west/year_month=2024-06/rating_band=unknown"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("these are not Parquet bytes")
+    job.corpora = CorpusStore(spark, str(tmp_path / "damaged"))
+    [attempt] = job.run_all([AnalysisRequest("west")])
+    assert attempt.error is not None
+    assert rows_of(job.log.read().select("job_id", "status")) == [("west", "failed")]
+
+
 def test_collections_and_records_can_be_mirrored_to_any_data_source(spark, store, tmp_path):
     mirror = Connector("json", {"path": f"{tmp_path}/mirror/{{collection}}"})
     job = AnalysisJob(store, MetricStore(spark, str(tmp_path), mirror), RunLog(spark, str(tmp_path / "runs"), mirror))

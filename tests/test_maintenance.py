@@ -87,7 +87,7 @@ def test_exported_files_parse_back_to_the_same_games(spark, tmp_path):
     plies = [ply_row(name, ply, san=san) for name in "ab" for ply, san in enumerate(["e4", "e5", "Qh5"], 1)]
     folder = write_tables(tmp_path, games=[game_row("a"), game_row("b", white_elo=None, result="*")], plies=plies)
     returned = curation.export_pgn(spark, folder, str(tmp_path / "out"))
-    files = tmp_path.glob("out/pgn/corpus_id=club/*.gz")
+    files = tmp_path.glob("out/pgn/corpus_id=club/*.pgn.gz")
     texts = [(text,) for file in files for text in cut_at_events(gzip.decompress(file.read_bytes()))]
     assert_same_rows(returned.select("pgn"), texts)
     parsed = parse_games(spark.createDataFrame(texts, "pgn string")).select("game_id", "result", "white_elo", "sans")

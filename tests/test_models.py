@@ -122,6 +122,21 @@ def test_recommendations_find_the_opening_that_was_held_back(spark, tmp_path):
     assert_same_rows(result.select("player", "place", "eco"), held_back)
 
 
+def test_recommendations_are_ranked_and_untried_but_rest_on_tried_openings(spark, folder):
+    tried = set(rows_of(run_sql(folder, with_definitions("SELECT player, eco FROM feed_seats WHERE is_latest"))))
+    result = learning.opening_recommendations(spark, folder).toArrow().to_pandas().sort_values(["player", "place"])
+    assert tried.isdisjoint(zip(result.player, result.eco))
+    assert tried.issuperset(zip(result.player, result.because_of))
+    assert (result.place == result.groupby("player").cumcount() + 1).all()
+    assert not (result.groupby("player").score.diff() > 0).any()
+
+
+def test_few_performances_are_flagged_and_only_from_sound_games(spark, folder, moves):
+    sides = set(moves[["corpus_id", "game_id", "side"]].itertuples(index=False, name=None))
+    flagged = rows_of(learning.engine_like_play(spark, folder).select("corpus_id", "game_id", "side"))
+    assert len(set(flagged) & sides) == len(flagged) < 0.02 * len(sides)
+
+
 def test_a_planted_engine_is_the_most_suspicious(spark, tmp_path):
     chance, plies = random.Random(5), []
     for number in range(60):

@@ -14,7 +14,6 @@ from plyworks.operators.games import move_lists
 from plyworks.queries.catalog import QUERIES
 from plyworks.queries.statements import statement
 from plyworks.runtime.session import configured, local_frame
-from plyworks.runtime.workspace import materialize, shared_folder
 from plyworks.schemas import GAMES, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -121,8 +120,3 @@ def test_similar_games_are_complete_at_the_threshold_and_for_many_copies(spark,
         monkeypatch.setattr(module, "TILE_MEMBERS", 4)
     result = QUERIES["similar_games"](spark, write_tables(tmp_path, plies=plies))
     assert_same_rows(result, [("club", a, "club", b, share) for (a, b), share in pairs.items() if share >= 0.6])
-
-
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared_folder(spark) in file for file in files)

@@ -62,12 +62,12 @@ def test_an_alert_waits_for_the_earlier_ply(spark, tmp_path):
 def test_a_batch_of_files_that_runs_twice_counts_once(spark, tmp_path):
     landed = Path(tmp_path, "inbox/corpus-club")
     landed.mkdir(parents=True)
-    (landed / "1.pgn").write_text(game_text())
+    (landed / "club night.pgn").write_text(game_text())
     (landed / "2.pgn.zst").write_text("not compressed")
     job = FileIngestion(spark, str(tmp_path))
     for _ in range(2):
         job.ingest_batch(list_files(spark, [str(landed)]), 0)
-    assert rows_of(job.result()) == [(1, "club", 1, 2, 0, "unknown")]
+    assert rows_of(job.result().drop("file_id")) == [("club", 1, 2, 0, "unknown")]
     assert rows_of(job.read("broken_files").select("file_id")) == [(2,)]
 
 
