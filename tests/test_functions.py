@@ -1,4 +1,4 @@
-"""The column functions on hand-picked values, at their boundaries and on malformed input."""
+"""The column functions on made-up values, at their boundaries and on malformed input."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Reading PGN files: compression, line ends, encodings, ranges and damage."""
+"""Reading PGN files: compression, line ends, encodings, ranges and damage. The files here are made up."""
 
 import random
 

@@ -36,6 +36,7 @@ def test_special_moves_and_their_positions(spark):
 
 
 def test_replay_stops_at_the_first_unplayable_move(spark):
+    # Lines with deliberately garbled or illegal moves, made up for the test.
     playable = {
         "e4 zz Nf3": 1,
         "e4 d5 ed5": 2,

@@ -63,6 +63,7 @@ def test_a_batch_of_files_that_runs_twice_counts_once(spark, tmp_path):
     landed = Path(tmp_path, "inbox/corpus-club")
     landed.mkdir(parents=True)
     (landed / "club night.pgn").write_text(game_text())
+    # A deliberately corrupted file, made up for the test.
     (landed / "2.pgn.zst").write_text("not compressed")
     job = FileIngestion(spark, str(tmp_path))
     for _ in range(2):
