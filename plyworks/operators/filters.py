@@ -55,6 +55,25 @@ def within_limits(limits: Column, names: Iterable[str]) -> Column:
     return reduce(and_, (limits[name].isNull() | _DEMANDS[name](limits[name]) for name in names), F.lit(True))
 
 
+def filter_funnel(games: DataFrame, corpora: DataFrame) -> DataFrame:
+    """How many of each listed corpus's games fail each of its limits, and how many pass them all.
+
+    This shows why a corpus comes out smaller than expected. A game can fail several limits.
+    """
+    texts = ", ".join(f"nullif({name}, '') AS {name}" for name in _DEMANDS if name != "sample_rate")
+    rate = "if(sample_rate > 0 AND sample_rate < 1, sample_rate, NULL) AS sample_rate"
+    settings, limits = corpora.selectExpr("corpus_id", f"struct({texts}, {rate}) AS limits"), F.col("limits")
+    return (
+        games.join(settings, "corpus_id")
+        .groupBy("corpus_id")
+        .agg(
+            F.expr("count(*) AS game_count"),
+            *(F.count_if(~within_limits(limits, [name]).eqNullSafe(True)).alias(f"fail_{name}") for name in _DEMANDS),
+            F.count_if(within_limits(limits, _DEMANDS)).alias("kept"),
+        )
+    )
+
+
 def sample_games(games: DataFrame, rate: float) -> DataFrame:
     """The games whose ``bucket`` is below the rate.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyworks.operators import parsing
+from plyworks.operators import filters, parsing
 from plyworks.operators.validation import each_reason
 from plyworks.plans.maintenance import screen_texts
 from plyworks.runtime.workspace import application_folder, new_folder
@@ -14,14 +14,24 @@ from plyworks.sources.raw_folder import land_files, landed_file_ids
 from plyworks.sources.tables import Tables
 
 
-def scan_pgn_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land the archived files and read them as one text per game. Damaged ones are listed in ``broken_files``."""
-    output = output or new_folder(spark, "scan")
-    land_files(Tables(spark, folder).pgn_files, f"{output}/raw")
+def _scanned_texts(tables: Tables, output: str | None) -> DataFrame:
+    spark, output = tables.spark, output or new_folder(tables.spark, "scan")
+    land_files(tables.pgn_files, f"{output}/raw")
     files = pgn_files.list_files(spark, [f"{output}/raw"])
     blocks = pgn_files.stage_blocks(files, application_folder(spark, "blocks")).withColumns(landed_file_ids("path"))
     pgn_files.broken_files(blocks).write.parquet(f"{output}/broken_files")
-    return pgn_files.game_texts(blocks).select("file_id", "pgn")
+    return pgn_files.game_texts(blocks)
+
+
+def scan_pgn_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Land the archived files and read them as one text per game. Damaged ones are listed in ``broken_files``."""
+    return _scanned_texts(Tables(spark, folder), output).select("file_id", "pgn")
+
+
+def filter_funnel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How many games in each corpus's files each of its filters would turn away, without ingesting them."""
+    tables = Tables(spark, folder)
+    return filters.filter_funnel(parsing.parse_games(_scanned_texts(tables, output)), tables.corpora)
 
 
 def split_pgn_blobs(spark: SparkSession, folder: str) -> DataFrame:

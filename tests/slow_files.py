@@ -68,22 +68,29 @@ def bucket(game_id: str) -> float:
     return ((total + 2**31) % 2**32 - 2**31) % 100_000 / 100_000
 
 
-def kept(folder: str, source_types: list[str], replayed_only: bool = False, use_dates: bool = False) -> list[dict]:
-    """The parsed games that pass the filters of their corpus."""
+def failed_limits(game: dict, corpus: dict) -> dict[str, bool]:
+    """For each setting of a corpus, whether it turns the game away."""
+    rate, day, first, last = corpus["sample_rate"] or 0, game["game_date"], corpus["date_from"], corpus["date_to"]
+    return {
+        "rating_band": corpus["rating_band"] not in (None, "", game["rating_band"]),
+        "time_control": corpus["time_control"] not in (None, "", game["time_control"]),
+        "date_from": bool(first) and (day is None or day < first),
+        "date_to": bool(last) and (day is None or day > last),
+        "sample_rate": 0 < rate < 1 and bucket(game["game_id"]) >= rate,
+    }
+
+
+def with_corpus(folder: str) -> list[tuple[dict, dict]]:
+    """Each parsed game of a listed corpus, with that corpus's row."""
     corpora = {row["corpus_id"]: row for row in read_table(folder, "corpora").to_pylist()}
+    return [(game, corpora[game["corpus_id"]]) for game in parsed(folder) if game["corpus_id"] in corpora]
 
-    def passes(game: dict, corpus: dict) -> bool:
-        rate, day = corpus["sample_rate"] or 0, game["game_date"]
-        checks = [
-            corpus["source_type"] in source_types,
-            corpus["replay"] or not replayed_only,
-            all(corpus[name] in (None, "", game[name]) for name in ("rating_band", "time_control")),
-            not 0 < rate < 1 or bucket(game["game_id"]) < rate,
-            not (use_dates and corpus["date_from"]) or (day and day >= corpus["date_from"]),
-            not (use_dates and corpus["date_to"]) or (day and day <= corpus["date_to"]),
-        ]
-        return all(checks)
 
+def kept(folder: str, source_types: list[str], replayed_only: bool = False, use_dates: bool = False) -> list[dict]:
+    """The parsed games that pass the filters of their corpus."""
     return [
-        game for game in parsed(folder) if game["corpus_id"] in corpora and passes(game, corpora[game["corpus_id"]])
+        game
+        for game, corpus in with_corpus(folder)
+        if corpus["source_type"] in source_types and (corpus["replay"] or not replayed_only)
+        if not any(fails for name, fails in failed_limits(game, corpus).items() if use_dates or "date_" not in name)
     ]

@@ -1,5 +1,6 @@
 """The ingestion job: what it writes, what it replaces and what it leaves behind."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from plyworks.operators.filters import CorpusFilter
 from plyworks.plans.ingestion import IngestRequest, ingest, ingest_texts
-from plyworks.queries import ingestion, streams
+from plyworks.queries import ingestion, parsing, streams
 from plyworks.queries.statements import with_definitions
 from plyworks.runtime.folders import exists
 from plyworks.runtime.session import local_frame
@@ -68,6 +69,15 @@ def test_date_bounds_apply_on_request(spark, folder):
     assert_same_rows(result, columns(slow_files.kept(folder, ["monthly", "upload"], use_dates=True), result.columns))
 
 
+def test_the_funnel_counts_what_each_limit_turns_away(spark, folder):
+    counts = defaultdict(list)
+    for game, corpus in slow_files.with_corpus(folder):
+        failures = slow_files.failed_limits(game, corpus).values()
+        counts[game["corpus_id"]].append([1, *failures, not any(failures)])
+    expected = [(corpus_id, *map(sum, zip(*rows))) for corpus_id, rows in counts.items()]
+    assert_same_rows(parsing.filter_funnel(spark, folder), expected)
+
+
 def test_replay_fills_in_positions(spark, odd):
     expected = ply_rows(slow_files.kept(odd, ["monthly", "upload"], replayed_only=True), replay=True)
     assert_same_rows(ingestion.ingest_with_replay(spark, odd), columns(expected, PLIES.names))
