@@ -26,7 +26,7 @@ from plyworks.runtime.workspace import materialize
 
 THRESHOLD = 0.5
 
-_STEM_LETTERS = (4, 6)
+_STEM_LETTERS = (3, 5, 7)
 # The weight of an imagined clean neighbour, which keeps a few distant examples from deciding the vote.
 _BENEFIT_OF_DOUBT = 0.5
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
@@ -81,18 +81,20 @@ def fit_toxicity(
     max_postings: int = 2_000_000,
     max_terms: int = 20_000,
     min_evidence: float = 19.5,
+    min_ratio: float = 10.0,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and calibrate their votes.
 
     The examples are a sample by hash of at most ``max_examples`` documents with ``max_postings`` distinct terms
     between them, which bounds what is broadcast. Of near copies with the same label one is kept. Terms are the
-    ``max_terms`` most telling ones whose G statistic reaches ``min_evidence``; the default is p = 0.00001. Their
-    document frequencies are counted over all documents. Null labels are ignored, and a document labelled both
-    ways is toxic. Without any example, every text scores 1/3.
+    ``max_terms`` most telling of those that are ``min_ratio`` times as common under one label as under the other
+    and whose G statistic reaches ``min_evidence``; the default is p = 0.00001. Their document frequencies are
+    counted over all documents. Null labels are ignored, and a document labelled both ways is toxic. Without any
+    example, every text scores 1/3.
     """
     texts = ids_and_texts(documents)
     examples = _sample_examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples, max_terms, min_evidence)
+    vocabulary = _telling_terms(examples, max_terms, min_evidence, min_ratio)
     indexed = _index(examples, vocabulary, _inverse_frequencies(texts, vocabulary), max_postings)
     shared = documents.sparkSession.sparkContext.broadcast(indexed)
 
@@ -132,7 +134,7 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     return sample.join(F.broadcast(originals), "doc_id").drop("mark")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> pa.Array:
+def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_ratio: float) -> pa.Array:
     """The terms whose presence depends on the label, by the likelihood-ratio test."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +150,10 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     all_toxic, all_clean = map(F.lit, examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first())
     toxic, clean = F.sum("toxic"), F.sum("clean")
     evidence = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
-    tallies = examples.mapInArrow(tally, "term string, toxic long, clean long")
-    telling = tallies.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
+    shares = toxic * all_clean, clean * all_toxic
+    is_telling = (evidence >= min_evidence) & (F.greatest(*shares) >= min_ratio * F.least(*shares))
+    tallies = examples.mapInArrow(tally, "term string, toxic long, clean long").groupBy("term")
+    telling = tallies.agg(evidence.alias("evidence"), is_telling.alias("is_telling")).where("is_telling")
     return pa.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
 
 
