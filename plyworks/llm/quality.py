@@ -5,6 +5,7 @@ found by expectation-maximisation (Dawid and Skene, 1979). Texts are only ever t
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -16,6 +17,8 @@ from plyworks.functions.arrays import computed_once
 from plyworks.llm.words import WORD, ids_and_texts
 from plyworks.runtime.workspace import materialize
 
+BAD, ABSTAIN, GOOD = -1, 0, 1
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -30,65 +33,86 @@ STOP_WORDS = (
 # At most 3 ** _MAX_RULES patterns of votes can occur, which bounds the table that the model is fitted to.
 _MAX_RULES = 12
 _FIRST_ACCURACY = 0.7
-_ACCURACY_RANGE = (0.5, 0.99)
+_LEAST_ERROR = 0.001
 _MAX_ITERATIONS = 200
 
 
 class Rule(NamedTuple):
-    """SQL conditions, on the columns of ``text_signals``, under which a rule votes. Otherwise it abstains."""
+    """A rule votes on a ``measure``, an SQL expression over ``text_signals``, that is ``good`` or ``bad``.
+
+    Those two are the rest of an SQL comparison. If neither holds, the rule abstains.
+    """
 
     name: str
+    measure: str
+    good: str
     bad: str
-    good: str = "false"
 
     def vote(self) -> Column:
-        return F.expr(f"CASE WHEN n_words = 0 THEN 0 WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
+        decided = f"WHEN {self.measure} {self.bad} THEN {BAD} WHEN {self.measure} {self.good} THEN {GOOD}"
+        return F.expr(f"CASE WHEN n_words = 0 THEN {ABSTAIN} {decided} ELSE {ABSTAIN} END")
 
 
 RULES = (
-    Rule("stop_words", bad="n_stop_words < 0.04 * n_words", good="n_stop_words >= 0.12 * n_words"),
-    Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words <= 0.1 * n_words"),
-    Rule("symbols", bad="n_symbols > 0.1 * n_words"),
-    Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
-    Rule("word_length", bad="word_chars / n_words NOT BETWEEN 3 AND 10", good="word_chars / n_words BETWEEN 4 AND 7"),
-    Rule("sentences", bad="n_ended_lines < 0.3 * n_lines", good="n_ended_lines >= 0.9 * n_lines"),
-    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words", good="n_repeat_words <= 0.1 * n_words"),
+    Rule("stop_words", "n_stop_words / n_words", good=">= 0.12", bad="< 0.05"),
+    Rule("plain_words", "n_odd_words / n_words", good="<= 0.1", bad="> 0.25"),
+    Rule("symbols", "n_symbols / n_words", good="<= 0.02", bad="> 0.1"),
+    Rule("capitals", "n_capitals / word_chars", good="<= 0.1", bad="> 0.3"),
+    Rule("word_length", "word_chars / n_words", good="BETWEEN 4 AND 7", bad="NOT BETWEEN 3 AND 10"),
+    Rule("sentences", "n_ended_lines / n_lines", good=">= 0.9", bad="< 0.3"),
+    Rule("repeated_lines", "n_dup_lines / n_lines", good="<= 0.1", bad="> 0.35"),
+    Rule("repeated_phrases", "n_repeat_words / n_words", good="<= 0.1", bad="> 0.35"),
 )
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the chance that it is right when it votes."""
+    """The share of good documents, and for each rule how often its vote is right on good ones and on bad ones."""
 
     prior: float
-    accuracies: tuple[float, ...]
+    accuracies: tuple[tuple[float, float], ...]
 
     @classmethod
     def fit(cls, patterns: Sequence[tuple[Sequence[int], int]], n_rules: int) -> Self:
-        """Fit to patterns of votes (1 good, -1 bad, 0 abstained), each with its number of documents.
-
-        No rule is taken to be worse than chance, which settles which class is the good one, or to be infallible.
-        """
-        model, (lowest, highest) = cls(0.5, (_FIRST_ACCURACY,) * n_rules), _ACCURACY_RANGE
+        """Fit to patterns of votes, each with its number of documents, starting from a plain majority vote."""
+        model = cls(0.5, ((_FIRST_ACCURACY, _FIRST_ACCURACY),) * n_rules)
         for _ in range(_MAX_ITERATIONS):
-            good, documents, right, cast = 1.0, 2, [_FIRST_ACCURACY] * n_rules, [1] * n_rules
-            for votes, count in patterns:
-                posterior = 1 / (1 + math.exp(-model.log_odds(votes)))
-                good, documents = good + count * posterior, documents + count
-                for rule, vote in enumerate(votes):
-                    if vote:
-                        right[rule] += count * (posterior if vote > 0 else 1 - posterior)
-                        cast[rule] += count
-            accuracies = tuple(min(max(hits / votes, lowest), highest) for hits, votes in zip(right, cast))
-            earlier, model = model, cls(good / documents, accuracies)
-            if math.dist((earlier.prior, *earlier.accuracies), (model.prior, *accuracies)) < 1e-9:
+            earlier, model = model, model._improved(patterns)
+            if math.dist(sum(earlier.accuracies, (earlier.prior,)), sum(model.accuracies, (model.prior,))) < 1e-9:
                 break
         return model
 
-    def log_odds(self, votes):
-        """The log odds of a good document, from a sequence of votes or from an array column of them."""
-        return sum(votes[rule] * _logit(accuracy) for rule, accuracy in enumerate(self.accuracies)) + _logit(self.prior)
+    def weights(self) -> list[dict[int, float]]:
+        """What each vote of each rule adds to the log odds. No rule counts as worse than chance."""
+        return [
+            {
+                GOOD: max(math.log(on_good / (1 - on_bad)), 0.0),
+                BAD: min(math.log((1 - on_good) / on_bad), 0.0),
+                ABSTAIN: 0.0,
+            }
+            for on_good, on_bad in self.accuracies
+        ]
+
+    def posterior(self, votes: Column) -> Column:
+        """The probability that a document is good, given the array of its votes."""
+        by_vote = (F.lit([weight[vote] for vote in (BAD, ABSTAIN, GOOD)]) for weight in self.weights())
+        log_odds = sum(weights[votes[rule] - BAD] for rule, weights in enumerate(by_vote)) + _logit(self.prior)
+        return 1 / (1 + F.exp(-log_odds))
+
+    def _improved(self, patterns: Sequence[tuple[Sequence[int], int]]) -> Self:
+        """Share each pattern's documents between good and bad, then count how often each rule was right."""
+        weights, on_good, on_bad, n_good, n_all = self.weights(), Counter(), Counter(), 1, 2
+        for votes, count in patterns:
+            log_odds = _logit(self.prior) + sum(weight[vote] for weight, vote in zip(weights, votes))
+            good = count / (1 + math.exp(-log_odds))
+            n_good, n_all = n_good + good, n_all + count
+            on_good.update(dict.fromkeys(enumerate(votes), good))
+            on_bad.update(dict.fromkeys(enumerate(votes), count - good))
+        accuracies = (
+            (_accuracy(on_good[rule, GOOD], on_good[rule, BAD]), _accuracy(on_bad[rule, BAD], on_bad[rule, GOOD]))
+            for rule in range(len(weights))
+        )
+        return type(self)(n_good / n_all, tuple(accuracies))
 
 
 def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
@@ -106,7 +130,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_quali
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     return (
         voted.withColumn("base_failed", F.expr(base_failed))
-        .withColumn("quality", 1 / (1 + F.exp(-model.log_odds(F.col("votes")))))
+        .withColumn("quality", model.posterior(F.col("votes")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
         .withColumn("votes", F.struct(*(F.col("votes")[index].alias(rule.name) for index, rule in enumerate(rules))))
     )
@@ -144,6 +168,11 @@ def text_signals(documents: DataFrame) -> DataFrame:
     )
 
 
+def _accuracy(right: float, wrong: float) -> float:
+    """The share of right votes, steadied by one imagined vote and short of certainty."""
+    return min(max((right + _FIRST_ACCURACY) / (right + wrong + 1), _LEAST_ERROR), 1 - _LEAST_ERROR)
+
+
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
