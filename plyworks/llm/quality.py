@@ -13,7 +13,6 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.arrays import computed_once
 from plyworks.llm.words import WORD, ids_and_texts
 from plyworks.runtime.workspace import materialize
 
@@ -33,6 +32,7 @@ STOP_WORDS = (
 # At most 3 ** _MAX_RULES patterns of votes can occur, which bounds the table that the model is fitted to.
 _MAX_RULES = 12
 _FIRST_ACCURACY = 0.7
+_ENDS_SENTENCE = r"""(?s)\A.*+(?<=[.!?…。]["')”»]?\s{0,3})"""
 _LEAST_ERROR = 0.001
 _MAX_ITERATIONS = 200
 
@@ -55,7 +55,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("stop_words", "n_stop_words / n_words", good=">= 0.12", bad="< 0.05"),
-    Rule("plain_words", "n_odd_words / n_words", good="<= 0.1", bad="> 0.25"),
+    Rule("plain_words", "n_odd_runs / n_words", good="<= 0.1", bad="> 0.25"),
     Rule("symbols", "n_symbols / n_words", good="<= 0.02", bad="> 0.1"),
     Rule("capitals", "n_capitals / word_chars", good="<= 0.1", bad="> 0.3"),
     Rule("word_length", "word_chars / n_words", good="BETWEEN 4 AND 7", bad="NOT BETWEEN 3 AND 10"),
@@ -142,28 +142,29 @@ def text_signals(documents: DataFrame) -> DataFrame:
     - ``n_words``, and ``word_chars``, their code points; ``n_symbols``, the characters of ``#*$%&|<>``.
     - ``n_lines`` with a word; ``n_dup_lines`` equal an earlier one; ``n_ended_lines`` end like a sentence.
     - ``n_repeat_words`` lie in a run of three words that the text has more than once.
-    - ``n_stop_words``; ``n_odd_words`` have a digit, a symbol or doubled ``!?``; ``n_capitals``.
+    - ``n_stop_words``; ``n_odd_runs`` of digits, symbols or several ``!?``; ``n_capitals``.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, marks = map(F.col, ("text", "words", "lines", "marks"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_symbols": F.regexp_count(marks, F.lit(r"[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _covered_words(F.col("repeats")),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike("(?s)\\A.*[.!?…。][\"')”»]?\\s*+\\z"))),
+        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(_ENDS_SENTENCE))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
-        "n_odd_words": F.regexp_count(text, F.lit(r"(?:[0-9#*$%&|<>=_~^{}\\]|[!?]{2})\S*+")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_odd_runs": F.regexp_count(marks, F.lit(r"[0-9#*$%&|<>=_~^{}\\]+|[!?]{2,}")),
+        "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
     }
-    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (
         ids_and_texts(documents)
-        .withColumn("words", computed_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
-        .withColumn("phrases", computed_once(_sorted_phrases(words)))
-        .withColumn("repeats", computed_once(_repeated_starts(F.col("phrases"))))
-        .withColumn("lines", computed_once(with_words))
+        .withColumn("words", F.array_remove(F.split(text, r"\s+"), ""))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+        .withColumn("marks", F.regexp_replace(text, "[a-z ,.]+", " "))
+        .withColumn("hashed", _hashed_phrases(words))
+        .withColumn("suspects", _suspect_phrases(words, F.col("hashed")))
+        .withColumn("repeats", _repeated_starts(F.col("suspects")))
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
@@ -177,19 +178,35 @@ def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every run of three words with its ``start``. Sorting puts equal runs side by side in n log n steps."""
+def _phrase(words: Column, start: Column) -> list[Column]:
+    return [words[start], words[start + 1], words[start + 2]]
 
-    def phrase(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("words"), start.alias("start"))
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), phrase))
+def _hashed_phrases(words: Column) -> Column:
+    """Every run of three words as a long of half a hash and its start. Longs sort far faster than texts."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    keys = F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*_phrase(words, start)), 32) + start)
+    return F.sort_array(keys)
+
+
+def _suspect_phrases(words: Column, hashed: Column) -> Column:
+    """The runs whose hash occurs more than once, spelled out with their ``start``, and equal ones side by side."""
+
+    def shares_hash(key: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(hashed, rank + step)), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_phrase(words, start)).alias("words"), start.alias("start"))
+
+    return F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled))
 
 
 def _repeated_starts(phrases: Column) -> Column:
     def is_repeated(phrase: Column, rank: Column) -> Column:
-        before, after = (F.get(phrases, rank + step)["words"] for step in (-1, 1))
-        return phrase["words"].eqNullSafe(before) | phrase["words"].eqNullSafe(after)
+        before, after = (F.get(phrases, rank + step)["words"] == phrase["words"] for step in (-1, 1))
+        return before | after
 
     return F.sort_array(F.filter(phrases, is_repeated)["start"])
 
