@@ -171,14 +171,15 @@ def _furniture(reader: _Reader) -> set[_Element]:
     """The blocks that are marked as menus, adverts, comments and the like, or lie inside such a block.
 
     A marked block that holds a headline and most of the text only wraps the page, as ``<div class="has-sidebar">``
-    does. Headings in a header are spared, since an article may have a header of its own.
+    does, and so does a header that is never closed. Headings in a header are spared, since an article may have one.
     """
     characters = [0, *accumulate(len(text) for text, _, _ in reader.lines)]
     headlines = [0, *accumulate(block.tag == "h1" for _, block, _ in reader.lines)]
-    marked, in_header = set(), set()
+    marked, in_header, left_open = set(), set(), set(reader.open_blocks)
     for block in reader.blocks:
         has_most = 2 * (characters[block.end] - characters[block.first]) > characters[-1]
-        counts = block.is_furniture and not (has_most and headlines[block.end] > headlines[block.first])
+        may_wrap = block in left_open if block.is_header else headlines[block.end] > headlines[block.first]
+        counts = block.is_furniture and not (has_most and may_wrap)
         if block.parent in marked or (counts and not block.is_header):
             marked.add(block)
         elif block.parent in in_header or counts:
