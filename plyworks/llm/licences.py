@@ -42,6 +42,8 @@ def scan_licences(
     the better match stays, then the longer, then the first by name, and a licence is listed once. A null or empty
     text has no match, repeated rows give repeated results, and other columns are ignored. Nothing is shuffled.
     """
+    if not 0 < min_dice <= 1:
+        raise ValueError(f"min_dice must be above 0 and at most 1, got {min_dice}")
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(templates, min_dice)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.llm.joins import look_up
+from plyworks.llm.words import text_or_empty
 
 # Words that mark gambling, pharmacy, adult, advertising and spam sites when they stand alone in a URL.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -21,7 +22,7 @@ def page_outcomes(
     whole text is its article: it is bad if that is toxic or of low quality. A URL with a spam word is bad anyway.
     """
     marks = labels.select("doc_id", F.expr("int(quality) = 0 OR int(toxic) = 1 AS bad"))
-    contents = documents.select("doc_id", _content(F.col("text").cast("string")).alias("content"))
+    contents = documents.select("doc_id", _content(text_or_empty("text")).alias("content"))
     marked = contents.join(marks, "doc_id").groupBy("content").agg(F.max("bad").alias("bad"))
     reviewed = marked.withColumn("bad", F.when(F.col("content") != _content(F.lit("")), F.col("bad")))
     article = F.substring_index(F.regexp_extract("html", r"(?s)<article\b[^>]*+>(.*)", 1), "</article>", 1)

@@ -6,7 +6,6 @@ Vectors therefore span the terms, words and word stems, whose frequency differs
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
