@@ -1,8 +1,9 @@
 """Session settings and small helpers around the session."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,12 @@ MAX_CONCURRENT_JOBS = 8
 SMALL_BYTES_PER_CORE = 2 * 2**20
 SMALL_TEXT_BYTES_PER_CORE = 16 * 2**20
 
+# Set to true, this has every input planned as a large one, so that small tests see the plans of production.
+ALWAYS_LARGE_SETTING = "spark.plyworks.planForLargeInputs"
+
+# Left at its default, this has Spark start one task per file or folder just to list them.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +59,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark lists many files or folders with one task per core."""
+    return configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The shuffle width that the session's owner chose for the size of their data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the sources that the rows are computed from, as Spark knows it without running a job."""
+    if rows.sparkSession.conf.get(ALWAYS_LARGE_SETTING, "false") == "true":
+        return sys.maxsize
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 

@@ -100,6 +100,15 @@ class Stores:
             return fs.HadoopFileSystem(f"hdfs://{authority}", 0, extra_conf=own), ""
         return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
 
+    def files(self, location: str) -> list[tuple[str, int]]:
+        """The location and size of a file, or of every file below a folder, whatever its name."""
+        store, path = self.locate(location)
+        found = store.get_file_info(path)
+        if found.type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"{location} does not exist")
+        listed = [found] if found.is_file else store.get_file_info(fs.FileSelector(path, recursive=True))
+        return sorted((location + file.path.removeprefix(path), file.size) for file in listed if file.is_file)
+
     def write(self, location: str, content: bytes | pa.Buffer) -> None:
         """Write a file that appears under its name only when it is complete, so a repeated task does no harm."""
         store, path = self.locate(location)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -55,14 +55,29 @@ def _application_root(spark: SparkSession, shared: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder that is removed when the block ends, whether or not it fails."""
-    folder = new_folder(spark, label)
+def scratch_folder(spark: SparkSession, label: str, inside: str | None = None) -> Iterator[str]:
+    """A new folder, by default in the shared one, that is removed when the block ends, whether or not it fails."""
+    folder = qualified(spark, f"{inside or shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     try:
         yield folder
     finally:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def marked_until_done(spark: SparkSession, marks: Sequence[str]) -> Iterator[None]:
+    """Write empty files as marks, and remove them only if the block ends without failing."""
+    located = [hadoop_path(spark, mark) for mark in marks]
+    for file_system, path in located:
+        file_system.create(path, True).close()
+    yield
+    for file_system, path in located:
+        file_system.delete(path, False)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,10 +86,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage, keeps them safe from the loss of executors and tells the optimizer their true
     size. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = application_folder(spark, "step")
+    return _written(rows, application_folder(rows.sparkSession, "step"))
+
+
+class Iterate:
+    """The changing state of an iteration. Each version is materialized, and the one before it is then removed."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        superseded, self._folder = self._folder, application_folder(rows.sparkSession, "step")
+        stored = _written(rows, self._folder)
+        if superseded:
+            _remove_own(rows.sparkSession, superseded)
+        return stored
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.options(**PARQUET_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager

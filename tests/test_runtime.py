@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from plyworks.runtime.folders import exists
 from plyworks.runtime.session import configured, run_together
-from plyworks.runtime.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from plyworks.runtime.workspace import CHECKPOINT_SETTING, Iterate, materialize, shared_folder
 
 
 def session_on(master: str, **settings: str) -> SimpleNamespace:
@@ -27,6 +28,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark) in file for file in files)
 
 
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    state = Iterate()
+    first = state.advance(spark.range(3))
+    superseded = first.inputFiles()
+    second = state.advance(first.selectExpr("id + 1 AS id"))
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+    assert superseded and not any(exists(spark, file) for file in superseded)
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "spark.plyworks.crowdedRows": "5"}
     before = [spark.conf.get(key, None) for key in changes]
