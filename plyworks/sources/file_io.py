@@ -1,19 +1,17 @@
-"""Byte-level file access inside tasks, in bounded memory whatever the size of a file.
+"""Byte-level file access inside tasks. Memory is bounded by the longest game, whatever the size of a file.
 
 Spark's text reader takes a single record separator and cannot tell which file was damaged. PGN files mix
 three line-end styles and are often truncated, so tasks read the bytes here and leave the rest to Spark.
 """
 
-import re
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
+
+from plyworks.runtime.stores import Stores
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,32 +19,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COMPRESSED_SUFFIX = ".zst"
 BLOCK_BYTES = 2**18
 
+# A text is one row. A file that goes on for longer than this without a new game is reported as broken.
+MAX_GAME_BYTES = 2**26
+
 # A game starts at an Event tag that follows an empty line, in any mix of LF, CRLF and CR.
 _EVENT = b"[Event "
 _EMPTY_LINE = (b"\n\n", b"\n\r", b"\r\r", b"\n\r\n", b"\r\r\n")
 _LOOK_BEHIND = max(map(len, _EMPTY_LINE))
 
-_COMPRESSED_READ_BYTES = 2**16
+# Four bytes of zstd can stand for 128 KiB, so this many give at most 16 MiB at once.
+_FED_BYTES = 2**9
 _MAX_WINDOW_BYTES = 2**31
-_BLOCKS_PER_BATCH = 32
-
-# Hadoop's names for stores that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-class _Stores:
-    """Arrow file systems for Hadoop-style locations, connected once per task."""
+_BATCH_BYTES = 2**23
 
-    def __init__(self) -> None:
-        self._connected: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def locate(self, location: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", location).groups("")
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if root not in self._connected:
-            self._connected[root] = fs.FileSystem.from_uri(root)
-        store, prefix = self._connected[root]
-        return store, prefix.rstrip("/") + path
+class _EndlessGameError(ValueError):
+    pass
 
 
 def _game_start(data: bytes | bytearray, offset: int) -> int:
@@ -67,22 +55,26 @@ def _seek_game(file: pa.NativeFile, start: int, stop: int) -> int:
     return stop
 
 
-def _plain_chunks(file: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
-    """The bytes of the games that start within a range; the last one is read to its end."""
+def _plain_chunks(file: pa.NativeFile, share: int, shares: int) -> Iterator[bytes]:
+    """The bytes of the games that start within one of several equal ranges; the last one is read to its end."""
+    start, stop = (file.size() * edge // shares for edge in (share, share + 1))
     first = _seek_game(file, start, stop) if start else 0
     last = _seek_game(file, stop, file.size()) if first < stop else first
     for offset in range(first, last, BLOCK_BYTES):
         yield file.read_at(min(BLOCK_BYTES, last - offset), offset)
 
 
-def _decompressed_chunks(store: fs.FileSystem, path: str) -> Iterator[bytes]:
-    """The content of all zstd frames of a file. Raises ``ZstdError`` unless the last one is complete."""
+def decompressed_chunks(file: pa.NativeFile) -> Iterator[bytes]:
+    """All zstd frames of a file, at most ``BLOCK_BYTES`` at a time. Raises ``ZstdError`` unless the last is whole."""
     decompressor, frame = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES), None
-    with store.open_input_stream(path, compression=None, buffer_size=_BLOCKS_PER_BATCH * BLOCK_BYTES) as file:
-        while data := file.read(_COMPRESSED_READ_BYTES):
+    while compressed := file.read(_BATCH_BYTES):
+        for offset in range(0, len(compressed), _FED_BYTES):
+            data = compressed[offset : offset + _FED_BYTES]
             while data:
                 frame = frame or decompressor.decompressobj()
-                yield frame.decompress(data)
+                content = frame.decompress(data)
+                for start in range(0, len(content), BLOCK_BYTES):
+                    yield content[start : start + BLOCK_BYTES]
                 data, frame = (frame.unused_data, None) if frame.eof else (b"", frame)
     if frame:
         raise zstandard.ZstdError("the file ends in the middle of a frame")
@@ -98,53 +90,41 @@ def _whole_games(chunks: Iterable[bytes]) -> Iterator[bytes]:
             yield bytes(pending[:cut])
             del pending[:cut]
             unsearched = 0
+        if len(pending) > BLOCK_BYTES + MAX_GAME_BYTES:
+            raise _EndlessGameError(f"no new game starts within {MAX_GAME_BYTES} bytes")
     if pending:
         yield bytes(pending)
 
 
-def _read_share(stores: _Stores, path: str, share: int, shares: int) -> Iterator[dict]:
-    """One task's share of a file: a byte range if it is plain, else every so many blocks."""
+def _read_share(stores: Stores, path: str, share: int, shares: int) -> Iterator[dict]:
+    """The blocks of a range of a plain file or of a whole compressed one, and last an error if it is broken."""
     store, name = stores.locate(path)
-    if not path.endswith(COMPRESSED_SUFFIX):
-        with store.open_input_file(name) as file:
-            start, stop = (file.size() * edge // shares for edge in (share, share + 1))
-            yield from ({"path": path, "block": block} for block in _whole_games(_plain_chunks(file, start, stop)))
-        return
-    try:
-        # A damaged file must give no games at all, and a dry run is cheaper than taking rows back.
-        deque(_decompressed_chunks(store, name), maxlen=0)
-    except zstandard.ZstdError as error:
-        if share == 0:
+    with store.open_input_file(name) as file:
+        chunks = decompressed_chunks(file) if path.endswith(COMPRESSED_SUFFIX) else _plain_chunks(file, share, shares)
+        try:
+            yield from ({"path": path, "block": block} for block in _whole_games(chunks))
+        except (zstandard.ZstdError, _EndlessGameError) as error:
             yield {"path": path, "error": str(error)}
-        return
-    blocks = _whole_games(_decompressed_chunks(store, name))
-    yield from ({"path": path, "block": block} for block in islice(blocks, share, None, shares))
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``(path, share, shares)`` to rows of ``(path, block, error)``."""
+def read_blocks(stores: Stores, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of ``(path, share, shares)`` to rows of ``(path, block, error)``. A store's own errors are raised."""
     schema = pa.schema({"path": pa.string(), "block": pa.binary(), "error": pa.string()})
-    stores, rows = _Stores(), []
+    rows, size = [], 0
     for batch in batches:
         for part in batch.to_pylist():
             for row in _read_share(stores, **part):
                 rows.append(row)
-                if len(rows) == _BLOCKS_PER_BATCH:
+                size += sum(map(len, row.values()))
+                if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
+                    rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_files(stores: Stores, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write rows of ``(path, payload)`` as files. Each appears under its name only when it is complete."""
-    stores, attempt = _Stores(), TaskContext.get().taskAttemptId()
     for batch in batches:
         for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
-            store, name = stores.locate(path)
-            folder, _, file_name = name.rpartition("/")
-            hidden = f"{folder}/.{file_name}.{attempt}"
-            store.create_dir(folder)
-            with store.open_output_stream(hidden, compression=None) as file:
-                file.write(payload.as_buffer())
-            store.move(hidden, name)
+            stores.write(path, payload.as_buffer())
         yield batch.select(["path"])

@@ -1,30 +1,47 @@
 """Plain and zstd-compressed PGN files as one text per game."""
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.arrays import computed_once
 from plyworks.functions.text import decoded, trimmed
-from plyworks.runtime.folders import literal
-from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, local_frame, spread, task_count
+from plyworks.runtime.folders import literal, qualified
+from plyworks.runtime.session import SMALL_TEXT_BYTES_PER_CORE, local_frame, shuffle_partitions, spread
+from plyworks.runtime.stores import Stores
+from plyworks.runtime.workspace import materialize
 from plyworks.schemas import BINARY, LONG, STRING, TIMESTAMP, schema
 from plyworks.sources.file_io import COMPRESSED_SUFFIX, read_blocks
 
 RANGE_BYTES = 32 * 2**20
+FILES = schema(path=STRING, length=LONG)
 
-_MAX_DECODERS = 8
 _BLOCKS_PER_STAGED_FILE = 64
 _LISTING = schema(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _BLOCKS = schema(path=STRING, block=BINARY, error=STRING)
 
+# What a store keeps beside its files: Hadoop's checksums, and copies that are still being written.
+_NOT_CONTENT = re.compile(r"(/\.[^/]*\.crc|\._COPYING_)\Z")
+
 
 def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """``path`` and ``length`` of the given files and of all files below the given folders."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load(list(map(literal, locations))) if locations else local_frame(spark, [], _LISTING)
-    return listing.select("path", "length")
+    """``path`` and ``length`` of the given files and of all files below the given folders.
+
+    Unlike Spark's readers, this doesn't pass over names that begin with ``_`` or ``.``.
+    """
+    stores = Stores.of(spark)
+    files = (file for location in locations for file in stores.files(qualified(spark, location)))
+    rows = ({"path": path, "length": length} for path, length in files if not _NOT_CONTENT.search(path))
+    return local_frame(spark, rows, FILES)
+
+
+def unwatchable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder that ``watch_files`` never sees: a name on their path begins with ``_`` or ``.``."""
+    inside = F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
+    return list_files(spark, [folder]).where(inside.rlike("/[_.]") & (F.col("length") > 0))
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,22 +53,25 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
 def stage_blocks(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Decompress listed files into a table of small blocks of whole games, in a new folder.
 
-    A plain file is read in ranges by many tasks. A zstd stream can only be decoded from its start, but that is
-    much faster than storing its blocks, so a few tasks each decode a large one and store a share. All executors
-    can then take part in parsing, which costs the most by far. A file that doesn't decompress completely gives
-    one row with an ``error`` and no ``block``.
+    A plain file is read in ranges by many tasks. A zstd stream can only be decoded from its start, which one task
+    does once. All executors can then take part in parsing, which costs the most by far. A broken file gives one row
+    with an ``error`` and no ``block``; the blocks that it gave before it broke are left out.
     """
     spark = files.sparkSession
-    by_size = f"ceil(length / {range_bytes})"
-    shares = f"if(endswith(path, '{COMPRESSED_SUFFIX}'), least({by_size}, {_MAX_DECODERS}), {by_size})"
+    shares = f"if(endswith(path, '{COMPRESSED_SUFFIX}'), 1, ceil(length / {range_bytes}))"
     blocks = (
         files.where("length > 0")
         .selectExpr("path", f"{shares} AS shares", f"explode(sequence(0L, {shares} - 1)) AS share")
-        .repartition(task_count(files))
-        .mapInArrow(read_blocks, _BLOCKS)
+        .repartition(shuffle_partitions(spark))
+        .mapInArrow(partial(read_blocks, Stores.of(spark)), _BLOCKS)
     )
     blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_STAGED_FILE).parquet(folder)
-    return spread(spark.read.schema(_BLOCKS).parquet(literal(folder)), ["path", "block"], SMALL_TEXT_BYTES_PER_CORE)
+    staged = spark.read.schema(_BLOCKS).parquet(literal(folder))
+    errors = staged.where("error IS NOT NULL")
+    if errors.count():
+        errors = materialize(errors.dropDuplicates(["path"]))
+        staged = staged.join(errors, "path", "left_anti").union(errors)
+    return spread(staged, ["path", "block"], SMALL_TEXT_BYTES_PER_CORE)
 
 
 def game_texts(blocks: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The folder of raw PGN files: where a corpus's source lies, and how archived objects are put there."""
 
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.runtime.folders import make_folder, qualified
+from plyworks.runtime.stores import Stores
 from plyworks.sources.file_io import COMPRESSED_SUFFIX, write_files
 
 MONTHLY = "monthly"
@@ -51,7 +53,7 @@ def land_files(pgn_files: DataFrame, raw_folder: str) -> None:
     suffix = f"if(endswith(object_key, '{COMPRESSED_SUFFIX}'), '{COMPRESSED_SUFFIX}', '')"
     name = F.expr(f"concat('/corpus-', url_encode(corpus_id), '/', string(file_id), '.pgn', {suffix})")
     files = pgn_files.select(F.concat(F.lit(qualified(spark, raw_folder)), name).alias("path"), "payload")
-    files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    files.mapInArrow(partial(write_files, Stores.of(spark)), "path string").write.format("noop").mode("append").save()
 
 
 def landed_file_ids(path: Column | str) -> dict[str, Column]:

@@ -1,12 +1,15 @@
 """Reading PGN files: compression, line ends, encodings, ranges and damage. The files here are made up."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import zstandard
 
 from plyworks.queries import parsing
 from plyworks.runtime.folders import qualified
+from plyworks.runtime.stores import Stores
 from plyworks.sources import file_io, pgn_files
 from tests import slow_files
 from tests.compare import assert_same_rows, read_table
@@ -63,6 +66,36 @@ def test_a_file_damaged_near_its_end_gives_no_game_at_all(spark, tmp_path):
     )
 
 
+def test_a_large_compressed_file_is_given_to_one_task(spark, tmp_path, monkeypatch):
+    put(tmp_path, dump_pgn_zst=zstandard.compress(game_text(Note=random.Random(0).randbytes(9000).hex()).encode()))
+    tasks, read_blocks = spark.sparkContext.accumulator(0), file_io.read_blocks
+
+    def counting(stores, batches):
+        for batch in batches:
+            tasks.add(len(batch))
+            yield from read_blocks(stores, [batch])
+
+    monkeypatch.setattr(pgn_files, "read_blocks", counting)
+    assert pgn_files.game_texts(scan(spark, tmp_path, range_bytes=100)).count() == tasks.value == 1
+
+
+def test_a_task_decodes_once_and_in_bounded_memory(tmp_path, monkeypatch):
+    with zstandard.open(tmp_path / "endless.zst", "wb") as file:
+        for _ in range(1024):
+            file.write(b" " * 2**20)
+    decodes, decode = [], file_io.decompressed_chunks
+    monkeypatch.setattr(file_io, "decompressed_chunks", lambda file: decodes.append(file) or decode(file))
+    monkeypatch.setattr(file_io, "MAX_GAME_BYTES", 2**22)
+    share = pa.record_batch({"path": [f"file:{tmp_path}/endless.zst"], "share": [0], "shares": [1]})
+    tracemalloc.start()
+    sizes = list(map(len, decode(pa.OSFile(str(tmp_path / "endless.zst")))))
+    [rows] = file_io.read_blocks(Stores({}), [share])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sum(sizes), max(sizes), len(decodes)) == (2**30, file_io.BLOCK_BYTES, 1) and peak < 2**26
+    assert rows["error"].to_pylist() == ["no new game starts within 4194304 bytes"]
+
+
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 def test_blobs_are_cut_where_a_tag_line_follows_moves(spark, request, tables):
     folder, expected = request.getfixturevalue(tables), []
