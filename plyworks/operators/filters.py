@@ -55,23 +55,26 @@ def within_limits(limits: Column, names: Iterable[str]) -> Column:
     return reduce(and_, (limits[name].isNull() | _DEMANDS[name](limits[name]) for name in names), F.lit(True))
 
 
-def filter_funnel(games: DataFrame, corpora: DataFrame) -> DataFrame:
-    """How many of each listed corpus's games fail each of its limits, and how many pass them all.
+def filter_funnel(texts: DataFrame, broken_files: DataFrame, corpora: DataFrame) -> DataFrame:
+    """For every listed corpus, how many of its games fail each of its limits and how many pass them all.
 
-    This shows why a corpus comes out smaller than expected. A game can fail several limits.
+    This shows why a corpus comes out smaller than expected, so it also counts the ``tagless_texts`` and the
+    ``broken_files`` that give no game. ``texts`` are parsed with the tagless ones. A game can fail several limits.
     """
-    texts = ", ".join(f"nullif({name}, '') AS {name}" for name in _DEMANDS if name != "sample_rate")
+    given = ", ".join(f"nullif({name}, '') AS {name}" for name in _DEMANDS if name != "sample_rate")
     rate = "if(sample_rate > 0 AND sample_rate < 1, sample_rate, NULL) AS sample_rate"
-    settings, limits = corpora.selectExpr("corpus_id", f"struct({texts}, {rate}) AS limits"), F.col("limits")
-    return (
-        games.join(settings, "corpus_id")
-        .groupBy("corpus_id")
-        .agg(
-            F.expr("count(*) AS game_count"),
-            *(F.count_if(~within_limits(limits, [name]).eqNullSafe(True)).alias(f"fail_{name}") for name in _DEMANDS),
-            F.count_if(within_limits(limits, _DEMANDS)).alias("kept"),
-        )
-    )
+    settings, limits = corpora.selectExpr("corpus_id", f"struct({given}, {rate}) AS limits"), F.col("limits")
+    is_game = F.size("tags") > 0
+    conditions = {
+        "game_count": is_game,
+        **{f"fail_{name}": is_game & ~within_limits(limits, [name]).eqNullSafe(True) for name in _DEMANDS},
+        "kept": is_game & within_limits(limits, _DEMANDS),
+        "tagless_texts": ~is_game,
+    }
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    read = texts.join(settings, "corpus_id").groupBy("corpus_id").agg(*counts)
+    unread = broken_files.groupBy("corpus_id").agg(F.expr("count(*) AS broken_files"))
+    return corpora.select("corpus_id").join(read, "corpus_id", "left").join(unread, "corpus_id", "left").fillna(0)
 
 
 def sample_games(games: DataFrame, rate: float) -> DataFrame:

@@ -106,6 +106,14 @@ def explode_plies(parsed: DataFrame, replay: Column | bool = False) -> DataFrame
     return moves.withColumns(_ply_columns()).drop("pgn", "tags", "line", "sans", "comments", "steps", "index", "move")
 
 
+def move_annotations(texts: DataFrame) -> DataFrame:
+    """Each move's ``ply``, ``eval_cp`` and ``clock_ms``. It reads only the comments, neither tags nor moves."""
+    comments = movetext.raw_comments(_header_columns()["line"])
+    moves = texts.where(tags.has_tags("pgn")).select("*", F.posexplode(comments).alias("ply", "comment"))
+    values = {"eval_cp": annotations.eval_cp(F.col("comment")), "clock_ms": annotations.clock_ms(F.col("comment"))}
+    return moves.withColumns({"ply": F.expr("ply + 1"), **values}).drop("pgn", "comment")
+
+
 def think_times(texts: DataFrame) -> DataFrame:
     """Each move's true ``think_ms``: the fall of the mover's clock plus the increment that was added to it.
 

@@ -1,13 +1,12 @@
 """The ingestion job: raw PGN in, each corpus's games and plies folders out.
 
-A run overwrites everything that the store holds for its corpora and touches no other, so the remedy for a
-run that stopped halfway is to run it again.
+A run overwrites everything that the store holds for its corpora and touches no other. One that fails while it
+reads, parses or writes changes nothing; the remedy for one that stopped during the final swap is to run it again.
 """
 
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from plyworks.operators.filters import CorpusFilter, within_limits
 from plyworks.operators.parsing import explode_plies, parse_games
 from plyworks.runtime.folders import qualified
-from plyworks.runtime.session import local_frame, run_together
+from plyworks.runtime.session import local_frame
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BOOLEAN, DATED_GAMES, DOUBLE, STRING, schema
 from plyworks.sinks.corpus_store import CorpusStore
@@ -60,8 +59,8 @@ def ingest(requests: Sequence[IngestRequest], raw_folder: str, store: CorpusStor
     with scratch_folder(spark, "decompressed") as scratch:
         blocks = _with_settings(pgn_files.stage_blocks(files, scratch), local_frame(spark, settings, _SETTINGS))
         games = parse_games(pgn_files.game_texts(blocks)).where(within_limits(F.col("limits"), limit_names))
-        report = partial(_report_broken, pgn_files.broken_files(blocks), store, corpus_ids)
-        return run_together(spark, [report, partial(_store_parsed, games, replay, store, corpus_ids)])[0]
+        _store_parsed(games, replay, store, corpus_ids)
+        return _report_broken(pgn_files.broken_files(blocks), store, corpus_ids)
 
 
 def ingest_texts(

@@ -14,24 +14,26 @@ from plyworks.sources.raw_folder import land_files, landed_file_ids
 from plyworks.sources.tables import Tables
 
 
-def _scanned_texts(tables: Tables, output: str | None) -> DataFrame:
+def _scanned_blocks(tables: Tables, output: str | None) -> DataFrame:
     spark, output = tables.spark, output or new_folder(tables.spark, "scan")
     land_files(tables.pgn_files, f"{output}/raw")
     files = pgn_files.list_files(spark, [f"{output}/raw"])
     blocks = pgn_files.stage_blocks(files, application_folder(spark, "blocks")).withColumns(landed_file_ids("path"))
-    pgn_files.broken_files(blocks).write.parquet(f"{output}/broken_files")
-    return pgn_files.game_texts(blocks)
+    pgn_files.broken_files(blocks).write.mode("overwrite").parquet(f"{output}/broken_files")
+    return blocks
 
 
 def scan_pgn_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land the archived files and read them as one text per game. Damaged ones are listed in ``broken_files``."""
-    return _scanned_texts(Tables(spark, folder), output).select("file_id", "pgn")
+    return pgn_files.game_texts(_scanned_blocks(Tables(spark, folder), output)).select("file_id", "pgn")
 
 
 def filter_funnel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many games in each corpus's files each of its filters would turn away, without ingesting them."""
     tables = Tables(spark, folder)
-    return filters.filter_funnel(parsing.parse_games(_scanned_texts(tables, output)), tables.corpora)
+    blocks = _scanned_blocks(tables, output)
+    texts = parsing.parse_games(pgn_files.game_texts(blocks), keep_untagged=True)
+    return filters.filter_funnel(texts, pgn_files.broken_files(blocks), tables.corpora)
 
 
 def split_pgn_blobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +66,7 @@ def parse_plies(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Every move's evaluation in centipawns and remaining time in milliseconds."""
-    plies = parsing.explode_plies(parsing.parse_games(Tables(spark, folder).pgn_texts))
-    return plies.select("text_id", "ply", "eval_cp", "clock_ms")
+    return parsing.move_annotations(Tables(spark, folder).pgn_texts.select("text_id", "pgn"))
 
 
 def think_time_with_increment(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyworks.runtime.folders import exists, first_match, make_folder, matching
 from plyworks.runtime.session import run_together
+from plyworks.runtime.workspace import marked_until_done, scratch_folder
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, PLIES
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
 
@@ -20,23 +22,39 @@ BY_CORPUS_AND_SLICE = BY_CORPUS + BY_SLICE
 class CorpusStore:
     """Three tables in one folder. With the default layout they are::
 
-    games/corpus_id=.../year_month=.../rating_band=.../
-    plies/corpus_id=.../
-    broken_files/corpus_id=.../
+        games/corpus_id=.../year_month=.../rating_band=.../
+        plies/corpus_id=.../
+        broken_files/corpus_id=.../
+
+    A store that is often corrected can divide each corpus's plies into ``ply_buckets`` folders by game, so that a
+    correction rewrites just one. That is chosen when the store is first written, and the store remembers it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Sequence[str] = BY_CORPUS_AND_SLICE) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: Sequence[str] = BY_CORPUS_AND_SLICE, ply_buckets: int = 0
+    ) -> None:
         self.spark = spark
+        self.folder = folder
+        if exists(spark, f"{folder}/plies"):
+            ply_buckets = int((first_match(spark, folder, "ply-buckets-*") or "0").rpartition("-")[2])
+        self.ply_buckets = ply_buckets
         self.games = CorpusTable(spark, f"{folder}/games", DATED_GAMES, layout)
-        self.plies = CorpusTable(spark, f"{folder}/plies", PLIES)
+        self.plies = CorpusTable(spark, f"{folder}/plies", PLIES, [*BY_CORPUS, "bucket"] if ply_buckets else BY_CORPUS)
         self.broken_files = CorpusTable(spark, f"{folder}/broken_files", BROKEN_FILES)
 
     def with_games(self, corpus_ids: Sequence[str]) -> set[str]:
         """Those of the given corpora that have any game."""
         return set(corpus_ids_in(self.games.read(corpus_ids)))
 
+    def is_unfinished(self, corpus_id: str) -> bool:
+        """Whether a write of the corpus was begun and not ended. A finished one has a plies folder, even if empty."""
+        if any(exists(self.spark, mark) for mark in self._marks(None) + self._marks([corpus_id])):
+            return True
+        has_games, has_plies = (exists(self.spark, part.corpus_folder(corpus_id)) for part in (self.games, self.plies))
+        return has_games and not has_plies
+
     def inventory(self) -> DataFrame:
-        """What each corpus holds. If ``ply_rows`` differs from ``declared_plies``, its ingestion didn't finish."""
+        """What each corpus holds: its games, their slices, and the plies that they declare and that are stored."""
         games = self.games.read().groupBy("corpus_id").agg(
             F.expr("count(*) AS game_rows"),
             F.count_distinct(*BY_SLICE).alias("slices"),
@@ -45,16 +63,41 @@ class CorpusStore:
         plies = self.plies.read().groupBy("corpus_id").agg(F.expr("count(*) AS ply_rows"))
         return games.join(plies, "corpus_id", "left").fillna(0, "ply_rows")
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows that name a game, with the ``bucket`` of its plies if the store has any."""
+        bucket = F.pmod(F.xxhash64("game_id"), self.ply_buckets).cast("string")
+        return rows.withColumn("bucket", bucket) if self.ply_buckets else rows
+
+    def write(self, games: DataFrame, plies: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
+        """Overwrite both tables for the given corpora, or for all.
+
+        Both are first written in full beside the store, so a failure up to then changes nothing. While the files
+        are swapped in, the corpora are marked as unfinished; after a stop they stay so until they are written again.
+        """
+        with scratch_folder(self.spark, "_staging", inside=self.folder) as scratch:
+            staged = CorpusStore(self.spark, scratch, self.games.partition_columns, self.ply_buckets)
+            run_together(self.spark, [partial(staged.write_games, games), partial(staged.write_plies, plies)])
+            for corpus_folder in matching(self.spark, staged.games.folder, "corpus_id=*"):
+                make_folder(self.spark, f"{staged.plies.folder}/{corpus_folder.rpartition('/')[2]}")
+            with marked_until_done(self.spark, self._marks(corpus_ids)):
+                self._remember_buckets()
+                self.games.take_over(staged.games, corpus_ids)
+                self.plies.take_over(staged.plies, corpus_ids)
+
     def write_games(self, games: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
-        """Overwrite the games of the given corpora, or of all. The ``game_date`` column is optional."""
+        """Overwrite only the games of the given corpora, or of all. The ``game_date`` column is optional."""
         stored = games.select([name for name in DATED_GAMES.names if name != "game_date" or name in games.columns])
         self.games.overwrite(gather_by_folder(stored, self.games.partition_columns), corpus_ids)
 
     def write_plies(self, plies: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
-        """Overwrite the plies of the given corpora, or of all. This is the large table, so it isn't shuffled."""
-        self.plies.overwrite(plies.select(PLIES.names), corpus_ids)
+        """Overwrite only the plies of the given corpora, or of all. This large table is shuffled only for buckets."""
+        rows = self.with_bucket(plies.select(PLIES.names))
+        self._remember_buckets()
+        self.plies.overwrite(gather_by_folder(rows, ["corpus_id", "bucket"]) if self.ply_buckets else rows, corpus_ids)
 
-    def write(self, games: DataFrame, plies: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
-        """Overwrite both tables for the given corpora, or for all."""
-        writes = [partial(self.write_games, games, corpus_ids), partial(self.write_plies, plies, corpus_ids)]
-        run_together(self.spark, writes)
+    def _remember_buckets(self) -> None:
+        if self.ply_buckets:
+            make_folder(self.spark, f"{self.folder}/ply-buckets-{self.ply_buckets}")
+
+    def _marks(self, corpus_ids: Sequence[str] | None) -> list[str]:
+        return [f"{self.folder}/unfinished/{folder.rpartition('/')[2]}" for folder in self.plies.folders(corpus_ids)]

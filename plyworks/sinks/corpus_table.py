@@ -4,18 +4,24 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plyworks.runtime.folders import exists, first_match, literal
+from plyworks.runtime.folders import exists, first_match, literal, make_folder, matching, rename
 from plyworks.runtime.session import local_frame, run_together, task_count
 from plyworks.runtime.workspace import PARQUET_OPTIONS
+from plyworks.schemas import STRING, schema
 
 # How Spark spells partition values in folder names: the characters it escapes and its name for no value.
 _ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# A month is free text from uploads. Those that can't name a folder share this one and are spelled out in its files.
+_ODD_MONTHS = "other"
+_MAX_MONTH_BYTES = 64
+_MONTH_IN_FILES = "odd_year_month"
+
 _TASKS_PER_WRITER = 16
 
 
@@ -24,6 +30,14 @@ def corpus_ids_in(rows: DataFrame) -> list[str]:
     return sorted(row.corpus_id for row in rows.select("corpus_id").distinct().collect())
 
 
+def folder_value(name: str) -> Column:
+    """The value under which a row is filed for one of the partition columns."""
+    if name != "year_month":
+        return F.col(name)
+    is_odd = (F.octet_length(name) > _MAX_MONTH_BYTES) | F.col(name).contains("\0")
+    return F.when(is_odd, _ODD_MONTHS).otherwise(F.col(name)).alias(name)
+
+
 def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that it gets a few large files instead of one from every task.
 
@@ -35,10 +49,29 @@ def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
     """Write Parquet over a whole folder or, if ``dynamic``, over only the partitions that receive rows."""
+    if "year_month" in partition_by:
+        filed = folder_value("year_month")
+        rows = rows.withColumns({_MONTH_IN_FILES: F.nullif(F.col("year_month"), filed), "year_month": filed})
     options = PARQUET_OPTIONS | {"partitionOverwriteMode": "dynamic" if dynamic else "static"}
     rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(folder)
 
 
+def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    """Overwrite a folder with a table of no rows. It is partitioned, or Spark would write an empty data file."""
+    overwrite_folder(spark.range(0).selectExpr("id", "id AS part"), folder, ["part"])
+
+
+def read_folders(spark: SparkSession, table: str, folders: Sequence[str], columns: StructType) -> DataFrame:
+    """Some folders of a partitioned table, with odd months restored. Without those, filters on the month prune."""
+    if not folders:
+        return local_frame(spark, [], columns)
+    odd_folders = f"{{year_month={_ODD_MONTHS},*/year_month={_ODD_MONTHS}}}"
+    has_odd_months = "year_month" in columns.names and first_match(spark, table, odd_folders)
+    stored = schema(columns, **{_MONTH_IN_FILES: STRING}) if has_odd_months else columns
+    rows = spark.read.schema(stored).option("basePath", table).parquet(*map(literal, folders))
+    return rows.withColumn("year_month", F.coalesce(_MONTH_IN_FILES, "year_month")) if has_odd_months else rows
+
+
 class CorpusTable:
     """A partitioned table. Corpora can be read and overwritten singly if ``corpus_id`` is its first level."""
 
@@ -60,38 +93,56 @@ class CorpusTable:
         escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) or _NO_VALUE for value in values)
         return "/".join([self.folder, *(f"{name}={value}" for name, value in zip(self.partition_columns, escaped))])
 
+    def folders(self, corpus_ids: Iterable[str] | None) -> list[str]:
+        """The folders of the given corpora, or that of the whole table."""
+        return [self.folder] if corpus_ids is None else [self.corpus_folder(name) for name in sorted(set(corpus_ids))]
+
     def read(self, corpus_ids: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given corpora without listing the others. What was never written is empty."""
-        wanted = [self.folder] if corpus_ids is None else sorted({self.corpus_folder(name) for name in corpus_ids})
-        folders = [literal(folder) for folder in wanted if exists(self.spark, folder)]
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders)
-        restored = {name: f"nvl({name}, '') AS {name}" for name in self.partition_columns}
-        return rows.selectExpr(*(restored.get(name, name) for name in self.schema.names))
+        return self._read(self.folders(corpus_ids))
+
+    def read_partitions(self, partitions: Iterable[Sequence[str]]) -> DataFrame:
+        return self._read([self.partition_folder(*values) for values in partitions])
 
     def overwrite(self, rows: DataFrame, corpus_ids: Iterable[str] | None = None) -> None:
         """Make the rows the whole content of the given corpora, or of the table. No earlier subfolder stays."""
         if corpus_ids is None:
             overwrite_folder(rows, self.folder, self.partition_columns)
-            return
-        earlier = [(corpus_id,) for corpus_id in corpus_ids if exists(self.spark, self.corpus_folder(corpus_id))]
-        if len(self.partition_columns) > 1:
-            self._write_no_rows(earlier)
-        self.replace(rows, earlier)
+        else:
+            self._replace(rows, self.folders(corpus_ids), self.partition_columns[1:])
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence[str]]) -> None:
-        """Swap the rows in for the given partitions. The old files stay readable until the new ones are complete.
+        """Swap the rows in for the given partitions. The old files stay readable until the new ones are complete."""
+        self._replace(rows, [self.partition_folder(*values) for values in partitions], [])
+
+    def take_over(self, staged: "CorpusTable", corpus_ids: Iterable[str] | None = None) -> None:
+        """Overwrite the given corpora, or the table, with the finished files of a table on the same file system."""
+
+        def swap(new: str, folder: str) -> None:
+            if exists(self.spark, folder):
+                overwrite_with_nothing(self.spark, folder)
+                for location in matching(self.spark, new, "[^_.]*"):
+                    rename(self.spark, location, f"{folder}/{location.rpartition('/')[2]}")
+            elif exists(self.spark, new):
+                rename(self.spark, new, folder)
+
+        if corpus_ids is not None:
+            make_folder(self.spark, self.folder)
+        pairs = zip(staged.folders(corpus_ids), self.folders(corpus_ids))
+        run_together(self.spark, [partial(swap, new, folder) for new, folder in pairs])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        restored = {name: f"nvl({name}, '') AS {name}" for name in self.partition_columns}
+        rows = read_folders(self.spark, self.folder, present, self.schema)
+        return rows.selectExpr(*(restored.get(name, name) for name in self.schema.names))
 
-        Spark swaps only the partitions that receive rows, so any other is then overwritten with none.
-        """
-        old_files = [(key, first_match(self.spark, self.partition_folder(*key), "part-*")) for key in partitions]
+    def _replace(self, rows: DataFrame, folders: Sequence[str], levels_below: Sequence[str]) -> None:
+        """Spark swaps only the partitions that receive rows, so any other is then overwritten with none."""
+        partitions = folders if exists(self.spark, self.folder) else []
+        for level in levels_below:
+            partitions = [inner for folder in partitions for inner in matching(self.spark, folder, f"{level}=*")]
+        old_files = {folder: first_match(self.spark, folder, "part-*") for folder in partitions}
         overwrite_folder(rows, self.folder, self.partition_columns, dynamic=True)
-        self._write_no_rows([key for key, file in old_files if file and exists(self.spark, file)])
-
-    def _write_no_rows(self, partitions: Sequence[Sequence[str]]) -> None:
-        def write(values: Sequence[str]) -> None:
-            nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_columns[: len(values)])
-            overwrite_folder(nothing, self.partition_folder(*values), self.partition_columns[len(values) :])
-
-        run_together(self.spark, [partial(write, values) for values in partitions])
+        stale = [folder for folder, file in old_files.items() if file and exists(self.spark, file)]
+        run_together(self.spark, [partial(overwrite_with_nothing, self.spark, folder) for folder in stale])

@@ -1,5 +1,6 @@
 """Continuous ingestion of PGN files as they land."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,15 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plyworks.operators.parsing import explode_plies, parse_games
 from plyworks.runtime.folders import literal, matching
-from plyworks.runtime.session import local_frame, run_together
+from plyworks.runtime.session import run_together
 from plyworks.runtime.workspace import persisted, scratch_folder
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, LONG, PLIES, schema
 from plyworks.sinks.corpus_store import BY_SLICE
-from plyworks.sinks.corpus_table import gather_by_folder, overwrite_folder
+from plyworks.sinks.corpus_table import gather_by_folder, overwrite_folder, read_folders
 from plyworks.sources import pgn_files
 from plyworks.sources.raw_folder import land_files, landed_file_ids
 from plyworks.streaming.job import StreamingJob
 
+logger = logging.getLogger(__name__)
+
 TABLES = {
     "games": schema(DATED_GAMES, file_id=LONG),
     "plies": schema(PLIES, file_id=LONG),
@@ -30,11 +33,18 @@ class FileIngestion(StreamingJob):
 
     The checkpoint assigns each file to one batch, and a batch overwrites its own ``batch_id`` folder in each
     table, so a file counts exactly once however often the job is stopped.
+
+    Spark's file source takes names that begin with ``_`` or ``.`` for uploads in progress. Such files are listed in
+    ``skipped_files`` at the start and after every batch, and are ingested once they are renamed.
     """
 
     FEEDS = ("pgn_files",)
 
+    _watched: str | None = None
+
     def feed(self, name: str, folder: str) -> DataFrame:
+        self._watched = folder
+        self._report_skipped()
         return pgn_files.watch_files(self.spark, folder)
 
     def deliver(self, rows: DataFrame, folder: str) -> None:
@@ -55,6 +65,16 @@ class FileIngestion(StreamingJob):
                     partial(self._write, "broken_files", batch_id, broken),
                 ]
                 run_together(files.sparkSession, writes)
+        self._report_skipped()
+
+    def skipped_files(self) -> DataFrame:
+        return self.spark.read.schema(pgn_files.FILES).parquet(literal(f"{self.folder}/skipped_files"))
+
+    def _report_skipped(self) -> None:
+        if self._watched:
+            overwrite_folder(pgn_files.unwatchable_files(self.spark, self._watched), f"{self.folder}/skipped_files")
+            if count := self.skipped_files().count():
+                logger.warning("%d files in %s have hidden names and wait to be renamed", count, self._watched)
 
     def _write(self, table: str, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         overwrite_folder(rows.select(TABLES[table].names), f"{self.folder}/{table}/batch_id={batch_id}", partition_by)
@@ -62,10 +82,8 @@ class FileIngestion(StreamingJob):
     def read(self, table: str) -> DataFrame:
         """The completed batches of ``games``, ``plies`` or ``broken_files``."""
         folder, columns = f"{self.folder}/{table}", TABLES[table]
-        batches = [literal(marker.rpartition("/")[0]) for marker in matching(self.spark, folder, "*/_SUCCESS")]
-        if not batches:
-            return local_frame(self.spark, [], columns)
-        return self.spark.read.schema(columns).option("basePath", folder).parquet(*batches).select(columns.names)
+        batches = [marker.rpartition("/")[0] for marker in matching(self.spark, folder, "batch_id=*/_SUCCESS")]
+        return read_folders(self.spark, folder, batches, columns).select(columns.names)
 
     def result(self) -> DataFrame:
         """What each file gave: its games, plies, evaluated plies and latest month."""

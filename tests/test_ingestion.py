@@ -1,12 +1,10 @@
 """The ingestion job: what it writes, what it replaces and what it leaves behind."""
 
-from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plyworks.operators.filters import CorpusFilter
@@ -20,8 +18,8 @@ from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sources import pgn_files
 from plyworks.sources.raw_folder import Source
 from tests import slow_chess, slow_files
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.odd_tables import game_text, text_rows
+from tests.compare import assert_same_rows, read_table, rows_of, run_sql
+from tests.odd_tables import game_text, text_rows, write_tables
 
 BLITZ = game_text(Site="x/quick", TimeControl="180+2", Date="2024.12.05", WhiteElo="1100")
 RAPID = game_text("1. d4 d5 2. c4", Site="x/slow", TimeControl="900", Date="2024.11.30", WhiteElo="2450")
@@ -70,12 +68,24 @@ def test_date_bounds_apply_on_request(spark, folder):
 
 
 def test_the_funnel_counts_what_each_limit_turns_away(spark, folder):
-    counts = defaultdict(list)
+    counts = {corpus_id: [[0] * 7] for corpus_id in read_table(folder, "corpora")["corpus_id"].to_pylist()}
     for game, corpus in slow_files.with_corpus(folder):
         failures = slow_files.failed_limits(game, corpus).values()
         counts[game["corpus_id"]].append([1, *failures, not any(failures)])
     expected = [(corpus_id, *map(sum, zip(*rows))) for corpus_id, rows in counts.items()]
-    assert_same_rows(parsing.filter_funnel(spark, folder), expected)
+    assert_same_rows(parsing.filter_funnel(spark, folder).drop("tagless_texts", "broken_files"), expected)
+
+
+def test_the_funnel_explains_corpora_without_games(spark, tmp_path):
+    # A deliberately corrupted file and one of prose, made up for the test.
+    files = [
+        dict(file_id=1, corpus_id="broken", object_key="a.zst", payload=b"not compressed"),
+        dict(file_id=2, corpus_id="prose", object_key="b", payload=b"no games here"),
+    ]
+    corpora = [dict(corpus_id=name) for name in ("broken", "prose", "void")]
+    funnel = parsing.filter_funnel(spark, write_tables(tmp_path, pgn_files=files, corpora=corpora))
+    found = funnel.select("corpus_id", "game_count", "tagless_texts", "broken_files")
+    assert rows_of(found) == [("broken", 0, 0, 1), ("prose", 0, 1, 0), ("void", 0, 0, 0)]
 
 
 def test_replay_fills_in_positions(spark, odd):
@@ -139,7 +149,7 @@ def test_a_failed_run_keeps_raw_files_and_leaves_no_scratch(spark, raw, tmp_path
         raise InterruptedError
 
     monkeypatch.setattr(pgn_files, "stage_blocks", watched)
-    monkeypatch.setattr(store, "write_plies", stop)
+    monkeypatch.setattr(CorpusStore, "write_plies", stop)
     with pytest.raises(InterruptedError):
         ingest([IngestRequest("all", Source("monthly", month="2024-12"))], str(raw), store)
     assert not exists(spark, staged[0])
@@ -166,6 +176,35 @@ def test_bad_requests_are_rejected_before_anything_is_written(spark, raw, tmp_pa
         IngestRequest(None, Source("monthly", month="2024-12"))
     with pytest.raises(ValueError, match="once"):
         ingest([IngestRequest("all", Source("monthly", month="2024-12"))] * 2, str(raw), store)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="1999-01"):
         ingest([IngestRequest("all", Source("monthly", month="1999-01"))], str(raw), store)
     assert not (tmp_path / "parsed").exists()
+
+
+@pytest.mark.parametrize("keys, games", [(("club",), 3), (("club/_club.pgn",), 1)])
+def test_names_that_begin_with_an_underscore_or_a_dot_are_ingested(spark, tmp_path, keys, games):
+    (tmp_path / "club/.old").mkdir(parents=True)
+    for name in ("_club.pgn", "ok.pgn", ".old/.games.pgn", ".ok.pgn.crc", "late.pgn._COPYING_"):
+        (tmp_path / "club" / name).write_text(BLITZ)
+    store = CorpusStore(spark, str(tmp_path / "parsed"))
+    ingest([IngestRequest("club", Source("upload", keys))], str(tmp_path), store)
+    assert store.games.read().count() == games
+
+
+def test_a_month_too_long_for_a_folder_comes_back_unchanged(spark, tmp_path):
+    store, texts = CorpusStore(spark, str(tmp_path)), [BLITZ, game_text(Date=f"2024.{'7' * 300}.01")]
+    ingest_texts(local_frame(spark, text_rows(texts), PGN_TEXTS), store)
+    assert rows_of(store.games.read(["club"]).select("year_month")) == [("2024-12",), ("2024-" + "7" * 300,)]
+
+
+@pytest.mark.parametrize("failing", ["games", "plies"])
+def test_a_failed_write_leaves_both_earlier_tables_as_they_were(spark, tmp_path, failing):
+    store = CorpusStore(spark, str(tmp_path))
+    ingest_texts(local_frame(spark, text_rows([BLITZ], "a") + text_rows([RAPID], "b"), PGN_TEXTS), store)
+    before = sorted(tmp_path.rglob("*"))
+    tables = {"games": store.games.read(), "plies": store.plies.read()}
+    tables[failing] = tables[failing].where("corpus_id = 'a' OR raise_error('unreadable ' || game_id)")
+    with pytest.raises(Exception, match="unreadable"):
+        store.write(**tables, corpus_ids=["a", "b"])
+    assert sorted(tmp_path.rglob("*")) == before
+    assert rows_of(store.inventory()) == [("a", 1, 1, 2, 2), ("b", 1, 1, 3, 3)] and not store.is_unfinished("a")
