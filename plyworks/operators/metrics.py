@@ -2,23 +2,23 @@
 
 Each is computed per corpus, for any number of corpora in one pass. They take the stored rows at face
 value: a games row that is stored twice counts twice. A threshold may be a column that depends on
-``corpus_id``, so that corpora with different settings can share a pass.
+``corpus_id``, so that corpora with different settings can share a pass. Metrics that follow a game's moves
+look for crowded game ids first, unless they are given the ``crowds`` of an earlier search.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions.arrays import computed_once
 from plyworks.functions.quality import BLUNDER_CP
-from plyworks.functions.results import DRAW, count_results, result_rates, sum_results
+from plyworks.functions.results import count_results, result_rates, sum_results
 from plyworks.functions.tags import UNKNOWN
 from plyworks.operators.games import EVALUATED, REPLAYED, move_loss, move_think_time, position
 from plyworks.operators.material import board, in_endgame, with_material
-from plyworks.operators.outcomes import count_endings
 from plyworks.operators.skew import Crowds, segmented_lags
+from plyworks.operators.summary import MIXES, summary_counts
 from plyworks.runtime.workspace import materialize
 from plyworks.schemas import GAME_KEY
 
@@ -28,8 +28,6 @@ OPENING_KEY = ["corpus_id", "eco", "opening_name"]
 _MOVE_SEGMENT = ["ply", "eval_cp"]
 _MOVE_ORDER = ["clock_ms", "fen_before", "side"]
 
-_MIXES = ["rating_distribution", "termination_mix", "first_moves"]
-
 
 def opening_tallies(games: DataFrame) -> DataFrame:
     """Games and results per corpus and opening, for games that have an opening code."""
@@ -45,12 +43,18 @@ def opening_stats(games: DataFrame) -> DataFrame:
     return opening_rates(opening_tallies(games))
 
 
-def _once_per_game(games: DataFrame, plies: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _crowded_games(plies: DataFrame, known: Crowds | None) -> Crowds:
+    return Crowds.find(plies, GAME_KEY) if known is None else known
+
+
+def _once_per_game(
+    games: DataFrame, plies: DataFrame, items: Callable[[DataFrame], DataFrame], crowds: Crowds | None
+) -> DataFrame:
     """Each distinct ``item`` that a game's plies give, with the tallies of that game's ``games`` rows.
 
     Tallying first makes the join one to one, however many games share an id.
     """
-    crowds = Crowds.find(plies, GAME_KEY)
+    crowds = _crowded_games(plies, crowds)
 
     def tallies(game_rows: DataFrame) -> DataFrame:
         return game_rows.groupBy(*GAME_KEY).agg(*count_results("games"))
@@ -72,10 +76,10 @@ def endgame_items(plies: DataFrame) -> DataFrame:
     return with_material(boards).selectExpr(*GAME_KEY, "struct(material_signature, stronger_is_white) AS item")
 
 
-def endgame_stats(games: DataFrame, plies: DataFrame) -> DataFrame:
+def endgame_stats(games: DataFrame, plies: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """How often each material balance arises and how the stronger side fares. Unfinished games are draws."""
     tallies = (
-        _once_per_game(games, plies, endgame_items)
+        _once_per_game(games, plies, endgame_items, crowds)
         .groupBy("corpus_id", "item.material_signature")
         .agg(
             F.expr("sum(games) AS frequency"),
@@ -93,21 +97,27 @@ def endgame_stats(games: DataFrame, plies: DataFrame) -> DataFrame:
     )
 
 
-def position_tallies(games: DataFrame, plies: DataFrame, book_plies: Column | int = 0) -> DataFrame:
+def position_tallies(
+    games: DataFrame, plies: DataFrame, book_plies: Column | int = 0, crowds: Crowds | None = None
+) -> DataFrame:
     """Games and results per corpus and position, for positions met after the first ``book_plies``."""
 
     def positions(rows: DataFrame) -> DataFrame:
         return rows.where(REPLAYED).where(F.col("ply") > book_plies).select(*GAME_KEY, position().alias("item"))
 
-    tallies = _once_per_game(games, plies, positions).groupBy("corpus_id", "item").agg(*sum_results("games"))
+    tallies = _once_per_game(games, plies, positions, crowds).groupBy("corpus_id", "item").agg(*sum_results("games"))
     return tallies.withColumnsRenamed({"item": "normalized_fen", "games": "reach_count"})
 
 
 def position_stats(
-    games: DataFrame, plies: DataFrame, book_plies: Column | int = 0, min_reach: Column | int = 1
+    games: DataFrame,
+    plies: DataFrame,
+    book_plies: Column | int = 0,
+    min_reach: Column | int = 1,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """How many games reach each position and how they end. Returning to a position adds nothing."""
-    tallies = position_tallies(games, plies, book_plies).where(F.col("reach_count") >= min_reach)
+    tallies = position_tallies(games, plies, book_plies, crowds).where(F.col("reach_count") >= min_reach)
     return tallies.select("corpus_id", "normalized_fen", "reach_count", *result_rates("reach_count"))
 
 
@@ -136,13 +146,15 @@ def _with_predecessors_in_segments(plies: DataFrame) -> DataFrame:
     return weighted.where("copies > 0")
 
 
-def tricky_positions(plies: DataFrame, min_support: Column | int = 1, blunder_cp: int = BLUNDER_CP) -> DataFrame:
+def tricky_positions(
+    plies: DataFrame, min_support: Column | int = 1, blunder_cp: int = BLUNDER_CP, crowds: Crowds | None = None
+) -> DataFrame:
     """Mean loss, blunder probability and mean think time of the moves played from each position.
 
     A move is judged against the game's previous annotated row, adjacent or not. Its think time counts if
     the mover's earlier clock is known, and is 0 if its own clock isn't.
     """
-    crowds = Crowds.find(plies, GAME_KEY)
+    crowds = _crowded_games(plies, crowds)
     rows = crowds.either_way(plies, ordinary=_with_predecessors, crowded=_with_predecessors_in_segments)
     moves = rows.where("eval_before IS NOT NULL").withColumns({"loss": move_loss(), "think": move_think_time()})
     timed_moves = "sum(copies) FILTER (WHERE clock_before IS NOT NULL)"
@@ -157,13 +169,7 @@ def tricky_positions(plies: DataFrame, min_support: Column | int = 1, blunder_cp
 
 def summary_breakdown(games: DataFrame, plies: DataFrame) -> DataFrame:
     """Each corpus's rating bands, endings and first moves as flat rows of ``mix``, ``key`` and ``game_count``."""
-    counts = [
-        games.groupBy("corpus_id", "rating_band").count(),
-        count_endings(games, plies, "corpus_id").drop("ply_total"),
-        plies.where("ply = 1").groupBy("corpus_id", "san").count(),
-    ]
-    labelled = (rows.selectExpr("corpus_id", f"'{mix}'", "* EXCEPT (corpus_id)") for mix, rows in zip(_MIXES, counts))
-    return reduce(DataFrame.union, labelled).toDF("corpus_id", "mix", "key", "game_count")
+    return summary_counts(games, plies).where(F.col("mix").isin(MIXES)).withColumnRenamed("amount", "game_count")
 
 
 def corpus_summary(
@@ -174,18 +180,20 @@ def corpus_summary(
     Any corpus listed in ``corpora`` that has no games gets a document of zeros and empty lists. Months
     are compared as text, so one undated game makes ``date_to`` read ``unknown`` unless those are ignored.
     """
-    month = f"nullif(year_month, '{UNKNOWN}')" if ignore_unknown_months else "year_month"
-    headlines = games.groupBy("corpus_id").agg(
-        F.expr("count(*) AS total_games"),
-        F.expr(f"nvl(min({month}), '') AS date_from"),
-        F.expr(f"nvl(max({month}), '') AS date_to"),
-        F.expr(f"count_if(result = '{DRAW}') / count(*) AS draw_rate"),
-        F.expr("sum(ply_count) / count(*) AS avg_ply_count"),
-    )
-    ranked = "sort_array(collect_list(struct(-game_count, key, game_count)) FILTER (WHERE mix = '{0}')) AS {0}"
-    mixes = summary_breakdown(games, plies).groupBy("corpus_id").agg(*(F.expr(ranked.format(mix)) for mix in _MIXES))
-    documents = headlines.join(mixes, "corpus_id", "left")
+    counts = summary_counts(games, plies)
     if corpora is not None:
-        documents = documents.join(corpora.select("corpus_id"), "corpus_id", "full").fillna(0).fillna("")
-    listed = "coalesce(transform({}, entry -> struct(entry.key, entry.game_count)), array())"
-    return documents.withColumns({mix: F.expr(listed.format(mix)) for mix in _MIXES})
+        counts = counts.union(corpora.selectExpr("corpus_id", "'listed'", "''", "0L"))
+    is_month = f"mix = 'month' AND key != '{UNKNOWN}'" if ignore_unknown_months else "mix = 'month'"
+    total = "sum(if(mix = '{}', amount, 0))".format
+    ranked = "sort_array(collect_list(struct(-amount, key, amount)) FILTER (WHERE mix = '{0}'))"
+    listed = f"transform({ranked}, entry -> struct(entry.key, entry.amount AS game_count))"
+    documents = counts.groupBy("corpus_id").agg(
+        F.expr(f"{total('month')} AS total_games"),
+        F.expr(f"nvl(min(key) FILTER (WHERE {is_month}), '') AS date_from"),
+        F.expr(f"nvl(max(key) FILTER (WHERE {is_month}), '') AS date_to"),
+        F.expr(f"nvl(try_divide({total('draws')}, {total('month')}), 0) AS draw_rate"),
+        F.expr(f"nvl(try_divide({total('plies')}, {total('month')}), 0) AS avg_ply_count"),
+        *(F.expr(f"if({total('month')} > 0, {listed.format(mix)}, array()) AS {mix}") for mix in MIXES),
+        F.expr("any(mix IN ('month', 'listed')) AS is_known"),
+    )
+    return documents.where("is_known").drop("is_known")

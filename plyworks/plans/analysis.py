@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.text import PADDING
 from plyworks.operators import metrics
+from plyworks.operators.skew import Crowds
 from plyworks.runtime.session import local_frame, run_together
-from plyworks.schemas import STRING, schema
+from plyworks.schemas import GAME_KEY, STRING, schema
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.metric_store import COLLECTIONS, MetricStore, Published
 from plyworks.sinks.run_log import FAILED, SUCCEEDED, RunLog, RunRecord
@@ -31,6 +32,10 @@ class UnknownCorpusError(LookupError):
     """The store holds no games of the corpus that was asked for."""
 
 
+class UnfinishedCorpusError(RuntimeError):
+    """The corpus's last ingestion stopped before both its games and its plies were in place."""
+
+
 def select_metrics(names: str | None) -> tuple[str, ...]:
     """The metrics in a comma-separated list, in any case. Unknown names are ignored, and none means all."""
     asked = {name.strip(PADDING).lower() for name in (names or "").split(",")}
@@ -146,7 +151,8 @@ class AnalysisJob:
         """Try requests for different corpora together. If that fails, try each alone to find the one to blame."""
         started = _now_ms()
         try:
-            published = self._publish_all(requests)
+            refusals = self._refusals([request.corpus_id for request in requests])
+            published = self._publish_all([request for request in requests if request.corpus_id not in refusals])
         except Exception as error:
             if len(requests) == 1:
                 return [self._failure(requests[0], started, error)]
@@ -154,33 +160,46 @@ class AnalysisJob:
         return [
             Attempt(request, self._record(request, started, SUCCEEDED, ""), published[request.corpus_id])
             if request.corpus_id in published
-            else self._failure(request, started, UnknownCorpusError(f"no games of corpus {request.corpus_id!r}"))
+            else self._failure(request, started, refusals[request.corpus_id])
             for request in requests
         ]
 
+    def _refusals(self, corpus_ids: Sequence[str]) -> dict[str, Exception]:
+        """Why those of the corpora that can't be analysed are refused. Their documents stay as they are."""
+        finished = [name for name in corpus_ids if not self.corpora.is_unfinished(name)]
+        stored = self.corpora.with_games(finished)
+        return {
+            name: UnknownCorpusError(f"no games of corpus {name!r}")
+            if name in finished
+            else UnfinishedCorpusError(f"the ingestion of corpus {name!r} did not finish")
+            for name in corpus_ids
+            if name not in stored
+        }
+
     def _publish_all(self, requests: Sequence[AnalysisRequest]) -> dict[str, dict[str, Published]]:
-        """One pass per metric over the corpora that have games. Returns what each of those got per metric."""
-        stored = self.corpora.with_games([request.corpus_id for request in requests])
-        runnable = [request for request in requests if request.corpus_id in stored]
+        """One pass per metric, after one search for crowded ids. Returns what each corpus got per metric."""
         wanted = defaultdict(list)
-        for request in runnable:
+        for request in requests:
             for metric in request.metrics:
                 wanted[metric].append(request)
-        sizes = dict(zip(wanted, run_together(self.spark, [partial(self._publish, *task) for task in wanted.items()])))
+        by_game = {request.corpus_id for metric in NEEDS_REPLAY for request in wanted.get(metric, [])}
+        crowds = Crowds.find(self.corpora.plies.read(by_game), GAME_KEY) if by_game else None
+        passes = [partial(self._publish, metric, asking, crowds) for metric, asking in wanted.items()]
+        sizes = dict(zip(wanted, run_together(self.spark, passes)))
         return {
             request.corpus_id: {metric: sizes[metric][request.corpus_id] for metric in request.metrics}
-            for request in runnable
+            for request in requests
         }
 
-    def _publish(self, metric: str, requests: Sequence[AnalysisRequest]) -> dict[str, Published]:
+    def _publish(self, metric: str, requests: Sequence[AnalysisRequest], crowds: Crowds | None) -> dict[str, Published]:
         corpus_ids = [request.corpus_id for request in requests]
         games, plies = self.corpora.games.read(corpus_ids), self.corpora.plies.read(corpus_ids)
-        setting = partial(_per_corpus, requests)
+        given = partial(_per_corpus, requests)
         compute: dict[str, Callable[[], DataFrame]] = {
             "openings": lambda: metrics.opening_stats(games),
-            "endgames": lambda: metrics.endgame_stats(games, plies),
-            "positions": lambda: metrics.position_stats(games, plies, setting("book_plies"), setting("min_reach")),
-            "tricky": lambda: metrics.tricky_positions(plies, setting("min_support")),
+            "endgames": lambda: metrics.endgame_stats(games, plies, crowds),
+            "positions": lambda: metrics.position_stats(games, plies, given("book_plies"), given("min_reach"), crowds),
+            "tricky": lambda: metrics.tricky_positions(plies, given("min_support"), crowds=crowds),
             "summary": lambda: metrics.corpus_summary(games, plies),
         }
         self.outputs.publish(metric, compute[metric](), corpus_ids)

@@ -3,15 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
-from plyworks.runtime.session import run_together, task_count
-from plyworks.runtime.workspace import persisted
-from plyworks.sinks.corpus_table import CorpusTable
+from plyworks.runtime.session import run_together
+from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in
 
 
 @dataclass(frozen=True)
@@ -59,15 +59,32 @@ class Published:
 class Connector:
     """An outside store, such as a document database, reached through any Spark data source.
 
-    ``{collection}`` in an option's value stands for the name of the collection that is being written.
+    ``{collection}`` in an option's value stands for the name of the collection that is being written. With
+    ``{corpus}`` as well, each corpus has a target of its own, and publishing one leaves the others untouched.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, collection: str, mode: str) -> None:
-        options = {name: value.replace("{collection}", collection) for name, value in self.options.items()}
-        rows.write.format(self.format).options(**options).mode(mode).save()
+    @property
+    def is_per_corpus(self) -> bool:
+        return any("{corpus}" in value for value in self.options.values())
+
+    def write(self, rows: DataFrame, collection: str, mode: str, corpus_ids: Sequence[str] | None = None) -> None:
+        """Write the rows to one target, or to that of each given corpus; by default, of those that occur."""
+
+        def save(own: DataFrame, corpus_id: str) -> None:
+            options = {
+                name: value.replace("{collection}", collection).replace("{corpus}", f"corpus-{quote(corpus_id, '')}")
+                for name, value in self.options.items()
+            }
+            own.write.format(self.format).options(**options).mode(mode).save()
+
+        if not self.is_per_corpus:
+            save(rows, "")
+            return
+        names = corpus_ids_in(rows) if corpus_ids is None else corpus_ids
+        run_together(rows.sparkSession, [partial(save, rows.where(F.col("corpus_id") == name), name) for name in names])
 
 
 class MetricStore:
@@ -91,21 +108,21 @@ class MetricStore:
     def publish(self, metric: str, documents: DataFrame, corpus_ids: Sequence[str]) -> None:
         """Replace the documents of the given corpora, and of no other. One without new documents is left empty.
 
-        The metric is computed once for both writes. Ranges of the ranking go to different tasks, so a large
-        corpus is written in parallel and is in order when its files are read by name.
+        The metric is computed once, into the cache, each file of which is in ranking order. The collection is
+        ranked from there. Ranges of the ranking go to different tasks, so a large corpus is written in parallel
+        and is in order when its files are read by name.
         """
-        shape = COLLECTIONS[metric]
+        shape, collection = COLLECTIONS[metric], self.collection(metric)
         documents = documents.select(shape.schema.names)
         if shape.ranking:
-            order = ["corpus_id", *map(F.desc, shape.ranking)]
-            with persisted(documents.repartitionByRange(task_count(documents), *order, *shape.key)) as ranges:
-                ranked, tables = ranges.sortWithinPartitions(*order), (self.collection(metric), self.cache(metric))
-                run_together(self.spark, [partial(table.overwrite, ranked, corpus_ids) for table in tables])
-        else:
-            self.collection(metric).overwrite(documents, corpus_ids)
+            order, cache = ["corpus_id", *map(F.desc, shape.ranking)], self.cache(metric)
+            cache.overwrite(documents.sortWithinPartitions(*order), corpus_ids)
+            documents = cache.read(corpus_ids).repartitionByRange(*order, *shape.key).sortWithinPartitions(*order)
+        collection.overwrite(documents, corpus_ids)
         if self.mirror:
-            # Data sources can't delete selectively, so the mirror gets all corpora each time.
-            self.mirror.write(self.collection(metric).read(), metric, "overwrite")
+            # Data sources can't delete selectively, so a mirror with one target gets all corpora each time.
+            changed = corpus_ids if self.mirror.is_per_corpus else None
+            self.mirror.write(collection.read(changed), metric, "overwrite", changed)
 
     def sizes(self, metric: str, corpus_ids: Sequence[str]) -> dict[str, Published]:
         """What each of the given corpora has in a collection."""

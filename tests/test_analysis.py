@@ -4,7 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from plyworks.operators import metrics
-from plyworks.plans.analysis import ALL_METRICS, AnalysisJob, AnalysisRequest, UnknownCorpusError, select_metrics
+from plyworks.operators.skew import Crowds
+from plyworks.plans.analysis import (
+    ALL_METRICS,
+    AnalysisJob,
+    AnalysisRequest,
+    UnfinishedCorpusError,
+    UnknownCorpusError,
+    select_metrics,
+)
 from plyworks.runtime.session import local_frame
 from plyworks.schemas import GAMES, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
@@ -29,6 +37,18 @@ def job(spark, store, tmp_path) -> AnalysisJob:
     return AnalysisJob(store, MetricStore(spark, str(tmp_path)), RunLog(spark, str(tmp_path / "runs")))
 
 
+def counted(rows):
+    """The rows, and a counter of how many of them have been computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def test_metric_names_are_read_leniently_but_checked_in_requests():
     assert select_metrics(" Tricky,heatmap,OPENINGS ,tricky") == ("openings", "tricky")
     assert {select_metrics(names) for names in (None, "", "ALL", "heatmap")} == {ALL_METRICS}
@@ -99,3 +119,54 @@ def test_documents_are_stored_in_ranking_order(spark, odd, tmp_path):
         rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         ranks = [(row["avg_centipawn_loss"], row["avg_think_time_ms"]) for row in rows]
         assert len(ranks) > 50 and ranks == sorted(ranks, reverse=True)
+
+
+def test_each_document_is_computed_once(spark, odd, tmp_path):
+    documents, computed = counted(metrics.opening_stats(Tables(spark, odd).games))
+    outputs = MetricStore(spark, str(tmp_path))
+    outputs.publish("openings", documents, CORPUS_IDS)
+    assert outputs.collection("openings").read().count() == computed.value > 0
+
+
+def test_the_summary_reads_each_table_once(store):
+    (games, games_read), (plies, plies_read) = counted(store.games.read()), counted(store.plies.read())
+    assert len(metrics.corpus_summary(games, plies).collect()) == games_read.value == plies_read.value == 2
+
+
+def test_a_wave_looks_for_crowded_ids_once(job, monkeypatch):
+    searches, find = [], Crowds.find
+    monkeypatch.setattr(Crowds, "find", lambda *given: searches.append(given) or find(*given))
+    attempts = job.run_all([AnalysisRequest("north"), AnalysisRequest("south", ("tricky",))])
+    assert [attempt.error for attempt in attempts] == [None, None] and len(searches) == 1
+
+
+def test_a_mirror_per_corpus_leaves_the_others_untouched(spark, store, tmp_path):
+    outputs = MetricStore(spark, str(tmp_path), Connector("json", {"path": f"{tmp_path}/{{collection}}/{{corpus}}"}))
+    documents = metrics.opening_stats(store.games.read())
+    outputs.publish("openings", documents, ["north", "south"])
+    [south] = tmp_path.glob("openings/corpus-south/part-*")
+    outputs.publish("openings", documents.limit(0), ["north"])
+    assert south.exists()
+    assert rows_of(spark.read.json(f"{tmp_path}/openings/*").select("corpus_id")) == [("south",)]
+
+
+def test_an_unfinished_corpus_is_refused_until_it_is_written_again(spark, store, job, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    tables, request = (store.games.read(), store.plies.read().limit(0)), AnalysisRequest("north", ("positions",))
+    job.run(request)
+    job.corpora = CorpusStore(spark, str(tmp_path / "parsed"))
+    job.corpora.write_games(tables[0])
+    with pytest.raises(UnfinishedCorpusError):
+        job.run(request)
+    job.corpora.write(*tables)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.corpora.plies, "take_over", stop)
+        job.corpora.write(*tables, ["north"])
+    attempts = job.run_all([request, AnalysisRequest("south", ("openings",))])
+    assert [attempt.record.status for attempt in attempts] == ["failed", "succeeded"]
+    assert job.outputs.sizes("positions", ["north"]) == {"north": Published(1, 1)}
+    job.corpora.write(*tables, ["north"])
+    [(_, attempt)] = job.resume([request])
+    assert attempt.published == {"positions": Published()}
