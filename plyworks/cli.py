@@ -10,8 +10,9 @@ from plyworks.functions.classes import RATING_BANDS, SPEEDS
 from plyworks.functions.tags import UNKNOWN
 from plyworks.operators.filters import CorpusFilter
 from plyworks.plans.analysis import ALL_METRICS, AnalysisJob, AnalysisRequest, select_metrics
+from plyworks.plans.compaction import TARGET_FILE_BYTES, compact_table
 from plyworks.plans.ingestion import IngestRequest, ingest
-from plyworks.plans.maintenance import upsert_games
+from plyworks.plans.maintenance import backfill_replay, merge_corpora, upsert_games
 from plyworks.queries.catalog import QUERIES
 from plyworks.runtime.session import build_session
 from plyworks.schemas import PGN_TEXTS
@@ -45,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     _describe_ingest(commands.add_parser("ingest", help="parse raw PGN files into a corpus's games and plies"))
     _describe_analyze(commands.add_parser("analyze", help="compute and publish a corpus's metrics"))
     _describe_upsert(commands.add_parser("upsert", help="merge received texts into the parsed corpora"))
+    _describe_backfill(commands.add_parser("backfill", help="add positions to games that were stored without"))
+    _describe_merge(commands.add_parser("merge", help="combine parsed corpora into one with each game once"))
+    _describe_compact(commands.add_parser("compact", help="rewrite a table's small files into large ones"))
     _describe_stream(commands.add_parser("stream", help="keep tables current from files that land in an inbox"))
     _describe_query(commands.add_parser("query", help="run a ready-made query over a folder of tables"))
     return parser
@@ -59,6 +63,7 @@ def _describe_ingest(command: argparse.ArgumentParser) -> None:
     command.add_argument("--raw", required=True, help="the folder of raw files")
     command.add_argument("--parsed", required=True, help="the folder of parsed corpora")
     command.add_argument("--replay", action="store_true", help="fill in positions, which three of the metrics need")
+    command.add_argument("--ply-buckets", type=int, default=0, help="folders per corpus in a new store's plies")
     limits = command.add_argument_group("which games to keep")
     limits.add_argument("--rating-band", choices=[*RATING_BANDS, UNKNOWN, ""])
     limits.add_argument("--time-control", choices=[*SPEEDS, UNKNOWN, ""])
@@ -70,7 +75,8 @@ def _describe_ingest(command: argparse.ArgumentParser) -> None:
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     keep = CorpusFilter(given.rating_band, given.time_control, given.date_from, given.date_to, given.sample_rate)
     source = Source(given.source_type, tuple(given.key), given.month)
-    ingest([IngestRequest(given.corpus_id, source, keep, given.replay)], given.raw, CorpusStore(spark, given.parsed))
+    store = CorpusStore(spark, given.parsed, ply_buckets=given.ply_buckets)
+    ingest([IngestRequest(given.corpus_id, source, keep, given.replay)], given.raw, store)
 
 
 def _describe_analyze(command: argparse.ArgumentParser) -> None:
@@ -114,6 +120,40 @@ def _upsert(spark: SparkSession, given: argparse.Namespace) -> None:
     upsert_games(spark.read.schema(PGN_TEXTS).parquet(given.texts), CorpusStore(spark, given.parsed))
 
 
+def _describe_backfill(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_backfill)
+    command.add_argument("--parsed", required=True, help="the folder of parsed corpora")
+    command.add_argument("--corpus-id", action="append", help="repeatable; all corpora by default")
+
+
+def _backfill(spark: SparkSession, given: argparse.Namespace) -> None:
+    store = CorpusStore(spark, given.parsed)
+    backfill_replay(store.plies.read(given.corpus_id), store)
+
+
+def _describe_merge(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_merge)
+    command.add_argument("--parsed", required=True, help="the folder of parsed corpora")
+    command.add_argument("--source", action="append", required=True, help="a corpus to merge; repeatable")
+    command.add_argument("--corpus-id", required=True, help="the corpus to overwrite with the merged games")
+
+
+def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
+    store = CorpusStore(spark, given.parsed)
+    merge_corpora(store.games.read(given.source), store.plies.read(given.source), store, given.corpus_id)
+
+
+def _describe_compact(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_compact)
+    command.add_argument("tables", nargs="+", metavar="TABLE", help="a partitioned table, such as <parsed>/plies")
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim at")
+
+
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    for table in given.tables:
+        print(f"{table}: {compact_table(spark, table, given.target_bytes)} folders rewritten")
+
+
 def _describe_stream(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_stream)
     command.add_argument("job", choices=_STREAMING_JOBS)

@@ -1,27 +1,29 @@
-"""Jobs that keep stored corpora in shape: imports, corrections, slices and the screening of new texts."""
+"""Jobs that keep stored corpora in shape: imports, corrections, backfills, merges, slices and screening."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from plyworks.operators import evaluations
 from plyworks.operators.filters import CorpusFilter
+from plyworks.operators.merging import merge_map, merged_rows
 from plyworks.operators.parsing import explode_plies, latest_versions, parse_games
+from plyworks.operators.replay import backfill_positions
 from plyworks.operators.skew import lookup
 from plyworks.operators.validation import validate_texts
 from plyworks.runtime.folders import literal
-from plyworks.runtime.session import local_frame, run_together, spread
+from plyworks.runtime.session import run_together, spread
 from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DATED_GAMES, GAME_KEY
 from plyworks.sinks.corpus_store import CorpusStore
-from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
+from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, folder_value, gather_by_folder, overwrite_folder
 from plyworks.sources.tables import Tables
 
 
-def store_tables(tables: Tables, folder: str, layout: Sequence[str]) -> CorpusStore:
+def store_tables(tables: Tables, folder: str, layout: Sequence[str], ply_buckets: int = 0) -> CorpusStore:
     """Fill a store from games and plies that were parsed elsewhere."""
-    store = CorpusStore(tables.spark, folder, layout)
+    store = CorpusStore(tables.spark, folder, layout, ply_buckets)
     store.write(tables.games, spread(tables.plies, ["corpus_id"]))
     return store
 
@@ -29,33 +31,55 @@ def store_tables(tables: Tables, folder: str, layout: Sequence[str]) -> CorpusSt
 def upsert_games(texts: DataFrame, store: CorpusStore) -> None:
     """Merge received texts into a store: a game's latest text replaces all its stored rows, or is inserted.
 
-    Only folders that gain or lose a row are rewritten. Each table is swapped in one step and the outcome
-    doesn't depend on what was there for these games, so a run that stopped can simply be repeated.
+    Only folders that gain or lose a row are rewritten, and of the plies no others are read. Each table is swapped
+    in one step and the outcome doesn't depend on what was there for these games, so a run that stopped can simply
+    be repeated.
     """
     attributes = [name for name in DATED_GAMES.names if name not in GAME_KEY]
     latest = materialize(latest_versions(parse_games(texts), *attributes, "line", "sans"))
-    corpus_ids = corpus_ids_in(latest)
-    merges = [(_merge_games, store.games), (_merge_plies, store.plies)]
-    run_together(store.spark, [partial(merge, latest, table, corpus_ids) for merge, table in merges])
 
+    def merge_games() -> None:
+        """A correction can change a game's month or band, so the folder that it leaves is rewritten too."""
+        leaving = store.games.read(corpus_ids_in(latest)).join(latest, GAME_KEY, "left_semi")
+        _replace_games(store, store.games, leaving.unionByName(latest.select(leaving.columns)), latest)
 
-def _merge_games(latest: DataFrame, table: CorpusTable, corpus_ids: Sequence[str]) -> None:
-    """A correction can change a game's month or band, so the folder that it leaves is rewritten too."""
-    stored, columns = table.read(corpus_ids), table.partition_columns
-    changing = stored.join(latest, GAME_KEY, "left_semi").select(columns).union(latest.select(columns)).distinct()
-    partitions = changing.collect()
-    folders = F.broadcast(local_frame(table.spark, map(Row.asDict, partitions), changing.schema))
-    merged = _replace_games(stored.join(folders, columns, "left_semi"), latest, latest)
-    table.replace(gather_by_folder(merged, columns), partitions)
+    run_together(store.spark, [merge_games, partial(_replace_games, store, store.plies, latest, explode_plies(latest))])
 
 
-def _merge_plies(latest: DataFrame, table: CorpusTable, corpus_ids: Sequence[str]) -> None:
-    merged = _replace_games(table.read(corpus_ids), latest, explode_plies(latest))
-    table.replace(merged, [(corpus_id,) for corpus_id in corpus_ids])
+def backfill_replay(plies: DataFrame, store: CorpusStore) -> DataFrame:
+    """Replay those of the games that never were, merge their plies into a store and return them. Others stay."""
+    enriched = materialize(backfill_positions(plies))
+    _replace_games(store, store.plies, enriched.where("ply = 1"), enriched)
+    return enriched
 
 
-def _replace_games(stored: DataFrame, games: DataFrame, new_rows: DataFrame) -> DataFrame:
-    return stored.join(games, GAME_KEY, "left_anti").unionByName(new_rows.select(stored.columns))
+def _partitions(rows: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
+    """The folders that rows belong in. Spark's own listing holds each of them too."""
+    return rows.select(*map(folder_value, columns)).distinct().collect()
+
+
+def _replace_games(store: CorpusStore, table: CorpusTable, games: DataFrame, new_rows: DataFrame) -> None:
+    """Rewrite the folders that the games belong in, with the new rows in place of those games' old ones."""
+    partitions = _partitions(store.with_bucket(games), table.partition_columns)
+    staying = table.read_partitions(partitions).join(games, GAME_KEY, "left_anti")
+    merged = store.with_bucket(new_rows.select(table.schema.names).unionByName(staying))
+    table.replace(gather_by_folder(merged, table.partition_columns), partitions)
+
+
+def backfill_evaluations(plies: DataFrame, folder: str) -> DataFrame:
+    """Write ``position_values`` and, with missing evaluations filled from them, ``evaluated_plies``; return those."""
+    moves = materialize(evaluations.with_targets(plies))
+    values = _stored(evaluations.position_values(moves), f"{folder}/position_values")
+    return _stored(evaluations.borrow_evaluations(plies, moves, values), f"{folder}/evaluated_plies")
+
+
+def merge_corpora(games: DataFrame, plies: DataFrame, target: CorpusStore, corpus_id: str) -> DataFrame:
+    """Store the distinct sound games as one corpus. Returns what became of each game, as kept in ``sources``."""
+    mapping = merge_map(games, plies)
+    sources = CorpusTable(target.spark, f"{target.folder}/sources", mapping.schema, ["merged_corpus_id"])
+    mapping = _stored(mapping, sources.partition_folder(corpus_id))
+    target.write(merged_rows(games, mapping, corpus_id), merged_rows(plies, mapping, corpus_id), [corpus_id])
+    return mapping
 
 
 def derive_slice(
@@ -68,10 +92,13 @@ def derive_slice(
 
 
 def screen_texts(texts: DataFrame, accepted_folder: str, quarantine_folder: str) -> DataFrame:
-    """Write every text, unchanged, to one of two new folders, and return the quarantined ones with their reasons."""
+    """Write every text, unchanged, over one of two folders, and return the quarantined ones with their reasons."""
     with persisted(validate_texts(texts)) as validated:
-        accepted = validated.where("size(reasons) = 0").select(texts.columns)
-        quarantined = validated.where("size(reasons) > 0")
-        outputs = {accepted_folder: accepted, quarantine_folder: quarantined}
-        run_together(texts.sparkSession, [partial(rows.write.parquet, to) for to, rows in outputs.items()])
-    return texts.sparkSession.read.schema(quarantined.schema).parquet(literal(quarantine_folder))
+        accept = partial(_stored, validated.where("size(reasons) = 0").select(texts.columns), accepted_folder)
+        quarantine = partial(_stored, validated.where("size(reasons) > 0"), quarantine_folder)
+        return run_together(texts.sparkSession, [accept, quarantine])[1]
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    overwrite_folder(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))

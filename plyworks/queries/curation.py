@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from plyworks.operators import duplicates, filters, validation
 from plyworks.operators.rendering import render_pgn
-from plyworks.operators.replay import backfill_positions
 from plyworks.operators.skew import lookup
 from plyworks.plans import maintenance
+from plyworks.runtime.folders import exists
 from plyworks.runtime.workspace import materialize, new_folder
 from plyworks.schemas import GAME_KEY, GAMES
 from plyworks.sinks.corpus_store import BY_CORPUS, BY_SLICE, CorpusStore
@@ -15,6 +15,7 @@ from plyworks.sinks.pgn_export import write_pgn
 from plyworks.sources.tables import Tables
 
 CLUB_BLITZ = filters.CorpusFilter(rating_band="1600-1999", time_control="blitz")
+MERGED_CORPUS = "merged"
 
 
 def corpus_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,10 +47,31 @@ def sample_games(spark: SparkSession, folder: str, rate: float = 0.15) -> DataFr
 
 
 def replay_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replay the games that were ingested without it, write their enriched plies and return them."""
+    """Replay the games that never were, those of the output's store if it has any, and merge their plies into it."""
     store = CorpusStore(spark, output or new_folder(spark, "replay"))
-    store.write_plies(backfill_positions(Tables(spark, folder).plies))
-    return store.plies.read().select("corpus_id", "game_id", "ply", "san", "uci", "fen_before")
+    plies = store.plies.read() if exists(spark, store.games.folder) else Tables(spark, folder).plies
+    return maintenance.backfill_replay(plies, store).select("corpus_id", "game_id", "ply", "san", "uci", "fen_before")
+
+
+def eval_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fill missing evaluations from other games that reached the same position, and return the sound games' plies."""
+    plies = maintenance.backfill_evaluations(Tables(spark, folder).plies, output or new_folder(spark, "evaluations"))
+    return plies.where("is_sound").select("corpus_id", "game_id", "ply", "eval_cp", "eval_source", "support")
+
+
+def merge_corpora(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all corpora as one with each game once, and return every merged game with where it came from."""
+    tables, store = Tables(spark, folder), CorpusStore(spark, output or new_folder(spark, "merge"))
+    sources = maintenance.merge_corpora(tables.games, tables.plies, store, MERGED_CORPUS).where("is_kept")
+    kept = sources.selectExpr("merged_game_id", "corpus_id AS source_corpus_id", "game_id AS source_game_id", "copies")
+    merged_id = F.col("game_id").alias("merged_game_id")
+    counts = {"ply_rows": "*", "replayed_rows": "fen_before", "eval_rows": "eval_cp"}
+    plies = store.plies.read([MERGED_CORPUS]).groupBy(merged_id)
+    return (
+        kept.join(store.games.read([MERGED_CORPUS]).select(merged_id, "result"), "merged_game_id")
+        .join(plies.agg(*(F.count(column).alias(name) for name, column in counts.items())), "merged_game_id", "left")
+        .fillna(0, list(counts))
+    )
 
 
 def export_pgn(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -64,10 +86,10 @@ def _ply_rows(store: CorpusStore) -> DataFrame:
     return store.plies.read().groupBy(*GAME_KEY).agg(F.expr("count(*) AS ply_rows"))
 
 
-def upsert_games(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upsert_games(spark: SparkSession, folder: str, output: str | None = None, ply_buckets: int = 8) -> DataFrame:
     """Store the parsed tables, merge the received texts into them, and return the games with their ply counts."""
     tables = Tables(spark, folder)
-    store = maintenance.store_tables(tables, output or new_folder(spark, "upsert"), BY_CORPUS)
+    store = maintenance.store_tables(tables, output or new_folder(spark, "upsert"), BY_CORPUS, ply_buckets)
     maintenance.upsert_games(tables.pgn_texts, store)
     merged = lookup(store.games.read(), _ply_rows(store), GAME_KEY, "left")
     return merged.selectExpr(*GAMES.names, "nvl(ply_rows, 0) AS ply_rows")

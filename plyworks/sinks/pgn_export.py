@@ -1,8 +1,11 @@
 """PGN files for other chess tools."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from plyworks.runtime.folders import matching, rename
+from plyworks.runtime.session import run_together
 from plyworks.sinks.corpus_table import gather_by_folder
 
 # Spark's text writer takes no file names, but chess tools go by the extension.
@@ -11,9 +14,10 @@ _PGN_SUFFIX = ".pgn.gz"
 
 
 def write_pgn(texts: DataFrame, folder: str) -> None:
-    """Fill a new folder with gzipped PGN files, one subfolder per corpus, their games an empty line apart."""
+    """Overwrite a folder with gzipped PGN files, one subfolder per corpus, their games an empty line apart."""
     spark = texts.sparkSession
     games = gather_by_folder(texts.select("corpus_id", "pgn"), ["corpus_id"])
-    games.write.partitionBy("corpus_id").text(folder, compression="gzip", lineSep="\n\n")
-    for file in matching(spark, folder, f"*/part-*{_WRITTEN_SUFFIX}"):
-        rename(spark, file, file.removesuffix(_WRITTEN_SUFFIX) + _PGN_SUFFIX)
+    writer = games.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("corpus_id")
+    writer.text(folder, compression="gzip", lineSep="\n\n")
+    stems = [file.removesuffix(_WRITTEN_SUFFIX) for file in matching(spark, folder, f"*/part-*{_WRITTEN_SUFFIX}")]
+    run_together(spark, [partial(rename, spark, stem + _WRITTEN_SUFFIX, stem + _PGN_SUFFIX) for stem in stems])

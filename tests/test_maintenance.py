@@ -1,12 +1,14 @@
-"""Corrections, slices, running totals and exports."""
+"""Corrections, backfills, merges, slices, running totals and exports."""
 
 import gzip
 
 import pytest
 
+from plyworks.functions.fen import START_POSITION
 from plyworks.operators.filters import CorpusFilter
+from plyworks.operators.metrics import position_stats
 from plyworks.operators.parsing import parse_games
-from plyworks.plans.maintenance import derive_slice, upsert_games
+from plyworks.plans.maintenance import backfill_evaluations, derive_slice, merge_corpora, upsert_games
 from plyworks.plans.position_totals import PositionTotals
 from plyworks.queries import curation
 from plyworks.runtime.session import local_frame
@@ -92,3 +94,48 @@ def test_exported_files_parse_back_to_the_same_games(spark, tmp_path):
     assert_same_rows(returned.select("pgn"), texts)
     parsed = parse_games(spark.createDataFrame(texts, "pgn string")).select("game_id", "result", "white_elo", "sans")
     assert_same_rows(parsed, [("a", "1-0", 1710, ["e4", "e5", "Qh5"]), ("b", "*", None, ["e4", "e5", "Qh5"])])
+
+
+def test_a_correction_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    names = [f"g{number}" for number in range(30)]
+    plies = local_frame(spark, [ply_row(name, 1) for name in names], PLIES)
+    CorpusStore(spark, str(tmp_path), ply_buckets=4).write(local_frame(spark, map(game_row, names), GAMES), plies)
+    store = CorpusStore(spark, str(tmp_path))
+    own = store.with_bucket(plies).where("game_id = 'g7'").first().bucket
+    others = {file: file.read_bytes() for file in tmp_path.glob(f"plies/*/bucket=[!{own}]/part-*")}
+    for file in others:
+        # Deliberately corrupted for the length of the correction, which would fail if it read them.
+        file.write_bytes(b"unreadable")
+    upsert_games(local_frame(spark, text_rows([game_text("1. d4", Site="x/g7")]), PGN_TEXTS), store)
+    for file, content in others.items():
+        assert file.read_bytes() == b"unreadable"
+        file.write_bytes(content)
+    assert len(others) == 3
+    assert rows_of(store.plies.read().groupBy("san").count()) == [("d4", 1), ("e4", 29)]
+
+
+def test_a_backfill_adds_positions_to_a_store_and_spares_its_other_games(spark, empty, tmp_path):
+    store, plies = CorpusStore(spark, str(tmp_path)), [*PLY_ROWS, ply_row("gap", 2), ply_row("new", 1)]
+    store.write(local_frame(spark, [game_row("new")], GAMES), local_frame(spark, plies, PLIES))
+    assert curation.replay_backfill(spark, empty, str(tmp_path)).count() == 1
+    assert_same_rows(store.plies.read().where("game_id != 'new'"), local_frame(spark, plies[:-1], PLIES))
+    assert rows_of(position_stats(store.games.read(), store.plies.read())) == [("club", START_POSITION, 1, 1, 0, 0)]
+
+
+def test_evaluations_are_borrowed_and_no_game_is_lost(spark, tmp_path):
+    values = {"a": 50, "b": -20, "c": 99_999, "d": 10, "e": None}
+    plies = [ply_row(name, 1, eval_cp=value) for name, value in values.items()]
+    plies += [ply_row(name, 2, fen_before=f"p w - - {number} 1") for number, name in enumerate(values)]
+    plies += [ply_row("?", 1), ply_row("?", 1, san="d4"), ply_row("?", 2, fen_before="p w - -")]
+    stored = backfill_evaluations(local_frame(spark, plies, PLIES), str(tmp_path))
+    assert rows_of(stored.where("eval_source = 'borrowed'").select("game_id", "eval_cp", "support")) == [("e", 10, 4)]
+    assert stored.count() == len(plies)
+
+
+def test_a_merge_says_what_became_of_every_game_and_spares_its_sources(spark, store):
+    games = [game_row("a", corpus_id=name, ply_count=1) for name in "xy"] + [game_row("short", ply_count=2)]
+    plies = [ply_row("a", 1, corpus_id="x"), ply_row("a", 1, corpus_id="y", eval_cp=5), ply_row("stray", 1)]
+    sources = merge_corpora(local_frame(spark, games, GAMES), local_frame(spark, plies * 2, PLIES), store, "all")
+    expected = [("x", "a", "y/a"), ("y", "a", "y/a"), ("club", "short", None), ("club", "stray", None)]
+    assert_same_rows(sources.select("corpus_id", "game_id", "merged_game_id"), expected)
+    assert rows_of(store.inventory()) == [("all", 1, 1, 1, 1), ("club", 3, 2, 0, 2), ("web", 1, 1, 0, 1)]

@@ -5,6 +5,7 @@ These are hundreds of small jobs that mostly wait for planning, so a few run at
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,12 +14,22 @@ from plyworks.functions.fen import START_POSITION
 from plyworks.operators.skew import CROWDED_ROWS_SETTING
 from plyworks.queries.catalog import QUERIES
 from plyworks.queries.statements import is_stated, statement
-from tests.compare import assert_matches_sql
+from plyworks.runtime.session import ALWAYS_LARGE_SETTING
+from plyworks.runtime.workspace import new_folder
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import FEW_ROWS
 
 STATED = [name for name in QUERIES if is_stated(name)]
 AT_A_TIME = 5
 
+# Streams resume instead of repeating, and these two report on the run log, which every run adds to.
+BATCH_WRITERS = [
+    name
+    for name, query in QUERIES.items()
+    if "output" in signature(query).parameters
+    and not name.startswith(("stream_", "analysis_resume", "analysis_run_records"))
+]
+
 
 def matches_its_statement(session: SparkSession, folder: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](session, folder), folder, statement(name))
@@ -26,9 +37,16 @@ def matches_its_statement(session: SparkSession, folder: str, name: str) -> None
 
 def matches_its_statement_with_crowded_games(session: SparkSession, folder: str, name: str) -> None:
     session.conf.set(CROWDED_ROWS_SETTING, FEW_ROWS)
+    session.conf.set(ALWAYS_LARGE_SETTING, "true")
     matches_its_statement(session, folder, name)
 
 
+def gives_the_same_when_run_again(session: SparkSession, folder: str, name: str) -> None:
+    output = new_folder(session, "twice")
+    first = QUERIES[name](session, folder, output).toArrow()
+    assert_same_rows(QUERIES[name](session, folder, output), first)
+
+
 def finds_nothing(session: SparkSession, folder: str, name: str) -> None:
     """The one exception is a walk, which stands on the start position even if no move is known."""
     expected = [(START_POSITION, 1.0)] if name == "position_importance" else []
@@ -38,12 +56,13 @@ def finds_nothing(session: SparkSession, folder: str, name: str) -> None:
 CASES = [
     *(("odd", matches_its_statement_with_crowded_games, name) for name in STATED),
     *(("sample", matches_its_statement, name) for name in STATED),
+    *(("odd", gives_the_same_when_run_again, name) for name in BATCH_WRITERS),
     *(("empty", finds_nothing, name) for name in QUERIES),
 ]
 
 
 @pytest.fixture(scope="module")
-def running(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def running(spark, request) -> Iterator[dict[tuple, Future]]:
     """The checks that were selected for this test run, started in order."""
 
     def run(check: Callable, folder: str, name: str) -> None:
@@ -52,7 +71,7 @@ def running(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(AT_A_TIME) as pool:
         yield {
-            (tables, name): pool.submit(run, check, request.getfixturevalue(tables), name)
+            (tables, check, name): pool.submit(run, check, request.getfixturevalue(tables), name)
             for tables, check, name in map(dict.values, selected)
         }
         pool.shutdown(cancel_futures=True)
@@ -60,4 +79,4 @@ def running(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize("tables, check, name", CASES)
 def test_query(running, tables, check, name):
-    running[tables, name].result()
+    running[tables, check, name].result()
