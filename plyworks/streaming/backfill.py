@@ -4,36 +4,32 @@ History is cut into deliveries by a hash, so batches come in no particular order
 off by a run of its own, which keeps batches small and resumes from the checkpoint like any restart.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.runtime.session import configured, input_bytes, run_together, task_count
+from plyworks.runtime.session import listing_in_few_tasks, run_together
 from plyworks.sources.tables import Tables
 from plyworks.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
-# Every state partition costs a commit per batch, so a very small history gets fewer than one per core.
-_MIN_BYTES_PER_STATE_PARTITION = 2**20
 
-# Left at its default, this has Spark start one task per file just to look up the sizes of a batch's files.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def backfill(
+    job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES, state_partitions: int | None = None
+) -> DataFrame:
+    """Stream every row of a new job's input tables through its ``inbox`` folder, and return its result.
 
-
-def backfill(job: StreamingJob, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream every row of a new job's input tables through its ``inbox`` folder, and return its result."""
+    The job keeps ``state_partitions`` for good, so choose it for the live feed. It defaults to the session's width.
+    """
     inbox = f"{job.folder}/inbox"
     history = {f"{inbox}/{name}": getattr(tables, name) for name in job.FEEDS}
-    largest = max(history.values(), key=input_bytes)
-    width = min(task_count(largest), math.ceil(input_bytes(largest) / _MIN_BYTES_PER_STATE_PARTITION))
     for delivery in range(deliveries):
         due = {folder: rows.where(_delivery_of(rows, deliveries) == delivery) for folder, rows in history.items()}
         run_together(job.spark, [partial(job.deliver, rows, folder) for folder, rows in due.items()])
-        with configured(job.spark, {_LISTING_TASKS: str(task_count(largest))}):
-            job.watch(inbox, state_partitions=width).awaitTermination()
+        with listing_in_few_tasks(job.spark):
+            job.watch(inbox, state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 

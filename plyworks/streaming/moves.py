@@ -1,4 +1,8 @@
-"""Jobs on live feeds of parsed moves, whose rows may repeat and come in any order."""
+"""Jobs on live feeds of parsed moves, whose rows may repeat and come in any order.
+
+Spark's stream joins bring all rows of a key to one task, and a third of a feed can share the game id ``?``. So these
+jobs keep each distinct fact once in a table and pair a batch's new facts with ordinary joins, which can be split.
+"""
 
 from functools import cached_property
 
@@ -6,66 +10,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plyworks.functions.quality import is_blunder
+from plyworks.functions.quality import BLUNDER_CP, is_blunder
 from plyworks.functions.results import outcome
-from plyworks.operators.games import move_loss
+from plyworks.operators.games import EVALUATED, move_loss
 from plyworks.operators.metrics import endgame_items
-from plyworks.runtime.folders import literal
-from plyworks.schemas import GAME_KEY, INT, LONG, STRING, schema
+from plyworks.operators.skew import salted_join
+from plyworks.runtime.workspace import persisted
+from plyworks.schemas import BOOLEAN, GAME_KEY, INT, LONG, STRING, schema
 from plyworks.streaming.job import StreamingJob
-from plyworks.streaming.tables import TotalsTable
+from plyworks.streaming.tables import FactTable, TotalsTable
 
-ALERTS = schema(corpus_id=STRING, game_id=STRING, ply=INT, side=STRING, san=STRING, cp_loss=LONG)
+_GAME = schema(game_id=STRING, corpus_id=STRING)
+_MOVE = schema(_GAME, ply=INT, side=STRING, san=STRING)
 
 
 class BlunderAlerts(StreamingJob):
-    """Appends one alert per blunder, as soon as both the move and the ply before it have arrived.
-
-    The feed is joined with itself by game and ply, so even a crowded game id is spread over many keys.
-    """
+    """Appends one alert per blunder, as soon as both the move and the ply before it have arrived."""
 
     FEEDS = ("plies",)
 
+    @cached_property
+    def moves(self) -> FactTable:
+        return FactTable(self.spark, f"{self.folder}/moves", schema(_MOVE, eval_cp=INT))
+
+    @cached_property
+    def alerts(self) -> FactTable:
+        return FactTable(self.spark, f"{self.folder}/alerts", schema(_MOVE, cp_loss=LONG))
+
     def writer(self, plies: DataFrame) -> DataStreamWriter:
-        evaluated = plies.where("eval_cp IS NOT NULL")
-        moves = evaluated.selectExpr(*GAME_KEY, "bigint(ply) AS ply", "side", "san", "eval_cp").dropDuplicates()
-        before = evaluated.selectExpr(*GAME_KEY, "ply + 1L AS ply", "eval_cp AS eval_before").dropDuplicates()
-        pairs = moves.join(before, [*GAME_KEY, "ply"]).withColumns({"cp_loss": move_loss(), "ply": F.expr("int(ply)")})
-        alerts = pairs.where(is_blunder(F.col("cp_loss"))).select(ALERTS.names).dropDuplicates()
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        return plies.where(EVALUATED).select(self.moves.key).writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, moves: DataFrame, batch_id: int) -> None:
+        with persisted(moves.select(*GAME_KEY).distinct()) as games:
+            old = self.moves.read(before=batch_id, having=games)
+            new = self.moves.add(moves, old, batch_id)
+            raised = blunders(new, old.union(new)).union(blunders(old, new))
+            self.alerts.add(raised, self.alerts.read(before=batch_id, having=games), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERTS).parquet(literal(f"{self.folder}/alerts"))
+        return self.alerts.read().selectExpr("corpus_id", "* EXCEPT (corpus_id)")
+
+
+def blunders(moves: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each move with its ``cp_loss`` against every row of the ply before it that makes it a blunder.
+
+    Those rows' evaluations are packed into bands as wide as a blunder, and a move opens only the bands that are far
+    enough from its own evaluation. The moves of a crowded id and ply are spread over all tasks.
+    """
+    before = earlier.groupBy(*GAME_KEY, F.expr("ply + 1L AS ply"), F.expr(f"floor(eval_cp / {BLUNDER_CP}) AS band"))
+    bands = before.agg(F.expr("collect_set(eval_cp) AS evaluations"))
+    met = salted_join(moves, bands, [*GAME_KEY, "ply"], spread_by=["san", "eval_cp"])
+    own_band = f"floor(eval_cp / {BLUNDER_CP})"
+    return (
+        met.where(f"if(side = 'white', band > {own_band}, band < {own_band})")
+        .withColumn("eval_before", F.explode("evaluations"))
+        .select(*_MOVE.names, move_loss().alias("cp_loss"))
+        .where(is_blunder(F.col("cp_loss")))
+    )
 
 
 class EndgameStats(StreamingJob):
     """The endgames collection over all corpora, from one stream of games and another of their moves.
 
-    Each side is reduced to its distinct facts, so the join emits every pair of an endgame and its game's
-    result exactly once, whichever came first, and the totals only have to add.
+    Each side is reduced to its distinct facts, so every pair of an endgame and its game's result is new in exactly
+    one batch, whichever came first, and the totals only have to add.
     """
 
     FEEDS = ("games", "plies")
 
+    @cached_property
+    def results(self) -> FactTable:
+        return FactTable(self.spark, f"{self.folder}/results", schema(_GAME, result=STRING))
+
+    @cached_property
+    def reached(self) -> FactTable:
+        columns = schema(_GAME, material_signature=STRING, stronger_is_white=BOOLEAN)
+        return FactTable(self.spark, f"{self.folder}/reached", columns)
+
     @cached_property
     def endgames(self) -> TotalsTable:
         columns = schema(material_signature=STRING, frequency=LONG, wins=LONG, draws=LONG, losses=LONG)
         return TotalsTable(self.spark, f"{self.folder}/endgames", columns, ["material_signature"])
 
     def writer(self, games: DataFrame, plies: DataFrame) -> DataStreamWriter:
-        results = games.select(*GAME_KEY, "result").dropDuplicates()
-        reached = endgame_items(plies).select(*GAME_KEY, "item.*").dropDuplicates()
-        return reached.join(results, GAME_KEY).writeStream.foreachBatch(self.apply_batch)
-
-    def apply_batch(self, pairs: DataFrame, batch_id: int) -> None:
-        outcomes = pairs.withColumn("outcome", outcome(F.col("result"), F.col("stronger_is_white")))
-        changes = outcomes.groupBy("material_signature").agg(
-            F.expr("count(*) AS frequency"),
-            F.expr("count_if(outcome = 'win') AS wins"),
-            F.expr("count_if(outcome = 'draw') AS draws"),
-            F.expr("count_if(outcome = 'loss') AS losses"),
-        )
-        self.endgames.write(changes, batch_id)
+        reached = endgame_items(plies).select(*GAME_KEY, "item.*")
+        facts = reached.unionByName(games.select(self.results.key), allowMissingColumns=True)
+        return facts.writeStream.foreachBatch(self.apply_batch)
+
+    def apply_batch(self, facts: DataFrame, batch_id: int) -> None:
+        with persisted(facts.distinct()) as distinct:
+            games = distinct.select(*GAME_KEY)
+            old_results, old_reached = (table.read(batch_id, games) for table in (self.results, self.reached))
+            results = self.results.add(distinct.where("result IS NOT NULL"), old_results, batch_id)
+            reached = self.reached.add(distinct.where("material_signature IS NOT NULL"), old_reached, batch_id)
+            pairs = reached.join(old_results.union(results), GAME_KEY).union(old_reached.join(results, GAME_KEY))
+            outcomes = pairs.withColumn("outcome", outcome(F.col("result"), F.col("stronger_is_white")))
+            changes = outcomes.groupBy("material_signature").agg(
+                F.expr("count(*) AS frequency"),
+                F.expr("count_if(outcome = 'win') AS wins"),
+                F.expr("count_if(outcome = 'draw') AS draws"),
+                F.expr("count_if(outcome = 'loss') AS losses"),
+            )
+            self.endgames.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.endgames.read()

@@ -2,7 +2,8 @@
 
 Each micro-batch overwrites a folder of its own with its changes, so a batch that Spark runs again after a
 stop leaves the same table. Reading folds the changes together. Every so often the folded table is written
-too, and readers start from there; folders older than that snapshot are no longer read.
+too, and readers start from there. Files are sorted by a hash bucket of the first key column, so Parquet's own
+indexes let a look-up skip all pages but those of the buckets that it asks for.
 """
 
 import re
@@ -13,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plyworks.runtime.folders import exists, literal, matching
+from plyworks.runtime.folders import exists, hadoop_path, literal, matching
 from plyworks.runtime.session import local_frame
-from plyworks.schemas import LONG, schema
+from plyworks.schemas import INT, LONG, schema
 
 BATCHES_PER_SNAPSHOT = 64
 
+_BUCKETS = 2**20
+# A look-up of more buckets than this would skip little, and reads the whole table.
+_MAX_LISTED_BUCKETS = 20_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class BatchTable(ABC):
     """A table with one row per key, stored as the changes that successive batches made."""
@@ -37,6 +43,8 @@ class BatchTable(ABC):
         self.key = list(key)
         self.values = [name for name in columns.names if name not in key]
         self.batches_per_snapshot = batches_per_snapshot
+        self._bucket = f"pmod(hash({self.key[0]}), {_BUCKETS}) AS bucket"
+        self._made: dict[str, int] = {}
 
     @abstractmethod
     def _fold(self, changes: DataFrame) -> DataFrame:
@@ -46,12 +54,19 @@ class BatchTable(ABC):
         """Store a batch's changes, and return them as read from the table."""
         if batch_id and batch_id % self.batches_per_snapshot == 0 and not self._has_snapshot(batch_id - 1):
             self._write(self.read(before=batch_id), batch_id - 1, "snapshot")
+            self._release(before=batch_id - 1 - self.batches_per_snapshot)
         return self._write(changes, batch_id, "changes")
 
     def read(self, before: int | None = None, having: DataFrame | None = None) -> DataFrame:
-        """The table, or what it was before a batch. ``having`` picks rows by key columns before they are folded."""
-        changes = self._changes(before)
+        """The table, or what it was before a batch. ``having`` picks rows by the first key column and any others."""
+        folders = self._current_folders(before)
+        if not folders:
+            return local_frame(self.spark, [], self.columns)
+        changes = self.spark.read.schema(schema(self.columns, batch_id=LONG, bucket=INT)).parquet(*folders)
         if having is not None:
+            buckets = having.selectExpr(self._bucket).distinct().limit(_MAX_LISTED_BUCKETS + 1).toArrow()["bucket"]
+            if len(buckets) <= _MAX_LISTED_BUCKETS:
+                changes = changes.where(f"bucket IN ({', '.join(map(str, buckets.to_pylist() or [-1]))})")
             changes = changes.join(having, having.columns, "left_semi")
         return self._fold(changes).select(self.columns.names)
 
@@ -63,19 +78,27 @@ class BatchTable(ABC):
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
         folder = self._part(batch_id, kind)
-        rows.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id").write.mode("overwrite").parquet(folder)
+        if not exists(self.spark, folder):
+            self._made[folder] = batch_id
+        stored = rows.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id", self._bucket)
+        arranged = stored.repartitionByRange("bucket", *self.key) if kind == "snapshot" else stored
+        arranged.sortWithinPartitions("bucket").write.mode("overwrite").options(**_SMALL_PAGES).parquet(folder)
         return self.spark.read.schema(self.columns).parquet(literal(folder))
 
-    def _changes(self, before: int | None) -> DataFrame:
+    def _release(self, before: int) -> None:
+        """Remove the folders that this run made before the last snapshot but one, which no reader still needs."""
+        for folder in [folder for folder, batch_id in self._made.items() if batch_id < before]:
+            file_system, path = hadoop_path(self.spark, folder)
+            file_system.delete(path, True)
+            del self._made[folder]
+
+    def _current_folders(self, before: int | None) -> list[str]:
         folders = []
         for marker in sorted(matching(self.spark, self.folder, "[0-9]*/_SUCCESS")):
             folder, batch_id, kind = re.fullmatch(r"(.*/(\d+)-(\w+))/_SUCCESS", marker).groups()
             if before is None or int(batch_id) < before:
                 folders = [folder] if kind == "snapshot" else [*folders, folder]
-        stored = schema(self.columns, batch_id=LONG)
-        if not folders:
-            return local_frame(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*map(literal, folders))
+        return list(map(literal, folders))
 
 
 class LatestTable(BatchTable):
@@ -92,3 +115,17 @@ class TotalsTable(BatchTable):
     def _fold(self, changes: DataFrame) -> DataFrame:
         totals = changes.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in self.values))
         return totals.where(f"{self.values[0]} != 0")
+
+
+class FactTable(BatchTable):
+    """A set of rows without nulls, each stored by the batch that first brought it. All columns are the key."""
+
+    def __init__(self, spark: SparkSession, folder: str, columns: StructType) -> None:
+        super().__init__(spark, folder, columns, columns.names)
+
+    def add(self, rows: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the distinct rows that aren't known. Repeats collapse before they are shuffled."""
+        return self.write(rows.select(self.key).distinct().join(known, self.key, "left_anti"), batch_id)
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return changes

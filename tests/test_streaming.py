@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plyworks.runtime.session import local_frame
+from plyworks.runtime.session import configured, local_frame
 from plyworks.schemas import INPUT_TABLES, LONG, STRING, schema
 from plyworks.sources.pgn_files import list_files
+from plyworks.sources.tables import Tables
+from plyworks.streaming.backfill import backfill
 from plyworks.streaming.files import FileIngestion
 from plyworks.streaming.moves import BlunderAlerts
 from plyworks.streaming.tables import LatestTable, TotalsTable
-from plyworks.streaming.texts import OpeningStats, PlayerSessions
+from plyworks.streaming.texts import LatestGames, OpeningStats, PlayerSessions
 from tests.compare import rows_of
-from tests.odd_tables import NEW_YEAR, game_text, ply_row, text_rows
+from tests.odd_tables import NEW_YEAR, game_text, ply_row, text_rows, write_tables
 
 
 def deliver(job, rows):
@@ -83,3 +85,49 @@ def test_batch_tables_survive_repeats_and_snapshots(spark, tmp_path, kind, befor
         table.write(spark.createDataFrame(batches[batch_id], table.columns), batch_id)
     assert (rows_of(table.read(before=2)), rows_of(table.read())) == (before_last, final)
     assert {Path(file).parent.name[-10:] for file in table.read().inputFiles()} == {"1-snapshot", "02-changes"}
+
+
+def test_a_tiny_backfill_keeps_the_session_s_state_width(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, pgn_texts=version(1)))
+    assert backfill(LatestGames(spark, str(tmp_path / "job")), tables, deliveries=1).count() == 1
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 8
+
+
+def test_the_file_stream_keeps_odd_months_and_reports_hidden_files(spark, tmp_path):
+    landed = Path(tmp_path, "inbox/pgn_files/corpus-club")
+    landed.mkdir(parents=True)
+    for name in ("1.pgn", "_2.pgn"):
+        (landed / name).write_text(game_text(Date=f"2024.{'7' * 300}.01"))
+    job = FileIngestion(spark, str(tmp_path))
+    job.watch(f"{tmp_path}/inbox").awaitTermination()
+    assert rows_of(job.result()) == [(1, "club", 1, 2, 0, "2024-" + "7" * 300)]
+    assert [Path(file.path).name for file in job.skipped_files().collect()] == ["_2.pgn"]
+
+
+def test_no_alert_is_lost_when_a_third_of_the_moves_share_an_id(spark, tmp_path):
+    """Under the shared id, evaluations run from 0 to 349 on every ply, so each loss from 300 to 349 occurs."""
+    shared = [ply_row("?", ply, eval_cp=value) for ply in range(1, 61) for value in range(350)]
+    own = [ply_row(f"g{game}", ply, eval_cp=400 * (ply == 60)) for ply in range(1, 61) for game in range(700)]
+    job = BlunderAlerts(spark, str(tmp_path / "job"))
+    alerts = backfill(job, Tables(spark, write_tables(tmp_path, plies=shared + own)), deliveries=2)
+    expected = [("?", ply, loss) for ply in range(2, 61) for loss in range(300, 350)]
+    expected += [(f"g{game}", 60, 400) for game in range(700)]
+    assert rows_of(alerts.select("game_id", "ply", "cp_loss")) == rows_of(expected)
+
+
+def test_a_look_up_reads_only_the_pages_of_its_buckets(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), schema(name=STRING, amount=LONG), ["name"])
+    table.write(spark.range(200_000, numPartitions=2).selectExpr("string(id) AS name", "id AS amount"), 0)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(having=local_frame(spark, [{"name": "77"}], schema(name=STRING)))
+        assert found.collect() == [("77", 77)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 4000
+
+
+def test_superseded_folders_are_released(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), schema(name=STRING, amount=LONG), ["name"], batches_per_snapshot=2)
+    for batch_id in range(7):
+        table.write(local_frame(spark, [{"name": "a", "amount": 1}], table.columns), batch_id)
+    assert rows_of(table.read()) == [("a", 7)]
+    assert min(folder.name for folder in tmp_path.iterdir()) == "0000000003-changes"
