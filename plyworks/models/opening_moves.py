@@ -7,7 +7,7 @@ from plyworks.functions.classes import rating_band
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.models.training import with_split
 from plyworks.operators.games import REPLAYED, each_move, move_lists, position
-from plyworks.operators.skew import lookup
+from plyworks.operators.skew import salted_join
 from plyworks.runtime.workspace import materialize
 
 # From the most telling to the most general: the position at the mover's level, the position, the mover's
@@ -43,7 +43,7 @@ def fit(decisions: DataFrame) -> DataFrame:
 def predict(model: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each decision's actual ``san`` next to the ``predicted_san`` of its most telling known context."""
     named = ["game_id", "corpus_id", "ply", "san"]
-    offers = lookup(decisions.selectExpr(*named, _CONTEXTS), model, _CONTEXT_KEY, "left")
+    offers = salted_join(decisions.selectExpr(*named, _CONTEXTS), model, _CONTEXT_KEY, named, "left")
     best = F.expr("min_by(predicted_san, generality) FILTER (WHERE predicted_san IS NOT NULL) AS predicted_san")
     return offers.groupBy(*named).agg(best).selectExpr("corpus_id", "* EXCEPT (corpus_id)")
 

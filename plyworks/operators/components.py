@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.runtime.workspace import materialize
+from plyworks.runtime.workspace import Iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,14 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor whatever its shape, so a long chain takes a logarithmic number of passes. A
     hub costs nothing extra: its neighbours are reduced to one minimum before the shuffle.
     """
-    merges = []
+    merges, remaining = [], Iterate()
     while not (merges and edges.isEmpty()):
         ranked = [f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS name)" for end in ("node", "neighbour")]
         merge = materialize(edges.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).name AS component")))
         merges.append(merge)
         for _ in range(2):
             edges = edges.join(merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
-        edges = materialize(edges.where("node != neighbour").distinct())
+        edges = remaining.advance(edges.where("node != neighbour").distinct())
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "label")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyworks.functions.results import BLACK_WIN, DRAW, FINISHED, WHITE_WIN, score
 from plyworks.operators.games import each_move, move_lists, with_game
 from plyworks.operators.material import board, in_endgame, with_material
-from plyworks.runtime.workspace import materialize
+from plyworks.runtime.workspace import Iterate
 from plyworks.schemas import GAME_KEY
 
 # A chain counts as finished once no state keeps more than this probability away from the results.
@@ -65,9 +65,10 @@ def endgame_outcome_chain(games: DataFrame, plies: DataFrame) -> DataFrame:
         "state", "stays", "target", "count / stays AS chance"
     )
     unsettled = ~F.col("target").isin(FINISHED) & (F.col("chance") > _UNSETTLED)
-    matrix = materialize(matrix)
+    powers = Iterate()
+    matrix = powers.advance(matrix)
     while not matrix.where(unsettled).isEmpty():
-        matrix = materialize(_squared(_squared(matrix)))
+        matrix = powers.advance(_squared(_squared(matrix)))
     chances = {"p_white": WHITE_WIN, "p_draw": DRAW, "p_black": BLACK_WIN}
     sides = [F.expr("split_part(state, ' ', 1) AS white_pieces"), F.expr("split_part(state, ' ', 2) AS black_pieces")]
     return matrix.groupBy(*sides, "stays").agg(

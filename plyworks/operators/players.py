@@ -1,14 +1,16 @@
 """Players, whose names only the raw texts hold: their records, strengths and pools of opponents."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.results import DRAW, FINISHED, score, won
-from plyworks.functions.tags import PLACEHOLDERS, has_two_players
+from plyworks.functions.tags import PLACEHOLDERS, UNKNOWN, has_two_players
 from plyworks.operators.components import connected_components
 from plyworks.operators.parsing import latest_versions, parse_games
-from plyworks.operators.skew import salted_join
-from plyworks.runtime.workspace import materialize
+from plyworks.operators.skew import Crowds, salted_join
+from plyworks.runtime.workspace import Iterate, materialize
 
 SESSION_GAP_S = 30 * 60
 
@@ -43,29 +45,31 @@ def player_rating_history(texts: DataFrame) -> DataFrame:
     """Each player's first, last and peak rating in every month and speed that they played.
 
     Ratings are kept per speed, so each has a history of its own. ``change`` compares the month's last rating
-    with that of the previous active month, and is null in the first.
+    with that of the previous active month, and is null in the first. Games are in order of their day, their time
+    and their text, with unknown days and times first. Those without a month make a row of their own with no change.
     """
-    described = ["white", "black", "white_elo", "black_elo", "time_control", "year_month", "start"]
+    described = ["white", "black", "white_elo", "black_elo", "time_control", "year_month", "game_date", "start"]
     rated = (
         seats(latest_versions(parse_games(texts), *described))
         .withColumn("elo", F.expr("if(as_white, white_elo, black_elo)"))
-        .where("elo IS NOT NULL AND start IS NOT NULL")
+        .where("elo IS NOT NULL")
     )
     months = rated.groupBy("player", "time_control", "year_month").agg(
         F.expr("count(*) AS game_count"),
-        F.expr("min(struct(start, text_id, elo)).elo AS first_elo"),
-        F.expr("max(struct(start, text_id, elo)).elo AS last_elo"),
+        F.expr("min(struct(game_date, start, text_id, elo)).elo AS first_elo"),
+        F.expr("max(struct(game_date, start, text_id, elo)).elo AS last_elo"),
         F.expr("max(elo) AS peak_elo"),
     )
     month_before = "lag(last_elo) OVER (PARTITION BY player, time_control ORDER BY year_month)"
-    return months.withColumn("change", F.expr(f"bigint(last_elo) - {month_before}"))
+    return months.withColumn("change", F.expr(f"if(year_month = '{UNKNOWN}', NULL, bigint(last_elo) - {month_before})"))
 
 
 def player_strength(texts: DataFrame, updates: int = 20) -> DataFrame:
     """Bradley-Terry strengths from finished games, by simultaneous minorise-maximise updates (Hunter, 2004).
 
     A player of strength ``s`` is expected to score ``s / (s + t)`` against one of strength ``t``. Everybody
-    gets one imagined draw against strength 1, which keeps the unbeaten finite and the winless positive.
+    gets one imagined draw against strength 1, which keeps the unbeaten finite and the winless positive. The
+    pairings of a bot with a great many opponents are never brought together.
     """
     games = latest_versions(parse_games(texts), "white", "black", "result").where(F.col("result").isin(FINISHED))
     pairings = materialize(
@@ -79,12 +83,14 @@ def player_strength(texts: DataFrame, updates: int = 20) -> DataFrame:
         F.expr("(sum(points) + 0.5) / (1 / (max(own) + 1) + sum(games / (own + other))) AS strength"),
     ]
     players = pairings.selectExpr("*", "1D AS own", "1D AS other").groupBy("player").agg(*update)
+    busy, state = Crowds.find(pairings, ["player"]), Iterate()
+    busy_opponents = replace(busy, keys=["opponent"])
     for done in range(1, updates):
         strengths = players.select("player", "strength")
-        if done % _UPDATES_PER_TABLE == 0:
-            strengths = materialize(strengths)
+        if busy or done % _UPDATES_PER_TABLE == 0:
+            strengths = state.advance(strengths)
         own, other = strengths.toDF("player", "own"), strengths.toDF("opponent", "other")
-        players = pairings.join(own, "player").join(other, "opponent").groupBy("player").agg(*update)
+        players = busy_opponents.look_up(busy.look_up(pairings, own), other).groupBy("player").agg(*update)
     return players
 
 

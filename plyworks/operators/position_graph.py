@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from plyworks.functions.fen import START_POSITION
 from plyworks.operators.games import REPLAYED, each_move, move_lists, position
 from plyworks.operators.positions import played_moves
-from plyworks.operators.skew import lookup
+from plyworks.operators.skew import Crowds
 from plyworks.runtime.session import local_frame, spread
-from plyworks.runtime.workspace import materialize, persisted
+from plyworks.runtime.workspace import Iterate, materialize, persisted
 from plyworks.schemas import STRING, schema
 
 _IS_START = f"normalized_fen = '{START_POSITION}'"
@@ -39,8 +39,9 @@ def position_depths(plies: DataFrame) -> DataFrame:
         )
     )
     junctions = nodes.where("is_junction").select("normalized_fen")
-    stops = materialize(lookup(visits.drop("arrival"), junctions, ["normalized_fen"], "left_semi"))
-    anchors = stops.join(_junction_depths(stops), "normalized_fen").drop("normalized_fen")
+    popular = Crowds.find(visits, ["normalized_fen"])
+    stops = materialize(popular.look_up(visits.drop("arrival"), materialize(junctions), "left_semi"))
+    anchors = popular.look_up(stops, _junction_depths(stops, popular)).drop("normalized_fen")
     return (
         nodes.unionByName(anchors, allowMissingColumns=True)
         .selectExpr("normalized_fen", f"int({_DEPTH_ALONG_RUN}) AS depth", "ply AS first_ply")
@@ -63,12 +64,12 @@ def _visits(plies: DataFrame) -> DataFrame:
     )
 
 
-def _junction_depths(stops: DataFrame) -> DataFrame:
+def _junction_depths(stops: DataFrame, popular: Crowds) -> DataFrame:
     """Relax whole runs at a time, so the passes number the switches on a shortest path and not its plies."""
-    depths, improved = _start(stops.sparkSession).selectExpr("*", "0L AS depth"), True
+    depths, improved, state = _start(stops.sparkSession).selectExpr("*", "0L AS depth"), True, Iterate()
     while improved:
-        offers = stops.join(depths, "normalized_fen", "left").withColumn("offered", F.expr(_DEPTH_ALONG_RUN))
-        depths = materialize(
+        offers = popular.look_up(stops, depths, "left").withColumn("offered", F.expr(_DEPTH_ALONG_RUN))
+        depths = state.advance(
             offers.where("offered IS NOT NULL")
             .groupBy("normalized_fen")
             .agg(F.expr("min(offered) AS depth"), F.expr("min(offered) IS DISTINCT FROM min(depth) AS improved"))
@@ -108,7 +109,7 @@ def _follow(steps: DataFrame) -> DataFrame:
     that is off the line and has nothing that far ahead can no longer matter and is dropped.
     """
     state = steps.selectExpr(*_BAND_NODE, f"if({_IS_START}, 1, NULL) AS step", "next AS ahead")
-    stride, open_lines = 1, True
+    stride, open_lines, passes = 1, True, Iterate()
     while open_lines:
         reached = state.where("step IS NOT NULL AND ahead IS NOT NULL").selectExpr(
             "ahead AS normalized_fen", "rating_band", f"step + {stride} AS step", "string(NULL) AS ahead"
@@ -122,7 +123,7 @@ def _follow(steps: DataFrame) -> DataFrame:
             .groupBy(*_BAND_NODE)
             .agg(F.expr("min(step) AS step"), F.expr("max(ahead) AS ahead"))
         )
-        state, stride = materialize(merged), 2 * stride
+        state, stride = passes.advance(merged), 2 * stride
         open_lines = not state.where(f"step = {stride}").isEmpty()
     return state.where("step IS NOT NULL").drop("ahead")
 
@@ -140,7 +141,7 @@ def position_importance(plies: DataFrame, steps: int = 20, damping: float = 0.9)
     edges = spread(materialize(counts), ["normalized_fen"]).selectExpr(
         "normalized_fen", "next", "count / sum(count) OVER (PARTITION BY normalized_fen) AS chance"
     )
-    mass = _start(plies.sparkSession).selectExpr("*", "1D AS importance")
+    mass, walk = _start(plies.sparkSession).selectExpr("*", "1D AS importance"), Iterate()
     onward = f"next, importance * {damping}D * chance"
     back = f"'{START_POSITION}', importance * nvl((1 - {damping}D) * chance, 1)"
     with persisted(edges):
@@ -150,5 +151,5 @@ def position_importance(plies: DataFrame, steps: int = 20, damping: float = 0.9)
             )
             mass = flows.where("flow > 0").groupBy("normalized_fen").agg(F.expr("sum(flow) AS importance"))
             if step % _STEPS_PER_TABLE == 0 or step == steps:
-                mass = materialize(mass)
+                mass = walk.advance(mass)
     return mass

@@ -10,6 +10,7 @@ from plyworks.functions.classes import is_calendar_month, month_number
 from plyworks.functions.fen import BOOK_PLIES
 from plyworks.functions.results import count_results, result_rates, sum_results
 from plyworks.operators.games import REPLAYED, each_move, first_visits, move_lists, position, with_game
+from plyworks.operators.skew import salted_join
 from plyworks.schemas import GAME_KEY
 
 REPETITIONS = 3
@@ -75,7 +76,7 @@ def opening_novelties(games: DataFrame, plies: DataFrame) -> DataFrame:
 
     ``earlier_games`` says how well trodden the position was by then. A position's history is worked out on
     counts per month and move, so its size doesn't depend on how many games reach the position. The join
-    back has a plain shuffle on either side, so adaptive execution splits a move that a great many games play.
+    back is salted by game, which splits a move that a great many games play.
     """
     moves = played_moves(games, plies, "year_month").where(is_calendar_month(F.col("year_month")))
     keys = ["normalized_fen", "san", "year_month"]
@@ -86,7 +87,7 @@ def opening_novelties(games: DataFrame, plies: DataFrame) -> DataFrame:
         f"sum(arrivals) OVER ({before}) AS earlier_games",
         "month > min(month) OVER (PARTITION BY normalized_fen, san) AS known",
     )
-    judged = moves.join(history.where("earlier_games > 0"), keys, "left")
+    judged = salted_join(moves, history.where("earlier_games > 0"), keys, GAME_KEY, "left")
     first = F.expr("min(struct(ply, san, normalized_fen, coalesce(earlier_games, 0) AS earlier_games)) AS novelty")
     return (
         judged.where("known IS NOT TRUE")

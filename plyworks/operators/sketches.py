@@ -46,15 +46,10 @@ def approx_corpus_overlap(plies: DataFrame, book_plies: int = BOOK_PLIES) -> Dat
     """
     books = _positions(plies.where(in_book(F.col("ply"), book_plies))).groupBy("corpus_id")
     sketches = materialize(books.agg(F.expr(f"theta_sketch_agg(xxhash64(normalized_fen), {_THETA_BITS}) AS sketch")))
-    names = sketches.agg(F.collect_list("corpus_id")).scalar()
-    cells = sketches.toDF("corpus_a", "a").withColumn("corpus_b", names).withColumn("corpus_b", F.explode("corpus_b"))
+    pairs = sketches.toDF("corpus_a", "a").join(sketches.toDF("corpus_b", "b"), F.expr("corpus_a < corpus_b"))
     common = "theta_sketch_estimate(theta_intersection(a, b))"
     either = f"theta_sketch_estimate(theta_union(a, b, {_THETA_BITS + 1}))"
-    return (
-        cells.where("corpus_a < corpus_b")
-        .join(sketches.toDF("corpus_b", "b"), "corpus_b")
-        .selectExpr("corpus_a", "corpus_b", f"least({common} / {either}, 1D) AS overlap")
-    )
+    return pairs.selectExpr("corpus_a", "corpus_b", f"least({common} / {either}, 1D) AS overlap")
 
 
 def approx_top_positions(plies: DataFrame, min_share: float = 0.001) -> DataFrame:

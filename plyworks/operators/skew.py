@@ -62,6 +62,13 @@ class Crowds:
         # Adaptive execution splits a hot partition only if the next step doesn't rely on the join's partitioning.
         return lookup(rows, table, self.keys, how).hint("rebalance")
 
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join all rows to a table with one row per key, bringing together only those of uncrowded keys."""
+        if not self:
+            return rows.join(table, list(self.keys), how)
+        crowded = self.join(self.inside(rows), self.inside(table), how)
+        return self.outside(rows).join(table, list(self.keys), how).unionByName(crowded)
+
     def either_way(
         self,
         rows: DataFrame,

@@ -8,23 +8,24 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.operators import duplicates, skew
+from plyworks.functions.fen import START_POSITION
+from plyworks.operators import duplicates, players, skew
 from plyworks.operators.filters import CorpusFilter
 from plyworks.operators.games import move_lists
 from plyworks.queries.catalog import QUERIES
 from plyworks.queries.statements import statement
-from plyworks.runtime.session import configured, local_frame
-from plyworks.schemas import GAMES, PLIES
+from plyworks.runtime.session import ALWAYS_LARGE_SETTING, configured, local_frame
+from plyworks.schemas import GAMES, PGN_TEXTS, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.odd_tables import FEW_ROWS, game_row, ply_row, write_tables
+from tests.odd_tables import FEW_ROWS, game_row, game_text, ply_row, text_rows, write_tables
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Plan as for tables too large to broadcast or to coalesce."""
+    """Plan as for tables too large to broadcast, to coalesce or to deal out again."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, settings):
+    with configured(spark, settings | {ALWAYS_LARGE_SETTING: "true"}):
         yield
 
 
@@ -44,16 +45,62 @@ def skewed(spark):
     return spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
+@pytest.fixture
+def heaviest_keys(spark, monkeypatch):
+    """For each join by column names that isn't broadcast by hand, the most rows that one key brings into it."""
+    frame, found = type(spark.range(0)), []
+    join = frame.join
+
+    def watched(rows, table, on=None, how=None):
+        is_broadcast = table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+        if isinstance(on, str | list) and not is_broadcast:
+            found.append(rows.groupBy(on).count().agg(F.max("count")).first()[0] or 0)
+        return join(rows, table, on, how)
+
+    monkeypatch.setattr(frame, "join", watched)
+    with configured(spark, {skew.CROWDED_ROWS_SETTING: "100"}):
+        yield found
+
+
+@pytest.mark.parametrize("is_large", [True, False])
 @pytest.mark.parametrize(
-    "name, shuffles",
-    [("parse_annotations", 1), ("sample_games", 0), ("game_accuracy", 1), ("turning_points", 2), ("opening_tree", 3)],
+    "name, if_small, if_large",
+    [
+        ("parse_annotations", 1, 0),
+        ("sample_games", 0, 0),
+        ("game_accuracy", 1, 1),
+        ("turning_points", 2, 2),
+        ("opening_tree", 3, 3),
+    ],
 )
-def test_tables_are_shuffled_once_and_stay_in_the_jvm(spark, odd, no_broadcasts, plan_of, name, shuffles):
-    plan = plan_of(QUERIES[name](spark, odd))
-    assert len(re.findall(r"\bExchange ", plan)) == shuffles
+def test_tables_are_shuffled_once_in_the_jvm(spark, odd, no_broadcasts, plan_of, name, if_small, if_large, is_large):
+    with configured(spark, {ALWAYS_LARGE_SETTING: str(is_large).lower()}):
+        plan = plan_of(QUERIES[name](spark, odd))
+    assert len(re.findall(r"\bExchange ", plan)) == (if_large if is_large else if_small)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_annotations_need_no_tag_map_and_one_pass_over_the_moves(spark, odd, no_broadcasts, plan_of):
+    plan = plan_of(QUERIES["parse_annotations"](spark, odd))
+    assert "tags#" not in plan and plan.count("\\G(?:") == 1
+
+
+@pytest.mark.parametrize("name", ["position_depths", "opening_novelties", "opening_move_model"])
+def test_the_start_position_of_all_games_never_meets_in_one_task(spark, tmp_path, heaviest_keys, name):
+    names = [f"{number * 7919:x}-game" for number in range(2000)]
+    plies = [ply_row(game, 1, fen_before=START_POSITION) for game in names]
+    plies += [ply_row(game, 2, san="e5", fen_before=game) for game in names]
+    QUERIES[name](spark, write_tables(tmp_path, games=map(game_row, names), plies=plies))
+    rows_under_hot_key = 700 if name == "opening_move_model" else 2000
+    assert 0 < max(heaviest_keys) < rows_under_hot_key / 4
+
+
+def test_the_pairings_of_a_bot_never_meet_in_one_task(spark, heaviest_keys):
+    texts = [game_text(Site=f"x/{number}", White="Bot", Black=f"p{number}", Result="1-0") for number in range(300)]
+    players.player_strength(local_frame(spark, text_rows(texts), PGN_TEXTS), updates=2)
+    assert max(heaviest_keys) == 1
+
+
 def test_a_filter_prunes_folders_and_columns(spark, tmp_path, plan_of):
     store = CorpusStore(spark, str(tmp_path))
     store.write_games(local_frame(spark, [game_row("a"), game_row("b", rating_band="2400+")], GAMES))
