@@ -17,6 +17,7 @@ from plyworks.schemas import GAME_KEY
 
 MIN_MOVES = 15
 BEST_MOVE_CP = 10
+POOLED_PEERS = 30
 
 _PEERS = ["rating_band", "time_control"]
 
@@ -55,13 +56,28 @@ def performances(games: DataFrame, plies: DataFrame, min_moves: int = MIN_MOVES)
 def suspicion_scores(sides: DataFrame) -> DataFrame:
     """Performances with each signal as a z-score among their peers, and the weighted mean as ``suspicion``.
 
-    Peers share a rating band and speed. A signal that is missing, or on which peers don't differ, counts 0.
+    Peers share a rating band and speed. A few peers say little about what is usual, so their mean and variance are
+    blended with those of all performances, which count as ``POOLED_PEERS`` more. A signal that is missing, or on
+    which nobody differs, counts 0.
     """
-    moments = (f"struct(avg({term}) AS mean, std({term}) AS spread) AS {name}" for name, (term, _) in _SIGNALS.items())
-    peers = sides.groupBy(*_PEERS).agg(F.expr("count(*) AS peers"), *map(F.expr, moments))
-    scores = (f"try_divide({term} - {name}.mean, {name}.spread) AS {name}_z" for name, (term, _) in _SIGNALS.items())
+    moments = (
+        f"struct(count({term}) AS n, nvl(avg({term}), 0) AS mean, nvl(var_pop({term}), 0) AS variance) AS {name}"
+        for name, (term, _) in _SIGNALS.items()
+    )
+    summary = [F.expr("count(*) AS peers"), *map(F.expr, moments)]
+    everybody = sides.agg(*summary).first()
+
+    def blended(name: str, moment: str) -> str:
+        pooled = f"{POOLED_PEERS} * {everybody[name][moment]!r}D"
+        return f"({name}.n * {name}.{moment} + {pooled}) / ({name}.n + {POOLED_PEERS})"
+
+    scores = (
+        f"try_divide({term} - {blended(name, 'mean')}, sqrt({blended(name, 'variance')})) AS {name}_z"
+        for name, (term, _) in _SIGNALS.items()
+    )
     suspicion = " + ".join(f"{weight}D * nvl({name}_z, 0)" for name, (_, weight) in _SIGNALS.items())
-    return sides.join(peers, _PEERS).selectExpr(*sides.columns, "peers", *scores, f"{suspicion} AS suspicion")
+    compared = sides.join(sides.groupBy(*_PEERS).agg(*summary), _PEERS)
+    return compared.selectExpr(*sides.columns, "peers", *scores, f"{suspicion} AS suspicion")
 
 
 def engine_like_play(games: DataFrame, plies: DataFrame, min_suspicion: float = 1.25) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions.results import score
+from plyworks.functions.text import trimmed
 from plyworks.operators.parsing import latest_versions, parse_games
 from plyworks.operators.players import seats
 from plyworks.runtime.workspace import materialize
@@ -26,10 +27,11 @@ _Matrices = Iterator[tuple[pa.Array, np.ndarray]]
 def repertoires(texts: DataFrame) -> DataFrame:
     """Each player's ``codes``, as indexes into ``CODES``, and their ``affinities`` for them.
 
-    Affinity grows with the games played and with the score made, which one imagined draw steadies.
+    Affinity grows with the games played and with the score made, which one imagined draw steadies. Codes
+    count in either case and with any padding.
     """
     games = latest_versions(parse_games(texts), "white", "black", "result", "eco")
-    coded = seats(games.where(F.col("eco").rlike(r"\A[A-E][0-9]{2}\z")))
+    coded = seats(games.withColumn("eco", F.upper(trimmed("eco"))).where(F.col("eco").rlike(r"\A[A-E][0-9]{2}\z")))
     per_code = coded.groupBy("player", F.expr(f"{_CODE_INDEX} AS code")).agg(
         F.expr("count(*) AS games"), F.sum(score(F.col("result"), F.col("as_white"))).alias("points")
     )

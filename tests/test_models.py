@@ -1,11 +1,13 @@
 """The models cover the right rows, beat simple baselines on held-out games, and learn nothing from those."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from plyworks.models import engine_like, recommendations
 from plyworks.queries import learning
 from plyworks.queries.statements import with_definitions
 from tests.compare import assert_same_rows, read_table, rows_of, run_sql
@@ -123,7 +125,8 @@ def test_recommendations_find_the_opening_that_was_held_back(spark, tmp_path):
 
 
 def test_recommendations_are_ranked_and_untried_but_rest_on_tried_openings(spark, folder):
-    tried = set(rows_of(run_sql(folder, with_definitions("SELECT player, eco FROM feed_seats WHERE is_latest"))))
+    tried_sql = "SELECT player, upper(trim(eco)) FROM feed_seats WHERE is_latest"
+    tried = set(rows_of(run_sql(folder, with_definitions(tried_sql))))
     result = learning.opening_recommendations(spark, folder).toArrow().to_pandas().sort_values(["player", "place"])
     assert tried.isdisjoint(zip(result.player, result.eco))
     assert tried.issuperset(zip(result.player, result.because_of))
@@ -131,6 +134,39 @@ def test_recommendations_are_ranked_and_untried_but_rest_on_tried_openings(spark
     assert not (result.groupby("player").score.diff() > 0).any()
 
 
+def test_a_code_in_lower_case_counts_as_tried(spark, tmp_path):
+    played = [("Ann", "A00"), ("Ann", " b12"), ("Bo", "A00"), ("Bo", "B12"), ("Bo", "C20")]
+    texts = [game_text(Site=f"x/{n}", White=who, Black=f"p{n}", ECO=eco) for n, (who, eco) in enumerate(played)]
+    result = learning.opening_recommendations(spark, write_tables(tmp_path, pgn_texts=text_rows(texts)))
+    assert rows_of(result.where("player = 'Ann'").select("eco")) == [("C20",)]
+
+
+@pytest.mark.parametrize("loyalty, least_gain", [(0.7, 0.2), (0.0, -0.1)])
+def test_held_back_openings_are_found_better_than_by_popularity_if_players_have_tastes(spark, loyalty, least_gain):
+    chance, rows, held_back = random.Random(2), [], {}
+    for number in range(600):
+        school = range(10 * (number % 8), 10 * (number % 8) + 8)
+        popular = chance.choices(range(80), [1 / rank for rank in range(1, 81)], k=8)
+        codes = list({chance.choice(school) if chance.random() < loyalty else code for code in popular})
+        held_back[str(number)] = codes.pop(chance.randrange(len(codes)))
+        rows.append((str(number), codes, [1.0] * len(codes)))
+    players = spark.createDataFrame(rows, "player string, codes array<int>, affinities array<double>").coalesce(1)
+    offered = recommendations.recommend(recommendations.fit(players), players).collect()
+    found = sum(row.eco == recommendations.CODES[held_back[row.player]] for row in offered)
+    ranking = [code for code, _ in Counter(code for _, codes, _ in rows for code in codes).most_common()]
+    guessed = sum(held_back[name] in [code for code in ranking if code not in codes][:5] for name, codes, _ in rows)
+    assert (found - guessed) / len(rows) > least_gain
+
+
+def test_a_tiny_peer_group_is_judged_mostly_by_everybody(spark):
+    chance = random.Random(4)
+    rows = [("1600-1999", "blitz", chance.uniform(20, 90), chance.uniform(0.2, 0.6), 1.0) for _ in range(300)]
+    rows += [("2400+", "rapid", 60.0, 0.35, 1.0)] * 8 + [("2400+", "rapid", 50.0, 0.4, 1.0)]
+    columns = "rating_band string, time_control string, avg_loss double, best_move_share double, think_spread double"
+    scored = engine_like.suspicion_scores(spark.createDataFrame(rows, columns))
+    assert 0 < scored.where("peers = 9 AND avg_loss = 50").first().accuracy_z < 0.5
+
+
 def test_few_performances_are_flagged_and_only_from_sound_games(spark, folder, moves):
     sides = set(moves[["corpus_id", "game_id", "side"]].itertuples(index=False, name=None))
     flagged = rows_of(learning.engine_like_play(spark, folder).select("corpus_id", "game_id", "side"))
