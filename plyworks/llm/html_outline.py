@@ -18,6 +18,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that say what an element has or is about, as ``has-sidebar`` does, and generated ones such as ``x9ad3``.
+_NO_HINT = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*|(?<![a-z\d])[a-z]*+\d++[a-z][a-z\d]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,6 +48,13 @@ _FURNITURE_NAMES = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 
+# Headings that announce furniture, which then fills the rest of their box.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?:?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 
 class Line(NamedTuple):
     """The text of one block. ``style`` is its tag and class, and ``box`` the index of the box that holds it."""
@@ -60,6 +69,10 @@ class Line(NamedTuple):
     def is_plain_prose(self) -> bool:
         return self.style in _PROSE
 
+    @property
+    def is_heading(self) -> bool:
+        return self.style.partition(".")[0] in _HEADINGS
+
     @property
     def is_headline(self) -> bool:
         return self.style.partition(".")[0] == "h1"
@@ -115,7 +128,8 @@ class _Reader:
     def end_line(self) -> None:
         if self.fragments:
             if text := " ".join("".join(self.fragments).split()):
-                self.lines.append((text, self.open_blocks[-1], 3 * self.linked > 2 * len(text)))
+                block = self.open_blocks[-1]
+                self.lines.append((text, block, 3 * self.linked > 2 * len(text) and block.tag != "h1"))
             self.fragments, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -128,7 +142,7 @@ class _Reader:
             while (last := self.open_blocks[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
                 self.finish(last)
         around, block = self.open[-1], self.open_blocks[-1]
-        element = _Element(tag, tag, block, len(self.lines), box=block.box, in_link=around.in_link or tag == "a")
+        element = _Element(tag, tag, block, len(self.lines), box=block.box, in_link=around.in_link)
         element.unread = around.unread or tag in _UNREAD
         element.is_furniture, element.is_header = tag in _FURNITURE_TAGS, tag == "header"
         element.is_article = tag == "article"
@@ -157,9 +171,10 @@ class _Reader:
 def _read_attributes(element: _Element, source: str) -> None:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     labels = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
-    hints = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(re.sub(r"\w*\d\w*", "", labels))))
-    if given.get("class"):
-        element.style += "." + given["class"]
+    hints = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(_NO_HINT.sub("", labels))))
+    if name := given.get("class") or (given.get("id", "").rstrip("0123456789") if element.tag == "div" else ""):
+        element.style += f".{name}"
+    element.in_link |= element.tag == "a" and "href" in given
     element.is_furniture |= bool(hints)
     element.is_header |= hints == {"header"}
     element.is_article |= given.get("role") == "article" or given.get("itemprop") == "articleBody"
@@ -170,23 +185,46 @@ def _read_attributes(element: _Element, source: str) -> None:
 def _furniture(reader: _Reader) -> set[_Element]:
     """The blocks that are marked as menus, adverts, comments and the like, or lie inside such a block.
 
-    A marked block that holds a headline and most of the text only wraps the page, as ``<div class="has-sidebar">``
-    does, and so does a header that is never closed. Headings in a header are spared, since an article may have one.
+    A marked block only wraps the article if it holds a headline and is an article element or most of the page, as
+    a form around the whole body is, or if it is a header that is never closed. Headings in a header are spared,
+    since an article may have a header of its own.
     """
     characters = [0, *accumulate(len(text) for text, _, _ in reader.lines)]
     headlines = [0, *accumulate(block.tag == "h1" for _, block, _ in reader.lines)]
-    marked, in_header, left_open = set(), set(), set(reader.open_blocks)
-    for block in reader.blocks:
+    left_open = set(reader.open_blocks)
+
+    def only_wraps(block: _Element) -> bool:
         has_most = 2 * (characters[block.end] - characters[block.first]) > characters[-1]
-        may_wrap = block in left_open if block.is_header else headlines[block.end] > headlines[block.first]
-        counts = block.is_furniture and not (has_most and may_wrap)
-        if block.parent in marked or (counts and not block.is_header):
+        if block.is_header:
+            return has_most and block in left_open
+        return headlines[block.end] > headlines[block.first] and (has_most or block.tag in ("article", "main"))
+
+    def announces(block: _Element) -> bool:
+        is_subheading = block.tag in _HEADINGS and block.tag != "h1" and block.first < block.end
+        return is_subheading and bool(_FURNITURE_HEADING.fullmatch(reader.lines[block.first][0]))
+
+    marked, in_header, announced = set(), set(), set()
+    for block in reader.blocks:
+        if announces(block):
+            announced.add(block.parent)
+        counts = block.is_furniture and not only_wraps(block)
+        if block.parent in marked or block.parent in announced or (counts and not block.is_header):
             marked.add(block)
         elif block.parent in in_header or counts:
             in_header.add(block)
     return marked | {block for block in in_header if block.tag not in _HEADINGS}
 
 
+def _holder(block: _Element) -> int:
+    """The box that a block's lines count for. A box of one line, even inside bare wrappers, is just a paragraph."""
+    if not block.parent or block.end - block.first > 1 or block.is_article:
+        return block.box
+    around = block.parent
+    while around.style == "div" and around.end - around.first == 1 and not around.is_article:
+        around = around.parent
+    return around.box
+
+
 def outline(page: str) -> Outline:
     """The visible lines of a page in order, with character references decoded and white space collapsed."""
     reader, title = _Reader(), ""
@@ -202,13 +240,8 @@ def outline(page: str) -> Outline:
     reader.end_line()
     for block in reader.open_blocks:
         block.end = len(reader.lines)
-
-    def holder(block: _Element) -> int:
-        is_paragraph = block.parent and block.end - block.first == 1 and not block.is_article
-        return block.parent.box if is_paragraph else block.box
-
     furniture = _furniture(reader)
-    lines = [Line(text, block.style, holder(block), block in furniture, links) for text, block, links in reader.lines]
+    lines = [Line(text, block.style, _holder(block), block in furniture, links) for text, block, links in reader.lines]
     boxes = [
         Box(box.style, (box.parent or box).box, box.first, box.end, box.is_article and box not in furniture)
         for box in reader.boxes

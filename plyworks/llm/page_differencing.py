@@ -9,7 +9,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -44,6 +44,10 @@ _COPY_SHARE = 0.8
 _ARTICLE_SHARE = 0.25
 # The text that follows the headline counts this many times when the article's box is chosen.
 _LEAD_WEIGHT = 5
+# Boxes of these styles can hold anything, so two of them side by side needn't be parts of one article.
+_ANY_BOX = ("div", "td")
+# So many lines of nothing but links in a row are a menu.
+_MENU_LINES = 3
 
 
 class _Page(NamedTuple):
@@ -91,12 +95,13 @@ def main_text(page: Outline, shared: set[int]) -> str:
     own = _own_characters(page, shared)
     marked = _marked_article(page, own)
     region = [index for index in marked or _densest_region(page, own) if not page.lines[index].is_furniture]
+    region = _without_menus(page, _without_widgets(page, region, shared))
     written = [index for index in region if own[index]]
     styles = {page.lines[index].style for index in written}
 
     def is_quoted(index: int) -> bool:
         line = page.lines[index]
-        inside = bool(marked) or written[0] < index < written[-1]
+        inside = bool(marked or written and written[0] < index < written[-1])
         return inside and (line.is_plain_prose or line.style in styles)
 
     return "\n".join(page.lines[index].text for index in region if own[index] or is_quoted(index))
@@ -110,6 +115,24 @@ def _own_characters(page: Outline, shared: set[int]) -> list[int]:
     ]
 
 
+def _without_menus(page: Outline, region: list[int]) -> list[int]:
+    runs = ((is_links, list(run)) for is_links, run in groupby(region, lambda index: page.lines[index].is_links))
+    return [index for is_links, run in runs if not is_links or len(run) < _MENU_LINES for index in run]
+
+
+def _without_widgets(page: Outline, region: list[int], shared: set[int]) -> list[int]:
+    """Leave out the template's slots after the article has begun: a shared heading over nothing but further boxes."""
+    holders = {page.lines[index].box for index in region if index not in shared}
+    begun = next((index for index in region if index not in shared and not page.lines[index].is_heading), None)
+    slots = (
+        range(box.first, box.end)
+        for number, box in enumerate(page.boxes)
+        if begun is not None and box.first > begun and box.first in shared and number not in holders
+        if page.lines[box.first].is_heading
+    )
+    return sorted(set(region).difference(*slots))
+
+
 def _marked_article(page: Outline, own: list[int]) -> Sequence[int]:
     """The lines of the page's article element, if it has a credible one."""
     totals = [0, *accumulate(own)]
@@ -123,24 +146,32 @@ def _marked_article(page: Outline, own: list[int]) -> Sequence[int]:
 
 
 def _densest_region(page: Outline, own: list[int]) -> Sequence[int]:
-    """The lines of the box with the most text of its own, of sibling boxes like it, and the headline before them."""
+    """The lines of the box with the most text of its own, of sibling boxes like it, and the opening before them."""
     written = [index for index, characters in enumerate(own) if characters]
     if not written:
         return ()
     weights = Counter()
     for index in written:
         weights[page.lines[index].box] += own[index]
-    for lead in {page.lines[after].box for index, after in zip(written, written[1:]) if page.lines[index].is_headline}:
+    for lead in {page.lines[after].box for index, after in pairwise(written) if page.lines[index].is_headline}:
         weights[lead] *= _LEAD_WEIGHT
     best = page.boxes[max(weights, key=weights.get)]
-    parts = [page.boxes[box] for box in weights if page.boxes[box][:2] == best[:2]] if best.style != "div" else [best]
-    region = {index for part in parts for index in range(part.first, part.end)}
-    start = min(region)
+    alike = (box for box in page.boxes if (box.style, box.parent) == (best.style, best.parent))
+    region = {index for box in ([best] if best.style in _ANY_BOX else alike) for index in range(box.first, box.end)}
     if not any(page.lines[index].is_headline for index in region):
-        region.update([index for index in written if index < start and page.lines[index].is_headline][-1:])
+        region.update(_opening(page, written[: bisect_left(written, min(region))]))
     return sorted(region)
 
 
+def _opening(page: Outline, before: list[int]) -> list[int]:
+    """Of the page's own lines before an article's body, the last headline and the prose beside it, or a heading."""
+    headlines = [index for index in before if page.lines[index].is_headline]
+    if not headlines:
+        return [index for index in before[-1:] if page.lines[index].is_heading]
+    below = [index for index in before if index > headlines[-1] and page.lines[index].is_plain_prose]
+    return [headlines[-1], *(index for index in below if page.lines[index].box == page.lines[headlines[-1]].box)]
+
+
 def _stretches(keyed: DataFrame) -> list[tuple[tuple, tuple]]:
     """The first and last key of each of as many even stretches of the URL order as a shuffle has partitions."""
     dealt = keyed.select(*_ORDER).repartitionByRange(shuffle_partitions(keyed.sparkSession), *_ORDER)

@@ -1,4 +1,4 @@
-"""Which crawled pages are known to be good or bad, from reviewed documents and from telltale words in URLs."""
+"""Which crawled pages are known to be good or bad, from labelled documents and from telltale words in URLs."""
 
 import re
 from collections.abc import Sequence
@@ -24,11 +24,11 @@ def page_outcomes(
     marks = labels.select("doc_id", F.expr("int(quality) = 0 OR int(toxic) = 1 AS bad"))
     contents = documents.select("doc_id", _content(text_or_empty("text")).alias("content"))
     marked = contents.join(marks, "doc_id").groupBy("content").agg(F.max("bad").alias("bad"))
-    reviewed = marked.withColumn("bad", F.when(F.col("content") != _content(F.lit("")), F.col("bad")))
+    labelled = marked.withColumn("bad", F.when(F.col("content") != _content(F.lit("")), F.col("bad")))
     article = F.substring_index(F.regexp_extract("html", r"(?s)<article\b[^>]*+>(.*)", 1), "</article>", 1)
     body = F.regexp_replace(article, r"<h1\b[^<]*+</h1>|<[^<>]*+>|&#?\w+;", "")
     crawled = pages.select("url", _content(body).alias("content"))
-    found = look_up(crawled, reviewed, F.col("url"), content=F.col("content"))
+    found = look_up(crawled, labelled, F.col("url"), content=F.col("content"))
     spam = "|".join(map(re.escape, spam_words)) or "(?!)"
     is_spam = F.col("row.url").rlike(rf"(?i)(?<![a-z])(?:{spam})(?![a-z])")
     return found.select("row.url", F.when(is_spam, True).otherwise(F.col("match.bad")).alias("bad"))

@@ -57,7 +57,7 @@ def test_thin_evidence_is_shrunk_to_the_domain_and_rules_go_first(spark):
 
 def test_a_page_takes_the_label_of_the_document_that_it_shows(spark):
     page = "<nav>Menu</nav><article><h1>Title</h1><p>{}</article>".format
-    texts = ["Fish &amp; <b>chips", "Rude", "Unreviewed", ""]
+    texts = ["Fish &amp; <b>chips", "Rude", "Unlabelled", ""]
     pages = [(n, f"http://a.org/{n}", page(text)) for n, text in enumerate(texts)]
     pages += [(7, "http://best-casino.org/", None), (8, "http://roads.org/", None)]
     found = page_outcomes(

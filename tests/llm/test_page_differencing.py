@@ -46,12 +46,18 @@ def test_aligned_lines_are_a_longest_common_subsequence(mine, theirs):
         ("<article><p>A<span class=ad>x</span><i hidden>y</i><div id=userComments><p>no</div></article>", "A"),
         ("<div class='has-sidebar'><h1>Title</h1><p>The text</p><div class=sidebar>x</div></div>", "Title\nThe text"),
         ("<form><main><h1>Title</h1><ul><li>one<li>two</ul></main></form>", "Title\none\ntwo"),
-        ("<div><a>Home</a> <a>Shop</a></div><div><h1>T</h1><p>Story</div><div><p>A longer reply</div>", "T\nStory"),
+        ("<div><a href=/>Home and shop</a></div><div><h1>T</h1><p>Story</div><div><p>A longer reply</div>", "T\nStory"),
         ("<article><p>Teaser</article><div><p>The real story goes on.<p>End</div>", "The real story goes on.\nEnd"),
+        ("<article class=comments-open><h1>T</h1><p>A</article><div class=comment_12>Far more</div>", "T\nA"),
+        ("<div class=x9ad3><h1><a href=/>T</a></h1><p><a name=top>A<h3>2 Comments</h3><p>no</div>", "T\nA"),
+        ("<div><h2>T</h2><div class=k><div><p>A bit</div><div><p>More</div></div></div>", "T\nA bit\nMore"),
+        ("<h1>T</h1><p>In<section><p>The first part<p>A</section><section><p>B", "T\nIn\nThe first part\nA\nB"),
+        ("<table><tr><td>Sale<br>now<td>The story<br>goes on</table>", "The story\ngoes on"),
+        ("<article><p><a href=/>A</a><p>B<ul>" + "<li><a href=/>tag</a>" * 3, "A\nB"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<a b='" * 20_000, ""),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_markup_alone(page, text):
     assert main_text(outline(page), set()) == text
@@ -62,6 +68,11 @@ def test_a_shared_line_goes_unless_it_is_part_of_the_prose():
     assert main_text(page, {0, 2, 3, 5}) == "Mine\nA proverb\nMine too"
 
 
+def test_a_shared_heading_takes_a_slot_of_boxes_with_it_but_not_a_section():
+    page = outline("<article><p>Mine<div><h2>Method</h2><p>Stir</div><div><h2>You say</h2><div><p>Al<p>Nice")
+    assert main_text(page, {1, 3}) == "Mine\nMethod\nStir"
+
+
 @pytest.mark.parametrize("stretches", ["1", "7"])
 def test_the_nearest_page_of_the_host_takes_the_template_away(spark, stretches):
     sections = enumerate(["News", "Sport", "Weather"] * 10)
