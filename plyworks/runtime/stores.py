@@ -34,7 +34,7 @@ def _parts(location: str) -> tuple[str, str, str]:
 
 
 class Stores:
-    """Arrow file systems for qualified Hadoop locations. Made on the driver, it connects where it is used."""
+    """Arrow file systems for qualified Hadoop locations. It travels as settings and connects where it is used."""
 
     def __init__(self, settings: Mapping[str, str]) -> None:
         self._settings = dict(settings)
