@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, location: str):
-    """The Hadoop ``(FileSystem, Path)`` pair behind a location."""
+    """The Hadoop ``(FileSystem, Path)`` pair behind a location. Only a remote one needs the session's own settings."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    is_remote = re.match(r"(?!file:)\w+://", location)
+    settings = spark._jsparkSession.sessionState().newHadoopConf() if is_remote else spark._jsc.hadoopConfiguration()
+    return path.getFileSystem(settings), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:

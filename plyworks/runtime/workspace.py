@@ -80,13 +80,15 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
     file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows as a table in the shared folder and read them from there.
 
     That cuts their lineage, keeps them safe from the loss of executors and tells the optimizer their true
-    size. The table is removed when the application ends.
+    size. Unless the caller names a new ``folder`` for it, the table is removed when the application ends.
     """
-    return _written(rows, application_folder(rows.sparkSession, "step"))
+    folder = folder or application_folder(rows.sparkSession, "step")
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 class Iterate:
@@ -97,17 +99,12 @@ class Iterate:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         superseded, self._folder = self._folder, application_folder(rows.sparkSession, "step")
-        stored = _written(rows, self._folder)
+        stored = materialize(rows, self._folder)
         if superseded:
             _remove_own(rows.sparkSession, superseded)
         return stored
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
-
-
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions inside the block; Spark recomputes what a lost executor held."""
