@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plyworks.llm.joins import without
 from plyworks.llm.positional_index import PositionalIndex
+from plyworks.runtime.workspace import materialize, scratch_folder
 
 WINDOW_WORDS = 10
 
@@ -32,12 +33,12 @@ def find_contamination(
     found but is not among the ``item_ids``. Repeated documents give repeated results, repeated items count once,
     and other columns are ignored.
     """
-    index = PositionalIndex.build(documents)
-    matches = index.search(benchmark, window_words, slop)
+    with scratch_folder(documents.sparkSession, "postings") as folder:
+        index = PositionalIndex.build(documents, folder)
+        indexed, matches = materialize(index.documents()), index.search(benchmark, window_words, slop)
     spans = matches.groupBy("segment", "slot").agg(F.expr("sort_array(collect_set((start, end, item_id))) AS spans"))
     return (
-        index.documents()
-        .join(spans, ["segment", "slot"], "left")
+        indexed.join(spans, ["segment", "slot"], "left")
         .withColumn("spans", F.expr("nvl(spans, array())"))
         .selectExpr(
             "doc_id",
@@ -54,4 +55,6 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The documents, with all their columns, without a hit. Rows that share an id, even null, go together."""
-    return without(documents, PositionalIndex.build(documents).search(benchmark, window_words, slop))
+    with scratch_folder(documents.sparkSession, "postings") as folder:
+        matches = PositionalIndex.build(documents, folder).search(benchmark, window_words, slop)
+    return without(documents, matches)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from plyworks.llm.arrays import ranges, running_total, slices_up_to
 from plyworks.llm.words import AT_PUNCTUATION, Words, ids_and_texts, pieces, split_words, text_or_empty
 from plyworks.runtime.folders import literal
-from plyworks.runtime.workspace import application_folder, materialize
+from plyworks.runtime.workspace import materialize
 
 SEGMENT_BYTES = 8 * 2**20
 QUERY_BLOCK_BYTES = 4 * 2**20
@@ -44,9 +44,8 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> Self:
-        """Index every word of every row into a new folder; without one, the index ends with the application."""
-        folder = folder or application_folder(documents.sparkSession, "postings")
+    def build(cls, documents: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> Self:
+        """Index every word of every row into a new folder."""
         invert = partial(_invert, segment_bytes=segment_bytes)
         postings = ids_and_texts(documents).mapInArrow(invert, from_arrow_schema(_POSTINGS))
         postings.write.option("parquet.enable.dictionary", False).parquet(folder)
@@ -71,7 +70,8 @@ class PositionalIndex:
         among them, in a stretch that holds no shorter occurrence. Overlapping occurrences of an item are merged.
         ``start`` and ``end`` count a document's words from 0, and the end is exclusive.
 
-        Items are broadcast in blocks of about ``block_bytes``. Only the postings of their words are shuffled.
+        Items are broadcast in blocks of about ``block_bytes``. Only the postings of their words are shuffled. The
+        matches are stored, so they outlast the index.
         """
         items = items.select("item_id", text_or_empty("text").alias("text")).distinct()
         total = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

@@ -21,7 +21,7 @@ from plyworks.llm.arrays import run_bounds, running_total
 from plyworks.llm.block_max import BlockMaxIndex
 from plyworks.llm.simhash import fingerprint
 from plyworks.llm.words import ids_and_texts, piece_slices, pieces, split_folded, text_or_empty
-from plyworks.runtime.workspace import materialize
+from plyworks.runtime.workspace import materialize, scratch_folder
 
 THRESHOLD = 0.5
 
@@ -92,14 +92,15 @@ def fit_toxicity(
     example, every text scores 1/3.
     """
     texts = ids_and_texts(documents)
-    examples = _sample_examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples, max_terms, min_evidence, min_ratio)
-    indexed = _index(examples, vocabulary, _inverse_frequencies(texts, vocabulary), max_postings)
-    shared = documents.sparkSession.sparkContext.broadcast(indexed)
-
-    found = examples.withColumn("found", computed_once(_nearest(shared, F.col("text"), neighbours + 1)))
-    others = F.expr(f"slice(filter(found, other -> other.doc_id != doc_id), 1, {neighbours})")
-    votes = found.groupBy(F.round(_vote(others), 3), "toxic").count().collect()
+    with scratch_folder(documents.sparkSession, "examples") as folder:
+        examples = _sample_examples(texts, labels, max_examples, folder)
+        vocabulary = _telling_terms(examples, max_terms, min_evidence, min_ratio)
+        indexed = _index(examples, vocabulary, _inverse_frequencies(texts, vocabulary), max_postings)
+        shared = documents.sparkSession.sparkContext.broadcast(indexed)
+
+        found = examples.withColumn("found", computed_once(_nearest(shared, F.col("text"), neighbours + 1)))
+        others = F.expr(f"slice(filter(found, other -> other.doc_id != doc_id), 1, {neighbours})")
+        votes = found.groupBy(F.round(_vote(others), 3), "toxic").count().collect()
     return ToxicityModel(shared, neighbours, *_calibrate(*np.array(sorted(votes), float).reshape(-1, 3).T))
 
 
@@ -120,12 +121,13 @@ def _count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> _TermCo
     return _TermCounts(vocabulary, distinct >> 32, distinct & 0xFFFFFFFF, counts)
 
 
-def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int, folder: str) -> DataFrame:
     """The sampled ``doc_id``, ``text`` and ``toxic``. Many copies of a text would make all its words look telling."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     marks = known.groupBy("doc_id").agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
     chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    sample = materialize(texts.join(F.broadcast(chosen), "doc_id").withColumn("mark", fingerprint(F.col("text"))))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    sample = materialize(labelled.withColumn("mark", fingerprint(F.col("text"))), folder)
     thirds = F.posexplode(F.expr("transform(array(0, 21, 42), bit -> shiftright(mark, bit) & 2097151)"))
     alike = sample.select("doc_id", "toxic", thirds).groupBy("toxic", "pos", "col")
     firsts = alike.agg(F.min("doc_id").alias("doc_id"))
