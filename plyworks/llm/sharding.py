@@ -36,9 +36,10 @@ def document_bytes() -> Column:
     return F.octet_length(text_or_empty("text")).cast("long") + 8
 
 
-def hash_prefix(doc_id: Column, depth: int = _HASH_BITS) -> Column:
-    """The bucket that an id falls into at a depth."""
-    code = F.shiftrightunsigned(F.xxhash64(doc_id.cast("long")), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
+def hash_prefix(doc_id: str = "doc_id", text: str = "text", depth: int = _HASH_BITS) -> Column:
+    """The bucket that a document falls into at a depth: by its id or, if it has none, by its text."""
+    key = F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text_or_empty(text)))
+    code = F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
     return F.shiftright(code, _HASH_BITS - depth)
 
 
@@ -48,7 +49,7 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> list[
     One aggregate by the finest prefix decides many splits at once, since a bucket's size is the sum of its halves'.
     Buckets that still overflow get a further level, so a few long documents don't double the whole directory.
     """
-    pending = materialize(documents.select(hash_prefix(F.col("doc_id")).alias("code"), document_bytes().alias("bytes")))
+    pending = materialize(documents.select(hash_prefix().alias("code"), document_bytes().alias("bytes")))
     levels, first_depth, largest = [], 0, pending.agg(F.sum("bytes")).first()[0] or 1
     while largest:
         depth = min(first_depth + max(math.ceil(math.log2(largest / max_bytes)), 0) + _SPARE_BITS, _HASH_BITS)
@@ -67,13 +68,13 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> list[
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The documents with their ``shard``, its number of hash bits ``shard_depth`` and its size ``shard_bytes``.
 
-    Rows that share an id, even null, stay together. A shard exceeds the limit only if it holds one id, whose
-    text or repeats are larger than that. A null text counts as empty, and no rows give no shards. Other columns
-    are kept, except that those named like the three new ones are replaced.
+    Rows that share an id stay together; those without one go by their text. A shard exceeds the limit only if it
+    holds one document, whose text or repeats are larger than that. A null text counts as empty, and no rows give no
+    shards. Other columns are kept, except that those named like the three new ones are replaced.
     """
     placed = documents.select(F.struct("*").alias("document"), F.lit(None).alias("place"))
     for depth, entries in build_directory(documents, max_bytes):
-        found = look_up(placed, entries, entry=hash_prefix(F.col("document.doc_id"), depth))
+        found = look_up(placed, entries, entry=hash_prefix("document.doc_id", "document.text", depth))
         placed = found.select("row.document", F.coalesce("row.place", "match").alias("place"))
     kept = (F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in SHARD_COLUMNS)
     return placed.select(*kept, *(F.col("place")[name].alias(name) for name in SHARD_COLUMNS))
@@ -82,7 +83,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 def write_shards(documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard, in hash order, below a new folder, and return the rows read back."""
     assigned = assign_shards(documents, max_bytes)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", hash_prefix(F.col("doc_id")))
+    ordered = assigned.repartition("shard").sortWithinPartitions("shard", hash_prefix())
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     stored = documents.sparkSession.read.schema(assigned.schema).parquet(literal(folder))
     return stored.to(assigned.schema)

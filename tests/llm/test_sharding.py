@@ -33,7 +33,7 @@ def test_even_documents_need_one_level_of_directory(spark):
 
 
 def test_files_give_back_every_row_and_repeats_stay_together(spark, tmp_path):
-    rows = [(n, prose(n, 20), None) for n in range(40)] + [(None, None), (None, "x")] + [(99, "y" * 92)] * 30
+    rows = [(n if n % 3 else None, prose(n, 20)) for n in range(40)] + [(None, None)] + [(99, "y" * 92)] * 30
     given = table(spark, "documents", rows)
     stored = write_shards(given.withColumn("Shard", F.lit("mine")), str(tmp_path / "shards"), 1000)
     assert_same_rows(stored.drop("shard", "shard_depth", "shard_bytes"), given)
