@@ -114,3 +114,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = TrigramModel.train(documents.where(~held_out)).score(documents)
     perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:], perplexity)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        toxicity_scores,
+        url_verdicts,
+        source_mix,
+        document_licences,
+        benchmark_overlap,
+        document_shards,
+        near_duplicates,
+        document_quality,
+        language_model_scores,
+    )
+}

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plyworks.llm import queries
+from plyworks.llm.__main__ import main
+from tests.compare import read_table
 from tests.llm.corpus import assert_matches_statement
 
 STATED = {
@@ -12,8 +14,6 @@ STATED = {
     "base_quality_counts": queries.document_quality,
     "unigram_scores": queries.language_model_scores,
 }
-UNSTATED = [queries.page_texts, queries.toxicity_scores, queries.document_licences]
-UNSTATED += [queries.document_shards, queries.near_duplicates]
 
 
 @pytest.fixture(params=["odd_corpus", "sample"])
@@ -31,6 +31,11 @@ def test_url_rules_match_their_statement(spark, folder):
     assert_matches_statement(by_rule.toArrow(), folder, "url_rule_matches")
 
 
-@pytest.mark.parametrize("query", [*STATED.values(), *UNSTATED, queries.url_verdicts])
+def test_the_command_line_writes_a_result(spark, odd_corpus, tmp_path):
+    main(["document_licences", "--tables", odd_corpus, "--result", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(read_table(odd_corpus, "documents"))
+
+
+@pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
