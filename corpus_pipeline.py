@@ -36,9 +36,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write shards of bounded size, and return their rows with the shard of each. Repeats share a shard."""
-    return write_shards(docs, application_folder(spark, "shards"))
+    return write_shards(docs, output or application_folder(spark, "shards"))
 
 
 STAGES = [
@@ -50,9 +50,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing what each one keeps before the next reads it."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing what each one keeps before the next reads it.
+
+    The shards are written to the new folder ``output``; without one, they last as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return shard(spark, docs, sf_dir, output)
