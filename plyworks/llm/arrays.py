@@ -23,6 +23,37 @@ def run_bounds(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in stable order, and where each came from.
+
+    If a key and its index fit into one integer, sorting those is several times faster than sorting indices.
+    """
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys << index_bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> index_bits, packed & ((1 << index_bits) - 1)
+
+
+def distinct(values: np.ndarray, dense_below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative values in order, and the place of each value among them.
+
+    Those below a bound are found with a table of that size, so only the others have to be sorted.
+    """
+    clipped, occurs = np.minimum(values, dense_below), np.zeros(dense_below + 1, bool)
+    occurs[clipped] = True
+    small, is_large = np.flatnonzero(occurs[:-1]), clipped == dense_below
+    place_of = np.empty(dense_below + 1, np.int32)
+    place_of[small] = np.arange(len(small))
+    places = place_of.take(clipped)
+    large, large_places = np.unique(values[is_large], return_inverse=True)
+    places[is_large] = len(small) + large_places
+    return np.concatenate([small, large]), places
+
+
 def slices_up_to(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes add up to at most a limit. A larger item stands alone."""
     totals, start = running_total(sizes), 0

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plyworks.llm.arrays import running_total
+from plyworks.llm.arrays import distinct, ranges, running_total
 
 # A value must fit into the 8 bytes that are loaded from the byte in which it starts.
 _MAX_WIDTH = 57
@@ -64,21 +64,18 @@ class EliasFano:
         return (self._select(indices, 1) - indices - 1) << self._low.width | self._low.at(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first value that is not below each target, and whether that value is the target."""
-        buckets = np.minimum(targets >> self._low.width, 8 * len(self._high) - len(self) - 2)
+        """The index of the first value that is not below each target, and whether that value is the target.
+
+        A target's high bits name its bucket, which two zeros delimit. Only those buckets' low bits are searched.
+        """
+        n_buckets, width = 8 * len(self._high) - len(self) - 1, self._low.width
+        buckets, own = distinct(np.minimum(targets >> width, n_buckets - 1), n_buckets)
         edges = np.stack([buckets, buckets + 1])
-        lower, upper = self._select(edges, 0) - edges
-        wanted, exact = targets & ((1 << self._low.width) - 1), np.zeros(len(targets), bool)
-        searching = np.flatnonzero(lower < upper)
-        while len(searching):
-            start, end, goal = lower[searching], upper[searching], wanted[searching]
-            middle = (start + end) >> 1
-            found = self._low.at(middle)
-            exact[searching[found == goal]] = True
-            start, end = np.where(found < goal, middle + 1, start), np.where(found < goal, end, middle)
-            lower[searching], upper[searching] = start, end
-            searching = searching[start < end]
-        return lower, exact
+        starts, ends = self._select(edges, 0) - edges
+        sizes = ends - starts
+        candidates = np.repeat(buckets << width, sizes) | self._low.at(ranges(starts, sizes))
+        places = np.searchsorted(candidates, targets)
+        return (starts - running_total(sizes)[:-1]).take(own) + places, np.append(candidates, -1)[places] == targets
 
     def _select(self, ranks: np.ndarray, bit: int) -> np.ndarray:
         """Where the ones, or zeros, of the given ranks are. Only the blocks from the first to the last are read."""

@@ -8,7 +8,7 @@ looked up in the memory-mapped trie when scoring.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple, Self
 
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plyworks.llm.arrays import run_bounds
-from plyworks.llm.lexicon import ANY, Lexicon, Tokens
+from plyworks.llm.arrays import run_bounds, sorted_with_order
+from plyworks.llm.lexicon import ANY, MAX_RANK, Lexicon, Tokens
 from plyworks.llm.trigram_trie import STEPS_PER_LOG10, Nodes, Trie
 from plyworks.llm.words import ids_and_texts, pieces
 from plyworks.runtime.folders import exists, literal, qualified
@@ -32,8 +32,7 @@ DISCOUNT = 0.75
 SHARD_TOKENS = 2**20
 MIN_SHARDS = 64
 
-# At most so many words, each seen at least so often, get a rank. That bounds what every task must know.
-_MAX_RANKED_WORDS = 2**20
+# A rank saves no room for a word that is rarer than this.
 _MIN_RANKED_COUNT = 3
 _ENTRIES_AT_ONCE = 2**18
 _ESCAPE = 2**24 - 1
@@ -153,7 +152,7 @@ def _lexicon(words: DataFrame, shard_tokens: int, min_shards: int) -> Lexicon:
     """Rank the commonest words. n tokens have fewer than sqrt(2n) distinct counts, so those can be listed."""
     listed = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     uses, n_words = listed["uses"].to_numpy(), listed["count"].to_numpy()
-    too_rare = int(uses[np.cumsum(n_words) > _MAX_RANKED_WORDS].max(initial=_MIN_RANKED_COUNT - 1))
+    too_rare = int(uses[np.cumsum(n_words) > MAX_RANK].max(initial=_MIN_RANKED_COUNT - 1))
     ranked, n_tokens = words.where(F.col("uses") > too_rare).toArrow(), int(uses @ n_words)
     n_shards = max(math.ceil(n_tokens / shard_tokens), min_shards)
     return Lexicon.of(ranked["word"].to_numpy(), ranked["uses"].to_numpy(), n_tokens, int(n_words.sum()), n_shards)
@@ -181,10 +180,10 @@ def _unpack(packet: pa.BinaryScalar) -> np.ndarray:
 
 def _by_shard(entries: np.ndarray, lexicon: Lexicon) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard's entries, ordered by their middle word, which makes them compress and look up better."""
-    shards = lexicon.shards_of(entries)
-    order = np.argsort(shards << 24 | np.minimum(entries[1], _ESCAPE), kind="stable")
-    bounds = run_bounds(shards[order])
-    return ((int(shards[order[start]]), entries[:, order[start:end]]) for start, end in zip(bounds, bounds[1:]))
+    rank_bits = MAX_RANK.bit_length()
+    keys, order = sorted_with_order(lexicon.shards_of(entries) << rank_bits | np.minimum(entries[1], MAX_RANK))
+    shards, entries = keys >> rank_bits, entries.take(order, axis=1)
+    return ((int(shards[start]), entries[:, start:end]) for start, end in pairwise(run_bounds(shards)))
 
 
 def _count_entries(texts: DataFrame, files: _ModelFiles, n_shards: int) -> DataFrame:

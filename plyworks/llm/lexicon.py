@@ -12,6 +12,9 @@ from plyworks.llm.words import AT_WHITE_SPACE, split_words
 # In an entry, this stands for any word.
 ANY = 0
 
+# At most so many words get a rank, which bounds what every task must know.
+MAX_RANK = 2**20
+
 _HASHED = 1 << 62
 
 

@@ -13,11 +13,10 @@ Probabilities and weights are stored as *costs*: negative log10 values in whole
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from plyworks.llm.arrays import run_bounds, running_total
+from plyworks.llm.arrays import distinct, run_bounds, running_total, sorted_with_order
 from plyworks.llm.elias_fano import EliasFano, PackedInts
-from plyworks.llm.lexicon import ANY, Lexicon
+from plyworks.llm.lexicon import ANY, MAX_RANK, Lexicon
 
 STEPS_PER_LOG10 = 64
 
@@ -34,12 +33,11 @@ class Nodes(NamedTuple):
     @classmethod
     def of(cls, entries: np.ndarray) -> "Nodes":
         """From rows of before, middle, after and count, in which an entry may occur many times."""
-        places, words = pd.factorize(entries[:3].ravel(), sort=True)
-        before, middle, after = places.reshape(3, -1)
+        words, (before, middle, after) = distinct(entries[:3], MAX_RANK + 1)
         contexts, context_of = _distinct_pairs(middle, before)
         bigrams, bigram_of = _distinct_pairs(middle, after)
-        distinct, entry_of = _distinct_pairs(context_of, bigram_of)
-        return cls(words, contexts, bigrams, distinct, np.bincount(entry_of, entries[3]).astype(np.int64))
+        pairs, entry_of = _distinct_pairs(context_of, bigram_of)
+        return cls(words, contexts, bigrams, pairs, np.bincount(entry_of, entries[3]).astype(np.int64))
 
     def spelled(self) -> np.ndarray:
         """The distinct entries as rows of before, middle, after and count."""
@@ -98,8 +96,10 @@ class Level(NamedTuple):
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each parent's child with a label: its node and its rank among its siblings, or -1, and its cost, or 0."""
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        begin, end = self.pointers.at(np.stack([parents[asked], parents[asked] + 1]))
-        place, exact = self.labels.successor(self.labels.at(begin) + labels[asked] + 1)
+        runs = run_bounds(parents[asked])
+        begin, end = self.pointers.at(parents[asked[runs[:-1]]] + [[0], [1]])
+        begin, end, base = (np.repeat(values, np.diff(runs)) for values in (begin, end, self.labels.at(begin)))
+        place, exact = self.labels.successor(base + labels[asked] + 1)
         exact &= place <= end
         found, children = asked[exact], place[exact] - 1
         nodes, ranks, costs = np.full(len(parents), -1), np.full(len(parents), -1), np.zeros(len(parents), np.int64)
@@ -157,22 +157,22 @@ class Trie(NamedTuple):
         off. An entry gets all four, or for a split word the one that its wildcards name. Every token of a text is
         the middle word once, so the entries' costs add up to the text's.
         """
-        places, asked = pd.factorize(entries.ravel())
+        asked, (before, middle, after) = distinct(entries, MAX_RANK + 1)
         node, known = self.words.successor(asked)
         counts, backoffs = np.zeros((2, len(asked)), np.int64)
         counts[known], backoffs[known] = self.word_counts.at(node[known]), self.word_backoffs.at(node[known])
-        node[~known] = -1
+        node[~known | (asked == ANY)] = -1
         unigram_costs = quantised(lexicon.unigram_chance(counts))
 
-        before, middle, after = places.reshape(3, -1)
-        context, _, context_cost = self.contexts.find(node[middle], node[before])
-        bigram, rank, bigram_cost = self.bigrams.find(node[middle], node[after])
+        root = node[middle]
+        context, _, context_cost = self.contexts.find(root, node[before])
+        bigram, rank, bigram_cost = self.bigrams.find(root, node[after])
         trigram, _, trigram_cost = self.trigrams.find(context, rank)
 
         whole, no_before, no_after = ~lexicon.is_split(entries[1]), entries[0] == ANY, entries[2] == ANY
-        is_token, is_bigram = whole | no_before & no_after, (whole | no_before & ~no_after) & (bigram >= 0)
+        is_token, is_bigram = whole | no_before & no_after, (whole | no_before) & (bigram >= 0)
         cost = is_token * (unigram_costs + backoffs)[middle]
-        cost += (whole | no_after & ~no_before) * context_cost
+        cost += (whole | no_after) * context_cost
         cost += is_bigram * (bigram_cost - backoffs[middle] - unigram_costs[after])
         cost += (trigram >= 0) * (trigram_cost - context_cost - bigram_cost)
         return is_token, counts[middle], cost
@@ -188,5 +188,10 @@ def _share(part: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, places = np.unique(first << 32 | second, return_inverse=True)
-    return np.stack([keys >> 32, keys & 0xFFFFFFFF], dtype=np.int32, casting="unsafe"), places
+    """The distinct pairs in order, as two rows, and the place of each pair among them."""
+    bits = int(second.max(initial=0)).bit_length()
+    keys, order = sorted_with_order(first.astype(np.int64) << bits | second)
+    is_new, places = np.diff(keys, prepend=-1) != 0, np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    keys = keys[is_new]
+    return np.stack([keys >> bits, keys & ((1 << bits) - 1)], dtype=np.int32, casting="unsafe"), places
