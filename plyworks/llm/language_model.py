@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plyworks.llm.arrays import run_bounds, sorted_with_order
-from plyworks.llm.lexicon import ANY, MAX_RANK, Lexicon, Tokens
+from plyworks.llm.lexicon import MAX_RANK, Lexicon, Tokens
 from plyworks.llm.trigram_trie import STEPS_PER_LOG10, Nodes, Trie
 from plyworks.llm.words import ids_and_texts, pieces
 from plyworks.runtime.folders import exists, literal, qualified
@@ -135,7 +135,7 @@ class TrigramModel:
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**{"parquet.block.size": str(16 * 2**20), "parquet.enable.dictionary": "false"}).parquet(folder)
+    rows.write.option("parquet.block.size", 16 * 2**20).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
@@ -187,7 +187,10 @@ def _by_shard(entries: np.ndarray, lexicon: Lexicon) -> Iterator[tuple[int, np.n
 
 
 def _count_entries(texts: DataFrame, files: _ModelFiles, n_shards: int) -> DataFrame:
-    """Per shard, packets of its distinct entries, and its tallies of the nodes that other shards count too."""
+    """Per shard, a packet of its distinct entries, and its tallies of the nodes that other shards count too.
+
+    Those are all nodes of split words, and the words whose counts it needs but the lexicon doesn't list.
+    """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = files.lexicon()
@@ -206,8 +209,9 @@ def _count_entries(texts: DataFrame, files: _ModelFiles, n_shards: int) -> DataF
         lexicon, nodes = files.lexicon(), _merged(packet for batch in batches for packet in batch["packet"].drop_null())
         yield rows(1, packet=[_pack(nodes.spelled())])
         patterns = nodes.patterns()
-        is_rare_word = ~lexicon.is_ranked(patterns[1]) & (patterns[0] == ANY) & (patterns[2] == ANY)
-        shared = np.flatnonzero(lexicon.is_split(patterns[1]) | is_rare_word)
+        is_shared = lexicon.is_split(patterns[1])
+        is_shared[nodes.bigrams[~lexicon.is_ranked(nodes.words)[nodes.bigrams]]] = True
+        shared = np.flatnonzero(is_shared)
         values = *patterns[:, shared], *nodes.tallies(lexicon)[:, shared]
         yield rows(len(shared), node=shared, **dict(zip(_PATTERN + _TALLIES, values)))
 

@@ -49,10 +49,10 @@ class Lexicon(NamedTuple):
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, n_tokens: int, n_words: int, n_shards: int) -> "Lexicon":
-        """A word with more than half a shard's share of the tokens is *split* into parts of at most that."""
+        """A word with more than a shard's share of the tokens is *split* into parts of at most that."""
         by_count = np.lexsort((hashes, -counts))
         hashes, counts = hashes[by_count], counts[by_count]
-        by_hash, parts = np.argsort(hashes), np.ceil(counts / max(n_tokens / n_shards / 2, 1)).astype(np.int64)
+        by_hash, parts = np.argsort(hashes), np.ceil(counts / max(n_tokens / n_shards, 1)).astype(np.int64)
         totals = np.array([n_tokens, n_words, n_shards])
         return cls(totals, np.append(hashes[by_hash], 2**63 - 1), by_hash + 1, np.append(0, counts), parts[parts > 1])
 
