@@ -108,9 +108,14 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """A trigram's label is the rank of its last word among the followers of its middle word, which is small."""
+    """The words with a rank come first and are dense, so they are encoded apart from those known by a hash.
 
-    words: EliasFano
+    Only the latter need a count here. A trigram's label is the rank of its last word among the followers of its
+    middle word, which is small.
+    """
+
+    ranked_words: EliasFano
+    hashed_words: EliasFano
     word_counts: PackedInts
     word_backoffs: PackedInts
     contexts: Level
@@ -131,9 +136,11 @@ class Trie(NamedTuple):
         chance = (nodes.counts[is_trigram] - discount) / context[0, parent]
         chance += context_backoff[parent] * bigram_chance[shorter]
         rank = np.arange(len(middle)) - running_total(np.bincount(middle))[middle]
+        is_ranked = lexicon.is_ranked(nodes.words)
         return cls(
-            EliasFano.encode(nodes.words),
-            PackedInts.encode(counts),
+            EliasFano.encode(nodes.words[is_ranked]),
+            EliasFano.encode(nodes.words[~is_ranked]),
+            PackedInts.encode(np.where(is_ranked, 0, counts)),
             PackedInts.encode(quantised(word_backoff)),
             Level.encode(len(nodes.words), *nodes.contexts, context_backoff),
             Level.encode(len(nodes.words), middle, after, bigram_chance),
@@ -141,13 +148,13 @@ class Trie(NamedTuple):
         )
 
     def arrays(self) -> list[np.ndarray]:
-        return [part.data for level in (self[:3], *self[3:]) for part in level]
+        return [part.data for level in (self[:4], *self[4:]) for part in level]
 
     @classmethod
     def from_arrays(cls, arrays: list[np.ndarray]) -> "Trie":
-        (words, counts, backoffs), *levels = (arrays[first : first + 3] for first in range(0, len(arrays), 3))
+        levels = (arrays[first : first + 3] for first in range(4, len(arrays), 3))
         below = (Level(EliasFano(pointers), EliasFano(labels), PackedInts(costs)) for pointers, labels, costs in levels)
-        return cls(EliasFano(words), PackedInts(counts), PackedInts(backoffs), *below)
+        return cls(*map(EliasFano, arrays[:2]), *map(PackedInts, arrays[2:4]), *below)
 
     def answer(self, entries: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For rows of before, middle and after: whether each stands for a token, that token's count, and a cost.
@@ -158,10 +165,11 @@ class Trie(NamedTuple):
         the middle word once, so the entries' costs add up to the text's.
         """
         asked, (before, middle, after) = distinct(entries, MAX_RANK + 1)
-        node, known = self.words.successor(asked)
+        node, known = self._find_words(asked, lexicon)
         counts, backoffs = np.zeros((2, len(asked)), np.int64)
         counts[known], backoffs[known] = self.word_counts.at(node[known]), self.word_backoffs.at(node[known])
         node[~known | (asked == ANY)] = -1
+        counts = lexicon.counts_of(asked, otherwise=counts)
         unigram_costs = quantised(lexicon.unigram_chance(counts))
 
         root = node[middle]
@@ -177,6 +185,13 @@ class Trie(NamedTuple):
         cost += (trigram >= 0) * (trigram_cost - context_cost - bigram_cost)
         return is_token, counts[middle], cost
 
+    def _find_words(self, words: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+        """The node of each of some ascending words, and whether the shard has that word at all."""
+        is_ranked = lexicon.is_ranked(words)
+        ranked, has_ranked = self.ranked_words.successor(words[is_ranked])
+        hashed, has_hashed = self.hashed_words.successor(words[~is_ranked])
+        return np.append(ranked, hashed + len(self.ranked_words)), np.append(has_ranked, has_hashed)
+
 
 def quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-STEPS_PER_LOG10 * np.log10(probabilities)).astype(np.int64)
