@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyworks import schemas
-from plyworks.runtime.session import run_together
+from plyworks.runtime.session import run_together, task_count
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in
 
 
@@ -117,7 +117,8 @@ class MetricStore:
         if shape.ranking:
             order, cache = ["corpus_id", *map(F.desc, shape.ranking)], self.cache(metric)
             cache.overwrite(documents.sortWithinPartitions(*order), corpus_ids)
-            documents = cache.read(corpus_ids).repartitionByRange(*order, *shape.key).sortWithinPartitions(*order)
+            cached = cache.read(corpus_ids)
+            documents = cached.repartitionByRange(task_count(cached), *order, *shape.key).sortWithinPartitions(*order)
         collection.overwrite(documents, corpus_ids)
         if self.mirror:
             # Data sources can't delete selectively, so a mirror with one target gets all corpora each time.
