@@ -231,6 +231,7 @@ def _merged(packets: Iterable[pa.BinaryScalar]) -> Nodes:
             size = held[0].shape[1]
             limit = max(limit, 2 * size)
     held = np.concatenate(held, axis=1)
+    pa.default_memory_pool().release_unused()
     return Nodes.of(held)
 
 

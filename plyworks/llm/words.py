@@ -62,6 +62,8 @@ def pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) ->
     """Cut batches with a ``text`` column into ones with about ``piece_bytes`` of it."""
     for batch in batches:
         yield from (batch[rows] for rows in piece_slices(batch["text"], piece_bytes))
+    # Workers are reused, and what Arrow holds back would add to the NumPy arrays of their next task.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
