@@ -1,12 +1,11 @@
 """Toxicity scores from the labelled examples that are nearest to a text by TF-IDF cosine.
 
 Abuse is a small part of an abusive text, so over all words the nearest examples would only share its topic.
-Vectors therefore span the terms, words and word stems, whose frequency differs between the two labels.
+Vectors therefore span the terms, words and word stems, that toxic examples use far more than clean ones.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +19,19 @@ from plyworks.functions.arrays import computed_once
 from plyworks.llm.arrays import run_bounds, running_total
 from plyworks.llm.block_max import BlockMaxIndex
 from plyworks.llm.simhash import fingerprint
-from plyworks.llm.words import ids_and_texts, piece_slices, pieces, split_folded, text_or_empty
+from plyworks.llm.terms import TermCounts, Vocabulary, count_terms, telling_terms
+from plyworks.llm.words import ids_and_texts, piece_slices, pieces, text_or_empty
 from plyworks.runtime.workspace import materialize, scratch_folder
 
 THRESHOLD = 0.5
 
-_STEM_LETTERS = (3, 5, 7)
 # The weight of an imagined clean neighbour, which keeps a few distant examples from deciding the vote.
 _BENEFIT_OF_DOUBT = 0.5
+# A cosine can't tell one stray term from many. A vote counts half if the text's vector has this share of the length
+# of the median toxic example's.
+_HALF_STRENGTH_SHARE = 0.25
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
-
-
-class _TermCounts(NamedTuple):
-    """How often each text has each term, ordered by text and term."""
-
-    vocabulary: pa.Array
-    texts: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-
-    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.sqrt(np.bincount(self.texts, weights**2))[self.texts]
+_FOUND = pa.struct({"evidence": pa.list_(_NEIGHBOUR), "strength": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -68,8 +58,10 @@ class ToxicityModel:
 
     def _judged(self, documents: DataFrame) -> DataFrame:
         nearest = _nearest(self.examples, text_or_empty("text"), self.neighbours)
-        found = documents.select(F.struct("*").alias("row"), computed_once(nearest).alias("evidence"))
-        return found.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _vote(F.col("evidence")))))
+        found = documents.select(F.struct("*").alias("row"), computed_once(nearest).alias("found"))
+        vote = _vote(F.col("found.evidence"), F.col("found.strength"))
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * vote))
+        return found.select("row", "found.evidence", score.alias("score"))
 
 
 def fit_toxicity(
@@ -80,47 +72,30 @@ def fit_toxicity(
     max_postings: int = 2_000_000,
     max_terms: int = 20_000,
     min_evidence: float = 19.5,
-    min_ratio: float = 10.0,
+    min_ratio: float = 20.0,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and calibrate their votes.
 
     The examples are a sample by hash of at most ``max_examples`` documents with ``max_postings`` distinct terms
     between them, which bounds what is broadcast. Of near copies with the same label one is kept. Terms are the
-    ``max_terms`` most telling of those that are ``min_ratio`` times as common under one label as under the other
-    and whose G statistic reaches ``min_evidence``; the default is p = 0.00001. Their document frequencies are
-    counted over all documents. Null labels are ignored, and a document labelled both ways is toxic. Without any
-    example, every text scores 1/3.
+    ``max_terms`` most telling of those that are ``min_ratio`` times as common in toxic examples as in clean ones
+    and whose G statistic reaches ``min_evidence``; the default is p = 0.00001. A term that passes only when it is
+    repeated counts from that use on. Document frequencies are counted over all documents. Null labels are ignored,
+    and a document labelled both ways is toxic. Without any example, every text scores 1/3.
     """
     texts = ids_and_texts(documents)
     with scratch_folder(documents.sparkSession, "examples") as folder:
         examples = _sample_examples(texts, labels, max_examples, folder)
-        vocabulary = _telling_terms(examples, max_terms, min_evidence, min_ratio)
+        vocabulary = telling_terms(examples, max_terms, min_evidence, min_ratio)
         indexed = _index(examples, vocabulary, _inverse_frequencies(texts, vocabulary), max_postings)
         shared = documents.sparkSession.sparkContext.broadcast(indexed)
 
         found = examples.withColumn("found", computed_once(_nearest(shared, F.col("text"), neighbours + 1)))
-        others = F.expr(f"slice(filter(found, other -> other.doc_id != doc_id), 1, {neighbours})")
-        votes = found.groupBy(F.round(_vote(others), 3), "toxic").count().collect()
+        others = F.expr(f"slice(filter(found.evidence, other -> other.doc_id != doc_id), 1, {neighbours})")
+        votes = found.groupBy(F.round(_vote(others, F.col("found.strength")), 3), "toxic").count().collect()
     return ToxicityModel(shared, neighbours, *_calibrate(*np.array(sorted(votes), float).reshape(-1, 3).T))
 
 
-def _count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> _TermCounts:
-    """Count the terms of a vocabulary, or all terms. A stem is written as ``stem*``."""
-    words = split_folded(texts)
-    forms = [words.vocabulary]
-    for letters in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, letters), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(words.vocabulary), letters), stems, None))
-    spelled = pa.concat_arrays(forms)
-    vocabulary = spelled.drop_null().unique() if vocabulary is None else vocabulary
-    owners, pairs = words.owners(), []
-    for term_of_word in np.split(pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy(), len(forms)):
-        terms = term_of_word[words.ids]
-        pairs.append(owners[terms >= 0] << 32 | terms[terms >= 0])
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return _TermCounts(vocabulary, distinct >> 32, distinct & 0xFFFFFFFF, counts)
-
-
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int, folder: str) -> DataFrame:
     """The sampled ``doc_id``, ``text`` and ``toxic``. Many copies of a text would make all its words look telling."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -135,51 +110,28 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int, fol
     return sample.join(F.broadcast(originals), "doc_id").drop("mark")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_ratio: float) -> pa.Array:
-    """The terms whose presence depends on the label, by the likelihood-ratio test."""
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            found = _count_terms(piece["text"])
-            is_toxic, size = piece["toxic"].to_numpy()[found.texts] == 1, len(found.vocabulary)
-            toxic, clean = (np.bincount(found.terms[side], minlength=size) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": found.vocabulary, "toxic": toxic, "clean": clean})
-
-    def fit(toxic: Column, clean: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0) for part in (toxic, clean))
-
-    all_toxic, all_clean = map(F.lit, examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first())
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    evidence = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
-    shares = toxic * all_clean, clean * all_toxic
-    is_telling = (evidence >= min_evidence) & (F.greatest(*shares) >= min_ratio * F.least(*shares))
-    tallies = examples.mapInArrow(tally, "term string, toxic long, clean long").groupBy("term")
-    telling = tallies.agg(evidence.alias("evidence"), is_telling.alias("is_telling")).where("is_telling")
-    return pa.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
-
-
-def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Each term's smoothed inverse document frequency over all texts."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        counts = np.zeros(len(vocabulary.terms) + 1, np.int64)
         for piece in pieces(batches):
-            counts += np.bincount(_count_terms(piece["text"], vocabulary).terms, minlength=len(counts))
+            counts += np.bincount(count_terms(piece["text"], vocabulary).terms, minlength=len(counts))
             counts[-1] += len(piece)
         yield pa.record_batch({"term": np.arange(len(counts)), "texts": counts})
 
-    totals = np.zeros(len(vocabulary) + 1)
+    totals = np.zeros(len(vocabulary.terms) + 1)
     for term, count in texts.mapInArrow(tally, "term long, texts long").groupBy("term").sum("texts").collect():
         totals[term] = count
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
-def _index(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, max_postings: int) -> dict:
+def _index(examples: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, max_postings: int) -> dict:
     """What a search needs, as plain arrays. Examples with like terms are put side by side for tight block bounds."""
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found = _count_terms(piece["text"], vocabulary)
+            found = count_terms(piece["text"], vocabulary)
             offsets = np.searchsorted(found.texts, np.arange(len(piece) + 1))
             terms, counts = (pa.ListArray.from_arrays(offsets, values) for values in (found.terms, found.counts))
             yield piece.select(["doc_id", "toxic"]).append_column("terms", terms).append_column("counts", counts)
@@ -189,36 +141,44 @@ def _index(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, max_posti
     fitting = rows.where("size(terms) > 0").distinct().withColumn("so_far", so_far).where(f"so_far <= {max_postings}")
     table = fitting.orderBy("terms", "counts", F.xxhash64("doc_id")).toArrow()
     owners = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
-    found = _TermCounts(vocabulary, owners, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts")))
-    index = BlockMaxIndex.build(owners, found.terms, found.unit_weights(idf), len(vocabulary))
+    terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    found = TermCounts(vocabulary.terms, owners, terms, counts)
+    index = BlockMaxIndex.build(owners, found.terms, found.unit_weights(idf), len(vocabulary.terms))
     labelled = {name: table[name].to_numpy() for name in ("doc_id", "toxic")}
-    return labelled | {"vocabulary": vocabulary, "idf": idf, "index": tuple(index)}
+    toxic_lengths = found.lengths(idf)[labelled["toxic"] == 1]
+    half_strength = _HALF_STRENGTH_SHARE * (np.median(toxic_lengths) if len(toxic_lengths) else 1)
+    weighting = {"vocabulary": tuple(vocabulary), "idf": idf, "half_strength": half_strength}
+    return labelled | weighting | {"index": tuple(index)}
 
 
 def _nearest(examples: Broadcast, text: Column, count: int) -> Column:
-    """A text's nearest examples as an array of ``doc_id``, ``toxic`` and ``cosine``, nearest first."""
+    """A text's ``evidence``, the ``doc_id``, ``toxic`` and ``cosine`` of its nearest examples, and its ``strength``."""
 
     def search(texts: pa.Array) -> pa.Array:
         known = examples.value
         index, sizes = BlockMaxIndex(*known["index"]), np.zeros(len(texts), np.int64)
-        results = [(np.empty(0, np.int64), np.empty(0))]
+        results, lengths = [(np.empty(0, np.int64), np.empty(0))], np.zeros(len(texts))
         for piece in piece_slices(texts):
-            found = _count_terms(texts[piece], known["vocabulary"])
+            found = count_terms(texts[piece], Vocabulary(*known["vocabulary"]))
             weights, bounds = found.unit_weights(known["idf"]), run_bounds(found.texts)
+            lengths[piece] = found.lengths(known["idf"], piece.stop - piece.start)
             for start, end in zip(bounds, bounds[1:]):
                 results.append(index.nearest(found.terms[start:end], weights[start:end], count))
                 sizes[piece.start + found.texts[start]] = len(results[-1][0])
         best, cosines = map(np.concatenate, zip(*results))
         fields = known["doc_id"][best], known["toxic"][best], cosines
-        return pa.ListArray.from_arrays(running_total(sizes), pa.StructArray.from_arrays(fields, type=_NEIGHBOUR))
+        evidence = pa.ListArray.from_arrays(running_total(sizes), pa.StructArray.from_arrays(fields, type=_NEIGHBOUR))
+        strengths = lengths**2 / (lengths**2 + known["half_strength"] ** 2)
+        return pa.StructArray.from_arrays([evidence, strengths], type=_FOUND)
 
-    return F.arrow_udf(search, from_arrow_type(pa.list_(_NEIGHBOUR)))(text)
+    return F.arrow_udf(search, from_arrow_type(_FOUND))(text)
 
 
-def _vote(evidence: Column) -> Column:
-    """The toxic neighbours' share of the vote, in which each neighbour weighs its squared cosine."""
+def _vote(evidence: Column, strength: Column) -> Column:
+    """The toxic neighbours' share of the vote, in which each weighs its squared cosine, times the text's strength."""
     toxic = F.aggregate(evidence, F.lit(0.0), lambda total, one: total + one["toxic"] * one["cosine"] ** 2)
-    return toxic / F.aggregate(evidence, F.lit(_BENEFIT_OF_DOUBT), lambda total, one: total + one["cosine"] ** 2)
+    cast = F.aggregate(evidence, F.lit(_BENEFIT_OF_DOUBT), lambda total, one: total + one["cosine"] ** 2)
+    return strength * toxic / cast
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -69,6 +69,20 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert [row.predicted for row in scored.collect()] == [0, 1]
 
 
+def test_a_rare_kind_of_abuse_is_learned_beside_a_common_one(spark):
+    endings = ["zq xq"] * 100 + ["vq wq"] * 5 + [""] * 200
+    labels = table(spark, "labels", [(n, 1, int(bool(ending))) for n, ending in enumerate(endings)])
+    model = fit_toxicity(documents(spark, [f"{prose(n, 30)} {ending}" for n, ending in enumerate(endings)]), labels)
+    assert [row.predicted for row in model.score(documents(spark, ["wq vq", prose(-1, 30)])).collect()] == [1, 0]
+
+
+def test_a_word_that_is_harmless_in_passing_tells_by_being_repeated(spark):
+    endings = ["zq zq zq zq"] * 60 + ["zq"] * 40 + [""] * 100
+    labels = table(spark, "labels", [(n, 1, int(n < 60)) for n in range(len(endings))])
+    model = fit_toxicity(documents(spark, [f"{prose(n, 30)} {ending}" for n, ending in enumerate(endings)]), labels)
+    assert [row.predicted for row in model.score(documents(spark, ["zq " * 5, "one zq"])).collect()] == [1, 0]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     given = documents(spark, ["zq", None])
     scores = [row.score for row in fit_toxicity(given, table(spark, "labels")).score(given).collect()]
