@@ -1,6 +1,6 @@
 """Shards of bounded size by extendible hashing (Fagin et al., TODS 1979).
 
-A bucket is a prefix of the hash of ``doc_id``, numbered by that prefix behind a leading 1 bit: bucket 1 holds
+A bucket is a prefix of the hash of id and text, numbered by that prefix behind a leading 1 bit: bucket 1 holds
 everything, and bucket b splits into 2b and 2b + 1. Only a bucket that is too large is split, so a document
 changes its shard only when that very shard overflows.
 """
@@ -37,14 +37,14 @@ def document_bytes() -> Column:
 
 
 def hash_prefix(doc_id: str = "doc_id", text: str = "text", depth: int = _HASH_BITS) -> Column:
-    """The bucket that a document falls into at a depth: by its id or, if it has none, by its text."""
-    key = F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text_or_empty(text)))
-    code = F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
+    """The bucket that a document falls into at a depth. Neither a common id nor a common text crowds one."""
+    key = F.xxhash64(F.col(doc_id).cast("long"), text_or_empty(text))
+    code = F.shiftrightunsigned(key, 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
     return F.shiftright(code, _HASH_BITS - depth)
 
 
 def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> list[DirectoryLevel]:
-    """Split buckets until each fits ``max_bytes`` or holds a single id.
+    """Split buckets until each fits ``max_bytes`` or holds a single document.
 
     One aggregate by the finest prefix decides many splits at once, since a bucket's size is the sum of its halves'.
     Buckets that still overflow get a further level, so a few long documents don't double the whole directory.
@@ -68,9 +68,9 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> list[
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The documents with their ``shard``, its number of hash bits ``shard_depth`` and its size ``shard_bytes``.
 
-    Rows that share an id stay together; those without one go by their text. A shard exceeds the limit only if it
-    holds one document, whose text or repeats are larger than that. A null text counts as empty, and no rows give no
-    shards. Other columns are kept, except that those named like the three new ones are replaced.
+    Rows with the same id, even null, and the same text are repeats and stay together. A shard exceeds the limit only
+    if it holds one document, whose text or repeats are larger than that. A null text counts as empty, and no rows give
+    no shards. Other columns are kept, except that those named like the three new ones are replaced.
     """
     placed = documents.select(F.struct("*").alias("document"), F.lit(None).alias("place"))
     for depth, entries in build_directory(documents, max_bytes):
@@ -81,9 +81,9 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 
 
 def write_shards(documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, in hash order, below a new folder, and return the rows read back."""
+    """Write one Parquet file per shard, ordered by a hash of the id, below a new folder, and return the rows read back."""
     assigned = assign_shards(documents, max_bytes)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", hash_prefix())
+    ordered = assigned.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "text")
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     stored = documents.sparkSession.read.schema(assigned.schema).parquet(literal(folder))
     return stored.to(assigned.schema)

@@ -9,22 +9,23 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 
-def split(sizes: dict[int, int], limit: int, bucket: int = 1) -> list[tuple]:
-    depth = bucket.bit_length() - 1
-    if sum(sizes.values()) <= limit or len(sizes) == 1:
-        return [(doc_id, bucket, depth, sum(sizes.values())) for doc_id in sizes]
+def split(texts: dict[int, bytes], limit: int, bucket: int = 1) -> list[tuple]:
+    depth, size = bucket.bit_length() - 1, sum(len(text) + 8 for text in texts.values())
+    if size <= limit or len(texts) == 1:
+        return [(doc_id, bucket, depth, size) for doc_id in texts]
     halves = {}, {}
-    for doc_id, size in sizes.items():
-        halves[xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42) >> (63 - depth) & 1][doc_id] = size
+    for doc_id, text in texts.items():
+        code = xxhash.xxh64_intdigest(text, xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        halves[code >> (63 - depth) & 1][doc_id] = text
     return split(halves[0], limit, 2 * bucket) + split(halves[1], limit, 2 * bucket + 1)
 
 
 @pytest.mark.parametrize("limit", [700, 10**6])
 def test_only_oversized_buckets_split(spark, limit):
     texts = [*ODD_TEXTS[:-1], *(prose(n, 150 if n % 20 == 0 else n % 30) for n in range(200))]
-    sizes = {doc_id: len((text or "").encode()) + 8 for doc_id, text in enumerate(texts)}
+    encoded = {doc_id: (text or "").encode() for doc_id, text in enumerate(texts)}
     assigned = assign_shards(documents(spark, texts), limit)
-    assert_same_rows(assigned.select("doc_id", "shard", "shard_depth", "shard_bytes"), split(sizes, limit))
+    assert_same_rows(assigned.select("doc_id", "shard", "shard_depth", "shard_bytes"), split(encoded, limit))
 
 
 def test_even_documents_need_one_level_of_directory(spark):
@@ -32,6 +33,12 @@ def test_even_documents_need_one_level_of_directory(spark):
     assert level.entries.count() == 2**level.depth == 512
 
 
+def test_a_common_id_and_a_common_text_are_spread_over_shards_that_fit(spark):
+    rows = [row for n in range(200) for row in ((-1, prose(n, 10)), (n, "the same words"), (None, prose(n, 10)))]
+    sizes = [row.shard_bytes for row in assign_shards(table(spark, "documents", rows), 2000).collect()]
+    assert len(sizes) == 600 and max(sizes) <= 2000
+
+
 def test_files_give_back_every_row_and_repeats_stay_together(spark, tmp_path):
     rows = [(n if n % 3 else None, prose(n, 20)) for n in range(40)] + [(None, None)] + [(99, "y" * 92)] * 30
     given = table(spark, "documents", rows)
