@@ -13,7 +13,7 @@ from plyworks.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_training_l
 from plyworks.llm.sharding import write_shards
 from plyworks.llm.simhash import drop_near_duplicates
 from plyworks.llm.toxicity import fit_toxicity
-from plyworks.runtime.workspace import application_folder, materialize
+from plyworks.runtime.workspace import Iterate, application_folder
 
 
 def detoxify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing what each one keeps before the next reads it.
 
+    A stage's stored input is removed once its output is complete, so at most two copies of the corpus exist.
     The shards are written to the new folder ``output``; without one, they last as long as the application.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, kept = read_table(spark, sf_dir, "documents"), Iterate()
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = kept.advance(stage(spark, docs, sf_dir))
     return shard(spark, docs, sf_dir, output)
