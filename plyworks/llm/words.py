@@ -81,8 +81,18 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
 
 
 def split_folded(texts: pa.Array) -> Words:
-    """Split texts into lower-case runs of letters and digits, in any script."""
-    plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    """Split texts into lower-case runs of letters and digits, in any script. Bytes that aren't UTF-8 end a run."""
+    plain = pc.replace_substring_regex(_well_formed(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = split_words(plain, AT_PUNCTUATION)
     folded = pc.utf8_lower(words.vocabulary).dictionary_encode()
     return Words(folded.dictionary, folded.indices.to_numpy()[words.ids], words.bounds)
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """Spark lets any bytes pass as a string, but Arrow's text functions fail on those that aren't UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([content.decode(errors="replace") for content in contents], texts.type)
+    return texts
