@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions.arrays import computed_once
+from plyworks.llm.arrays import running_total
 from plyworks.llm.joins import look_up
 from plyworks.llm.knapsack import fit_budget
 from plyworks.llm.words import WORD, text_or_empty
@@ -23,11 +24,19 @@ _CLASS = ["source_key", "size"]
 
 
 def cyclic_weights(*weights: float) -> Weigh:
-    """Hand out weights in turn to the sources in code-point order, a null source last."""
+    """Hand out weights in turn to the sources in code-point order, a null source last.
+
+    Sources may be as many as hosts, so ranges of them are numbered apart. Only one count per range is gathered.
+    """
 
     def weigh(sources: DataFrame) -> DataFrame:
-        turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-        return sources.withColumn("weight", F.lit(list(map(float, weights)))[turn])
+        order = F.asc_nulls_last("source")
+        dealt = materialize(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+        counts = dict(dealt.groupBy("range").count().collect())
+        starts = running_total([counts.get(number, 0) for number in range(max(counts, default=0))]) % len(weights)
+        place = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+        turn = (F.lit(starts.tolist())[F.col("range")] + place) % len(weights)
+        return dealt.withColumn("weight", F.lit(list(map(float, weights)))[turn]).drop("range")
 
     return weigh
 

@@ -34,6 +34,15 @@ def test_a_budget_of_trillions_is_met_exactly_without_favouring_a_length():
     assert sizes @ taken == budget and taken / counts == pytest.approx(1 / 3, abs=0.02)
 
 
+def test_weights_keep_their_turn_when_many_tasks_share_the_sources(spark):
+    names = [*sorted(f"{first}{n}" for first in ("Z", "a", "\uffff", "\U0001f600") for n in range(50)), None]
+    sources = spark.createDataFrame([(name,) for name in reversed(names)], "source string")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weighed = cyclic_weights(1, 2, 3)(sources).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.source: row.weight for row in weighed} == {name: 1 + turn % 3 for turn, name in enumerate(names)}
+    assert len({row.task for row in weighed}) > 1
+
+
 def test_the_excess_of_a_small_source_goes_to_the_others(spark):
     rows = [(0, prose(0, 10), "tiny"), (1, prose(1, 50), "unnamed"), (2, None, "large")]
     rows += [(n, prose(n, 10), "large" if n < 70 else None) for n in range(10, 100)]
