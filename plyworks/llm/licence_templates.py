@@ -1,5 +1,6 @@
 """The licences that a scan knows, by SPDX identifier: their short notices, standard headers and full texts."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -24,10 +25,14 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 license"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-clause BSD license"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-clause BSD license"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-2.0": ["the terms of the Eclipse Public License 2.0", "the Eclipse Public License, version 2.0"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
     "MIT": ["the MIT License", "the terms of the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
@@ -43,7 +48,10 @@ _COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+# The versions of those licences, and the word that follows each in a licence's full name.
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} General Public License as published by the Free Software Foundation, either version {version} of the License,
 or (at your option) any later version."""
 
@@ -90,11 +98,15 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 endorse or promote products derived from this software without specific prior written permission."""
 
 
+def _commons_names(code: str, version: str) -> list[str]:
+    name = _COMMONS[code] if version == "4.0" else _COMMONS[code].replace("NoDerivatives", "NoDerivs")
+    full = f"Creative Commons {name} {version} {_COMMONS_VERSIONS[version]} License"
+    return [f"CC {code} {version}", f"a {full}", f"the {full}"]
+
+
 def _notices() -> list[Template]:
-    commons = {
-        f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"]
-        for code, name in _COMMONS.items()
-    }
+    editions = product(_COMMONS, _COMMONS_VERSIONS)
+    commons = {f"CC-{code}-{version}": _commons_names(code, version) for code, version in editions}
     return [
         Template(licence, text)
         for licence, names in (_NAMES | commons).items()
@@ -104,14 +116,15 @@ def _notices() -> list[Template]:
 
 TEMPLATES = (
     *_notices(),
-    Template("AGPL-3.0", _GNU_HEADER.format(kind="Affero", version=3)),
+    Template("AGPL-3.0", _GNU_HEADER.format(work="program", kind="Affero", version=3)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    Template("GPL-2.0", _GNU_HEADER.format(kind="", version=2)),
-    Template("GPL-3.0", _GNU_HEADER.format(kind="", version=3)),
+    Template("GPL-2.0", _GNU_HEADER.format(work="program", kind="", version=2)),
+    Template("GPL-3.0", _GNU_HEADER.format(work="program", kind="", version=3)),
     Template("ISC", _ISC),
-    Template("LGPL-3.0", _GNU_HEADER.format(kind="Lesser", version=3)),
+    Template("LGPL-2.1", _GNU_HEADER.format(work="library", kind="Lesser", version=2.1)),
+    Template("LGPL-3.0", _GNU_HEADER.format(work="program", kind="Lesser", version=3)),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     Template("MIT", _MIT),
     Template("MPL-2.0", _MOZILLA_HEADER),

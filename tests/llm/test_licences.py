@@ -39,6 +39,19 @@ def test_edits_lower_the_coefficient_and_mere_mentions_do_not_count(spark):
     assert [row.licence for row in (half, mention, *split)] == [None] * 4
 
 
+def test_older_versions_are_found_under_their_own_names(spark):
+    notices = {
+        "CC-BY-SA-3.0": "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "CC-BY-ND-2.5": "Licensed under a Creative Commons Attribution-NoDerivs 2.5 Generic licence.",
+        "CC-BY-2.0": "Photo by a reader, licensed under CC BY 2.0.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+        "License, or (at your option) any later version.",
+    }
+    found = scan_licences(documents(spark, notices.values())).select("doc_id", "matches.licence")
+    assert_same_rows(found, [(n, [name]) for n, name in enumerate(notices)])
+
+
 def test_odd_and_long_texts(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(0, 800_000) + " Licensed under CC BY 4.0")]
     rows += [(50, "all rights reserved " * 20_000)] * 2
