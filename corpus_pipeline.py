@@ -5,6 +5,9 @@ All but the last return the columns that they were given. A document that the mi
 under its own id. What a stage does with null, empty and repeated rows is stated by the operator that it calls.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.llm.decontamination import drop_contaminated
@@ -13,6 +16,8 @@ from plyworks.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_training_l
 from plyworks.llm.sharding import write_shards
 from plyworks.llm.simhash import drop_near_duplicates
 from plyworks.llm.toxicity import fit_toxicity
+from plyworks.runtime.folders import exists
+from plyworks.runtime.session import build_session
 from plyworks.runtime.workspace import Iterate, application_folder
 
 
@@ -56,7 +61,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     A stage's stored input is removed once its output is complete, so at most two copies of the corpus exist.
     The shards are written to the new folder ``output``; without one, they last as long as the application.
     """
+    if output and exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
     docs, kept = read_table(spark, sf_dir, "documents"), Iterate()
     for _, stage in STAGES[:-1]:
         docs = kept.advance(stage(spark, docs, sf_dir))
     return shard(spark, docs, sf_dir, output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    given = parser.parse_args(argv)
+    run(build_session("plyworks-corpus-pipeline"), given.tables, given.output)
+
+
+if __name__ == "__main__":
+    main()
