@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from plyworks.runtime.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, table, write_tables
@@ -34,3 +36,14 @@ def test_null_blank_and_repeated_rows_pass_through(spark, tmp_path):
 
 def test_no_documents_give_no_shards(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_shards(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(n, prose(n % 3, 20), "a") for n in range(6)])
+    corpus_pipeline.main(["--tables", folder, "--output", str(tmp_path / "shards")])
+    assert sorted(row.doc_id for row in spark.read.parquet(str(tmp_path / "shards")).collect()) == [0, 1, 2]
+
+
+def test_a_taken_output_is_refused_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path / "no-tables"), str(tmp_path))
