@@ -81,7 +81,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 
 
 def write_shards(documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, ordered by a hash of the id, below a new folder, and return the rows read back."""
+    """Write one Parquet file per shard, ordered by a hash of the id, below a new folder, and read the rows back."""
     assigned = assign_shards(documents, max_bytes)
     ordered = assigned.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "text")
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
