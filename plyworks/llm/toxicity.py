@@ -80,8 +80,8 @@ def fit_toxicity(
     between them, which bounds what is broadcast. Of near copies with the same label one is kept. Terms are the
     ``max_terms`` most telling of those that are ``min_ratio`` times as common in toxic examples as in clean ones
     and whose G statistic reaches ``min_evidence``; the default is p = 0.00001. A term that passes only when it is
-    repeated counts from that use on. Document frequencies are counted over all documents. Null labels are ignored,
-    and a document labelled both ways is toxic. Without any example, every text scores 1/3.
+    repeated counts from that use on. Document frequencies are counted over all documents. Null labels and those of
+    absent documents are ignored, and a document labelled both ways is toxic. Without examples, every text scores 1/3.
     """
     texts = ids_and_texts(documents)
     with scratch_folder(documents.sparkSession, "examples") as folder:
@@ -100,7 +100,8 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int, fol
     """The sampled ``doc_id``, ``text`` and ``toxic``. Many copies of a text would make all its words look telling."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     marks = known.groupBy("doc_id").agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
-    chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    present = marks.join(texts.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     sample = materialize(labelled.withColumn("mark", fingerprint(F.col("text"))), folder)
     thirds = F.posexplode(F.expr("transform(array(0, 21, 42), bit -> shiftright(mark, bit) & 2097151)"))

@@ -83,6 +83,12 @@ def test_a_word_that_is_harmless_in_passing_tells_by_being_repeated(spark):
     assert [row.predicted for row in model.score(documents(spark, ["zq " * 5, "one zq"])).collect()] == [1, 0]
 
 
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    labels = table(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(100 * len(TEXTS))])
+    model = fit_toxicity(documents(spark, TEXTS), labels, max_examples=len(TEXTS))
+    assert [row.predicted for row in model.score(documents(spark, ["zq", prose(-1, 30)])).collect()] == [1, 0]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     given = documents(spark, ["zq", None])
     scores = [row.score for row in fit_toxicity(given, table(spark, "labels")).score(given).collect()]
