@@ -12,9 +12,17 @@ from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyworks.runtime.folders import exists, literal, matching, qualified, rename
-from plyworks.runtime.session import listing_in_few_tasks, local_frame, run_together, shuffle_partitions
+from plyworks.runtime.session import (
+    OPEN_FILES,
+    listing_in_few_tasks,
+    local_frame,
+    run_together,
+    shuffle_partitions,
+    writing_unsorted,
+)
 from plyworks.runtime.stores import Stores
 from plyworks.runtime.workspace import PARQUET_OPTIONS
 from plyworks.schemas import LONG, STRING, schema
@@ -27,6 +35,8 @@ _NOTE = "_replaces.json"
 _BATCH = re.compile(r"\Abatch_id=(\d+)/")
 _PLAN = schema(file=STRING, group=LONG, outputs=LONG)
 _ROWS_TOGETHER = 1000
+# Files are dealt to tasks by a hash, so the average has to stay well below what a task can keep open.
+_FILES_PER_TASK = OPEN_FILES // 2
 # Small files shrink when they are joined, so a folder may turn out to need fewer files than was planned.
 _MAX_PASSES = 3
 
@@ -84,7 +94,10 @@ def _untidy_groups(files: dict[str, int], target_bytes: int) -> dict[str, dict[s
 
 
 def _stage(spark: SparkSession, table: str, groups: list[dict[str, int]], target_bytes: int) -> None:
-    """Write each group's rows anew, in one job for all. Partition values are in the folder names and stay there."""
+    """Write each group's rows anew, in one job for all. Partition values are in the folder names and stay there.
+
+    Rows stream into their files. Unpacked for a sort, one file's rows would take many times the target size.
+    """
     outputs = [max(1, math.ceil(sum(files.values()) / target_bytes)) for files in groups]
     plan = [
         {"file": re.sub(r"\A[^/]*/+", "", f"{table}/{path}"), "group": number, "outputs": outputs[number]}
@@ -94,10 +107,12 @@ def _stage(spark: SparkSession, table: str, groups: list[dict[str, int]], target
     with listing_in_few_tasks(spark):
         folders = {literal(f"{table}/{_folder(path)}") for files in groups for path in files}
         rows = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(*folders)
-    tasks = max(shuffle_partitions(spark), sum(sum(files.values()) for files in groups) // target_bytes)
+    by_size = sum(sum(files.values()) for files in groups) // target_bytes
+    tasks = max(shuffle_partitions(spark), by_size, math.ceil(sum(outputs) / _FILES_PER_TASK))
     dealt = _with_outputs(rows, local_frame(spark, plan, _PLAN)).repartition(tasks, "group", "output")
     writer = dealt.select("row.*", "group", "output").write.partitionBy("group", "output").mode("overwrite")
-    writer.options(partitionOverwriteMode="static", **PARQUET_OPTIONS).parquet(f"{table}/{_STAGING}")
+    with writing_unsorted(spark):
+        writer.options(partitionOverwriteMode="static", **PARQUET_OPTIONS).parquet(f"{table}/{_STAGING}")
 
 
 def _with_outputs(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def _with_outputs(rows: DataFrame, plan: DataFrame) -> DataFrame:
         r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '\\A[^/]*/+', '') AS file",
         f"_metadata.row_index DIV {_ROWS_TOGETHER} AS stretch",
     )
-    return located.join(plan, "file", "left").selectExpr(
+    return located.join(F.broadcast(plan), "file", "left").selectExpr(
         "row",
         "nvl(group, raise_error(file || ' was added during compaction')) AS group",
         "pmod(hash(file) + stretch, outputs) AS output",

@@ -26,6 +26,11 @@ ALWAYS_LARGE_SETTING = "spark.plyworks.planForLargeInputs"
 # Left at its default, this has Spark start one task per file or folder just to list them.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# How many files a writing task keeps open, unless the session says otherwise. Each buffers one row group.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 64
+_PLANNED_WRITES = "spark.sql.optimizer.plannedWrite.enabled"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +69,18 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a task hands each row to its folder's open file instead of first sorting all by folder.
+
+    A task that runs out of open files sorts the rest. Planned writes are off meanwhile: they drop their sort before
+    they choose a writer, so one in another thread would fail if the block ended in between.
+    """
+    open_files = spark.conf.get(OPEN_FILES_SETTING, None) or str(OPEN_FILES)
+    with configured(spark, {_PLANNED_WRITES: "false"}), configured(spark, {OPEN_FILES_SETTING: open_files}):
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The shuffle width that the session's owner chose for the size of their data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

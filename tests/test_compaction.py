@@ -1,10 +1,13 @@
 """Compaction: fewer files, the same rows, whatever stops it."""
 
+from functools import partial
+
 import pytest
 
 from plyworks.plans import compaction
 from plyworks.plans.compaction import compact_table, data_files
 from tests.compare import rows_of
+from tests.costs import peak_task_bytes
 
 
 def append(spark, table: str, first: int, count: int = 10) -> None:
@@ -36,6 +39,18 @@ def test_huge_files_are_cut_to_the_target(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 400_000
 
 
+def test_a_task_s_memory_does_not_grow_with_its_folder(spark, tmp_path):
+    def peak(count: int) -> int:
+        table = str(tmp_path / str(count))
+        rows = spark.range(count, numPartitions=4).selectExpr("id", "repeat('x', 1000) AS text", "'2400+' AS band")
+        rows.write.partitionBy("band").parquet(table)
+        used = peak_task_bytes(spark, partial(compact_table, spark, table))
+        assert len(data_files(spark, table)) == 1 and spark.read.parquet(table).count() == count
+        return used
+
+    assert peak(200_000) < peak(2000) + 2**20
+
+
 @pytest.mark.parametrize("step", ["overwrite_with_nothing", "rename"])
 def test_a_stop_and_further_appends_lose_and_double_no_row(spark, tmp_path, monkeypatch, step):
     def stop(*_):
