@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.runtime.folders import exists, first_match, make_folder, matching
-from plyworks.runtime.session import run_together
+from plyworks.runtime.session import run_together, writing_unsorted
 from plyworks.runtime.workspace import marked_until_done, scratch_folder
 from plyworks.schemas import BROKEN_FILES, DATED_GAMES, PLIES
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, gather_by_folder
@@ -90,10 +90,15 @@ class CorpusStore:
         self.games.overwrite(gather_by_folder(stored, self.games.partition_columns), corpus_ids)
 
     def write_plies(self, plies: DataFrame, corpus_ids: Sequence[str] | None = None) -> None:
-        """Overwrite only the plies of the given corpora, or of all. This large table is shuffled only for buckets."""
+        """Overwrite only the plies of the given corpora, or of all. This large table is shuffled only for buckets.
+
+        Nor is it sorted: a task can read millions of plies, and streams them into their corpora's files.
+        """
         rows = self.with_bucket(plies.select(PLIES.names))
+        arranged = gather_by_folder(rows, ["corpus_id", "bucket"]) if self.ply_buckets else rows
         self._remember_buckets()
-        self.plies.overwrite(gather_by_folder(rows, ["corpus_id", "bucket"]) if self.ply_buckets else rows, corpus_ids)
+        with writing_unsorted(rows.sparkSession):
+            self.plies.overwrite(arranged, corpus_ids)
 
     def _remember_buckets(self) -> None:
         if self.ply_buckets:

@@ -3,6 +3,7 @@
 import random
 import re
 import statistics
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -14,10 +15,11 @@ from plyworks.operators.filters import CorpusFilter
 from plyworks.operators.games import move_lists
 from plyworks.queries.catalog import QUERIES
 from plyworks.queries.statements import statement
-from plyworks.runtime.session import ALWAYS_LARGE_SETTING, configured, local_frame
+from plyworks.runtime.session import ALWAYS_LARGE_SETTING, OPEN_FILES_SETTING, configured, local_frame
 from plyworks.schemas import GAMES, PGN_TEXTS, PLIES
 from plyworks.sinks.corpus_store import CorpusStore
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.costs import peak_task_bytes
 from tests.odd_tables import FEW_ROWS, game_row, game_text, ply_row, text_rows, write_tables
 
 
@@ -109,6 +111,31 @@ def test_a_filter_prunes_folders_and_columns(spark, tmp_path, plan_of):
     assert "EqualTo(time_control,blitz)" in plan and "struct<eco:string,time_control:string>" in plan
 
 
+def test_a_task_s_memory_does_not_grow_with_the_plies_that_it_slices(spark, tmp_path):
+    def peak(length: int) -> int:
+        games = [game_row("g", rating_band="1600-1999", time_control="blitz")]
+        # A made-up position, long enough for the plies to outgrow the first page of a sort.
+        position = "8/" * 2000
+        (folder := tmp_path / str(length)).mkdir()
+        tables = write_tables(folder, games=games, plies=[ply_row("g", n, fen_before=position) for n in range(length)])
+        used = peak_task_bytes(spark, partial(QUERIES["derive_corpus_slice"], spark, tables, f"{folder}/out"))
+        assert CorpusStore(spark, f"{folder}/out/slice").plies.read().count() == length
+        return used
+
+    assert peak(50_000) < peak(500) + 2**20
+
+
+def test_more_corpora_than_open_files_are_stored_whole(spark, tmp_path):
+    plies = local_frame(spark, [ply_row("g", ply, corpus_id=f"c{ply % 5}") for ply in range(50)], PLIES).coalesce(1)
+    store = CorpusStore(spark, str(tmp_path))
+    with configured(spark, {OPEN_FILES_SETTING: "2"}):
+        settings = spark.conf.getAll
+        store.write_plies(plies)
+        assert spark.conf.getAll == settings
+    assert_same_rows(store.plies.read(), plies)
+    assert len(store.plies.read().inputFiles()) == 5
+
+
 def test_a_salted_join_spreads_the_hot_key(no_broadcasts, skewed):
     joined = skew.salted_join(skewed, skewed.groupBy("key").count(), ["key"], spread_by=["id"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
