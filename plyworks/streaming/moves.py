@@ -1,12 +1,12 @@
 """Jobs on live feeds of parsed moves, whose rows may repeat and come in any order.
 
 Spark's stream joins bring all rows of a key to one task, and a third of a feed can share the game id ``?``. So these
-jobs keep each distinct fact once in a table and pair a batch's new facts with ordinary joins, which can be split.
+jobs keep each distinct fact once in a table and pair a batch's new facts in ordinary jobs, which can split a key.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from plyworks.functions.quality import BLUNDER_CP, is_blunder
 from plyworks.functions.results import outcome
 from plyworks.operators.games import EVALUATED, move_loss
 from plyworks.operators.metrics import endgame_items
-from plyworks.operators.skew import salted_join
+from plyworks.operators.skew import Crowds, salted_join
 from plyworks.runtime.workspace import persisted
 from plyworks.schemas import BOOLEAN, GAME_KEY, INT, LONG, STRING, schema
 from plyworks.streaming.job import StreamingJob
@@ -41,16 +41,39 @@ class BlunderAlerts(StreamingJob):
         return plies.where(EVALUATED).select(self.moves.key).writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, moves: DataFrame, batch_id: int) -> None:
-        with persisted(moves.select(*GAME_KEY).distinct()) as games:
-            old = self.moves.read(before=batch_id, having=games)
+        with (
+            persisted(moves.select(*GAME_KEY).distinct()) as games,
+            persisted(self.moves.read(before=batch_id, having=games)) as old,
+        ):
             new = self.moves.add(moves, old, batch_id)
-            raised = blunders(new, old.union(new)).union(blunders(old, new))
-            self.alerts.add(raised, self.alerts.read(before=batch_id, having=games), batch_id)
+            self.alerts.add(new_blunders(old, new), self.alerts.read(before=batch_id, having=games), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().selectExpr("corpus_id", "* EXCEPT (corpus_id)")
 
 
+def new_blunders(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The blunders of which the move, the ply before it or both are new. Ordinary games are shuffled just once."""
+    moves = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return Crowds.find(moves, GAME_KEY).either_way(moves, ordinary=_gathered_blunders, crowded=_scattered_blunders)
+
+
+def _gathered_blunders(moves: DataFrame) -> DataFrame:
+    ply_before = Window.partitionBy(*GAME_KEY).orderBy(F.col("ply").cast("long")).rangeBetween(-1, -1)
+    earlier = F.expr("collect_set(struct(eval_cp AS eval_before, is_new AS follows_new))").over(ply_before)
+    pairs = moves.withColumn("earlier", earlier).selectExpr("*", "inline(earlier)")
+    return _losing(pairs.where("is_new OR follows_new"))
+
+
+def _scattered_blunders(moves: DataFrame) -> DataFrame:
+    old, new = moves.where("NOT is_new"), moves.where("is_new")
+    return blunders(new, moves).union(blunders(old, new))
+
+
+def _losing(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_MOVE.names, move_loss().alias("cp_loss")).where(is_blunder(F.col("cp_loss")))
+
+
 def blunders(moves: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each move with its ``cp_loss`` against every row of the ply before it that makes it a blunder.
 
@@ -61,12 +84,8 @@ def blunders(moves: DataFrame, earlier: DataFrame) -> DataFrame:
     bands = before.agg(F.expr("collect_set(eval_cp) AS evaluations"))
     met = salted_join(moves, bands, [*GAME_KEY, "ply"], spread_by=["san", "eval_cp"])
     own_band = f"floor(eval_cp / {BLUNDER_CP})"
-    return (
-        met.where(f"if(side = 'white', band > {own_band}, band < {own_band})")
-        .withColumn("eval_before", F.explode("evaluations"))
-        .select(*_MOVE.names, move_loss().alias("cp_loss"))
-        .where(is_blunder(F.col("cp_loss")))
-    )
+    far_enough = met.where(f"if(side = 'white', band > {own_band}, band < {own_band})")
+    return _losing(far_enough.withColumn("eval_before", F.explode("evaluations")))
 
 
 class EndgameStats(StreamingJob):

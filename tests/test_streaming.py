@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plyworks.operators.skew import CROWDED_ROWS_SETTING
 from plyworks.runtime.session import configured, local_frame
 from plyworks.schemas import INPUT_TABLES, LONG, STRING, schema
 from plyworks.sources.pgn_files import list_files
@@ -16,6 +17,7 @@ from plyworks.streaming.moves import BlunderAlerts
 from plyworks.streaming.tables import LatestTable, TotalsTable
 from plyworks.streaming.texts import LatestGames, OpeningStats, PlayerSessions
 from tests.compare import rows_of
+from tests.costs import shuffled_rows
 from tests.odd_tables import NEW_YEAR, game_text, ply_row, text_rows, write_tables
 
 
@@ -115,6 +117,25 @@ def test_no_alert_is_lost_when_a_third_of_the_moves_share_an_id(spark, tmp_path)
     assert rows_of(alerts.select("game_id", "ply", "cp_loss")) == rows_of(expected)
 
 
+def test_a_batch_shuffles_the_moves_of_ordinary_games_only_a_few_times(spark, tmp_path):
+    job = BlunderAlerts(spark, str(tmp_path))
+    moves = [ply_row(f"g{game}", ply, eval_cp=400 * (ply == 60)) for game in range(100) for ply in range(1, 61)]
+    first, second = (local_frame(spark, moves[start::2], job.moves.columns) for start in range(2))
+    job.apply_batch(first, 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: job.apply_batch(second, 1)) < 3 * len(moves)
+    assert rows_of(job.result()) == rows_of([("club", f"g{game}", 60, "black", "e4", 400) for game in range(100)])
+
+
+def test_an_id_that_becomes_crowded_raises_each_alert_once(spark, tmp_path):
+    job = BlunderAlerts(spark, str(tmp_path))
+    with configured(spark, {CROWDED_ROWS_SETTING: "3"}):
+        for batch_id, batch in enumerate([[(1, 0), (2, 300)], [(2, 300), (2, 400)], [(1, 100), (1, -50)]]):
+            moves = [ply_row("?", ply, eval_cp=value) for ply, value in batch]
+            job.apply_batch(local_frame(spark, moves, job.moves.columns), batch_id)
+    assert rows_of(job.result().select("cp_loss")) == [(300,), (350,), (400,), (450,)]
+
+
 def test_a_look_up_reads_only_the_pages_of_its_buckets(spark, tmp_path):
     table = LatestTable(spark, str(tmp_path), schema(name=STRING, amount=LONG), ["name"])
     table.write(spark.range(200_000, numPartitions=2).selectExpr("string(id) AS name", "id AS amount"), 0)
