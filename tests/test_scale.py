@@ -194,3 +194,18 @@ def test_similar_games_are_complete_at_the_threshold_and_for_many_copies(spark,
         monkeypatch.setattr(module, "TILE_MEMBERS", 4)
     result = QUERIES["similar_games"](spark, write_tables(tmp_path, plies=plies))
     assert_same_rows(result, [("club", a, "club", b, share) for (a, b), share in pairs.items() if share >= 0.6])
+
+
+def test_a_task_s_memory_does_not_grow_with_the_corpora_that_it_stores_anew(spark, tmp_path):
+    store, names = CorpusStore(spark, str(tmp_path), ["corpus_id"]), ["0", "1", "2"]
+    games = local_frame(spark, [game_row("g", corpus_id=name) for name in names], GAMES)
+    # A made-up position, long enough for the plies to outgrow the first page of a sort.
+    columns = ["string(id % 3)", "'g'", "int(id)", "'white'", "'e4'", "''", "repeat('8/', 500) || id", "0", "0"]
+
+    def peak(count: int) -> int:
+        plies = spark.range(count, numPartitions=1).selectExpr(*columns).toDF(*PLIES.names)
+        used = peak_task_bytes(spark, partial(store.write, games, plies, names))
+        assert store.plies.read(names).count() == count and not any(map(store.is_unfinished, names))
+        return used
+
+    assert peak(200_000) < peak(2000) + 2**20
