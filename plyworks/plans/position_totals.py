@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plyworks.operators.metrics import position_tallies
 from plyworks.runtime.folders import exists, literal
 from plyworks.runtime.session import local_frame
+from plyworks.runtime.sizing import tasks_sized_for
 from plyworks.schemas import INT, LONG, RESULT_TALLIES, STRING, schema
 from plyworks.sinks.corpus_table import CorpusTable
 
@@ -46,7 +47,8 @@ class PositionTotals:
         if new := sorted(set(corpus_ids) - included):
             chosen = F.col("corpus_id").isin(new)
             tallies = position_tallies(games.where(chosen), plies.where(chosen))
-            self._contributions.overwrite(tallies.selectExpr("*", "1L AS corpus_count"), new)
+            with tasks_sized_for(tallies):
+                self._contributions.overwrite(tallies.selectExpr("*", "1L AS corpus_count"), new)
             self._apply(version, new, sign=1)
 
     def withdraw(self, corpus_ids: Iterable[str]) -> None:
@@ -59,7 +61,8 @@ class PositionTotals:
         key, *counts = TOTALS.names
         change = self._contributions.read(corpus_ids).selectExpr(key, *(f"{sign} * {name}" for name in counts))
         merged = self._totals(version).union(change).groupBy(key).agg(*(F.sum(name).alias(name) for name in counts))
-        merged.where("corpus_count > 0").write.mode("overwrite").parquet(self._totals_folder(version + 1))
+        with tasks_sized_for(merged):
+            merged.where("corpus_count > 0").write.mode("overwrite").parquet(self._totals_folder(version + 1))
         self._commit(version + 1, corpus_ids, sign)
 
     def _commit(self, version: int, corpus_ids: list[str], sign: int) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from plyworks import schemas
 from plyworks.runtime.session import run_together, task_count
+from plyworks.runtime.sizing import tasks_needed, tasks_sized_for
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in
 
 
@@ -110,15 +111,17 @@ class MetricStore:
 
         The metric is computed once, into the cache, each file of which is in ranking order. The collection is
         ranked from there. Ranges of the ranking go to different tasks, so a large corpus is written in parallel
-        and is in order when its files are read by name.
+        and is in order when its files are read by name. Both steps take as many tasks as their input's size needs.
         """
         shape, collection = COLLECTIONS[metric], self.collection(metric)
         documents = documents.select(shape.schema.names)
         if shape.ranking:
             order, cache = ["corpus_id", *map(F.desc, shape.ranking)], self.cache(metric)
-            cache.overwrite(documents.sortWithinPartitions(*order), corpus_ids)
+            with tasks_sized_for(documents):
+                cache.overwrite(documents.sortWithinPartitions(*order), corpus_ids)
             cached = cache.read(corpus_ids)
-            documents = cached.repartitionByRange(task_count(cached), *order, *shape.key).sortWithinPartitions(*order)
+            ranges = max(task_count(cached), tasks_needed(cached))
+            documents = cached.repartitionByRange(ranges, *order, *shape.key).sortWithinPartitions(*order)
         collection.overwrite(documents, corpus_ids)
         if self.mirror:
             # Data sources can't delete selectively, so a mirror with one target gets all corpora each time.
