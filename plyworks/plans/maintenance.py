Stop shuffling stored rows twice in upsert_games

Symptom: Merging corrections shuffled every stored ply of the touched folders for an anti join, and again to file it back into the folder it came from.
Evidence: On 3.4 million plies the query shuffled 660 MB for 0.07 GB of input, 155 MB of it for that join and 214 MB for the regathering.
Fix: Find the replaced games from the key columns alone and gather only the new rows; stored rows stream through, or are dealt out once by file position if Spark can't broadcast those keys, and are regathered only when small files pile up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 1113 s, shuffle 6.85 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 4145 -> 3691 s, shuffle 39.41 -> 18.08 GB, spill 1.47 -> 0.00 GB, read 10.95 -> 10.98 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 338 MB; with hot keys, at 1 GB of input CPU 1081 -> 979 s, shuffle 7.17 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 303 -> 134 MB.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plyworks.operators import evaluations
 from plyworks.operators.filters import CorpusFilter
@@ -13,13 +14,20 @@ from plyworks.operators.replay import backfill_positions
 from plyworks.operators.skew import lookup
 from plyworks.operators.validation import validate_texts
 from plyworks.runtime.folders import literal
-from plyworks.runtime.session import run_together, spread
+from plyworks.runtime.session import broadcast_bytes, input_bytes, run_together, spread, task_count, writing_unsorted
+from plyworks.runtime.sizing import tasks_needed
 from plyworks.runtime.workspace import materialize, persisted
 from plyworks.schemas import DATED_GAMES, GAME_KEY
 from plyworks.sinks.corpus_store import CorpusStore
 from plyworks.sinks.corpus_table import CorpusTable, corpus_ids_in, folder_value, gather_by_folder, overwrite_folder
 from plyworks.sources.tables import Tables
 
+# So many neighbouring rows of a stored file share a task if they are shuffled: about a task's share of the input.
+_ROWS_TOGETHER = 500_000
+
+# New rows add a file to their folder. Folders that average more small files than this are gathered anew.
+_FILES_PER_FOLDER = 4
+
 
 def store_tables(tables: Tables, folder: str, layout: Sequence[str], ply_buckets: int = 0) -> CorpusStore:
     """Fill a store from games and plies that were parsed elsewhere."""
@@ -43,13 +51,16 @@ def upsert_games(texts: DataFrame, store: CorpusStore) -> None:
         leaving = store.games.read(corpus_ids_in(latest)).join(latest, GAME_KEY, "left_semi")
         _replace_games(store, store.games, leaving.unionByName(latest.select(leaving.columns)), latest)
 
-    run_together(store.spark, [merge_games, partial(_replace_games, store, store.plies, latest, explode_plies(latest))])
+    merge_plies = partial(_replace_games, store, store.plies, latest, explode_plies(latest))
+    with writing_unsorted(store.spark):
+        run_together(store.spark, [merge_games, merge_plies])
 
 
 def backfill_replay(plies: DataFrame, store: CorpusStore) -> DataFrame:
     """Replay those of the games that never were, merge their plies into a store and return them. Others stay."""
     enriched = materialize(backfill_positions(plies))
-    _replace_games(store, store.plies, enriched.where("ply = 1"), enriched)
+    with writing_unsorted(store.spark):
+        _replace_games(store, store.plies, enriched.where("ply = 1"), enriched)
     return enriched
 
 
@@ -59,11 +70,38 @@ def _partitions(rows: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
 
 
 def _replace_games(store: CorpusStore, table: CorpusTable, games: DataFrame, new_rows: DataFrame) -> None:
-    """Rewrite the folders that the games belong in, with the new rows in place of those games' old ones."""
+    """Rewrite the folders that the games belong in, with the new rows in place of those games' old ones.
+
+    The rows that stay are filed by folder already, so only the new ones are gathered, unless small files pile up.
+    """
     partitions = _partitions(store.with_bucket(games), table.partition_columns)
-    staying = table.read_partitions(partitions).join(games, GAME_KEY, "left_anti")
-    merged = store.with_bucket(new_rows.select(table.schema.names).unionByName(staying))
-    table.replace(gather_by_folder(merged, table.partition_columns), partitions)
+    stored = table.read_partitions(partitions)
+    files = len(stored.inputFiles())
+    staying = store.with_bucket(_without_games(stored, games) if files else stored)
+    arriving = store.with_bucket(new_rows.select(table.schema.names))
+    if files > _FILES_PER_FOLDER * max(len(partitions), tasks_needed(stored)):
+        merged = gather_by_folder(arriving.unionByName(staying), table.partition_columns)
+    else:
+        merged = gather_by_folder(arriving, table.partition_columns).unionByName(staying)
+    table.replace(merged, partitions)
+
+
+def _without_games(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """The stored rows of all other games. Neighbours in a file end up in the same task.
+
+    The keys alone are joined first, which leaves out the games that are new. If the rest are few enough for Spark
+    to broadcast, no stored row is shuffled. Otherwise rows are dealt out once, by their place in their file, and
+    each key follows its rows, so an id such as ``?`` is never brought together.
+    """
+    tasks, key = max(task_count(stored), tasks_needed(stored)), [*GAME_KEY, "task"]
+    task = f"int(pmod(hash(_metadata.file_path) + _metadata.row_index DIV {_ROWS_TOGETHER}, {tasks})) AS task"
+    rows = stored.selectExpr("*", task)
+    replaced = materialize(rows.select(key).distinct().join(games, GAME_KEY, "left_semi"))
+    if input_bytes(replaced) > broadcast_bytes(stored.sparkSession):
+        rows, replaced = rows.repartitionById(tasks, "task"), replaced.repartitionById(tasks, "task")
+    # Spark would do an anti join before the dealing out, in a shuffle of its own.
+    marked = rows.join(replaced.withColumn("is_replaced", F.lit(True)), key, "left")
+    return marked.where("is_replaced IS NULL").select(stored.columns)
 
 
 def backfill_evaluations(plies: DataFrame, folder: str) -> DataFrame:

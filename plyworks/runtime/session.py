@@ -86,6 +86,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark broadcasts a table of its own accord; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the sources that the rows are computed from, as Spark knows it without running a job."""
     if rows.sparkSession.conf.get(ALWAYS_LARGE_SETTING, "false") == "true":

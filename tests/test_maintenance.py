@@ -1,6 +1,7 @@
 """Corrections, backfills, merges, slices, running totals and exports."""
 
 import gzip
+from functools import partial
 
 import pytest
 
@@ -8,16 +9,20 @@ from plyworks.functions.fen import START_POSITION
 from plyworks.operators.filters import CorpusFilter
 from plyworks.operators.metrics import position_stats
 from plyworks.operators.parsing import parse_games
+from plyworks.plans import maintenance
 from plyworks.plans.maintenance import backfill_evaluations, derive_slice, merge_corpora, upsert_games
 from plyworks.plans.position_totals import PositionTotals
 from plyworks.queries import curation
-from plyworks.runtime.session import local_frame
+from plyworks.runtime.session import configured, local_frame
 from plyworks.schemas import GAMES, PGN_TEXTS, PLIES
-from plyworks.sinks.corpus_store import BY_SLICE, CorpusStore
+from plyworks.sinks.corpus_store import BY_CORPUS, BY_SLICE, CorpusStore
 from tests.compare import assert_same_rows, rows_of
+from tests.costs import shuffled_rows, task_metrics
 from tests.odd_tables import game_row, game_text, ply_row, text_rows, write_tables
 from tests.slow_files import cut_at_events
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 GAME_ROWS = [
     game_row("a", result="*", year_month="2023-01"),
     game_row("a", result="*", year_month="2023-01"),
@@ -114,6 +119,60 @@ def test_a_correction_reads_and_rewrites_only_its_bucket(spark, tmp_path):
     assert rows_of(store.plies.read().groupBy("san").count()) == [("d4", 1), ("e4", 29)]
 
 
+def long_games(spark, folder, game_id: str) -> CorpusStore:
+    """A store of 20,000 made-up plies, whose ``game_id`` is an expression of their number."""
+    columns = ["'club'", game_id, "int(id % 200 + 1)", "'white'", "'e4'", "''", "'p'", "0", "0"]
+    store = CorpusStore(spark, str(folder), BY_CORPUS, ply_buckets=2)
+    store.write(local_frame(spark, [], GAMES), spark.range(20_000).selectExpr(*columns).toDF(*PLIES.names))
+    return store
+
+
+def received(spark, *game_ids: str):
+    return local_frame(spark, text_rows([game_text("1. d4", Site=f"x/{name}") for name in game_ids]), PGN_TEXTS)
+
+
+@pytest.mark.parametrize("threshold, shuffles", [("10m", 0), ("-1", 1)])
+def test_plies_that_stay_are_shuffled_once_at_most(spark, tmp_path, threshold, shuffles):
+    store = long_games(spark, tmp_path, "'g' || id DIV 200")
+    texts = received(spark, "new", *(f"g{number}" for number in range(10)))
+    with configured(spark, {BROADCAST_SETTING: threshold}):
+        assert shuffled_rows(spark, partial(upsert_games, texts, store)) < shuffles * 20_000 + 1000
+    assert rows_of(store.plies.read().groupBy("san").count()) == [("d4", 11), ("e4", 18_000)]
+    assert len(list(tmp_path.glob("plies/*/*/part-*"))) <= 4
+
+
+def test_a_correction_never_brings_the_plies_of_a_crowded_id_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "_ROWS_TOGETHER", 1000)
+    store = long_games(spark, tmp_path, "if(id < 19000, 'crowded', 'g' || id DIV 200)")
+    with configured(spark, {BROADCAST_SETTING: "-1"}):
+        tasks = task_metrics(spark, partial(upsert_games, received(spark, "crowded"), store))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 11_000
+    assert rows_of(store.plies.read().groupBy("san").count()) == [("d4", 1), ("e4", 1000)]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_correction_replaces_stray_plies_and_spares_repeats_and_null_ids(spark, tmp_path, threshold):
+    staying = [ply_row("b", 1), ply_row("b", 1), ply_row(None, 1), ply_row("", 1), ply_row("a", 1, corpus_id="web")]
+    games = local_frame(spark, map(game_row, ["a", "a", "b", "b", None]), GAMES)
+    store = CorpusStore(spark, str(tmp_path), BY_CORPUS)
+    store.write(games, local_frame(spark, [*staying, ply_row("a", 1), ply_row("a", 1), ply_row("stray", 7)], PLIES))
+    texts = [None, "", *(game_text("1. d4", Site=f"x/{name}") for name in ("a", "stray")), game_text("*", Site="x/a")]
+    with configured(spark, {BROADCAST_SETTING: threshold}):
+        upsert_games(local_frame(spark, text_rows(texts) * 2, PGN_TEXTS), store)
+    assert_same_rows(store.games.read().select("game_id"), [("a",), ("b",), ("b",), (None,), ("stray",)])
+    assert_same_rows(store.plies.read().where("san = 'e4'"), local_frame(spark, staying, PLIES))
+    assert rows_of(store.plies.read().where("san = 'd4'").select("game_id", "ply")) == [("stray", 1)]
+
+
+def test_corrections_do_not_let_small_files_pile_up(spark, tmp_path):
+    plies = local_frame(spark, [ply_row(f"g{number}", 1) for number in range(30)], PLIES).repartition(6)
+    store = CorpusStore(spark, str(tmp_path), BY_CORPUS)
+    store.write(local_frame(spark, [], GAMES), plies)
+    assert len(list(tmp_path.glob("plies/*/part-*"))) > 4
+    upsert_games(received(spark, "g1", "new"), store)
+    assert len(list(tmp_path.glob("plies/*/part-*"))) == 1 and store.plies.read().count() == 31
+
+
 def test_a_backfill_adds_positions_to_a_store_and_spares_its_other_games(spark, empty, tmp_path):
     store, plies = CorpusStore(spark, str(tmp_path)), [*PLY_ROWS, ply_row("gap", 2), ply_row("new", 1)]
     store.write(local_frame(spark, [game_row("new")], GAMES), local_frame(spark, plies, PLIES))
