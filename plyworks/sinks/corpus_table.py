@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def folder_value(name: str) -> Column:
     return F.when(is_odd, _ODD_MONTHS).otherwise(F.col(name)).alias(name)
 
 
+def partition_values(path: str) -> dict[str, str]:
+    """The values under which a file is filed, from its path inside its table. A missing value is ``''``."""
+    levels = (folder.partition("=") for folder in path.split("/")[:-1])
+    return {name: "" if value == _NO_VALUE else unquote(value) for name, _, value in levels}
+
+
 def gather_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that it gets a few large files instead of one from every task.
 
