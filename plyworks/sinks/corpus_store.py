Keep write settings steady while upsert_games stores its tables

Symptom: Storing games and plies could fail by chance with "WriteFiles does not support doExecute".
Evidence: One run of upsert_games on 0.33 million plies failed that way in the games' write. The plies' thread switches planned writes off for the session, which can happen while the games' write is being planned.
Fix: Apply the write settings before either thread starts. Every job that writes a corpus store shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 1113 s, shuffle 6.85 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 4145 -> 3691 s, shuffle 39.41 -> 18.08 GB, spill 1.47 -> 0.00 GB, read 10.95 -> 10.98 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 338 MB; with hot keys, at 1 GB of input CPU 1081 -> 979 s, shuffle 7.17 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 303 -> 134 MB.

@@ -76,7 +76,9 @@ class CorpusStore:
         """
         with scratch_folder(self.spark, "_staging", inside=self.folder) as scratch:
             staged = CorpusStore(self.spark, scratch, self.games.partition_columns, self.ply_buckets)
-            run_together(self.spark, [partial(staged.write_games, games), partial(staged.write_plies, plies)])
+            # Begun before either write, since Spark fails one whose settings change while it is being planned.
+            with writing_unsorted(plies.sparkSession):
+                run_together(self.spark, [partial(staged.write_games, games), partial(staged.write_plies, plies)])
             for corpus_folder in matching(self.spark, staged.games.folder, "corpus_id=*"):
                 make_folder(self.spark, f"{staged.plies.folder}/{corpus_folder.rpartition('/')[2]}")
             with marked_until_done(self.spark, self._marks(corpus_ids)):

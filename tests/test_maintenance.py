@@ -16,6 +16,7 @@ from plyworks.queries import curation
 from plyworks.runtime.session import configured, local_frame
 from plyworks.schemas import GAMES, PGN_TEXTS, PLIES
 from plyworks.sinks.corpus_store import BY_CORPUS, BY_SLICE, CorpusStore
+from plyworks.sinks.corpus_table import CorpusTable
 from tests.compare import assert_same_rows, rows_of
 from tests.costs import shuffled_rows, task_metrics
 from tests.odd_tables import game_row, game_text, ply_row, text_rows, write_tables
@@ -52,6 +53,15 @@ def stop(*_):
     raise InterruptedError
 
 
+def test_no_setting_changes_while_games_and_plies_are_written_side_by_side(spark, tables, tmp_path, monkeypatch):
+    settings = []
+    # One after the other, so that what the plies' write sets for itself can't be in force for the games by chance.
+    monkeypatch.setattr("plyworks.runtime.session.MAX_CONCURRENT_JOBS", 1)
+    monkeypatch.setattr(CorpusTable, "overwrite", lambda *_: settings.append(spark.conf.getAll))
+    CorpusStore(spark, str(tmp_path)).write(*tables)
+    assert settings[0] == settings[1]
+
+
 def test_a_correction_moves_its_game_even_across_a_stop(spark, store, tmp_path, monkeypatch):
     texts = local_frame(
         spark, text_rows([game_text("1. d4 d5", Site="x/a", Result="0-1", Date="2023.02.01")]), PGN_TEXTS
